@@ -13,17 +13,9 @@ DAYS_PER_YEAR = 365.25
 _DATE_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
 
 
-def parse_timestamp(text: Column, pattern: str | None = None) -> Column:
-    """A zone-free timestamp, or null unless the text is a real date in the expected form.
-
-    The form is ISO by default; `pattern` names another one in Spark's datetime notation.
-    """
+def parse_timestamp(text: Column) -> Column:
+    """A zone-free timestamp, or null unless the text is a real date in exactly that form."""
     text = text.cast("string")
-    if pattern:
-        return F.when(
-            F.try_to_timestamp(text, F.lit(pattern)).isNotNull(),
-            F.to_timestamp_ntz(text, F.lit(pattern)),
-        )
     return F.when(text.rlike(_DATE_TEXT), text.try_cast("timestamp_ntz"))
 
 

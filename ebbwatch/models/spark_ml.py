@@ -80,6 +80,15 @@ class LogisticRegression:
         return SparkClassifier(estimator, scaled=True).fit(data)
 
 
+def standardised_coefficients(linear: ProbabilityScorer) -> tuple[np.ndarray, float]:
+    """A logistic model's weights per deviation, and its log odds with all features at their mean."""
+    (model,), space, scaling = linear.members, linear.space, linear.scaling
+    weights = model.coefficients.toArray()
+    # The model was given indicators that are scaled but not centred.
+    offsets = [scaling.means[name] / scaling.divisor(name) for name in space.indicators]
+    return weights, model.intercept + weights[len(space.numeric) :] @ offsets
+
+
 @dataclass(frozen=True)
 class BayesScorer:
     """Also adds `log_odds`, which stays informative where the probability is 0 or 1."""

@@ -1,8 +1,8 @@
 """Merging raw tables on a key that may be null, repeated or very unevenly used."""
 
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.names import column
@@ -39,28 +39,33 @@ def merge(
     )
     output = left.columns + [name for name in right.columns if name != key]
 
-    join_keys = [key]
     grids = materialize(_hot_key_grids(left, right, key, tile_rows))
-    if not grids.isEmpty():
+    if grids.isEmpty():
+        joined = join_null_safe(left, right, [key], how)
+    else:
         left = _deal_to_tiles(left, key, grids, own="left", other="right")
-        right = _deal_to_tiles(right, key, grids, own="right", other="left")
-        join_keys += ["_left_band", "_right_band"]
+        right = _deal_to_tiles(right, key, grids, own="right", other="left").drop("_is_copy")
+        joined = join_null_safe(left, right, [key, "_left_band", "_right_band"], how)
+        # A left row is only copied if it has partners, though a band may hold none of them.
+        joined = joined.where(F.col("_other__right_band").isNotNull() | ~F.col("_is_copy"))
+    return joined.select(*map(column, output))
 
-    right = right.withColumnsRenamed({name: f"_other_{name}" for name in join_keys})
-    matches = [column(name).eqNullSafe(column(f"_other_{name}")) for name in join_keys]
-    return left.join(right, reduce(Column.__and__, matches), how).select(*map(column, output))
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An equi-join in which nulls are equal. The right side's keys become `_other_<key>`."""
+    right = right.withColumnsRenamed({key: f"_other_{key}" for key in keys})
+    return left.join(right, [column(key).eqNullSafe(column(f"_other_{key}")) for key in keys], how)
 
 
 def _hot_key_grids(left: DataFrame, right: DataFrame, key: str, tile_rows: int) -> DataFrame:
-    """Per hash of a hot key, into how many bands each side's rows are cut."""
-    keys = [
-        side.select(F.xxhash64(column(key)).alias("_key_hash"), F.lit(is_left).alias("is_left"))
+    """Per hot key, into how many bands each side's rows are cut."""
+    left_keys, right_keys = (
+        side.select(column(key).alias("_hot_key"), F.lit(is_left).alias("is_left"))
         for side, is_left in ((left, True), (right, False))
-    ]
+    )
     counts = (
-        keys[0]
-        .unionByName(keys[1])
-        .groupBy("_key_hash")
+        left_keys.unionByName(right_keys)
+        .groupBy("_hot_key")
         .agg(F.count_if("is_left").alias("m"), F.count_if(~F.col("is_left")).alias("n"))
     )
     m, n = (F.greatest(F.col(name), F.lit(1.0)) for name in ("m", "n"))
@@ -69,10 +74,10 @@ def _hot_key_grids(left: DataFrame, right: DataFrame, key: str, tile_rows: int)
     left_bands = F.ceil(F.least(F.sqrt(n_tiles * m / n), n_tiles))
     return (
         counts.where(n_tiles > 1)
-        .orderBy(n_tiles.desc(), "_key_hash")
+        .orderBy(n_tiles.desc(), "_hot_key")
         .limit(MAX_HOT_KEYS)
         .select(
-            "_key_hash",
+            "_hot_key",
             left_bands.alias("_left_bands"),
             F.ceil(n_tiles / left_bands).alias("_right_bands"),
         )
@@ -84,14 +89,11 @@ def _deal_to_tiles(side: DataFrame, key: str, grids: DataFrame, own: str, other:
     # The partition number spreads identical rows too and, unlike rand(), survives a retry.
     salt = F.xxhash64(F.spark_partition_id(), *map(column, side.columns))
     own_bands, other_bands = (F.coalesce(f"_{name}_bands", F.lit(1)) for name in (own, other))
-    return (
-        side.withColumn("_key_hash", F.xxhash64(column(key)))
-        .join(F.broadcast(grids), "_key_hash", "left")
-        .select(
-            *map(column, side.columns),
-            F.when(own_bands > 1, F.pmod(salt, own_bands)).otherwise(0).alias(f"_{own}_band"),
-            F.explode(F.sequence(F.lit(0), other_bands - 1)).alias(f"_{other}_band"),
-        )
+    return side.join(F.broadcast(grids), column(key).eqNullSafe(F.col("_hot_key")), "left").select(
+        *map(column, side.columns),
+        F.when(own_bands > 1, F.pmod(salt, own_bands)).otherwise(0).alias(f"_{own}_band"),
+        F.explode(F.sequence(F.lit(0), other_bands - 1)).alias(f"_{other}_band"),
+        (other_bands > 1).alias("_is_copy"),
     )
 
 

@@ -30,12 +30,12 @@ class Metric:
         return points[:, : self.n_numeric], points[:, self.n_numeric :].astype(np.intp)
 
     def between(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Row-by-row distances, summed in a fixed order so that equal ones tie exactly."""
+        """Row-by-row distances, summed from the smallest term up so that equal ones tie exactly."""
         (a_numbers, a_codes), (b_numbers, b_codes) = self.parts(a), self.parts(b)
         same = a_codes[:, :, None] == b_codes[:, None, :]
         unshared = np.hstack([a_codes * ~same.any(axis=2), b_codes * ~same.any(axis=1)])
-        apart = self.weights[np.sort(unshared, axis=1)].sum(axis=1)
-        return np.square(a_numbers - b_numbers).sum(axis=1) + apart
+        terms = np.hstack([np.square(a_numbers - b_numbers), self.weights[unshared]])
+        return np.sort(terms, axis=1).cumsum(axis=1)[:, -1]
 
     def all_distances(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Distances from every row of `a` to every row of `b`, by one matrix product.

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import InputError
+from ebbwatch.operators.joins import join_null_safe
 from ebbwatch.operators.ordering import first_rows
 from ebbwatch.sources import files
 
@@ -109,7 +110,7 @@ class KeyedTable(BatchTable):
         if batch in applied:
             return
         if applied:
-            touched = self._latest(self._committed_rows().join(rows, self._keys, "left_semi"))
+            touched = self._latest(join_null_safe(self._committed_rows(), rows, self._keys, "semi"))
             rows = combine(touched.drop("_version", "_deleted"), rows)
         self.upsert(batch, rows)
 

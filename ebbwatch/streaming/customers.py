@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from ebbwatch.models import Classifier, LogisticRegression
 from ebbwatch.models.churn_model import ChurnModel
-from ebbwatch.models.persistence import load_model, save_model
+from ebbwatch.models.persistence import has_saved_model, load_model, save_model
 from ebbwatch.operators.customers import customers_with_labels, labelled
 from ebbwatch.operators.features import engineer_features
 from ebbwatch.operators.joins import merge
 from ebbwatch.operators.prices import PRICE_STATISTICS, price_statistics
-from ebbwatch.sources import files
 from ebbwatch.sources.batch_tables import AppendTable, KeyedTable
 from ebbwatch.sources.tables import Tables
 from ebbwatch.sources.workspace import materialize
@@ -85,8 +84,8 @@ def deploy_scoring(
     """
     spark, model_dir = accounts.sparkSession, f"{output_dir}/model"
     statistics = AppendTable(spark, f"{output_dir}/price_statistics")
-    statistics.append("all", price_statistics(stored.prices))
-    if not files.exists(spark, model_dir):
+    if not has_saved_model(spark, model_dir):
+        statistics.append("all", price_statistics(stored.prices))
         known = labelled(customers_with_labels(stored.accounts, stored.outcomes))
         priced = known.join(statistics.read().select("id", *PRICE_STATISTICS), "id", "left")
         features = materialize(engineer_features(priced, ["id", "churn"]))
