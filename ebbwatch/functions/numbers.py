@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 
 def doubles(values: Iterable[float]) -> Column:
-    """An array literal of finite numbers, built in one call to the JVM instead of one each."""
-    return F.expr(f"array({', '.join(f'{float(value)!r}d' for value in values)})")
+    """An array constant. Sent as one text, it costs one call to the JVM rather than one each."""
+    text = ",".join(repr(float(value)) for value in values)
+    return (F.split(F.lit(text), ",") if text else F.array()).cast("array<double>")
 
 
 def finite(value: Column) -> Column:

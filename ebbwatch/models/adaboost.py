@@ -1,12 +1,15 @@
 """Boosted one-split trees (SAMME: Zhu, Zou, Rosset and Hastie, 2009), which Spark ML lacks.
 
 Rows are binned once. Each stump then costs one aggregate: the weight of either class in every
-bin. A row's weight is an expression of the stumps so far, so nothing is rewritten on the way.
+bin. The stumps so far add up to one number per bin, from which a row's weight is looked up, so
+no rows are rewritten and the plan doesn't grow on the way.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import Self
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -15,12 +18,12 @@ from pyspark.sql import functions as F
 
 from ebbwatch.domain import SEED
 from ebbwatch.functions.draws import uniform
+from ebbwatch.functions.names import column
 from ebbwatch.functions.numbers import doubles, logistic
 from ebbwatch.functions.scores import predict
 from ebbwatch.models.base import TrainingData
-from ebbwatch.operators.encoding import FeatureSpace, with_slots
+from ebbwatch.operators.encoding import FeatureSpace
 from ebbwatch.operators.summaries import summarise_each
-from ebbwatch.operators.vectors import numbers_array
 from ebbwatch.sources.workspace import materialize
 
 # Bin edges are quantiles of about this many rows.
@@ -30,12 +33,48 @@ _EDGE_SAMPLE_ROWS = 10_000
 _ERROR_MARGIN = 1e-12
 
 
+@dataclass(frozen=True)
+class Binning:
+    """One numbering of bins: those between each numeric feature's `edges`, then the indicators."""
+
+    space: FeatureSpace
+    edges: Sequence[Sequence[float]]
+
+    @classmethod
+    def fit(cls, data: TrainingData, n_bins: int, seed: int) -> Self:
+        sample = data.rows.where(uniform("id", "bins", seed) < _EDGE_SAMPLE_ROWS / data.n_rows)
+        quantiles = F.percentile("value", doubles(step / n_bins for step in range(1, n_bins)))
+        found = dict(summarise_each(sample, data.space.numeric, edges=quantiles).collect())
+        return cls(data.space, [sorted(set(found[name])) for name in data.space.numeric])
+
+    @cached_property
+    def starts(self) -> list[int]:
+        """The first bin of each feature, and at the end the number of bins."""
+        sizes = [len(edges) + 1 for edges in self.edges] + [1] * len(self.space.indicators)
+        return np.cumsum([0, *sizes]).tolist()
+
+    def with_bins(self, encoded: DataFrame) -> DataFrame:
+        """Add `bins`: one per numeric feature, and one per indicator that is 1."""
+        values = {f"_value_{index}": column(name) for index, name in enumerate(self.space.numeric)}
+        buckets = [f"{name}_bucket" for name in values]
+        bucketizer = Bucketizer(
+            splitsArray=[[-math.inf, *edges, math.inf] for edges in self.edges],
+            inputCols=list(values),
+            outputCols=buckets,
+        )
+        numeric = [F.expr(f"int({name}) + {start}") for name, start in zip(buckets, self.starts)]
+        ones = F.transform("_slots", lambda slot: slot + self.starts[len(buckets)])
+        rows = self.space.with_slots(encoded).withColumns(values)
+        binned = bucketizer.transform(rows).withColumn("bins", F.concat(F.array(*numeric), ones))
+        return binned.drop("_slots", *values, *buckets)
+
+
 @dataclass(frozen=True)
 class Stump:
-    """Predicts `labels[1]` if feature number `feature` reaches `threshold`, else `labels[0]`."""
+    """Predicts `labels[1]` if feature number `feature` reaches `first_bin`, else `labels[0]`."""
 
     feature: int
-    threshold: float
+    first_bin: int
     labels: Sequence[int]
     error: float
 
@@ -43,35 +82,32 @@ class Stump:
     def say(self) -> float:
         return math.log((1 - self.error) / self.error) if self.error > _ERROR_MARGIN else 1.0
 
-    def prediction(self, space: FeatureSpace) -> Column:
-        slot = self.feature - len(space.numeric)
-        if slot < 0:
-            reached = F.col("_numbers")[self.feature] >= self.threshold
-        else:
-            reached = F.array_contains("_slots", slot)
-        return F.when(reached, self.labels[1]).otherwise(self.labels[0])
-
-
-def _with_arrays(encoded: DataFrame, space: FeatureSpace) -> DataFrame:
-    rows = with_slots(encoded, space.indicators, "_slots")
-    return rows.withColumn("_numbers", numbers_array(space.numeric))
-
 
 @dataclass(frozen=True)
 class StumpScorer:
     """The score is a logistic curve of the stumps' weighted mean vote."""
 
-    space: FeatureSpace
+    binning: Binning
     stumps: Sequence[Stump]
 
+    def votes(self) -> Column:
+        """From a row's `bins`: the say of the stumps that predict churn, less that of the rest."""
+        starts = self.binning.starts
+        otherwise, per_bin = 0.0, np.zeros(starts[-1])
+        for stump in self.stumps:
+            below, above = (stump.say * (2 * label - 1) for label in stump.labels)
+            otherwise += below
+            per_bin[stump.first_bin : starts[stump.feature + 1]] += above - below
+        changes = doubles(per_bin)
+        return F.aggregate("bins", F.lit(otherwise), lambda total, index: total + changes[index])
+
     def score(self, encoded: DataFrame) -> DataFrame:
-        total = sum(stump.say for stump in self.stumps)
-        votes = [(2 * s.prediction(self.space) - 1) * (s.say / total) for s in self.stumps]
+        total_say = sum(stump.say for stump in self.stumps) or 1.0
         return (
-            _with_arrays(encoded, self.space)
-            .withColumn("score", logistic(2 * sum(votes, F.lit(0.0))))
+            self.binning.with_bins(encoded)
+            .withColumn("score", logistic(2 * self.votes() / total_say))
             .withColumn("prediction", predict(F.col("score")))
-            .drop("_numbers", "_slots")
+            .drop("bins")
         )
 
 
@@ -80,71 +116,50 @@ class AdaBoost:
     """Up to `n_stumps` stumps by weighted Gini impurity; missed rows weigh more each time."""
 
     n_stumps: int = 50
-    n_bins: int = 128
+    n_bins: int = 64
     seed: int = SEED
 
     def fit(self, data: TrainingData) -> StumpScorer:
-        edges = self._bin_edges(data)
-        binned = materialize(self._binned(data, edges)).persist()
-        stumps, log_weight = [], F.lit(0.0)
+        binning, stumps = Binning.fit(data, self.n_bins, self.seed), []
+        binned = materialize(binning.with_bins(data.rows).select("churn", "bins")).persist()
         try:
             while len(stumps) < self.n_stumps:
-                stump = self._best_stump(self._class_weights(binned, log_weight, data.space), edges)
+                stump = _best_stump(_class_weights(binned, StumpScorer(binning, stumps)), binning)
                 if stump.error >= 0.5 - _ERROR_MARGIN:
                     break
                 stumps.append(stump)
                 if stump.error <= _ERROR_MARGIN:
                     break
-                log_weight += stump.say * F.abs(stump.prediction(data.space) - F.col("churn"))
         finally:
             binned.unpersist()
-        return StumpScorer(data.space, stumps)
-
-    def _bin_edges(self, data: TrainingData) -> list[list[float]]:
-        """For each numeric feature, fewer than `n_bins` rising thresholds."""
-        sample = data.rows.where(uniform("id", "bins", self.seed) < _EDGE_SAMPLE_ROWS / data.n_rows)
-        fractions = doubles(step / self.n_bins for step in range(1, self.n_bins))
-        quantiles = F.percentile("value", fractions)
-        found = dict(summarise_each(sample, data.space.numeric, edges=quantiles).collect())
-        return [sorted(set(found[name])) for name in data.space.numeric]
-
-    def _binned(self, data: TrainingData, edges: list[list[float]]) -> DataFrame:
-        """Adds `bins`: one of `n_bins` numbers per numeric feature, then one per indicator."""
-        values = [f"_value_{index}" for index in range(len(edges))]
-        buckets = [f"_bucket_{index}" for index in range(len(edges))]
-        rows = _with_arrays(data.rows, data.space).selectExpr(
-            "churn", "_numbers", "_slots", *[f"_numbers[{i}] as {n}" for i, n in enumerate(values)]
-        )
-        splits = [[-math.inf, *thresholds, math.inf] for thresholds in edges]
-        rows = Bucketizer(splitsArray=splits, inputCols=values, outputCols=buckets).transform(rows)
-        numeric = [F.col(name).cast("int") + i * self.n_bins for i, name in enumerate(buckets)]
-        indicators = F.transform("_slots", lambda slot: slot + len(edges) * self.n_bins)
-        return rows.select("churn", "_numbers", "_slots", F.concat(F.array(*numeric), indicators).alias("bins"))
-
-    def _class_weights(self, binned: DataFrame, log_weight: Column, space: FeatureSpace) -> np.ndarray:
-        """The summed row weights, with a row per bin and a column per class."""
-        sums = (
-            binned.select("churn", "bins", F.exp(log_weight).alias("weight"))
-            .select("churn", "weight", F.explode("bins").alias("bin"))
-            .groupBy("bin", "churn")
-            .sum("weight")
-            .toArrow()
-        )
-        bins, labels, totals = map(np.asarray, sums.columns)
-        weights = np.zeros((len(space.numeric) * self.n_bins + len(space.indicators), 2))
-        weights[bins, labels] = totals
-        return weights
-
-    def _best_stump(self, weights: np.ndarray, edges: list[list[float]]) -> Stump:
-        numeric, indicators = np.split(weights, [len(edges) * self.n_bins])
-        from_top = numeric.reshape(len(edges), self.n_bins, 2)[:, ::-1].cumsum(axis=1)[:, ::-1]
-        total = from_top[0, 0]
-        cuts = [(feature, edge) for feature, thresholds in enumerate(edges) for edge in thresholds]
-        cuts += [(len(edges) + slot, 1.0) for slot in range(len(indicators))]
-        above = np.vstack([*(sums[1 : len(e) + 1] for sums, e in zip(from_top, edges)), indicators])
-
-        sides = np.stack([np.maximum(total - above, 0), above], axis=1)
-        impurity = sides.prod(axis=2) / np.maximum(sides.sum(axis=2), np.finfo(float).tiny)
-        best = impurity.sum(axis=1).argmin()
-        error = sides[best].min(axis=1).sum() / total.sum()
-        return Stump(*cuts[best], sides[best].argmax(axis=1).tolist(), float(error))
+        return StumpScorer(binning, stumps)
+
+
+def _class_weights(binned: DataFrame, so_far: StumpScorer) -> np.ndarray:
+    """The summed row weights, with a row per bin and a column per class."""
+    # Multiplying by exp(say) at every miss gives this weight, up to a factor shared by all rows.
+    weight = F.exp((0.5 - F.col("churn")) * so_far.votes())
+    sums = (
+        binned.withColumn("weight", weight)
+        .select("churn", "weight", F.explode("bins").alias("bin"))
+        .groupBy("bin", "churn")
+        .sum("weight")
+        .toArrow()
+    )
+    bins, labels, totals = map(np.asarray, sums.columns)
+    weights = np.zeros((so_far.binning.starts[-1], 2))
+    weights[bins, labels] = totals
+    return weights
+
+
+def _best_stump(weights: np.ndarray, binning: Binning) -> Stump:
+    """Every bin is a candidate: it and the feature's higher bins against all other rows."""
+    by_feature = np.split(weights, binning.starts[1:-1])
+    above = np.vstack([part[::-1].cumsum(axis=0)[::-1] for part in by_feature])
+    total = above[0]
+    sides = np.stack([np.maximum(total - above, 0), above], axis=1) / total.sum()
+    impurity = sides.prod(axis=2) / np.maximum(sides.sum(axis=2), np.finfo(float).tiny)
+    best = int(impurity.sum(axis=1).argmin())
+    feature = int(np.searchsorted(binning.starts, best, side="right")) - 1
+    labels, error = sides[best].argmax(axis=1).tolist(), float(sides[best].min(axis=1).sum())
+    return Stump(feature, best, labels, error)

@@ -19,6 +19,9 @@ from ebbwatch.sources.workspace import materialize
 # table costs mostly its tasks' overhead, while a large partition must still fit in memory.
 _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 2_000, 200_000
 
+# Tells Spark ML the number of classes, which it would otherwise scan the labels for.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 
 class TrainingData:
     """Encoded rows without gaps, stored once and shared by all models fitted on them.
@@ -56,16 +59,12 @@ class TrainingData:
         with self._lock:
             if scaled not in self._vectors:
                 scaling = self.scaling if scaled else None
-                rows = with_vector(self.rows, self.space.numeric, self.space.indicators, scaling)
+                rows = with_vector(self.rows, self.space, scaling)
                 label = F.col("churn").cast("double").alias("label", metadata=_TWO_CLASSES)
                 self._vectors[scaled] = materialize(rows.select(label, "features"))
             return self._vectors[scaled]
 
 
-# Tells Spark ML the number of classes, which it would otherwise scan the labels for.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
-
 class Scorer(Protocol):
     """A fitted classifier."""
 

@@ -96,6 +96,7 @@ class KernelSvm:
     n_landmarks: int = 256
     n_folds: int = 5
     max_iterations: int = 100
+    tolerance: float = 1e-3
     seed: int = SEED
 
     def fit(self, data: TrainingData) -> MarginScorer:
@@ -110,6 +111,7 @@ class KernelSvm:
                 regParam=1 / (self.c * train.count()),
                 standardization=False,
                 maxIter=self.max_iterations,
+                tol=self.tolerance,
             ).fit(train)
 
         # No row is in fold 0, so the first model sees them all.

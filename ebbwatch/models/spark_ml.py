@@ -1,7 +1,8 @@
 """The classifiers that Spark ML trains: linear, Bayesian and tree models."""
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml import Estimator, Model, classification
@@ -28,6 +29,17 @@ N_BINS = 32
 # A forest is grown as up to this many smaller forests at the same time.
 _FOREST_PARTS = 4
 
+# Unpruned trees grow with their data, by about a leaf per 20 rows, and every task that scores
+# holds them all. Beyond this many rows times trees, leaves get larger instead of more numerous.
+MAX_UNPRUNED_SIZE = 50_000_000
+MAX_LEAVES = MAX_UNPRUNED_SIZE // 20
+
+
+def leaf_rows(requested: int, n_rows: int, n_trees: int = 1) -> int:
+    """The fewest rows that a leaf may hold, so that the model's size stays bounded."""
+    size = n_rows * n_trees
+    return requested if size <= MAX_UNPRUNED_SIZE else max(requested, math.ceil(size / MAX_LEAVES))
+
 
 @dataclass(frozen=True)
 class ProbabilityScorer:
@@ -39,7 +51,7 @@ class ProbabilityScorer:
     weights: Sequence[int] = (1,)
 
     def score(self, encoded: DataFrame) -> DataFrame:
-        rows = with_vector(encoded, self.space.numeric, self.space.indicators, self.scaling)
+        rows = with_vector(encoded, self.space, self.scaling)
         names = [f"_probability_{index}" for index in range(len(self.members))]
         for model, name in zip(self.members, names):
             outputs = {model.probabilityCol: name, model.rawPredictionCol: "", model.predictionCol: ""}
@@ -99,7 +111,7 @@ class BayesScorer:
 
     def score(self, encoded: DataFrame) -> DataFrame:
         model = self.model
-        rows = with_vector(encoded, self.space.numeric, self.space.indicators, self.scaling)
+        rows = with_vector(encoded, self.space, self.scaling)
         outputs = {model.rawPredictionCol: "_joint", model.probabilityCol: "", model.predictionCol: ""}
         joint, log_odds = vector_to_array(F.col("_joint")), F.col("log_odds")
         return (
@@ -125,8 +137,8 @@ class GaussianNaiveBayes:
         if self.use_indicators:
             space, vectors = data.space, data.vectors(scaled=True)
         else:
-            space = FeatureSpace(data.space.numeric, data.space.whole_numbers, {})
-            vectors = with_vector(data.rows, space.numeric, [], data.scaling)
+            space = replace(data.space, levels={})
+            vectors = with_vector(data.rows, space, data.scaling)
             vectors = vectors.select(F.col("churn").alias("label"), "features")
         model = classification.NaiveBayes(modelType="gaussian").fit(vectors)
         return BayesScorer(space, data.scaling, model)
@@ -143,7 +155,7 @@ class DecisionTree:
     def fit(self, data: TrainingData) -> ProbabilityScorer:
         estimator = classification.DecisionTreeClassifier(
             maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
+            minInstancesPerNode=leaf_rows(self.min_leaf_rows, data.n_rows),
             maxBins=N_BINS,
             seed=self.seed,
             cacheNodeIds=True,
@@ -172,7 +184,7 @@ class RandomForest:
             return classification.RandomForestClassifier(
                 numTrees=sizes[part],
                 maxDepth=self.max_depth,
-                minInstancesPerNode=self.min_leaf_rows,
+                minInstancesPerNode=leaf_rows(self.min_leaf_rows, data.n_rows, self.n_trees),
                 featureSubsetStrategy="sqrt",
                 maxBins=N_BINS,
                 seed=seeds[part],

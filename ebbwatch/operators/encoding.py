@@ -6,8 +6,9 @@ that are 1. Row size and plan size therefore don't grow with the number of level
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
+from threading import Lock
 from typing import Self
 
 from pyspark.ml.feature import CountVectorizerModel
@@ -23,6 +24,9 @@ from ebbwatch.operators.small_tables import broadcast_if_small, collect_bounded
 # A model holds weights for every indicator, so the levels it is given must fit in memory.
 MAX_MODEL_LEVELS = 250_000
 
+# Models are fitted from several threads, and a Spark ML transformer must not be shared so.
+_LOOKUP_LOCK = Lock()
+
 
 def stack_levels(df: DataFrame, categories: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and category, with `column_name` and `level`."""
@@ -71,8 +75,8 @@ class FeatureSpace:
     """The ordered features that a model sees: the numeric ones, then the indicators."""
 
     numeric: Sequence[str]
-    whole_numbers: Sequence[str]
-    levels: Mapping[str, Sequence[str]]
+    whole_numbers: Sequence[str] = ()
+    levels: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, features: DataFrame, max_levels: int = MAX_MODEL_LEVELS) -> Self:
@@ -115,16 +119,18 @@ class FeatureSpace:
         others = [column(name) for name in features.columns if name not in self.levels]
         return features.select(*others, indicators.alias("indicators"))
 
+    def with_ones(self, encoded: DataFrame) -> DataFrame:
+        """Add `_ones`, a sparse 0/1 vector with an entry for each indicator. There must be some."""
+        with _LOOKUP_LOCK:
+            return self._lookup.transform(encoded)
 
-def with_indicator_vector(encoded: DataFrame, names: Sequence[str], output: str) -> DataFrame:
-    """Add a sparse 0/1 vector with one entry for each of the named indicators."""
-    lookup = CountVectorizerModel.from_vocabulary(list(names), "indicators", output, binary=True)
-    return lookup.transform(encoded)
-
+    def with_slots(self, encoded: DataFrame) -> DataFrame:
+        """Add `_slots`, the rising positions of the row's indicators among all indicators."""
+        if not self.indicators:
+            return encoded.withColumn("_slots", F.array().cast("array<int>"))
+        slots = F.unwrap_udt("_ones")["indices"]
+        return self.with_ones(encoded).withColumn("_slots", slots).drop("_ones")
 
-def with_slots(encoded: DataFrame, names: Sequence[str], output: str) -> DataFrame:
-    """Add the rising positions in `names` of the row's indicators."""
-    if not names:
-        return encoded.withColumn(output, F.array().cast("array<int>"))
-    ones = with_indicator_vector(encoded, names, output)
-    return ones.withColumn(output, F.unwrap_udt(output)["indices"])
+    @cached_property
+    def _lookup(self) -> CountVectorizerModel:
+        return CountVectorizerModel.from_vocabulary(self.indicators, "indicators", "_ones")

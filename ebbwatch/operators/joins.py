@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.names import column
-from ebbwatch.sources.workspace import materialize
+from ebbwatch.operators.small_tables import broadcast_if_small
 
 # A key that would yield more rows than this is shared between tasks.
 TILE_ROWS = 250_000
@@ -39,7 +39,7 @@ def merge(
     )
     output = left.columns + [name for name in right.columns if name != key]
 
-    grids = materialize(_hot_key_grids(left, right, key, tile_rows))
+    grids = broadcast_if_small(_hot_key_grids(left, right, key, tile_rows), MAX_HOT_KEYS)
     if grids.isEmpty():
         joined = join_null_safe(left, right, [key], how)
     else:
@@ -89,7 +89,7 @@ def _deal_to_tiles(side: DataFrame, key: str, grids: DataFrame, own: str, other:
     # The partition number spreads identical rows too and, unlike rand(), survives a retry.
     salt = F.xxhash64(F.spark_partition_id(), *map(column, side.columns))
     own_bands, other_bands = (F.coalesce(f"_{name}_bands", F.lit(1)) for name in (own, other))
-    return side.join(F.broadcast(grids), column(key).eqNullSafe(F.col("_hot_key")), "left").select(
+    return side.join(grids, column(key).eqNullSafe(F.col("_hot_key")), "left").select(
         *map(column, side.columns),
         F.when(own_bands > 1, F.pmod(salt, own_bands)).otherwise(0).alias(f"_{own}_band"),
         F.explode(F.sequence(F.lit(0), other_bands - 1)).alias(f"_{other}_band"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ebbwatch.operators.small_tables import broadcast_if_small
+from ebbwatch.operators.small_tables import broadcast_if_small, fetch_if_small
 from ebbwatch.sources.workspace import materialize
 
 # Takes some visitors of a node and all of that node's residents; returns the output columns.
@@ -55,11 +55,13 @@ class Directory:
     """A few rows about each node, such as its cuts. Broadcast while small, shuffled beyond."""
 
     def __init__(self, entries: DataFrame, max_broadcast_rows: int, max_visitors: int):
-        self.entries = materialize(entries)
         self._max_visitors = max_visitors
-        head = self.entries.limit(max_broadcast_rows + 1).toArrow()
-        fits = len(head) <= max_broadcast_rows
-        self._broadcast = entries.sparkSession.sparkContext.broadcast(head) if fits else None
+        spark, rows = entries.sparkSession, fetch_if_small(entries, max_broadcast_rows)
+        if rows is None:
+            self.entries, self._broadcast = materialize(entries), None
+        else:
+            self.entries = spark.createDataFrame(rows, entries.schema)
+            self._broadcast = spark.sparkContext.broadcast(rows)
 
     def consult(self, visitors: DataFrame, task: Task, schema: StructType) -> DataFrame:
         """Run `task` on the visitors of each node and that node's entries."""

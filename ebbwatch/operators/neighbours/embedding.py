@@ -4,10 +4,11 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.operators.encoding import FeatureSpace, with_slots
+from ebbwatch.functions.numbers import doubles
+from ebbwatch.operators.encoding import FeatureSpace
 from ebbwatch.operators.neighbours.geometry import Metric
 from ebbwatch.operators.scaling import Scaling
 from ebbwatch.operators.vectors import numbers_array
@@ -20,22 +21,25 @@ class Embedding:
     space: FeatureSpace
     scaling: Scaling | None = None
 
-    def _weight(self, indicator: str) -> float:
-        return self.scaling.divisor(indicator) ** -2 if self.scaling else 1.0
-
     @cached_property
-    def _by_weight(self) -> list[str]:
-        return sorted(self.space.indicators, key=self._weight)
+    def _weights(self) -> np.ndarray:
+        """The squared length of each indicator."""
+        names, scaling = self.space.indicators, self.scaling
+        return np.array([scaling.divisor(name) ** -2 if scaling else 1.0 for name in names])
 
     @cached_property
     def metric(self) -> Metric:
-        weights = np.array([0.0, *map(self._weight, self._by_weight)])
         # A synthetic row has the indicators of both of its parents.
-        return Metric(len(self.space.numeric), 2 * len(self.space.levels), weights)
+        n_codes = 2 * len(self.space.levels)
+        return Metric(len(self.space.numeric), n_codes, np.append(0.0, np.sort(self._weights)))
 
     def with_points(self, encoded: DataFrame) -> DataFrame:
         """Add `point` to rows without gaps."""
-        codes = F.reverse(F.transform("_slots", lambda slot: slot + 1))
-        padding = F.array_repeat(F.lit(0), self.metric.n_codes - F.size("_slots"))
-        point = F.concat(numbers_array(self.space.numeric, self.scaling), codes, padding)
-        return with_slots(encoded, self._by_weight, "_slots").withColumn("point", point).drop("_slots")
+        return self.space.with_slots(encoded).withColumn("point", self._point).drop("_slots")
+
+    @cached_property
+    def _point(self) -> Column:
+        code_of = doubles(np.argsort(np.argsort(self._weights, stable=True)) + 1)
+        codes = F.sort_array(F.transform("_slots", lambda slot: code_of[slot]), asc=False)
+        padding = F.array_repeat(F.lit(0.0), self.metric.n_codes - F.size("_slots"))
+        return F.concat(numbers_array(self.space.numeric, self.scaling), codes, padding)

@@ -16,8 +16,8 @@ from ebbwatch.operators.cleaning import columns_of_type
 from ebbwatch.operators.encoding import stack_levels
 from ebbwatch.operators.small_tables import from_rows
 
-# Relative standard error of the distinct counts.
-DISTINCT_COUNT_ERROR = 0.01
+# A distinct count keeps the 2**14 smallest hashes: exact up to that many, about 1% off beyond.
+_SKETCH_SIZE_LOG2 = 14
 
 
 def _is_missing(field: StructField) -> Column:
@@ -69,14 +69,14 @@ def distinct_text_values(df: DataFrame) -> DataFrame:
     """Per text column, the exact number of values and an estimate of the distinct ones."""
     names = columns_of_type(df, StringType)
     unused = from_rows(df.sparkSession, [(n, None) for n in names], "column_name string, level string")
+    # The sketch would skip empty text, so it is given hashes.
+    hashes = F.when(F.col("level").isNotNull(), F.xxhash64("level"))
+    n_levels = F.theta_sketch_estimate(F.theta_sketch_agg(hashes, _SKETCH_SIZE_LOG2))
     return (
         stack_levels(df, names)
         .unionByName(unused)
         .groupBy("column_name")
-        .agg(
-            F.count("level").alias("n_values"),
-            F.approx_count_distinct("level", DISTINCT_COUNT_ERROR).alias("n_levels"),
-        )
+        .agg(F.count("level").alias("n_values"), n_levels.alias("n_levels"))
     )
 
 

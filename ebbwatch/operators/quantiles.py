@@ -6,14 +6,13 @@ left inside that they can be listed. Two scans do for a million rows, five for a
 """
 
 import math
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import doubles
-from ebbwatch.operators.small_tables import from_rows
 
 # An interval is listed once it is known to hold no more values than this.
 MAX_LISTED = 10_000
@@ -26,104 +25,110 @@ _SKETCH_ACCURACY = 2 * _GRID_STEPS
 class _Interval(NamedTuple):
     """The values of one series that lie strictly between two bounds."""
 
-    series: int
+    series: Hashable
     low: float = -math.inf
     high: float = math.inf
     listed: bool = False
 
 
+class RankedSeries[Name: Hashable]:
+    """Named expressions over one table, whose values can be looked up by rank.
+
+    Values must be finite or null, and `counts` says how many each series has. The table is
+    scanned several times, so it should be stored.
+    """
+
+    def __init__(self, df: DataFrame, series: Mapping[Name, Column], max_listed: int = MAX_LISTED):
+        self._df, self._series, self._max_listed = df, series, max_listed
+        self._scans = self._scan([_Interval(name) for name in series])
+        self.counts = dict.fromkeys(series, 0) | {i.series: s.inside for i, s in self._scans.items()}
+
+    def values_at(self, ranks: Iterable[tuple[Name, int]]) -> dict[tuple[Name, int], float]:
+        """The value at each series and rank, from 0; an infinity for a rank beyond either end."""
+        found, searches = {}, {}
+        for name, rank in ranks:
+            if 0 <= rank < self.counts[name]:
+                searches[name, rank] = _Interval(name)
+            else:
+                found[name, rank] = math.copysign(math.inf, rank)
+        while searches:
+            steps = {key: self._narrow(interval, key[1]) for key, interval in searches.items()}
+            searches = {key: step for key, step in steps.items() if isinstance(step, _Interval)}
+            found |= {key: step for key, step in steps.items() if key not in searches}
+            self._scans |= self._scan(list(dict.fromkeys(searches.values())))
+        return found
+
+    def _scan(self, intervals: Sequence[_Interval]) -> dict[_Interval, Row]:
+        """Per interval: counts of the values around and `inside` it, and a `grid` or `listing`."""
+        if not intervals:
+            return {}
+        names, *bounds = zip(*intervals)
+        values = F.array(*[self._series[name] for name in names]).cast("array<double>")
+        low, high, listed = (doubles(part)[F.col("interval")] for part in bounds)
+        value = F.col("value")
+        inside = (value > low) & (value < high)
+        steps = doubles(step / _GRID_STEPS for step in range(_GRID_STEPS + 1))
+        grid = F.percentile_approx(F.when(inside & (listed == 0), value), steps, _SKETCH_ACCURACY)
+        scans = (
+            self._df.select(F.posexplode(values).alias("interval", "value"))
+            .groupBy("interval")
+            .agg(
+                F.count_if(value < low).alias("below_low"),
+                F.count_if(value <= low).alias("up_to_low"),
+                F.count_if(inside).alias("inside"),
+                F.count_if(value <= high).alias("up_to_high"),
+                grid.alias("grid"),
+                F.sort_array(F.collect_list(F.when(inside & (listed == 1), value))).alias("listing"),
+            )
+        )
+        return {intervals[scan.interval]: scan for scan in scans.collect()}
+
+    def _narrow(self, interval: _Interval, rank: int) -> float | _Interval:
+        """The value at `rank` if the interval's scan shows it, or else the next one to scan."""
+        scan = self._scans[interval]
+        # The sketch only guides the search. Exact counts decide, and correct it if it has missed.
+        if rank < scan.below_low:
+            return _Interval(interval.series, high=interval.low)
+        if rank >= scan.up_to_high:
+            return _Interval(interval.series, low=interval.high)
+        offset = rank - scan.up_to_low
+        # Copies of a bound are never inside, so even a value on most rows is settled by counting.
+        if offset < 0:
+            return interval.low
+        if offset >= scan.inside:
+            return interval.high
+        if interval.listed:
+            return scan.listing[offset]
+        step = offset * _GRID_STEPS // scan.inside
+        steps_per_value = math.ceil(_GRID_STEPS / scan.inside)
+        first, last = max(step - steps_per_value, 0), min(step + 1 + steps_per_value, _GRID_STEPS)
+        is_small = (last - first + 1) * scan.inside / _GRID_STEPS <= self._max_listed
+        return _Interval(interval.series, scan.grid[first], scan.grid[last], is_small)
+
+
 def exact_quantiles[Name: Hashable](
     df: DataFrame,
     series: Mapping[Name, Column],
     fractions: Sequence[float],
     max_listed: int = MAX_LISTED,
 ) -> dict[Name, list[float]]:
-    """The quantiles of each series, interpolated linearly between neighbouring values.
-
-    Values must be finite or null. A series without values is left out of the result. `df` is
-    scanned several times, so it should be stored.
-    """
-    if not series:
-        return {}
-    names = list(series)
-    values = df.select(
-        F.posexplode(F.array(*series.values()).cast("array<double>")).alias("series", "value")
-    ).where(F.col("value").isNotNull())
-
-    scans = _scan(values, {_Interval(index) for index in range(len(names))})
+    """The quantiles of each series that has values, interpolated between neighbouring ones."""
+    ranked = RankedSeries(df, series, max_listed)
     positions = {
-        interval.series: [(scan.inside - 1) * fraction for fraction in fractions]
-        for interval, scan in scans.items()
+        name: [(count - 1) * fraction for fraction in fractions]
+        for name, count in ranked.counts.items()
+        if count
     }
-    searches = {
-        (index, rank): _Interval(index)
-        for index, wanted in positions.items()
-        for position in wanted
-        for rank in (math.floor(position), math.ceil(position))
-    }
-    found = {}
-    while searches:
-        steps = {
-            (index, rank): _narrow(interval, scans[interval], rank, max_listed)
-            for (index, rank), interval in searches.items()
-        }
-        searches = {key: step for key, step in steps.items() if isinstance(step, _Interval)}
-        found.update({key: step for key, step in steps.items() if key not in searches})
-        if searches:
-            scans = _scan(values, set(searches.values()))
-
-    def interpolate(index: int, position: float) -> float:
-        below, above = found[index, math.floor(position)], found[index, math.ceil(position)]
+    found = ranked.values_at(
+        (name, whole(position))
+        for name in positions
+        for position in positions[name]
+        for whole in (math.floor, math.ceil)
+    )
+
+    def interpolate(name: Name, position: float) -> float:
+        below, above = found[name, math.floor(position)], found[name, math.ceil(position)]
         share = position % 1
         return below if below == above else below * (1 - share) + above * share
 
-    return {
-        names[index]: [interpolate(index, position) for position in positions[index]]
-        for index in sorted(positions)
-    }
-
-
-def _scan(values: DataFrame, intervals: set[_Interval]) -> dict[_Interval, Row]:
-    """Per interval: counts of the values around and `inside` it, and a `grid` or `listing`."""
-    wanted = from_rows(
-        values.sparkSession, sorted(intervals), "series int, low double, high double, listed boolean"
-    )
-    value, listed = F.col("value"), F.col("listed")
-    inside = (value > F.col("low")) & (value < F.col("high"))
-    steps = doubles(step / _GRID_STEPS for step in range(_GRID_STEPS + 1))
-    rows = (
-        values.join(F.broadcast(wanted), "series")
-        .groupBy(*_Interval._fields)
-        .agg(
-            F.count_if(value < F.col("low")).alias("below_low"),
-            F.count_if(value <= F.col("low")).alias("up_to_low"),
-            F.count_if(inside).alias("inside"),
-            F.count_if(value <= F.col("high")).alias("up_to_high"),
-            F.percentile_approx(F.when(inside & ~listed, value), steps, _SKETCH_ACCURACY).alias("grid"),
-            F.sort_array(F.collect_list(F.when(inside & listed, value))).alias("listing"),
-        )
-        .collect()
-    )
-    return {_Interval(row.series, row.low, row.high, row.listed): row for row in rows}
-
-
-def _narrow(interval: _Interval, scan: Row, rank: int, max_listed: int) -> float | _Interval:
-    """The value at `rank` (from 0) if the scan shows it, or else a smaller interval to scan."""
-    # The sketch only guides the search. Exact counts decide, and correct it if it has missed.
-    if rank < scan.below_low:
-        return _Interval(interval.series, high=interval.low)
-    if rank >= scan.up_to_high:
-        return _Interval(interval.series, low=interval.high)
-    offset = rank - scan.up_to_low
-    # Copies of a bound are never inside, so even a value on most rows is settled by counting.
-    if offset < 0:
-        return interval.low
-    if offset >= scan.inside:
-        return interval.high
-    if interval.listed:
-        return scan.listing[offset]
-    step = offset * _GRID_STEPS // scan.inside
-    steps_per_value = math.ceil(_GRID_STEPS / scan.inside)
-    first, last = max(step - steps_per_value, 0), min(step + 1 + steps_per_value, _GRID_STEPS)
-    at_most_inside = (last - first + 1) * scan.inside / _GRID_STEPS
-    return _Interval(interval.series, scan.grid[first], scan.grid[last], at_most_inside <= max_listed)
+    return {name: [interpolate(name, p) for p in positions[name]] for name in positions}

@@ -9,7 +9,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ebbwatch.errors import InputError
-from ebbwatch.sources.workspace import materialize
 
 MAX_BROADCAST_ROWS = 200_000
 
@@ -22,14 +21,22 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
+def fetch_if_small(df: DataFrame, max_rows: int) -> pa.Table | None:
+    """All rows of `df`, or None if there are more than `max_rows`."""
+    head = df.limit(max_rows + 1).toArrow()
+    return head if len(head) <= max_rows else None
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a lookup table of narrow rows; joins broadcast it if it is small, else shuffle.
+    """A lookup table of narrow rows that joins broadcast if it is small, and else shuffle.
 
     Measuring first spares the large side the shuffle that Spark would start before it knows
-    how small an aggregate turns out to be.
+    how small an aggregate turns out to be. If it is empty, Spark drops the join altogether.
     """
-    lookup = materialize(df)
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup.hint("merge")
+    rows = fetch_if_small(df, max_rows)
+    if rows is None:
+        return df.hint("merge")
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
 def from_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

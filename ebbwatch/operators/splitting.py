@@ -1,19 +1,26 @@
-"""Stratified, repeatable division of labelled customers into train and test, or into folds."""
+"""Stratified, repeatable division of labelled customers into train and test, or into folds.
+
+Each customer draws a number from its id, and a class is cut at the draws that have the wanted
+ranks. The counts are exact, unlike those of `randomSplit` or `sampleBy`, yet no row is moved.
+Ids must be unique, and the table should be stored, as it is scanned a few times.
+"""
 
 import math
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.domain import SEED
 from ebbwatch.errors import InputError
-from ebbwatch.functions.draws import random_bits
-from ebbwatch.operators.customers import class_sizes
-from ebbwatch.operators.ordering import with_positions
+from ebbwatch.functions.draws import uniform
+from ebbwatch.operators.quantiles import RankedSeries
 
 TEST_SHARE = 0.25
 
+_MAX_ATTEMPTS = 4
+
 
 def train_seats(sizes: tuple[int, int], test_share: float = TEST_SHARE) -> tuple[int, int]:
     """How many of each class go to train.
@@ -21,6 +28,10 @@ def train_seats(sizes: tuple[int, int], test_share: float = TEST_SHARE) -> tuple
     Test gets its share, or the next whole number. Train seats are divided in proportion to the
     classes, and a seat left over goes to the larger remainder, to class 0 on a tie.
     """
+    if not 0 < test_share < 1:
+        raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
+    if 1 in sizes:
+        raise InputError(f"cannot stratify: churn {sizes.index(1)} has only one customer")
     n = sum(sizes)
     if n == 0:
         return 0, 0
@@ -31,26 +42,39 @@ def train_seats(sizes: tuple[int, int], test_share: float = TEST_SHARE) -> tuple
 
 
 def with_split(df: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Add `split`, 'train' or 'test', with exact counts in each class. Ids must be unique."""
-    if not 0 < test_share < 1:
-        raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
-    sizes = class_sizes(df)
-    if 1 in sizes:
-        raise InputError(
-            f"cannot stratify: class {sizes.index(1)} has only one customer, and needs at least two"
-        )
-    stayers, churners = train_seats(sizes, test_share)
-    seats = F.when(F.col("churn") == 1, churners).otherwise(stayers)
-    split = F.when(F.col("_place") <= seats, "train").otherwise("test")
-    return _shuffled_classes(df, "split", seed).withColumn("split", split).drop("_place")
+    """Add `split`, 'train' or 'test'."""
+
+    def cuts(sizes: tuple[int, int]) -> list[list[int]]:
+        return [[seats] for seats in train_seats(sizes, test_share)]
+
+    is_train = _cuts_passed(df, cuts, "split", seed) == 0
+    return df.withColumn("split", F.when(is_train, "train").otherwise("test"))
 
 
 def with_folds(df: DataFrame, n_folds: int, seed: int = SEED) -> DataFrame:
     """Add `fold`, from 1 to `n_folds`; within a class, fold sizes differ by at most one."""
-    fold = ((F.col("_place") - 1) % n_folds + 1).cast("int")
-    return _shuffled_classes(df, "folds", seed).withColumn("fold", fold).drop("_place")
+    if n_folds < 2:
+        raise ValueError(f"there must be at least two folds, not {n_folds}")
+
+    def cuts(sizes: tuple[int, int]) -> list[list[int]]:
+        return [[math.ceil(size * fold / n_folds) for fold in range(1, n_folds)] for size in sizes]
+
+    return df.withColumn("fold", _cuts_passed(df, cuts, "folds", seed) + 1)
 
 
-def _shuffled_classes(df: DataFrame, purpose: str, seed: int) -> DataFrame:
-    order = [random_bits("id", purpose, seed), "id"]
-    return with_positions(df, ["churn"], order, "_place").drop("_place_total")
+def _cuts_passed(
+    df: DataFrame, cuts: Callable[[tuple[int, int]], Sequence[Sequence[int]]], purpose: str, seed: int
+) -> Column:
+    """How many cuts of its class lie before a row; `cuts` gives the rows ahead of each cut."""
+    churn = F.col("churn")
+    for attempt in range(_MAX_ATTEMPTS):
+        draw = uniform("id", f"{purpose} {attempt}", seed)
+        ranked = RankedSeries(df, {label: F.when(churn == label, draw) for label in (0, 1)})
+        per_class = cuts((ranked.counts[0], ranked.counts[1]))
+        places = [(label, rank) for label, ranks in enumerate(per_class) for rank in ranks]
+        at = ranked.values_at([*places, *[(label, rank - 1) for label, rank in places]])
+        # Among very many customers, the two beside a cut can draw the same; all then draw again.
+        if all(at[label, rank - 1] < at[label, rank] for label, rank in places):
+            passed = [(churn == label) & (draw >= at[label, rank]) for label, rank in places]
+            return sum(is_past.cast("int") for is_past in passed)
+    raise InputError("cannot divide the customers exactly, because their ids repeat")

@@ -51,7 +51,7 @@ def prepare_training_sets(
     require_columns(features.columns, ["id", "churn"], "the feature table")
     features = materialize(features)
     space = FeatureSpace.fit(features)
-    split = materialize(with_split(space.encode(features), test_share, seed))
+    split = with_split(space.encode(features), test_share, seed)
     return impute_and_balance(split, space, seed, stretch)
 
 

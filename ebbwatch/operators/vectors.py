@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import ElementwiseProduct, VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.names import column
-from ebbwatch.operators.encoding import with_indicator_vector
+from ebbwatch.operators.encoding import FeatureSpace
 from ebbwatch.operators.scaling import Scaling
 
 
@@ -18,29 +17,24 @@ def numbers_array(numeric: Sequence[str], scaling: Scaling | None = None) -> Col
     return F.array(*map(scaling.standardised if scaling else column, numeric)).cast("array<double>")
 
 
-def with_vector(
-    encoded: DataFrame,
-    numeric: Sequence[str],
-    indicators: Sequence[str],
-    scaling: Scaling | None = None,
-) -> DataFrame:
-    """Add `features`: the numeric features, which must have no gaps, then the indicators.
+def with_vector(encoded: DataFrame, space: FeatureSpace, scaling: Scaling | None = None) -> DataFrame:
+    """Add `features`: the numeric features, with NaN for a gap, and then the indicators.
 
     With a scaling, indicators are divided by their deviation but not centred, so that rows stay
     sparse. Distances, correlations and models with an intercept don't notice the shift.
     """
-    parts = ["_numbers"]
-    df = encoded.withColumn("_numbers", array_to_vector(numbers_array(numeric, scaling)))
-    df = VectorSizeHint(inputCol="_numbers", size=len(numeric), handleInvalid="optimistic").transform(df)
-    if indicators:
-        parts.append("_ones")
-        df = with_indicator_vector(df, indicators, "_ones")
-        if scaling:
-            factors = Vectors.dense([1 / scaling.divisor(name) for name in indicators])
-            parts[-1] = "_scaled_ones"
-            df = ElementwiseProduct(scalingVec=factors, inputCol="_ones", outputCol=parts[-1]).transform(df)
+    value = scaling.standardised if scaling else column
+    numbers = {f"_number_{index}": value(name) for index, name in enumerate(space.numeric)}
+    rows, parts = encoded.withColumns(numbers), list(numbers)
+    if space.indicators:
+        rows = space.with_ones(rows)
+        parts.append("_scaled_ones" if scaling else "_ones")
+    if space.indicators and scaling:
+        factors = Vectors.dense([1 / scaling.divisor(name) for name in space.indicators])
+        scaler = ElementwiseProduct(scalingVec=factors, inputCol="_ones", outputCol="_scaled_ones")
+        rows = scaler.transform(rows)
     assembler = VectorAssembler(inputCols=parts, outputCol="features", handleInvalid="keep")
-    return assembler.transform(df).drop("_ones", *parts)
+    return assembler.transform(rows).drop("_ones", *parts)
 
 
 def vector_entries(vector: Column) -> Column:

@@ -1,5 +1,7 @@
 """Jobs that find constant, redundant and uninformative features."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.operators.collinearity import inflation_report, prune_by_inflation
@@ -32,7 +34,7 @@ def vif_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the other features explain each feature of the encoded table."""
     encoded, space = encoded_training_rows(spark, data_dir)
     medians = available_medians(encoded, space.numeric)
-    return inflation_report(fill_missing(encoded, medians), list(medians), space.indicators)
+    return inflation_report(fill_missing(encoded, medians), replace(space, numeric=list(medians)))
 
 
 def vif_pruning(spark: SparkSession, data_dir: str) -> DataFrame:

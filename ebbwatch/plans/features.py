@@ -10,7 +10,6 @@ from ebbwatch.functions.numbers import not_nan
 from ebbwatch.operators.cleaning import clean_attributes
 from ebbwatch.operators.customers import customers, labelled, unlabelled
 from ebbwatch.operators.encoding import explain_encoding, fit_vocabulary
-from ebbwatch.operators.imputation import fill_missing
 from ebbwatch.operators.small_tables import from_rows
 from ebbwatch.operators.vectors import vector_entries, with_vector
 from ebbwatch.plans.inputs import all_features, encoded_training_rows, raw_customers
@@ -50,8 +49,7 @@ def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     folder = output_folder(spark, "matrix", output_dir)
     encoded, space = encoded_training_rows(spark, data_dir)
-    with_nan = fill_missing(encoded, dict.fromkeys(space.numeric, float("nan")))
-    vectors = with_vector(with_nan, space.numeric, space.indicators).select("id", "churn", "features")
+    vectors = with_vector(encoded, space).select("id", "churn", "features")
     matrix = write_table(vectors, f"{folder}/matrix")
     names = from_rows(spark, enumerate(space.names), "index int, feature string")
     write_table(names.coalesce(1), f"{folder}/feature_names")

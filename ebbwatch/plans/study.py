@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,20 +21,17 @@ from ebbwatch.plans.ingest import read_feeds
 from ebbwatch.plans.inputs import encoded_training_rows, standard_sets
 from ebbwatch.sources.workspace import materialize, output_folder, write_table
 
-# The settings tried for each family; each entry overrides the standard ones.
+# The candidates of each family, as changes to its standard settings, which come first.
 SEARCH_GRIDS = {
-    "boosted_trees_depthwise": [{"max_depth": 2, "n_trees": 50}, {"max_depth": 4, "n_trees": 30}],
-    "boosted_trees_leaf_limited": [
-        {"max_depth": 3, "n_trees": 40, "learning_rate": 0.2},
-        {"min_leaf_rows": 50, "n_trees": 25, "learning_rate": 0.2},
-    ],
-    "random_forest": [{"max_depth": 8}, {"max_depth": 16, "min_leaf_rows": 5}],
-    "rbf_svm": [{"c": 0.3}, {"c": 3.0}],
-    "adaboost": [{"n_stumps": 25}, {"n_stumps": 50}],
-    "logistic_regression": [{"c": 0.001}, {"c": 0.03}, {"c": 1.0}],
-    "knn_classifier": [{"k": 5}, {"k": 25}],
-    "decision_tree": [{"max_depth": 6}, {"max_depth": 12, "min_leaf_rows": 50}],
-    "gaussian_naive_bayes": [{"use_indicators": True}, {"use_indicators": False}],
+    "boosted_trees_depthwise": [{}, {"max_depth": 2, "n_trees": 50}],
+    "boosted_trees_leaf_limited": [{}, {"max_depth": 3, "n_trees": 50, "learning_rate": 0.2}],
+    "random_forest": [{}, {"max_depth": 12, "min_leaf_rows": 5}],
+    "rbf_svm": [{}, {"c": 0.1}],
+    "adaboost": [{}, {"n_stumps": 25}],
+    "logistic_regression": [{}, {"c": 0.03}, {"c": 0.001}],
+    "knn_classifier": [{}, {"k": 25}],
+    "decision_tree": [{}, {"max_depth": 6}, {"max_depth": 12, "min_leaf_rows": 50}],
+    "gaussian_naive_bayes": [{}, {"use_indicators": False}],
 }
 
 
@@ -74,7 +71,7 @@ def churn_study(
     encoded = space.encode(features)
     write_table(variance_report(encoded, space), f"{folder}/diagnostics")
 
-    sets = impute_and_balance(materialize(with_split(encoded)), space)
+    sets = impute_and_balance(with_split(encoded), space)
     shape = {"n_customers": features.count(), "n_features": len(space.names)}
     return write_table(_rank_on_test_set(sets, classifiers, folder, **shape), f"{folder}/leaderboard")
 
@@ -113,7 +110,7 @@ def tune_all_models(
     """
     folder = output_folder(spark, "tuning", output_dir)
     encoded, space = encoded_training_rows(spark, data_dir)
-    split = materialize(with_split(encoded))
+    split = with_split(encoded)
     train = split.where(F.col("split") == "train")
     chosen = best_settings(train, space, CLASSIFIERS, grids, n_folds, folds)
 
@@ -121,7 +118,7 @@ def tune_all_models(
     ranking = _rank_on_test_set(impute_and_balance(split, space), winners, folder)
     choices = from_rows(
         spark,
-        [(name, json.dumps(best), len(grids[name]), auc) for name, (best, auc) in chosen.items()],
+        [(n, json.dumps(asdict(winners[n])), len(grids[n]), auc) for n, (_, auc) in chosen.items()],
         "model string, settings string, n_candidates int, validation_auc double",
     )
     return write_table(ranking.join(choices, "model"), f"{folder}/leaderboard")

@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs share many steps, whose generated code is then compiled only once per session.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

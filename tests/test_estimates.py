@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from ebbwatch.operators.calibration import fit_curve
+from ebbwatch.operators.profiling import distinct_text_values
 from ebbwatch.plans import evaluation, exploration, preparation
 from tests import brute_force
 from tests.support import assert_same_rows, query, run_sql
@@ -45,6 +46,15 @@ def test_estimated_distinct_values(spark, sample_dir):
         assert n_levels == pytest.approx(exact[1], rel=0.05, abs=1)
 
 
+def test_distinct_estimates_of_many_values_ignore_repeats_and_order(spark):
+    rows = spark.range(0, 200_000, 1, 1).selectExpr("string(id) as many", "string(null) as none")
+    once, repeated = (
+        dict(distinct_text_values(df).select("column_name", "n_levels").collect())
+        for df in (rows, rows.union(rows).repartition(7))
+    )
+    assert once == repeated == {"many": pytest.approx(200_000, rel=0.05), "none": 0}
+
+
 def test_estimated_auc_also_for_bunched_and_tied_scores(spark, sample_dir):
     exact = evaluation.roc_auc(spark, sample_dir)
     assert_same_rows(evaluation.approx_roc_auc(spark, sample_dir), exact, tolerance=0.002)

@@ -11,6 +11,7 @@ from ebbwatch.models import CLASSIFIERS, AdaBoost, KernelSvm, SparkClassifier, T
 from ebbwatch.models.churn_model import ChurnModel
 from ebbwatch.models.kernel_svm import KernelMap
 from ebbwatch.models.persistence import load_model, save_model
+from ebbwatch.models.spark_ml import MAX_LEAVES, leaf_rows
 from ebbwatch.operators.encoding import FeatureSpace
 from ebbwatch.plans import classifiers, explanation
 from tests import brute_force
@@ -121,6 +122,11 @@ def test_kernel_svm_separates_a_ring(spark):
     assert (scored.prediction == (scored.margin > 0)).all()
 
 
+def test_trees_are_unpruned_until_the_model_would_outgrow_memory():
+    assert [leaf_rows(1, n_rows, n_trees=100) for n_rows in (10, 500_000)] == [1, 1]
+    assert 100 * 10**11 / leaf_rows(1, 10**11, n_trees=100) <= MAX_LEAVES
+
+
 def test_any_spark_ml_classifier_can_take_part(spark):
     rows, _ = plane(spark, noisy)
     classifier = SparkClassifier(FMClassifier(maxIter=20, stepSize=0.1), scaled=True)

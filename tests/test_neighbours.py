@@ -68,7 +68,7 @@ def test_with_too_few_rows_all_others_are_listed(spark, n_rows):
 
 def test_a_query_visits_only_a_few_of_many_bounded_cells(spark):
     rows = spark.range(20_000).select("id", F.rand(1).alias("x"), F.rand(2).alias("y"))
-    embedding = Embedding(FeatureSpace(["x", "y"], [], {}))
+    embedding = Embedding(FeatureSpace(["x", "y"]))
     cells = Cells(embedding.with_points(rows), embedding.metric, 5, Layout(cell_rows=200))
     n_cells, largest = cells.points.groupBy("node").count().agg(F.count("*"), F.max("count")).first()
     queries = cells.points.withColumns({"home": F.col("node"), "reach": F.lit(0.01**2)})

@@ -86,6 +86,11 @@ def test_a_class_of_one_cannot_be_split(spark):
         with_split(classes(spark, 9, 1))
 
 
+def test_repeated_ids_cannot_be_split_exactly(spark):
+    with pytest.raises(InputError, match="ids repeat"):
+        with_split(classes(spark, 8, 8).withColumn("id", F.lit("same")))
+
+
 def test_folds_are_even_within_each_class(spark):
     sizes = with_folds(classes(spark, 100, 11), 3).groupBy("churn", "fold").count()
     assert_same_rows(sizes, [(0, 1, 34), (0, 2, 33), (0, 3, 33), (1, 1, 4), (1, 2, 4), (1, 3, 3)])
@@ -103,7 +108,7 @@ def test_synthetic_rows_lie_between_near_churners(spark, sample_dir, dense, job)
 
 
 def test_oversampling_follows_the_class_sizes(spark):
-    search = NeighbourSearch(FeatureSpace(["x"], [], {}))
+    search = NeighbourSearch(FeatureSpace(["x"]))
     assert_same_rows(synthetic_rows(classes(spark, 6, 9), search).select("churn"), [[0]] * 3)
     assert synthetic_rows(classes(spark, 6, 6), search).count() == 0
     with pytest.raises(InputError, match="at least 6 minority"):
