@@ -1,4 +1,4 @@
-"""Running any batch job from the command line: `python -m ebbwatch <job> ...`."""
+"""Running any job from the command line: `python -m ebbwatch <job> ...`."""
 
 import argparse
 import inspect
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from ebbwatch.errors import InputError
 from ebbwatch.models import CLASSIFIERS
 from ebbwatch.plans import (
+    arrivals,
     classifiers,
     evaluation,
     explanation,
@@ -39,6 +40,7 @@ _JOB_MODULES = (
     evaluation,
     retention,
     maintenance,
+    arrivals,
 )
 
 

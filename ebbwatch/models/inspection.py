@@ -1,0 +1,43 @@
+"""Reading from fitted models what they rely on."""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ebbwatch.functions.numbers import doubles
+from ebbwatch.models.spark_ml import ProbabilityScorer
+
+
+def impurity_importances(forest: ProbabilityScorer) -> np.ndarray:
+    """Each feature's share of a tree's decrease in impurity, averaged over trees that split."""
+    n_splitting = [sum(tree.depth > 0 for tree in part.trees) for part in forest.members]
+    shares = np.array([part.featureImportances.toArray() for part in forest.members])
+    return n_splitting @ shares / max(sum(n_splitting), 1)
+
+
+def standardised_coefficients(linear: ProbabilityScorer) -> tuple[np.ndarray, float]:
+    """A logistic model's weights per deviation, and its log odds for the average customer."""
+    (model,), space, scaling = linear.members, linear.space, linear.scaling
+    weights = model.coefficients.toArray()
+    # The model was given indicators that are scaled but not centred.
+    offsets = [scaling.means[name] / scaling.divisor(name) for name in space.indicators]
+    return weights, model.intercept + weights[len(space.numeric) :] @ offsets
+
+
+def with_effects(linear: ProbabilityScorer, encoded: DataFrame) -> DataFrame:
+    """Add `effects`: per `column_name`, its `effect` on the log odds against the average customer."""
+    space, scaling = linear.space, linear.scaling
+    weights, _ = standardised_coefficients(linear)
+    n_numeric = len(space.numeric)
+    per_one = weights[n_numeric:] / [scaling.divisor(name) for name in space.indicators]
+    shares = [scaling.means[name] for name in space.indicators]
+
+    def of_category(name: str) -> Column:
+        own = per_one * [source == name for source in space.source_columns[n_numeric:]]
+        steps = doubles(own)
+        return F.aggregate("_slots", F.lit(-own @ shares), lambda total, slot: total + steps[slot])
+
+    effects = {name: scaling.standardised(name) * w for name, w in zip(space.numeric, weights)}
+    effects |= {name: of_category(name) for name in space.levels}
+    entries = [F.struct(e.alias("effect"), F.lit(n).alias("column_name")) for n, e in effects.items()]
+    return space.with_slots(encoded).withColumn("effects", F.array(*entries)).drop("_slots")

@@ -92,15 +92,6 @@ class LogisticRegression:
         return SparkClassifier(estimator, scaled=True).fit(data)
 
 
-def standardised_coefficients(linear: ProbabilityScorer) -> tuple[np.ndarray, float]:
-    """A logistic model's weights per deviation, and its log odds with all features at their mean."""
-    (model,), space, scaling = linear.members, linear.space, linear.scaling
-    weights = model.coefficients.toArray()
-    # The model was given indicators that are scaled but not centred.
-    offsets = [scaling.means[name] / scaling.divisor(name) for name in space.indicators]
-    return weights, model.intercept + weights[len(space.numeric) :] @ offsets
-
-
 @dataclass(frozen=True)
 class BayesScorer:
     """Also adds `log_odds`, which stays informative where the probability is 0 or 1."""
@@ -194,13 +185,6 @@ class RandomForest:
         return ProbabilityScorer(data.space, None, in_parallel(data.spark, grow, range(n_parts)), sizes)
 
 
-def impurity_importances(forest: ProbabilityScorer) -> np.ndarray:
-    """Each feature's share of a tree's decrease in impurity, averaged over trees that split."""
-    n_splitting = [sum(tree.depth > 0 for tree in part.trees) for part in forest.members]
-    shares = np.array([part.featureImportances.toArray() for part in forest.members])
-    return n_splitting @ shares / max(sum(n_splitting), 1)
-
-
 @dataclass(frozen=True)
 class BoostedTrees:
     """Trees fitted in turn to the gradient of the log loss (Friedman, 2001)."""

@@ -4,6 +4,8 @@ An offered customer is assumed to accept, stay and pay the discounted bill. One
 offered pays in full, or leaves and pays nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ def usable_bill() -> Column:
     return non_negative(finite(F.col("forecast_bill")))
 
 
-def expected_gain(bill: Column, churn_probability: Column, discount: float = DISCOUNT) -> Column:
+def expected_gain(bill: Column, churn_probability: Column, discount: Column | float) -> Column:
     """Revenue with the offer minus expected revenue without it."""
     return bill * (churn_probability - discount)
 
@@ -44,6 +46,29 @@ def ranked_targets(billed: DataFrame, discount: float = DISCOUNT) -> DataFrame:
     return ranked.select(*worthwhile.columns, *amounts)
 
 
+def depth_sweep(billed: DataFrame, discount_pcts: Sequence[int]) -> DataFrame:
+    """Per model and `discount_pct`: offering wherever a gain is expected, and what came of it.
+
+    `realised_gain` puts the true `churn` in place of the score, so a gap to `expected_gain`
+    shows scores that can't be taken as probabilities.
+    """
+    bill, discount = F.col("bill"), F.col("discount_pct") / 100
+    offered = expected_gain(bill, F.col("score"), discount) > 0
+
+    def total(probability: str) -> Column:
+        return F.sum(F.when(offered, expected_gain(bill, F.col(probability), discount)).otherwise(0))
+
+    return (
+        billed.withColumn("discount_pct", F.explode(F.lit(list(discount_pcts))))
+        .groupBy("model", "discount_pct")
+        .agg(
+            F.count_if(offered).alias("n_offered"),
+            total("score").alias("expected_gain"),
+            total("churn").alias("realised_gain"),
+        )
+    )
+
+
 def revenue_curve(billed: DataFrame, discount: float = DISCOUNT) -> DataFrame:
     """Given the true `churn`, what offering above each cutoff would have saved and cost."""
     bill, churn = F.col("bill"), F.col("churn")

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from ebbwatch.errors import InputError
 from ebbwatch.functions.names import column
 from ebbwatch.operators.features import category_features, numeric_features, whole_number_features
+from ebbwatch.operators.joins import look_up
 from ebbwatch.operators.ordering import with_positions
-from ebbwatch.operators.small_tables import broadcast_if_small, collect_bounded
+from ebbwatch.operators.small_tables import collect_bounded
 
 # A model holds weights for every indicator, so the levels it is given must fit in memory.
 MAX_MODEL_LEVELS = 250_000
@@ -56,18 +57,16 @@ def fit_vocabulary(df: DataFrame, categories: Sequence[str]) -> DataFrame:
 
 def explain_encoding(df: DataFrame, categories: Sequence[str], vocabulary: DataFrame) -> DataFrame:
     """Per id and category, whether the level is missing, unseen, the base or an indicator."""
-    known = broadcast_if_small(vocabulary.select("column_name", "level", "position", "feature"))
+    key = F.struct("column_name", "level").alias("key")
+    levels = stack_levels(df, categories, ["id"]).withColumn("key", key)
     status = (
         F.when(F.col("level").isNull(), "missing")
         .when(F.col("position").isNull(), "unseen")
         .when(F.col("position") == 1, "base")
         .otherwise("indicator")
     )
-    return (
-        stack_levels(df, categories, ["id"])
-        .join(known, ["column_name", "level"], "left")
-        .select("id", "column_name", "level", status.alias("status"), "feature")
-    )
+    matched = look_up(levels, vocabulary.select(key, "position", "feature"), "key")
+    return matched.select("id", "column_name", "level", status.alias("status"), "feature")
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.names import column
-from ebbwatch.operators.small_tables import broadcast_if_small
+from ebbwatch.operators.small_tables import MAX_BROADCAST_ROWS, broadcast_if_small, fetch_if_small
+from ebbwatch.sources.workspace import materialize
 
 # A key that would yield more rows than this is shared between tasks.
 TILE_ROWS = 250_000
@@ -51,6 +52,17 @@ def merge(
     return joined.select(*map(column, output))
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Left-join a narrow table with unique keys: broadcast while it is small, else merged."""
+    small = fetch_if_small(table, max_broadcast_rows)
+    if small is None:
+        return merge(rows, materialize(table), key, "left")
+    local = table.sparkSession.createDataFrame(small, table.schema)
+    return join_null_safe(rows, F.broadcast(local), [key], "left").drop(f"_other_{key}")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which nulls are equal. The right side's keys become `_other_<key>`."""
     right = right.withColumnsRenamed({key: f"_other_{key}" for key in keys})

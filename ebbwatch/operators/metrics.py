@@ -5,6 +5,8 @@ Every function takes rows of `model`, `score` and the true `churn`; some also ne
 class, so the measures are stated as aggregates here.
 """
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,6 +58,52 @@ def roc_area(scored: DataFrame) -> DataFrame:
     return totals.withColumn("auc", F.try_divide("auc", twice_pairs))
 
 
+def roc_area_interval(scored: DataFrame, confidence: float = 0.95) -> DataFrame:
+    """`auc` with its standard error and interval (DeLong, DeLong and Clarke-Pearson, 1988).
+
+    The error follows from how much the customers of each class vary in the share of the other
+    class that they are ranked correctly against, so no resampling is needed. It is null unless
+    both classes have two customers.
+    """
+    positives, negatives = F.col("positives"), F.col("negatives")
+    beats = 1 - F.try_divide(F.col("fp") - negatives / 2, "fp_total")
+    beaten_by = F.try_divide(F.col("tp") - positives / 2, "tp_total")
+
+    def average(share: Column, counts: Column) -> Column:
+        return F.try_divide(F.sum(counts * share), F.sum(counts))
+
+    def variance_of_average(share: Column, counts: Column) -> Column:
+        variance = F.abs(average(share**2, counts) - average(share, counts) ** 2)
+        return F.try_divide(variance, F.sum(counts) - 1)
+
+    variance = variance_of_average(beats, positives) + variance_of_average(beaten_by, negatives)
+    areas = (
+        _counts_from_the_top(scored)
+        .groupBy("model")
+        .agg(average(beats, positives).alias("auc"), F.sqrt(variance).alias("standard_error"))
+    )
+    auc, margin = F.col("auc"), NormalDist().inv_cdf((1 + confidence) / 2) * F.col("standard_error")
+    return areas.withColumns(
+        {
+            "lower": F.when(margin > auc, 0.0).otherwise(auc - margin),
+            "upper": F.when(auc + margin > 1, 1.0).otherwise(auc + margin),
+        }
+    )
+
+
+def precision_recall_area(scored: DataFrame) -> DataFrame:
+    """`average_precision`, the mean precision at each churner's score; chance is `churn_rate`."""
+    positives, precision = F.col("positives"), F.col("tp") / (F.col("tp") + F.col("fp"))
+    return (
+        _counts_from_the_top(scored)
+        .groupBy("model")
+        .agg(
+            (F.sum(positives) / F.sum(positives + F.col("negatives"))).alias("churn_rate"),
+            F.try_divide(F.sum(positives * precision), F.sum(positives)).alias("average_precision"),
+        )
+    )
+
+
 def approximate_roc_area(scored: DataFrame, n_quantiles: int = 1000) -> DataFrame:
     """Class counts and an `auc` within 1.5 / `n_quantiles`, from one aggregate and no sort.
 

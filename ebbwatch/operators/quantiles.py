@@ -31,17 +31,29 @@ class _Interval(NamedTuple):
     listed: bool = False
 
 
+class _Run(NamedTuple):
+    """Values that are adjacent in sorted order, and how many there are.
+
+    They are all copies of one `value`, or all below or above an interval (`value` is then
+    infinite), or all inside an interval that is not listed (they then have a `grid`).
+    """
+
+    value: float
+    count: int
+    grid: list[float] | None = None
+
+
 class RankedSeries[Name: Hashable]:
     """Named expressions over one table, whose values can be looked up by rank.
 
-    Values must be finite or null, and `counts` says how many each series has. The table is
+    Only finite values count, and `counts` says how many each series has. The table is
     scanned several times, so it should be stored.
     """
 
     def __init__(self, df: DataFrame, series: Mapping[Name, Column], max_listed: int = MAX_LISTED):
         self._df, self._series, self._max_listed = df, series, max_listed
-        self._scans = self._scan([_Interval(name) for name in series])
-        self.counts = dict.fromkeys(series, 0) | {i.series: s.inside for i, s in self._scans.items()}
+        self._runs = self._scan([_Interval(name) for name in series])
+        self.counts = {i.series: sum(run.count for run in runs) for i, runs in self._runs.items()}
 
     def values_at(self, ranks: Iterable[tuple[Name, int]]) -> dict[tuple[Name, int], float]:
         """The value at each series and rank, from 0; an infinity for a rank beyond either end."""
@@ -55,55 +67,56 @@ class RankedSeries[Name: Hashable]:
             steps = {key: self._narrow(interval, key[1]) for key, interval in searches.items()}
             searches = {key: step for key, step in steps.items() if isinstance(step, _Interval)}
             found |= {key: step for key, step in steps.items() if key not in searches}
-            self._scans |= self._scan(list(dict.fromkeys(searches.values())))
+            self._runs |= self._scan(list(dict.fromkeys(searches.values())))
         return found
 
-    def _scan(self, intervals: Sequence[_Interval]) -> dict[_Interval, Row]:
-        """Per interval: counts of the values around and `inside` it, and a `grid` or `listing`."""
+    def _scan(self, intervals: Sequence[_Interval]) -> dict[_Interval, list[_Run]]:
+        """For each interval, all values of its series as runs in rising order."""
         if not intervals:
             return {}
         names, *bounds = zip(*intervals)
         values = F.array(*[self._series[name] for name in names]).cast("array<double>")
         low, high, listed = (doubles(part)[F.col("interval")] for part in bounds)
         value = F.col("value")
-        inside = (value > low) & (value < high)
-        steps = doubles(step / _GRID_STEPS for step in range(_GRID_STEPS + 1))
-        grid = F.percentile_approx(F.when(inside & (listed == 0), value), steps, _SKETCH_ACCURACY)
-        scans = (
+        sketched = (listed == 0) & (value > low) & (value < high)
+        stand_in = F.when(value < low, -math.inf).when(value > high, math.inf).when(sketched, low)
+
+        aggregates = [F.count("*").alias("count")]
+        if not all(interval.listed for interval in intervals):
+            steps = doubles(step / _GRID_STEPS for step in range(_GRID_STEPS + 1))
+            grid = F.percentile_approx(F.when(sketched, value), steps, _SKETCH_ACCURACY)
+            aggregates.append(grid.alias("grid"))
+        found = (
             self._df.select(F.posexplode(values).alias("interval", "value"))
-            .groupBy("interval")
-            .agg(
-                F.count_if(value < low).alias("below_low"),
-                F.count_if(value <= low).alias("up_to_low"),
-                F.count_if(inside).alias("inside"),
-                F.count_if(value <= high).alias("up_to_high"),
-                grid.alias("grid"),
-                F.sort_array(F.collect_list(F.when(inside & (listed == 1), value))).alias("listing"),
-            )
+            .where(F.abs(value) < math.inf)
+            .groupBy("interval", sketched.alias("sketched"), stand_in.otherwise(value).alias("at"))
+            .agg(*aggregates)
+            .toArrow()
+            .sort_by([("at", "ascending"), ("sketched", "ascending")])
         )
-        return {intervals[scan.interval]: scan for scan in scans.collect()}
+        runs = {interval: [] for interval in intervals}
+        for index, _, *run in zip(*found.to_pydict().values()):
+            runs[intervals[index]].append(_Run(*run))
+        return runs
 
     def _narrow(self, interval: _Interval, rank: int) -> float | _Interval:
         """The value at `rank` if the interval's scan shows it, or else the next one to scan."""
-        scan = self._scans[interval]
+        for run in self._runs[interval]:
+            if rank < run.count:
+                break
+            rank -= run.count
+        if run.grid:
+            step, margin = rank * _GRID_STEPS // run.count, math.ceil(_GRID_STEPS / run.count)
+            first, last = max(step - margin, 0), min(step + 1 + margin, _GRID_STEPS)
+            # Copies of a bound are never inside, so even a value on most rows is only counted.
+            is_small = (last - first + 1) * run.count / _GRID_STEPS <= self._max_listed
+            return _Interval(interval.series, run.grid[first], run.grid[last], is_small)
         # The sketch only guides the search. Exact counts decide, and correct it if it has missed.
-        if rank < scan.below_low:
+        if run.value == -math.inf:
             return _Interval(interval.series, high=interval.low)
-        if rank >= scan.up_to_high:
+        if run.value == math.inf:
             return _Interval(interval.series, low=interval.high)
-        offset = rank - scan.up_to_low
-        # Copies of a bound are never inside, so even a value on most rows is settled by counting.
-        if offset < 0:
-            return interval.low
-        if offset >= scan.inside:
-            return interval.high
-        if interval.listed:
-            return scan.listing[offset]
-        step = offset * _GRID_STEPS // scan.inside
-        steps_per_value = math.ceil(_GRID_STEPS / scan.inside)
-        first, last = max(step - steps_per_value, 0), min(step + 1 + steps_per_value, _GRID_STEPS)
-        is_small = (last - first + 1) * scan.inside / _GRID_STEPS <= self._max_listed
-        return _Interval(interval.series, scan.grid[first], scan.grid[last], is_small)
+        return run.value
 
 
 def exact_quantiles[Name: Hashable](

@@ -20,6 +20,16 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.approximate_roc_area(logged_scores(spark, data_dir))
 
 
+def auc_confidence(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
+    """Give each model's AUC an interval, to tell a real lead on the leaderboard from luck."""
+    return metrics.roc_area_interval(logged_scores(spark, data_dir), confidence)
+
+
+def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise each model's precision over all recalls, which says most when churn is rare."""
+    return metrics.precision_recall_area(logged_scores(spark, data_dir))
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce every point of each model's ROC curve."""
     return metrics.roc_points(logged_scores(spark, data_dir))

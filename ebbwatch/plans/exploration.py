@@ -20,6 +20,7 @@ from ebbwatch.sources.tables import Tables
 from ebbwatch.sources.workspace import materialize
 
 N_HISTOGRAM_BINS = 50
+PRICE_CHANGE_BAND_PCT = 2
 PRICE_PERCENTILES = (1, 25, 50, 75, 99)
 
 # An estimated price percentile is off by at most one part in this many of the values.
@@ -138,6 +139,31 @@ def monthly_prices_by_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def churn_by_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether customers leave when their price rises, the premise of offering a discount.
+
+    The change runs from a customer's first to its last month with a positive first-period price.
+    `change_pct` is the lower end of its band, and null without two such months.
+    """
+    price = finite(F.col("price_p1_var"))
+    monthly = (
+        _dated_prices(spark, data_dir)
+        .where(price > 0)
+        .groupBy("id", "price_month")
+        .agg(F.avg(price).alias("price"))
+    )
+    ratio = F.max_by("price", "price_month") / F.min_by("price", "price_month")
+    # Without the last digits, floating-point residue can't push a change below a band's edge.
+    band = F.floor(F.round((ratio - 1) * 100, 6) / PRICE_CHANGE_BAND_PCT) * PRICE_CHANGE_BAND_PCT
+    changes = monthly.groupBy("id").agg(F.when(F.count("*") > 1, band).alias("change_pct"))
+    return (
+        labelled(raw_customers(spark, data_dir))
+        .join(changes, "id", "left")
+        .groupBy("change_pct")
+        .agg(*_customers_and_churners(), F.avg("churn").alias("churn_rate"))
+    )
+
+
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate five percentiles of each energy price per month, in one pass over the history."""
     fractions = [pct / 100 for pct in PRICE_PERCENTILES]

@@ -17,11 +17,19 @@ class Tables:
     folder: str
 
     def read(self, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}.parquet"
+        path = self._path(name)
         if not files.exists(self.spark, path):
             raise InputError(f"table {name} is missing: nothing at {path}")
         return self.spark.read.parquet(path)
 
+    def stream(self, name: str, max_batch_bytes: int = 100 * 2**30) -> DataFrame:
+        """The table as a stream of the files that land in its folder, with their schema."""
+        reader = self.spark.readStream.schema(self.read(name).schema)
+        return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(self._path(name))
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     @cached_property
     def accounts(self) -> DataFrame:
         """Customer attributes. An id can repeat; its row with the lowest `row_no` counts."""

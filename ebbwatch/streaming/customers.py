@@ -8,7 +8,7 @@ from ebbwatch.models.churn_model import ChurnModel
 from ebbwatch.models.persistence import has_saved_model, load_model, save_model
 from ebbwatch.operators.customers import customers_with_labels, labelled
 from ebbwatch.operators.features import engineer_features
-from ebbwatch.operators.joins import merge
+from ebbwatch.operators.joins import look_up
 from ebbwatch.operators.prices import PRICE_STATISTICS, price_statistics
 from ebbwatch.sources.batch_tables import AppendTable, KeyedTable
 from ebbwatch.sources.tables import Tables
@@ -64,7 +64,8 @@ def score_arrivals(
     table = AppendTable(spark, f"{output_dir}/predictions")
 
     def write_batch(batch: str, rows: DataFrame) -> None:
-        priced = merge(rows, statistics.select("id", *PRICE_STATISTICS), how="left")
+        needed = statistics.join(rows.select("id").distinct(), "id", "semi")
+        priced = look_up(rows, needed.select("id", *PRICE_STATISTICS), "id")
         # An id can arrive many times, so the row number stands in as the scorer's unique id.
         features = engineer_features(priced, ["row_no", "id"]).withColumns(
             {"_customer": F.col("id"), "id": F.col("row_no").cast("string")}

@@ -33,9 +33,10 @@ class StreamJob:
             .start()
         )
 
-    def catch_up(self) -> None:
-        """Process all that has arrived since the last run, then stop."""
+    def catch_up(self) -> DataFrame:
+        """Process all that has arrived since the last run, stop, and return the table."""
         self.start().awaitTermination()
+        return self.table.read()
 
     def _handle(self, rows: DataFrame, number: int) -> None:
         if str(number) in self.table.batches():

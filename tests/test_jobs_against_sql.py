@@ -33,6 +33,7 @@ JOBS = [
     exploration.churn_by_segment,
     exploration.churn_by_tenure,
     exploration.monthly_prices_by_churn,
+    exploration.churn_by_price_change,
     features.clean_accounts,
     features.gas_flag_keep_unknown,
     features.customer_features,
@@ -47,6 +48,8 @@ JOBS = [
     feature_selection.univariate_feature_selection,
     explanation.measure_auc_drivers,
     evaluation.roc_auc,
+    evaluation.auc_confidence,
+    evaluation.average_precision,
     evaluation.roc_curve,
     evaluation.classification_metrics,
     evaluation.model_leaderboard,
@@ -54,6 +57,7 @@ JOBS = [
     evaluation.lift_by_decile,
     retention.discount_targets,
     retention.discount_revenue_curve,
+    retention.discount_depth_sweep,
 ]
 
 

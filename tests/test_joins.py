@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ebbwatch.operators.joins import merge
-from tests.support import assert_same_rows
+from ebbwatch.operators.joins import look_up, merge
+from tests.support import assert_same_rows, physical_plan
 
 LEFT = [("both", n) for n in range(40)] + [(None, 1)] * 9 + [("right", 0), ("plain", 0), ("Plain", 0)]
 LEFT += [("left", n) for n in range(90)] + [("unmatched", 5)] * 70
@@ -32,6 +32,16 @@ def test_identical_rows_of_a_hot_key_are_shared_between_tasks(spark, spread_out)
     assert largest < total / 3
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [2, 3])
+def test_a_lookup_gives_the_same_rows_beyond_the_broadcast_limit(spark, spread_out, max_broadcast_rows):
+    known = {"both": 1, None: 2, "stray": 3}
+    rows = spark.createDataFrame(LEFT, "id string, a int")
+    table = spark.createDataFrame(list(known.items()), "id string, b int")
+    found = look_up(rows, table, "id", max_broadcast_rows)
+    assert ("Broadcast" in physical_plan(found)) == (max_broadcast_rows == 3)
+    assert_same_rows(found, [(key, a, known.get(key)) for key, a in LEFT])
+
+
 def test_other_join_types_are_refused(spark):
     with pytest.raises(ValueError, match="inner"):
         merge(spark.range(1), spark.range(1), how="full")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.classification import FMClassifier
 from pyspark.sql import functions as F
 
+from ebbwatch.domain import CATEGORIES
 from ebbwatch.errors import InputError
 from ebbwatch.models import CLASSIFIERS, AdaBoost, KernelSvm, SparkClassifier, TrainingData
 from ebbwatch.models.churn_model import ChurnModel
@@ -60,6 +61,17 @@ def test_logistic_coefficients_match_the_exact_minimiser(spark, sample_dir, dens
     assert_same_rows(explanation.logistic_drivers(spark, sample_dir), expected, tolerance=1e-4)
 
 
+def test_reasons_are_the_largest_terms_of_the_log_odds(spark, sample_dir, dense, exact_weights):
+    terms = dense.scaled[~dense.known] * exact_weights[:-1]
+    sources = [next((c for c in CATEGORIES if name.startswith(c)), name) for name in terms]
+    expected = [
+        (key, brute_force.sigmoid(effects.sum() + exact_weights[-1]), position, name, effect)
+        for key, effects in terms.T.groupby(np.array(sources)).sum().items()
+        for position, (name, effect) in enumerate(effects[effects > 0].nlargest(3).items(), start=1)
+    ]
+    assert_same_rows(explanation.churn_reasons(spark, sample_dir), expected, tolerance=1e-4)
+
+
 def test_baseline_draws_from_the_churn_rate(spark, sample_dir, dense):
     drawn = classifiers.prior_baseline(spark, sample_dir).toPandas()
     prior = dense.churn.mean()
