@@ -68,7 +68,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)
-        command.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table")
+        command.add_argument(
+            "--save", metavar="PATH", help="write the result as a new Parquet table"
+        )
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
     return parser
 

@@ -19,6 +19,11 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_DATE_TEXT), text.try_cast("timestamp_ntz"))
 
 
+def is_bad_date(text: Column) -> Column:
+    """Whether there is text, but not a date."""
+    return text.isNotNull() & parse_timestamp(text).isNull()
+
+
 def month_start(moment: Column) -> Column:
     """The first day of the timestamp's month."""
     return F.trunc(moment.cast("date"), "month")

@@ -25,7 +25,7 @@ def standardised_coefficients(linear: ProbabilityScorer) -> tuple[np.ndarray, fl
 
 
 def with_effects(linear: ProbabilityScorer, encoded: DataFrame) -> DataFrame:
-    """Add `effects`: per `column_name`, its `effect` on the log odds against the average customer."""
+    """Add `effects`: each `column_name` with its `effect` on the log odds, against the average."""
     space, scaling = linear.space, linear.scaling
     weights, _ = standardised_coefficients(linear)
     n_numeric = len(space.numeric)
@@ -39,5 +39,7 @@ def with_effects(linear: ProbabilityScorer, encoded: DataFrame) -> DataFrame:
 
     effects = {name: scaling.standardised(name) * w for name, w in zip(space.numeric, weights)}
     effects |= {name: of_category(name) for name in space.levels}
-    entries = [F.struct(e.alias("effect"), F.lit(n).alias("column_name")) for n, e in effects.items()]
+    entries = [
+        F.struct(e.alias("effect"), F.lit(n).alias("column_name")) for n, e in effects.items()
+    ]
     return space.with_slots(encoded).withColumn("effects", F.array(*entries)).drop("_slots")

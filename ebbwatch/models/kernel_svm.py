@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ebbwatch.domain import SEED
 from ebbwatch.functions.draws import one_of, random_bits
 from ebbwatch.models.base import TrainingData
+from ebbwatch.models.spark_ml import with_output
 from ebbwatch.operators.calibration import Curve, fit_curve
 from ebbwatch.operators.neighbours import Embedding, as_matrix
 from ebbwatch.session import in_parallel
@@ -58,8 +59,9 @@ class KernelMap:
 
         @F.arrow_udf("array<double>")
         def lift(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for points in batches:
-                distances, _ = metric.all_distances(as_matrix(pa.chunked_array([points])), landmarks)
+            for batch in batches:
+                points = as_matrix(pa.chunked_array([batch]))
+                distances, _ = metric.all_distances(points, landmarks)
                 lifted = np.exp(-gamma * distances) @ projection
                 offsets = np.arange(len(lifted) + 1, dtype=np.int32) * lifted.shape[1]
                 yield pa.ListArray.from_arrays(offsets, lifted.ravel())
@@ -69,7 +71,7 @@ class KernelMap:
 
 
 def _with_margin(rows: DataFrame, model: Model) -> DataFrame:
-    decided = model.transform(rows, {model.rawPredictionCol: "margin", model.predictionCol: ""})
+    decided = with_output(rows, model, "rawPredictionCol", "margin")
     return decided.withColumn("margin", vector_to_array(F.col("margin"))[1]).drop("features")
 
 

@@ -26,7 +26,10 @@ class NeighbourScorer:
         votes = (
             self.neighbours(encoded)
             .groupBy("id")
-            .agg(F.avg("neighbour_churn").alias("score"), F.max("distance").alias("farthest_distance"))
+            .agg(
+                F.avg("neighbour_churn").alias("score"),
+                F.max("distance").alias("farthest_distance"),
+            )
         )
         return encoded.join(votes, "id").withColumn("prediction", predict(F.col("score")))
 

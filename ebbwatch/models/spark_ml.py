@@ -41,6 +41,12 @@ def leaf_rows(requested: int, n_rows: int, n_trees: int = 1) -> int:
     return requested if size <= MAX_UNPRUNED_SIZE else max(requested, math.ceil(size / MAX_LEAVES))
 
 
+def with_output(rows: DataFrame, model: Model, output: str, name: str) -> DataFrame:
+    """Add one of a model's output columns under this name, and none of the others."""
+    outputs = filter(model.hasParam, ("rawPredictionCol", "probabilityCol", "predictionCol"))
+    return model.transform(rows, {model.getParam(o): name if o == output else "" for o in outputs})
+
+
 @dataclass(frozen=True)
 class ProbabilityScorer:
     """The weighted mean of the churn probabilities of one or more Spark ML models."""
@@ -54,8 +60,7 @@ class ProbabilityScorer:
         rows = with_vector(encoded, self.space, self.scaling)
         names = [f"_probability_{index}" for index in range(len(self.members))]
         for model, name in zip(self.members, names):
-            outputs = {model.probabilityCol: name, model.rawPredictionCol: "", model.predictionCol: ""}
-            rows = model.transform(rows, outputs)
+            rows = with_output(rows, model, "probabilityCol", name)
         total = sum(vector_to_array(F.col(n))[1] * weight for n, weight in zip(names, self.weights))
         scored = rows.withColumn("score", total / sum(self.weights)).drop("features", *names)
         return scored.withColumn("prediction", predict(F.col("score")))
@@ -101,12 +106,10 @@ class BayesScorer:
     model: Model
 
     def score(self, encoded: DataFrame) -> DataFrame:
-        model = self.model
         rows = with_vector(encoded, self.space, self.scaling)
-        outputs = {model.rawPredictionCol: "_joint", model.probabilityCol: "", model.predictionCol: ""}
         joint, log_odds = vector_to_array(F.col("_joint")), F.col("log_odds")
         return (
-            model.transform(rows, outputs)
+            with_output(rows, self.model, "rawPredictionCol", "_joint")
             .withColumn("log_odds", joint[1] - joint[0])
             .withColumns({"score": logistic(log_odds), "prediction": (log_odds > 0).cast("int")})
             .drop("features", "_joint")
@@ -182,7 +185,8 @@ class RandomForest:
                 cacheNodeIds=True,
             ).fit(vectors)
 
-        return ProbabilityScorer(data.space, None, in_parallel(data.spark, grow, range(n_parts)), sizes)
+        parts = in_parallel(data.spark, grow, range(n_parts))
+        return ProbabilityScorer(data.space, None, parts, sizes)
 
 
 @dataclass(frozen=True)

@@ -56,7 +56,8 @@ def depth_sweep(billed: DataFrame, discount_pcts: Sequence[int]) -> DataFrame:
     offered = expected_gain(bill, F.col("score"), discount) > 0
 
     def total(probability: str) -> Column:
-        return F.sum(F.when(offered, expected_gain(bill, F.col(probability), discount)).otherwise(0))
+        gain = expected_gain(bill, F.col(probability), discount)
+        return F.sum(F.when(offered, gain).otherwise(0))
 
     return (
         billed.withColumn("discount_pct", F.explode(F.lit(list(discount_pcts))))

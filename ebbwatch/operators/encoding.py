@@ -83,7 +83,8 @@ class FeatureSpace:
         levels = {name: [] for name in category_features(features)}
         if levels:
             what = "category levels; drop or group the widest columns before modelling"
-            for row in sorted(collect_bounded(level_counts(features, list(levels)), max_levels, what)):
+            found = collect_bounded(level_counts(features, list(levels)), max_levels, what)
+            for row in sorted(found):
                 levels[row.column_name].append(row.level)
         space = cls(numeric_features(features), whole_number_features(features), levels)
         clashes = [name for name, uses in Counter(space.names).items() if uses > 1]

@@ -77,4 +77,6 @@ def numeric_features(df: DataFrame) -> list[str]:
 def whole_number_features(df: DataFrame) -> list[str]:
     """The numeric features that are counts or flags."""
     integral = columns_of_type(df, IntegralType, BooleanType)
-    return [n for n in numeric_features(df) if n in integral or WHOLE_NUMBER in df.schema[n].metadata]
+    return [
+        n for n in numeric_features(df) if n in integral or WHOLE_NUMBER in df.schema[n].metadata
+    ]

@@ -115,11 +115,14 @@ def approximate_roc_area(scored: DataFrame, n_quantiles: int = 1000) -> DataFram
     def stand_ins(label: int) -> Column:
         scores = F.when(F.col("churn") == label, F.col("score"))
         quantiles = F.percentile_approx(scores, midpoints, 5 * n_quantiles)
-        rows = F.transform(quantiles, lambda q: F.struct(q.alias("score"), F.lit(label).alias("churn")))
+        rows = F.transform(
+            quantiles, lambda q: F.struct(q.alias("score"), F.lit(label).alias("churn"))
+        )
         return F.coalesce(rows, F.array())
 
     sketches = scored.groupBy("model").agg(
-        *_class_counts("n_positive", "n_negative"), F.concat(stand_ins(1), stand_ins(0)).alias("rows")
+        *_class_counts("n_positive", "n_negative"),
+        F.concat(stand_ins(1), stand_ins(0)).alias("rows"),
     )
     # From here on a model has at most 2 * n_quantiles rows.
     at_or_above = F.sum("churn").over(Window.partitionBy("model").orderBy(F.desc("score")))
@@ -141,6 +144,7 @@ def confusion_metrics(scored: DataFrame) -> DataFrame:
 def leaderboard(scored: DataFrame) -> DataFrame:
     """One row per model with all five measures, ranked by AUC and then by name."""
     measures = roc_area(scored).join(confusion_metrics(scored), "model")
+    # This window sees one row per model.
     rank = F.row_number().over(Window.orderBy(F.desc_nulls_last("auc"), "model"))
     n_scored = F.col("n_positive") + F.col("n_negative")
     return measures.select(

@@ -113,7 +113,9 @@ class Cells:
     def _boxes_from_cells_up(self) -> list[Directory]:
         """Per level, the bounding box of each `child`, filed under its parent `node`."""
         width, levels = self._metric.width, []
-        inner = self.points.select("node", F.col("point").alias("low"), F.col("point").alias("high"))
+        inner = self.points.select(
+            "node", F.col("point").alias("low"), F.col("point").alias("high")
+        )
         for _ in self._cuts:
             boxes = inner.groupBy(F.col("node").alias("child")).agg(
                 F.array(*[F.expr(f"min(low[{axis}])") for axis in range(width)]).alias("low"),
@@ -124,15 +126,21 @@ class Cells:
             inner = levels[-1].entries
         return levels
 
-    def _enter_children(self, visits: DataFrame, boxes: Directory, cells_per_child: int) -> DataFrame:
+    def _enter_children(
+        self, visits: DataFrame, boxes: Directory, cells_per_child: int
+    ) -> DataFrame:
         metric, names = self._metric, visits.columns
 
         def enter(block: pa.Table, entries: pa.Table) -> list:
             children = entries["child"].to_numpy()
-            gaps = metric.to_boxes(*map(as_matrix, (block["point"], entries["low"], entries["high"])))
+            gaps = metric.to_boxes(
+                *map(as_matrix, (block["point"], entries["low"], entries["high"]))
+            )
             out_of_reach = gaps > block["reach"].to_numpy()[:, None]
             holds_home = block["home"].to_numpy()[:, None] // cells_per_child == children
             rows, entered = np.nonzero(~out_of_reach | holds_home)
-            return [children[entered] if name == "node" else block[name].take(rows) for name in names]
+            return [
+                children[entered] if name == "node" else block[name].take(rows) for name in names
+            ]
 
         return boxes.consult(visits, enter, visits.schema)

@@ -51,7 +51,9 @@ class NeighbourSearch:
     stretch: float = EXACT
     layout: Layout = Layout()
 
-    def between(self, queries: DataFrame, stored: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    def between(
+        self, queries: DataFrame, stored: DataFrame, carry: Sequence[str] = ()
+    ) -> DataFrame:
         """The nearest stored rows of each query. Ids must be unique on each side."""
         candidates = self._candidates(self._points(queries), self._points(stored, carry), self.k)
         return self._best(candidates)
@@ -71,21 +73,32 @@ class NeighbourSearch:
 
     def _candidates(self, queries: DataFrame, stored: DataFrame, k: int) -> DataFrame:
         # Of any number of identical points, only the k with the smallest ids can be chosen.
-        cells = Cells(first_rows(stored, ["point"], ["id"], k), self._embedding.metric, k, self.layout)
+        cells = Cells(
+            first_rows(stored, ["point"], ["id"], k), self._embedding.metric, k, self.layout
+        )
         at_home = cells.home_of(queries)
         if cells.is_single:
             visits = at_home.withColumn("radius", F.lit(np.inf))
         else:
             bounded = self._with_radius(at_home, cells, k)
-            visits = cells.within_reach(bounded.withColumn("reach", F.col("radius") / self.stretch**2))
+            visits = cells.within_reach(
+                bounded.withColumn("reach", F.col("radius") / self.stretch**2)
+            )
         return self._nearest_per_cell(visits.select("id", "point", "node", "radius"), cells, k)
 
     def _with_radius(self, at_home: DataFrame, cells: Cells, k: int) -> DataFrame:
         metric = self._embedding.metric
 
         def kth_distance(block: pa.Table, cell: pa.Table) -> list:
-            *_, distances = metric.nearest(as_matrix(block["point"]), as_matrix(cell["point"]), k, np.inf)
-            return [block["id"], block["point"], block["node"], distances.reshape(len(block), k)[:, -1]]
+            *_, distances = metric.nearest(
+                as_matrix(block["point"]), as_matrix(cell["point"]), k, np.inf
+            )
+            return [
+                block["id"],
+                block["point"],
+                block["node"],
+                distances.reshape(len(block), k)[:, -1],
+            ]
 
         schema = StructType.fromDDL("id string, point array<double>, home long, radius double")
         schema["id"].dataType = at_home.schema["id"].dataType
@@ -101,7 +114,11 @@ class NeighbourSearch:
             rows, chosen, distances = metric.nearest(
                 as_matrix(block["point"]), as_matrix(cell["point"]), k, block["radius"].to_numpy()
             )
-            return [block["id"].take(rows), distances, *(cell[f.name].take(chosen) for f in carried)]
+            return [
+                block["id"].take(rows),
+                distances,
+                *(cell[f.name].take(chosen) for f in carried),
+            ]
 
         schema = StructType().add("id", visits.schema["id"].dataType).add("squared", "double")
         for field in carried:

@@ -11,7 +11,9 @@ from ebbwatch.sources.workspace import materialize
 Ordering = Sequence[Column | str]
 
 
-def top_rows(df: DataFrame, keys: Sequence[str], order_by: Ordering, n: int, rank: str) -> DataFrame:
+def top_rows(
+    df: DataFrame, keys: Sequence[str], order_by: Ordering, n: int, rank: str
+) -> DataFrame:
     """The first `n` rows of each key, numbered from 1 in column `rank`.
 
     Spark applies a small limit like this before the shuffle as well (a partial
@@ -59,6 +61,8 @@ def running_totals(
     )
 
 
-def with_positions(df: DataFrame, groups: Sequence[str], order_by: Ordering, name: str) -> DataFrame:
+def with_positions(
+    df: DataFrame, groups: Sequence[str], order_by: Ordering, name: str
+) -> DataFrame:
     """Number each group's rows from 1 as `<name>`, and add the group's size as `<name>_total`."""
     return running_totals(df, groups, order_by, {name: F.lit(1)})

@@ -36,7 +36,8 @@ def price_moments(prices: DataFrame, *extra: Column) -> DataFrame:
 def _moments(price: Column) -> Column:
     n = F.count(price)
     squares = spread(F.var_pop, price) * n
-    return F.when(n > 0, F.struct(n.alias("n"), mean(price).alias("mean"), squares.alias("squares")))
+    moments = F.struct(n.alias("n"), mean(price).alias("mean"), squares.alias("squares"))
+    return F.when(n > 0, moments)
 
 
 def combine_moments(a: Column, b: Column) -> Column:

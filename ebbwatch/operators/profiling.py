@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
 
 from ebbwatch.domain import DATE_COLUMNS
-from ebbwatch.functions.dates import parse_timestamp
+from ebbwatch.functions.dates import is_bad_date
 from ebbwatch.functions.names import column
 from ebbwatch.functions.numbers import finite
 from ebbwatch.operators.cleaning import columns_of_type
@@ -37,7 +37,7 @@ def column_profile(df: DataFrame, date_columns: Sequence[str] = DATE_COLUMNS) ->
             "n_missing": _is_missing(field),
             "n_infinite": F.abs(value.cast("double")) == math.inf if is_numeric else never,
             "n_negative": finite(value.cast("double")) < 0 if is_numeric else never,
-            "n_bad_dates": value.isNotNull() & parse_timestamp(value).isNull() if is_date else never,
+            "n_bad_dates": is_bad_date(value) if is_date else never,
         }
         counted = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
         return F.struct(F.lit(field.name).alias("column_name"), *counted)
@@ -68,7 +68,9 @@ def missing_patterns(df: DataFrame) -> DataFrame:
 def distinct_text_values(df: DataFrame) -> DataFrame:
     """Per text column, the exact number of values and an estimate of the distinct ones."""
     names = columns_of_type(df, StringType)
-    unused = from_rows(df.sparkSession, [(n, None) for n in names], "column_name string, level string")
+    unused = from_rows(
+        df.sparkSession, [(n, None) for n in names], "column_name string, level string"
+    )
     # The sketch would skip empty text, so it is given hashes.
     hashes = F.when(F.col("level").isNotNull(), F.xxhash64("level"))
     n_levels = F.theta_sketch_estimate(F.theta_sketch_agg(hashes, _SKETCH_SIZE_LOG2))
@@ -85,7 +87,9 @@ def audit_keys(tables: Mapping[str, DataFrame], key: str = "id") -> DataFrame:
 
     One aggregate over all key columns replaces a join for every two tables.
     """
-    tagged = [df.select(column(key).alias("id"), F.lit(n).alias("source")) for n, df in tables.items()]
+    tagged = [
+        df.select(column(key).alias("id"), F.lit(n).alias("source")) for n, df in tables.items()
+    ]
     rows_per_id = (
         reduce(DataFrame.unionByName, tagged)
         .groupBy("id")
@@ -101,8 +105,9 @@ def audit_keys(tables: Mapping[str, DataFrame], key: str = "id") -> DataFrame:
             "n_ids": F.count_if(present),
             "n_repeated_ids": F.count_if(has_id & (rows > 1)),
             "max_rows_per_id": F.max(F.when(has_id, rows)),
-            **{f"n_without_{other}": F.count_if(present & (column(other) == 0)) for other in tables},
         }
+        for other in tables:
+            counts[f"n_without_{other}"] = F.count_if(present & (column(other) == 0))
         filled = [F.zeroifnull(count).alias(name) for name, count in counts.items()]
         return F.struct(F.lit(source).alias("source"), *filled)
 

@@ -6,7 +6,7 @@ Ids must be unique, and the table should be stored, as it is scanned a few times
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -63,7 +63,7 @@ def with_folds(df: DataFrame, n_folds: int, seed: int = SEED) -> DataFrame:
 
 
 def _cuts_passed(
-    df: DataFrame, cuts: Callable[[tuple[int, int]], Sequence[Sequence[int]]], purpose: str, seed: int
+    df: DataFrame, cuts: Callable[[tuple[int, int]], list[list[int]]], purpose: str, seed: int
 ) -> Column:
     """How many cuts of its class lie before a row; `cuts` gives the rows ahead of each cut."""
     churn = F.col("churn")

@@ -66,7 +66,11 @@ def impute_and_balance(
     )
     made = synthetic_rows(real.where(is_train), NeighbourSearch(space, stretch=stretch), seed)
     made = made.withColumns(
-        {"id": F.col("synthetic_no").cast("string"), "synthetic": F.lit(True), "split": F.lit("train")}
+        {
+            "id": F.col("synthetic_no").cast("string"),
+            "synthetic": F.lit(True),
+            "split": F.lit("train"),
+        }
     )
     rows = real.unionByName(made, allowMissingColumns=True).select(
         "synthetic",

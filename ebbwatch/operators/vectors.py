@@ -17,7 +17,9 @@ def numbers_array(numeric: Sequence[str], scaling: Scaling | None = None) -> Col
     return F.array(*map(scaling.standardised if scaling else column, numeric)).cast("array<double>")
 
 
-def with_vector(encoded: DataFrame, space: FeatureSpace, scaling: Scaling | None = None) -> DataFrame:
+def with_vector(
+    encoded: DataFrame, space: FeatureSpace, scaling: Scaling | None = None
+) -> DataFrame:
     """Add `features`: the numeric features, with NaN for a gap, and then the indicators.
 
     With a scaling, indicators are divided by their deviation but not centred, so that rows stay

@@ -57,9 +57,10 @@ def measure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in MEASURES
         for label in (0, 1)
     }
+    found = exact_quantiles(known, series, [0.25, 0.5, 0.75])
     quartiles = from_rows(
         spark,
-        [(*key, *found) for key, found in exact_quantiles(known, series, [0.25, 0.5, 0.75]).items()],
+        [(*key, *values) for key, values in found.items()],
         "measure string, churn int, q1 double, median double, q3 double",
     )
     value = F.col("value")
@@ -82,6 +83,7 @@ def measure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count customers and churners in 50 equally wide bins of each measure, ready to plot."""
     values = finite_values(_labelled_measures(spark, data_dir), MEASURES, ["churn"])
+    # One row per measure, and so safe to broadcast.
     ranges = values.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     value, lo, hi = map(F.col, ("value", "lo", "hi"))
     share = F.when(lo < hi, (value - lo) / (hi - lo)).otherwise(0.0)
@@ -118,7 +120,7 @@ def churn_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_prices_by_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether leavers paid more each month; a customer weighs the same for any number of meters."""
+    """Show whether leavers paid more, month by month, with every customer weighing the same."""
     means = {f"mean_{price}": price for price in PRICE_COLUMNS}
     per_customer = (
         _dated_prices(spark, data_dir)
@@ -187,7 +189,8 @@ def _labelled_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     month = month_start(parse_timestamp(F.col("price_date")))
-    return Tables(spark, data_dir).prices.withColumn("price_month", month).dropna(subset="price_month")
+    prices = Tables(spark, data_dir).prices
+    return prices.withColumn("price_month", month).dropna(subset="price_month")
 
 
 def _customers_and_churners() -> list[Column]:

@@ -38,7 +38,7 @@ def vif_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vif_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the most collinear numeric feature again and again, until all factors are at most 10."""
+    """Keep removing the most collinear numeric feature until all factors are at most 10."""
     features = materialize(labelled(all_features(spark, data_dir)))
     names = numeric_features(features)
     return prune_by_inflation(fill_missing(features, fit_medians(features, names)), names)

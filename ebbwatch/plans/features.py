@@ -35,7 +35,9 @@ def gas_flag_keep_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def customer_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def customer_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write `features`: cleaned attributes, price statistics and tenure per labelled customer."""
     features = labelled(all_features(spark, data_dir))
     return write_table(features, f"{output_folder(spark, 'features', output_dir)}/features")
@@ -61,7 +63,9 @@ def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def category_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def category_vocabulary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write `vocabulary`: the labelled customers' category levels and the indicator each gets."""
     vocabulary = fit_vocabulary(labelled(raw_customers(spark, data_dir)), CATEGORIES)
     return write_table(vocabulary, f"{output_folder(spark, 'vocabulary', output_dir)}/vocabulary")

@@ -19,7 +19,9 @@ from ebbwatch.sources.workspace import output_folder
 MAX_BATCHES = 100_000
 
 
-def feature_table_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_table_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store `features` as of the observation day, then merge in later prices month by month."""
     tables = Tables(spark, data_dir)
     store = FeatureStore(spark, f"{output_folder(spark, 'feature-store', output_dir)}/features")
@@ -33,12 +35,16 @@ def feature_table_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     return store.read().select("id", "churn", "n_price_rows", *PRICE_STATISTICS, "refreshed_in")
 
 
-def latest_score_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def latest_score_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Apply the score log to `predictions` week by week, keeping each pair's latest valid score."""
     log = Tables(spark, data_dir).score_log
     store = PredictionStore(spark, f"{output_folder(spark, 'score-store', output_dir)}/predictions")
     for week in _periods(log, "scored_at", "week"):
-        store.add_scores(week.isoformat(), _between(log, "scored_at", week, week + timedelta(weeks=1)))
+        store.add_scores(
+            week.isoformat(), _between(log, "scored_at", week, week + timedelta(weeks=1))
+        )
     store.add_scores("undated", log.where(F.col("scored_at").isNull()))
     return store.read()
 

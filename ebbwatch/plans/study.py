@@ -64,7 +64,9 @@ def churn_study(
     `diagnostics`, then the test `predictions` and the `leaderboard`.
     """
     folder = output_folder(spark, "study", output_dir)
-    accounts, labels, history = read_feeds(spark, customers, outcomes, prices, f"{folder}/quarantine")
+    accounts, labels, history = read_feeds(
+        spark, customers, outcomes, prices, f"{folder}/quarantine"
+    )
     features = feature_table(accounts.ordered_rows(), labels.ordered_rows(), history.rows())
     features = materialize(labelled(features))
     space = FeatureSpace.fit(features)
@@ -73,7 +75,9 @@ def churn_study(
 
     sets = impute_and_balance(with_split(encoded), space)
     shape = {"n_customers": features.count(), "n_features": len(space.names)}
-    return write_table(_rank_on_test_set(sets, classifiers, folder, **shape), f"{folder}/leaderboard")
+    return write_table(
+        _rank_on_test_set(sets, classifiers, folder, **shape), f"{folder}/leaderboard"
+    )
 
 
 def forest_cross_validation(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.models import Classifier, LogisticRegression
+from ebbwatch.models import CLASSIFIERS
 from ebbwatch.models.churn_model import ChurnModel
 from ebbwatch.models.persistence import has_saved_model, load_model, save_model
 from ebbwatch.operators.customers import customers_with_labels, labelled
@@ -70,14 +70,14 @@ def score_arrivals(
         features = engineer_features(priced, ["row_no", "id"]).withColumns(
             {"_customer": F.col("id"), "id": F.col("row_no").cast("string")}
         )
-        scored = model.score(features)
-        table.append(batch, scored.select("row_no", F.col("_customer").alias("id"), "score", "prediction"))
+        scored = model.score(features).withColumn("id", F.col("_customer"))
+        table.append(batch, scored.select("row_no", "id", "score", "prediction"))
 
     return StreamJob(accounts.where(F.col("id").isNotNull()), table, write_batch)
 
 
 def deploy_scoring(
-    accounts: DataFrame, stored: Tables, output_dir: str, classifier: Classifier = LogisticRegression()
+    accounts: DataFrame, stored: Tables, output_dir: str, model: str = "logistic_regression"
 ) -> StreamJob:
     """Fit and save a model on the stored tables, then score arriving accounts with the copy.
 
@@ -90,5 +90,5 @@ def deploy_scoring(
         known = labelled(customers_with_labels(stored.accounts, stored.outcomes))
         priced = known.join(statistics.read().select("id", *PRICE_STATISTICS), "id", "left")
         features = materialize(engineer_features(priced, ["id", "churn"]))
-        save_model(spark, ChurnModel.fit(features, classifier), model_dir)
+        save_model(spark, ChurnModel.fit(features, CLASSIFIERS[model]), model_dir)
     return score_arrivals(accounts, model_dir, statistics.read(), output_dir)

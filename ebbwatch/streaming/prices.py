@@ -26,12 +26,12 @@ def ingest_price_files(
     def write_batch(batch: str, scanned: DataFrame) -> None:
         feed = parse_lines(number_lines(scanned), PRICES.columns).without_foreign_files()
         quarantine.append(batch, feed.rejects())
-        dated = feed.rows("file_name").withColumn("price_date", parse_timestamp(F.col("price_date")))
-        history.append(batch, dated)
+        price_date = parse_timestamp(F.col("price_date"))
+        history.append(batch, feed.rows("file_name").withColumn("price_date", price_date))
 
-    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
     # By default Spark ignores a file that is dated a week before the newest one it has seen.
-    return StreamJob(scan_lines(reader.option("maxFileAge", "36500d"), landing), history, write_batch)
+    reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
+    return StreamJob(scan_lines(reader, landing), history, write_batch)
 
 
 def track_price_statistics(prices: DataFrame, output_dir: str) -> StreamJob:

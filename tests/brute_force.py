@@ -36,11 +36,16 @@ class DenseTable:
 
 def nearest(queries: pd.DataFrame, stored: pd.DataFrame, k: int, skip_self: bool = False) -> list:
     """(id, position, neighbour id, distance) by measuring every pair."""
-    rows, points = [], stored.to_numpy()
+    rows, points = [], np.ascontiguousarray(stored)
     for query_id, point in zip(queries.index, queries.to_numpy()):
-        squares = np.sort(np.square(points - point), axis=1).cumsum(axis=1)[:, -1]
-        others = [pair for pair in zip(squares, stored.index) if not (skip_self and pair[1] == query_id)]
-        for position, (square, other) in enumerate(sorted(others)[:k], start=1):
+        gaps = points - point
+        squares = np.einsum("ij,ij->i", gaps, gaps)
+        close = squares <= np.sort(squares)[: k + 1][-1] * (1 + 1e-9)
+        # The closest are summed again from the smallest term up, so that equal distances tie.
+        squares = np.sort(np.square(gaps[close]), axis=1).cumsum(axis=1)[:, -1]
+        pairs = sorted(zip(squares, stored.index[close]))
+        others = [pair for pair in pairs if not (skip_self and pair[1] == query_id)]
+        for position, (square, other) in enumerate(others[:k], start=1):
             rows.append((query_id, position, other, float(np.sqrt(square))))
     return rows
 

@@ -17,7 +17,9 @@ def test_job_parameters_become_options():
 def test_a_result_is_saved_and_shown(spark, sample_dir, tmp_path, capsys):
     assert cli.main(["price_stats", sample_dir, "--save", str(tmp_path / "out")]) == 0
     assert "mean_price_p1_var" in capsys.readouterr().out
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), statement("price_stats"), sample_dir)
+    assert_matches_sql(
+        spark.read.parquet(str(tmp_path / "out")), statement("price_stats"), sample_dir
+    )
 
 
 def test_unusable_input_gives_a_message_and_a_failing_status(spark, tmp_path, capsys):

@@ -41,7 +41,9 @@ def test_estimated_distinct_values(spark, sample_dir):
     rows = exploration.approx_distinct_levels(spark, sample_dir).collect()
     assert len(rows) == 8
     for name, n_values, n_levels in rows:
-        _, [exact] = query(f"SELECT count({name}), count(DISTINCT {name}) FROM sme_accounts", sample_dir)
+        _, [exact] = query(
+            f"SELECT count({name}), count(DISTINCT {name}) FROM sme_accounts", sample_dir
+        )
         assert n_values == exact[0]
         assert n_levels == pytest.approx(exact[1], rel=0.05, abs=1)
 

@@ -40,15 +40,27 @@ def test_flags(spark):
 
 
 def test_only_real_dates_in_the_exact_form_parse(spark):
-    good = {"2016-02-29": datetime(2016, 2, 29), "2015-10-18 00:30:00": datetime(2015, 10, 18, 0, 30)}
-    bad = ["2015-02-29", "2015-1-2", "2015-01-02\n", "2015-01-02 23:59:60", "0000-01-01", "٢٠١٥-01-02"]
+    good = {
+        "2016-02-29": datetime(2016, 2, 29),
+        "2015-10-18 00:30:00": datetime(2015, 10, 18, 0, 30),
+    }
+    bad = [
+        "2015-02-29",
+        "2015-1-2",
+        "2015-01-02\n",
+        "2015-01-02 23:59:60",
+        "0000-01-01",
+        "٢٠١٥-01-02",
+    ]
     parsed = apply(spark, dates.parse_timestamp, [*good, *bad], "string")
     assert parsed == [*good.values(), *[None] * len(bad)]
 
 
 def test_tenure_counts_whole_days(spark):
     starts = ["2012-01-01", "2015-12-31 12:00:00", "2016-01-01 00:00:01", "2016-01-03", "junk"]
-    tenure = apply(spark, lambda text: dates.tenure_years(dates.parse_timestamp(text)), starts, "string")
+    tenure = apply(
+        spark, lambda text: dates.tenure_years(dates.parse_timestamp(text)), starts, "string"
+    )
     assert tenure == [4.0, 0.0, -1 / 365.25, -2 / 365.25, None]
 
 
@@ -57,8 +69,14 @@ def test_dates_that_are_already_typed_parse_too(spark):
 
 
 def test_draws_are_uniform_and_independent_between_purposes(spark):
-    columns = [draws.uniform("id", "a", 42), draws.uniform("id", "b", 42), draws.uniform("id", "a", 1)]
-    drawn = np.array(spark.range(20_000).select("id", draws.one_of(5, "id", "c", 42), *columns).collect())
+    columns = [
+        draws.uniform("id", "a", 42),
+        draws.uniform("id", "b", 42),
+        draws.uniform("id", "a", 1),
+    ]
+    drawn = np.array(
+        spark.range(20_000).select("id", draws.one_of(5, "id", "c", 42), *columns).collect()
+    )
     assert np.abs(np.corrcoef(drawn.T) - np.eye(5)).max() < 0.03
     assert np.bincount(drawn[:, 1].astype(int)) == pytest.approx([0] + [4000] * 5, rel=0.06)
     assert np.histogram(drawn[:, 2], 10, (0, 1))[0] == pytest.approx([2000] * 10, rel=0.09)

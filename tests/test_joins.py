@@ -4,9 +4,17 @@ from pyspark.sql import functions as F
 from ebbwatch.operators.joins import look_up, merge
 from tests.support import assert_same_rows, physical_plan
 
-LEFT = [("both", n) for n in range(40)] + [(None, 1)] * 9 + [("right", 0), ("plain", 0), ("Plain", 0)]
+LEFT = [("both", n) for n in range(40)] + [(None, 1)] * 9 + [
+    ("right", 0),
+    ("plain", 0),
+    ("Plain", 0),
+]
 LEFT += [("left", n) for n in range(90)] + [("unmatched", 5)] * 70
-RIGHT = [("both", 7)] * 30 + [(None, n) for n in range(8)] + [("left", 0), ("plain", 1), ("stray", 0)]
+RIGHT = [("both", 7)] * 30 + [(None, n) for n in range(8)] + [
+    ("left", 0),
+    ("plain", 1),
+    ("stray", 0),
+]
 RIGHT += [("right", n) for n in range(120)]
 
 
@@ -25,7 +33,9 @@ def test_tiling_hot_keys_changes_no_row(spark, spread_out, how, tile_rows):
 
 def test_identical_rows_of_a_hot_key_are_shared_between_tasks(spark, spread_out):
     chain = spark.createDataFrame([("chain",)], "id string")
-    copies = spark.range(0, 64_000, 1, 64).select(F.lit("chain").alias("id"), F.lit(0.1).alias("price"))
+    copies = spark.range(0, 64_000, 1, 64).select(
+        F.lit("chain").alias("id"), F.lit(0.1).alias("price")
+    )
     sizes = merge(chain, copies, tile_rows=500).groupBy(F.spark_partition_id()).count()
     total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
     assert total == 64_000
@@ -33,7 +43,9 @@ def test_identical_rows_of_a_hot_key_are_shared_between_tasks(spark, spread_out)
 
 
 @pytest.mark.parametrize("max_broadcast_rows", [2, 3])
-def test_a_lookup_gives_the_same_rows_beyond_the_broadcast_limit(spark, spread_out, max_broadcast_rows):
+def test_a_lookup_gives_the_same_rows_beyond_the_broadcast_limit(
+    spark, spread_out, max_broadcast_rows
+):
     known = {"both": 1, None: 2, "stray": 3}
     rows = spark.createDataFrame(LEFT, "id string, a int")
     table = spark.createDataFrame(list(known.items()), "id string, b int")

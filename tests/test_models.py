@@ -33,7 +33,9 @@ SMALL = {
 def plane(spark, rule, n: int = 600, seed: int = 0):
     """Feature rows on a grid in the plane, labelled by `rule`."""
     rng = np.random.default_rng(seed)
-    table = pd.DataFrame({"id": [f"p{number}" for number in range(n)], "tier": rng.choice(list("abc"), n)})
+    table = pd.DataFrame(
+        {"id": [f"p{number}" for number in range(n)], "tier": rng.choice(list("abc"), n)}
+    )
     table[["x", "y"]] = rng.integers(-10, 11, (n, 2)) / 5
     table["churn"] = rule(table, rng).astype("int32")
     return spark.createDataFrame(table), table
@@ -49,8 +51,12 @@ def exact_weights(dense) -> np.ndarray:
 
 
 def test_logistic_scores_match_the_exact_minimiser(spark, sample_dir, dense, exact_weights):
-    scored = classifiers.logistic_regression(spark, sample_dir).toPandas().set_index("id").sort_index()
-    expected = brute_force.sigmoid(dense.scaled[~dense.known] @ exact_weights[:-1] + exact_weights[-1])
+    scored = classifiers.logistic_regression(
+        spark, sample_dir
+    ).toPandas().set_index("id").sort_index()
+    expected = brute_force.sigmoid(
+        dense.scaled[~dense.known] @ exact_weights[:-1] + exact_weights[-1]
+    )
     assert list(scored.index) == list(expected.index)
     np.testing.assert_allclose(scored.score, expected, rtol=1e-3)
     assert (scored.prediction == (scored.score > 0.5)).all()
@@ -91,14 +97,20 @@ def test_adaboost_matches_boosting_over_all_thresholds(spark):
     weight, votes, total = pd.Series(1.0, table.index), 0, 0
     for _ in range(8):
         shares = [
-            (weight * table.churn).groupby(side).transform("sum") / weight.groupby(side).transform("sum")
+            (
+                weight * table.churn
+            ).groupby(side).transform("sum") / weight.groupby(side).transform("sum")
             for side in splits
         ]
         predicted = min(shares, key=lambda share: (weight * share * (1 - share)).sum()) > 0.5
         missed = predicted != table.churn
         say = np.log(weight[~missed].sum() / weight[missed].sum())
-        weight, votes, total = weight * np.exp(say * missed), votes + say * (2 * predicted - 1), total + say
-    assert_same_rows(scored.select("id", "score"), zip(table.id, brute_force.sigmoid(2 * votes / total)))
+        weight, votes, total = weight * np.exp(say * missed), votes + say * (
+            2 * predicted - 1
+        ), total + say
+    assert_same_rows(
+        scored.select("id", "score"), zip(table.id, brute_force.sigmoid(2 * votes / total))
+    )
 
 
 def test_adaboost_stops_at_a_perfect_or_useless_stump(spark):
@@ -114,7 +126,9 @@ def test_adaboost_stops_at_a_perfect_or_useless_stump(spark):
 def test_kernel_features_reproduce_the_kernel_on_the_landmarks(spark):
     rows, table = plane(spark, noisy, n=40)
     data = TrainingData(PLANE.encode(rows), PLANE)
-    lifted = dict(KernelMap.fit(data, 40, seed=1).with_features(data.rows).select("id", "features").collect())
+    lifted = dict(
+        KernelMap.fit(data, 40, seed=1).with_features(data.rows).select("id", "features").collect()
+    )
     features = np.array([lifted[key].toArray() for key in table.id])
 
     x = np.column_stack([table.x, table.y, table.tier == "b", table.tier == "c"])
@@ -128,7 +142,9 @@ def test_kernel_svm_separates_a_ring(spark):
         return np.hypot(table.x, table.y) > 1.5
 
     train, test = (PLANE.encode(plane(spark, ring, seed=seed)[0]) for seed in (1, 2))
-    scored = KernelSvm().fit(TrainingData(train, PLANE)).score(test).toPandas().sort_values("margin")
+    scored = KernelSvm().fit(
+        TrainingData(train, PLANE)
+    ).score(test).toPandas().sort_values("margin")
     assert brute_force.auc(scored.churn, scored.score) > 0.98
     assert scored.score.is_monotonic_increasing
     assert (scored.prediction == (scored.margin > 0)).all()

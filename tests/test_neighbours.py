@@ -30,7 +30,9 @@ def grid_rows(spark, n: int, seed: int):
         (key, float(row.x), float(row.y), [name for name in SPACE.indicators if row[name]])
         for key, row in table.iterrows()
     ]
-    return spark.createDataFrame(rows, "id string, x double, y double, indicators array<string>"), table
+    return spark.createDataFrame(
+        rows, "id string, x double, y double, indicators array<string>"
+    ), table
 
 
 @pytest.mark.parametrize("layout", [Layout(cell_rows=40), HUGE_TABLE_LAYOUT])
@@ -41,7 +43,9 @@ def test_search_within_a_table_is_exact(spark, layout):
 
 
 def test_search_between_tables_is_exact_and_carries_columns(spark):
-    (queries, query_table), (stored, stored_table) = grid_rows(spark, 200, 2), grid_rows(spark, 700, 3)
+    (queries, query_table), (stored, stored_table) = grid_rows(spark, 200, 2), grid_rows(
+        spark, 700, 3
+    )
     search = NeighbourSearch(SPACE, k=3, layout=Layout(cell_rows=20, fan_out=6))
     expected = [
         (key, position, other, stored_table.x[other], distance)
@@ -53,7 +57,9 @@ def test_search_between_tables_is_exact_and_carries_columns(spark):
 def test_stretch_bounds_how_much_farther_a_neighbour_can_be(spark):
     rows, table = grid_rows(spark, 700, seed=4)
     found = NeighbourSearch(SPACE, stretch=1.5, layout=Layout(cell_rows=20)).within(rows).collect()
-    true = {(key, place): d for key, place, _, d in brute_force.nearest(table, table, 5, skip_self=True)}
+    true = {
+        (key, place): d for key, place, _, d in brute_force.nearest(table, table, 5, skip_self=True)
+    }
     assert len(found) == len(true)
     assert all(row.distance <= 1.5 * true[row.id, row.position] + 1e-9 for row in found)
 
@@ -70,7 +76,9 @@ def test_a_query_visits_only_a_few_of_many_bounded_cells(spark):
     rows = spark.range(20_000).select("id", F.rand(1).alias("x"), F.rand(2).alias("y"))
     embedding = Embedding(FeatureSpace(["x", "y"]))
     cells = Cells(embedding.with_points(rows), embedding.metric, 5, Layout(cell_rows=200))
-    n_cells, largest = cells.points.groupBy("node").count().agg(F.count("*"), F.max("count")).first()
+    n_cells, largest = cells.points.groupBy("node").count().agg(
+        F.count("*"), F.max("count")
+    ).first()
     queries = cells.points.withColumns({"home": F.col("node"), "reach": F.lit(0.01**2)})
     assert n_cells > 100
     assert largest < 400
@@ -113,5 +121,7 @@ def test_approximate_neighbours_are_nearly_all_true(spark, sample_dir, dense, tr
     fifth = found.id.map(true_neighbours.groupby("id").distance.max())
     assert len(found.drop_duplicates(["id", "neighbour_id"])) == len(true_neighbours)
     np.testing.assert_allclose(found.distance, np.linalg.norm(gaps, axis=1))
-    np.testing.assert_allclose(found.score, found.neighbour_id.map(dense.churn).groupby(found.id).transform("mean"))
+    np.testing.assert_allclose(
+        found.score, found.neighbour_id.map(dense.churn).groupby(found.id).transform("mean")
+    )
     assert (found.distance <= fifth * (1 + 1e-9)).mean() >= 0.9

@@ -19,13 +19,20 @@ def test_first_rows_are_picked_before_the_shuffle(spark):
 
 def test_running_totals_cross_ranges_of_a_dominant_group(spark, spread_out):
     rng = random.Random(1)
-    rows = [(rng.choice("aaaaaaabc"), rng.choice([1, 1, 1, 2, 3]), n, rng.randrange(9)) for n in range(2000)]
+    rows = [
+        (rng.choice("aaaaaaabc"), rng.choice([1, 1, 1, 2, 3]), n, rng.randrange(9))
+        for n in range(2000)
+    ]
     df = spark.createDataFrame(rows, "g string, score int, n int, amount int")
     totals = running_totals(df, ["g"], [F.desc("score"), "n"], {"sum": F.col("amount")})
 
-    expected = pd.DataFrame(rows, columns=df.columns).sort_values(["score", "n"], ascending=[False, True])
+    expected = pd.DataFrame(rows, columns=df.columns).sort_values(
+        ["score", "n"], ascending=[False, True]
+    )
     amounts = expected.groupby("g").amount
-    assert_same_rows(totals, expected.assign(sum=amounts.cumsum(), total=amounts.transform("sum")).values)
+    assert_same_rows(
+        totals, expected.assign(sum=amounts.cumsum(), total=amounts.transform("sum")).values
+    )
 
 
 @pytest.mark.parametrize("max_listed", [10_000, 4])

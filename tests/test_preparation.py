@@ -41,7 +41,9 @@ def test_optional_columns_may_be_absent_and_extra_ones_become_features(spark, sa
 def test_a_missing_required_column_is_named(spark, sample_dir, required):
     tables = Tables(spark, sample_dir)
     with pytest.raises(InputError, match=required):
-        feature_table(*[df.drop(required) for df in (tables.accounts, tables.outcomes, tables.prices)])
+        feature_table(
+            *[df.drop(required) for df in (tables.accounts, tables.outcomes, tables.prices)]
+        )
 
 
 def test_feature_names_must_be_unique_and_levels_must_fit(spark):
@@ -54,14 +56,22 @@ def test_feature_names_must_be_unique_and_levels_must_fit(spark):
 
 def test_whole_number_columns_take_a_fractional_median(spark):
     train = spark.createDataFrame([(1, None), (2, None), (None, None)], "n long, empty double")
-    assert_same_rows(fill_missing(train, fit_medians(train, ["n"])).select("n"), [[1.0], [1.5], [2.0]])
+    assert_same_rows(
+        fill_missing(train, fit_medians(train, ["n"])).select("n"), [[1.0], [1.5], [2.0]]
+    )
     with pytest.raises(InputError, match="empty"):
         fit_medians(train, ["n", "empty"])
 
 
 @pytest.mark.parametrize(
     ("sizes", "seats"),
-    [((1365, 135), (1024, 101)), ((2, 2), (2, 1)), ((3, 7), (2, 5)), ((0, 5), (0, 3)), ((0, 0), (0, 0))],
+    [
+        ((1365, 135), (1024, 101)),
+        ((2, 2), (2, 1)),
+        ((3, 7), (2, 5)),
+        ((0, 5), (0, 3)),
+        ((0, 0), (0, 0)),
+    ],
 )
 def test_train_seats_go_by_largest_remainder(sizes, seats):
     assert train_seats(sizes) == seats
@@ -100,9 +110,13 @@ def test_folds_are_even_within_each_class(spark):
 def test_synthetic_rows_lie_between_near_churners(spark, sample_dir, dense, job):
     made = job(spark, sample_dir).toPandas()
     near = brute_force.nearest(dense.churners, dense.churners, 5, skip_self=True)
-    assert sorted(made.synthetic_no) == list(range(1, len(dense.churn) - 2 * len(dense.churners) + 1))
+    assert sorted(made.synthetic_no) == list(
+        range(1, len(dense.churn) - 2 * len(dense.churners) + 1)
+    )
     assert set(made.churn) == {1}
-    assert set(zip(made.parent_id, made.neighbour_id)) <= {(key, other) for key, _, other, _ in near}
+    assert set(zip(made.parent_id, made.neighbour_id)) <= {
+        (key, other) for key, _, other, _ in near
+    }
     assert made.parent_id.nunique() > 0.8 * len(dense.churners)
     brute_force.assert_interpolated(made, dense.churners, dense)
 
@@ -129,7 +143,9 @@ def test_training_sets_are_filled_from_train_and_balanced(spark, stored_sets, de
     filled = dense.raw[dense.known].fillna(medians)
 
     pd.testing.assert_frame_equal(real[dense.numeric], filled[dense.numeric])
-    assert dict(spark.read.parquet(f"{folder}/medians").collect()) == pytest.approx(medians.to_dict())
+    assert dict(spark.read.parquet(f"{folder}/medians").collect()) == pytest.approx(
+        medians.to_dict()
+    )
     assert sets[sets.split == "train"].churn.mean() == 0.5
     assert set(made.split) == {"train"}
     brute_force.assert_interpolated(made, filled.loc[train_ids][real.churn[train_ids] == 1], dense)

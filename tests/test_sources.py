@@ -33,21 +33,39 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
 
 def test_broken_lines_are_quarantined_with_their_place_and_reason(spark, tmp_path):
     # The broken lines are made up for the test.
-    lines = ["net_margin,id,date_activ", "1.5,a,junk", "", 'x,"b', "1,2,3,4", " ", '"13,2",NA', "inf,c,"]
+    lines = [
+        "net_margin,id,date_activ",
+        "1.5,a,junk",
+        "",
+        'x,"b',
+        "1,2,3,4",
+        " ",
+        '"13,2",NA',
+        "inf,c,",
+    ]
     (tmp_path / "in.csv").write_text("\n".join(lines))
     loaded = ingest.load_customer_files(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"))
     assert_same_rows(loaded, [(1.5, "a", "junk"), (None,) * 3, (None,) * 3, (INF, "c", None)])
 
     rejects = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
     rejects = rejects.withColumn("file_name", F.substring_index("file_name", "/", -1))
-    assert_same_rows(rejects, [("in.csv", 4, "bad_quotes", 'x,"b'), ("in.csv", 5, "too_long", "1,2,3,4")])
+    assert_same_rows(
+        rejects, [("in.csv", 4, "bad_quotes", 'x,"b'), ("in.csv", 5, "too_long", "1,2,3,4")]
+    )
 
 
 def test_unknown_columns_get_the_type_of_all_their_values(spark, tmp_path):
     text = "﻿id,churn,whole,gappy,text,empty\n007,1,1,1,1,\n008,0,2,NA,x,null\n"
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(text.encode()))
     rows = read_feed(spark, str(tmp_path), OUTCOMES).rows()
-    assert [kind for _, kind in rows.dtypes] == ["string", "int", "bigint", "double", "string", "double"]
+    assert [kind for _, kind in rows.dtypes] == [
+        "string",
+        "int",
+        "bigint",
+        "double",
+        "string",
+        "double",
+    ]
     assert_same_rows(rows, [("007", 1, 1, 1.0, "1", None), ("008", 0, 2, None, "x", None)])
 
 
@@ -97,7 +115,10 @@ def test_outputs_go_to_new_folders_and_never_replace_anything(spark):
 
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark):
-    plans = [physical_plan(spark.range(99).join(broadcast_if_small(spark.range(n), 5), "id")) for n in (5, 6)]
+    plans = [
+        physical_plan(spark.range(99).join(broadcast_if_small(spark.range(n), 5), "id"))
+        for n in (5, 6)
+    ]
     assert ["Broadcast" in plan for plan in plans] == [True, False]
 
 
@@ -134,7 +155,9 @@ def test_merging_finds_stored_rows_with_null_keys(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     rows = spark.createDataFrame([(None, 1), ("a", 2)], "key string, n long")
     for batch in "xyy":
-        table.merge(batch, rows, lambda old, new: old.union(new).groupBy("key").agg(F.sum("n").alias("n")))
+        table.merge(
+            batch, rows, lambda old, new: old.union(new).groupBy("key").agg(F.sum("n").alias("n"))
+        )
     assert_same_rows(table.read(), [(None, 2), ("a", 4)])
 
 
