@@ -29,9 +29,11 @@ def blank_negatives(df: DataFrame, names: Iterable[str] = CONSUMPTION) -> DataFr
 
 
 def blank_non_finite(df: DataFrame) -> DataFrame:
-    """Make NaN and infinities null in every column."""
-    floating = columns_of_type(df, DoubleType, FloatType)
-    return df.withColumns({name: finite(column(name)) for name in floating})
+    """Make NaN and infinities null in every column, keeping the columns' metadata."""
+    floating = [df.schema[name] for name in columns_of_type(df, DoubleType, FloatType)]
+    return df.withColumns(
+        {f.name: finite(column(f.name)).alias(f.name, metadata=f.metadata) for f in floating}
+    )
 
 
 def flags_to_numbers(df: DataFrame, names: Iterable[str] = FLAGS) -> DataFrame:

@@ -25,6 +25,28 @@ from ebbwatch.operators.small_tables import collect_bounded
 # A model holds weights for every indicator, so the levels it is given must fit in memory.
 MAX_MODEL_LEVELS = 250_000
 
+# Columns that later steps add beside the features.
+RESERVED_NAMES = (
+    "indicators",
+    "split",
+    "fold",
+    "synthetic",
+    "synthetic_no",
+    "parent_id",
+    "neighbour_id",
+    "gap",
+    "numbers",
+    "point",
+    "bins",
+    "features",
+    "margin",
+    "log_odds",
+    "farthest_distance",
+    "score",
+    "prediction",
+    "bill",
+)
+
 # Models are fitted from several threads, and a Spark ML transformer must not be shared so.
 _LOOKUP_LOCK = Lock()
 
@@ -40,12 +62,13 @@ def level_counts(df: DataFrame, categories: Sequence[str]) -> DataFrame:
     return present.groupBy("column_name", "level").agg(F.count("*").alias("n_customers"))
 
 
-def fit_vocabulary(df: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Every level with its `position` in code point order and its indicator, of any size.
+def fit_vocabulary(df: DataFrame) -> DataFrame:
+    """Every level, however many, with its `position` in code point order and its indicator.
 
     The first level of a column is the base that the others are compared with: it gets none.
     """
-    numbered = with_positions(level_counts(df, categories), ["column_name"], ["level"], "position")
+    counts = level_counts(df, category_features(df))
+    numbered = with_positions(counts, ["column_name"], ["level"], "position")
     return numbered.select(
         "column_name",
         "level",
@@ -55,10 +78,10 @@ def fit_vocabulary(df: DataFrame, categories: Sequence[str]) -> DataFrame:
     )
 
 
-def explain_encoding(df: DataFrame, categories: Sequence[str], vocabulary: DataFrame) -> DataFrame:
+def explain_encoding(df: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per id and category, whether the level is missing, unseen, the base or an indicator."""
     key = F.struct("column_name", "level").alias("key")
-    levels = stack_levels(df, categories, ["id"]).withColumn("key", key)
+    levels = stack_levels(df, category_features(df), ["id"]).withColumn("key", key)
     status = (
         F.when(F.col("level").isNull(), "missing")
         .when(F.col("position").isNull(), "unseen")
@@ -87,9 +110,11 @@ class FeatureSpace:
             for row in sorted(found):
                 levels[row.column_name].append(row.level)
         space = cls(numeric_features(features), whole_number_features(features), levels)
-        clashes = [name for name, uses in Counter(space.names).items() if uses > 1]
-        if clashes:
-            raise InputError(f"several features would be named: {', '.join(clashes)}")
+        if not space.numeric:
+            raise InputError("the feature table has no numeric feature")
+        uses = Counter([*space.names, *RESERVED_NAMES])
+        if clashes := [name for name in uses if uses[name] > 1]:
+            raise InputError(f"these feature names are reserved or repeated: {', '.join(clashes)}")
         return space
 
     @cached_property

@@ -28,5 +28,5 @@ def fit_medians(train: DataFrame, features: Sequence[str]) -> dict[str, float]:
 def fill_missing(df: DataFrame, medians: Mapping[str, float]) -> DataFrame:
     """Replace nulls with the medians. The columns become doubles, so 2.5 stays 2.5."""
     return df.withColumns(
-        {name: F.coalesce(column(name), F.lit(median)) for name, median in medians.items()}
+        {name: F.coalesce(column(name).cast("double"), F.lit(medians[name])) for name in medians}
     )

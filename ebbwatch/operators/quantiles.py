@@ -51,7 +51,8 @@ class RankedSeries[Name: Hashable]:
     """
 
     def __init__(self, df: DataFrame, series: Mapping[Name, Column], max_listed: int = MAX_LISTED):
-        self._df, self._series, self._max_listed = df, series, max_listed
+        self._df, self._max_listed = df, max_listed
+        self._series = {name: values.cast("double") for name, values in series.items()}
         self._runs = self._scan([_Interval(name) for name in series])
         self.counts = {i.series: sum(run.count for run in runs) for i, runs in self._runs.items()}
 
@@ -75,7 +76,7 @@ class RankedSeries[Name: Hashable]:
         if not intervals:
             return {}
         names, *bounds = zip(*intervals)
-        values = F.array(*[self._series[name] for name in names]).cast("array<double>")
+        values = F.array(*[self._series[name] for name in names])
         low, high, listed = (doubles(part)[F.col("interval")] for part in bounds)
         value = F.col("value")
         sketched = (listed == 0) & (value > low) & (value < high)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ebbwatch.domain import SEED
 from ebbwatch.errors import require_columns
 from ebbwatch.functions.names import column
+from ebbwatch.operators.cleaning import blank_non_finite
 from ebbwatch.operators.encoding import FeatureSpace
 from ebbwatch.operators.imputation import fill_missing, fit_medians
 from ebbwatch.operators.neighbours import EXACT, NeighbourSearch
@@ -47,9 +48,14 @@ class TrainingSets:
 def prepare_training_sets(
     features: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, stretch: float = EXACT
 ) -> TrainingSets:
-    """Encode, split, impute and balance the feature rows of labelled customers."""
+    """Encode, split, impute and balance any table with a unique `id` and a `churn` of 0 or 1.
+
+    Rows with another `churn` are left out, and NaN and infinities count as gaps.
+    """
     require_columns(features.columns, ["id", "churn"], "the feature table")
-    features = materialize(features)
+    churn = F.col("churn")
+    known = features.where(churn.isin(0, 1)).withColumn("churn", churn.cast("int"))
+    features = materialize(blank_non_finite(known))
     space = FeatureSpace.fit(features)
     split = with_split(space.encode(features), test_share, seed)
     return impute_and_balance(split, space, seed, stretch)

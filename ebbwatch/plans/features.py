@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.domain import CATEGORIES
 from ebbwatch.functions.flags import is_unknown_flag, recode_flag
 from ebbwatch.functions.names import column
 from ebbwatch.functions.numbers import not_nan
@@ -53,6 +52,7 @@ def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
     encoded, space = encoded_training_rows(spark, data_dir)
     vectors = with_vector(encoded, space).select("id", "churn", "features")
     matrix = write_table(vectors, f"{folder}/matrix")
+    # Fitting the feature space has checked that the names are few enough to broadcast.
     names = from_rows(spark, enumerate(space.names), "index int, feature string")
     write_table(names.coalesce(1), f"{folder}/feature_names")
     return (
@@ -67,7 +67,7 @@ def category_vocabulary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write `vocabulary`: the labelled customers' category levels and the indicator each gets."""
-    vocabulary = fit_vocabulary(labelled(raw_customers(spark, data_dir)), CATEGORIES)
+    vocabulary = fit_vocabulary(clean_attributes(labelled(raw_customers(spark, data_dir))))
     return write_table(vocabulary, f"{output_folder(spark, 'vocabulary', output_dir)}/vocabulary")
 
 
@@ -78,9 +78,9 @@ def encode_new_customers(
 
     Uses the vocabulary saved at `vocabulary_path`, or else learns it from labelled customers.
     """
-    everyone = raw_customers(spark, data_dir)
+    everyone = clean_attributes(raw_customers(spark, data_dir))
     if vocabulary_path:
         vocabulary = spark.read.parquet(vocabulary_path)
     else:
-        vocabulary = fit_vocabulary(labelled(everyone), CATEGORIES)
-    return explain_encoding(unlabelled(everyone), CATEGORIES, vocabulary)
+        vocabulary = fit_vocabulary(labelled(everyone))
+    return explain_encoding(unlabelled(everyone), vocabulary)

@@ -11,9 +11,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Jobs share many steps, whose generated code is then compiled only once per session.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs share many steps. With these two, a step's generated code is compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Streams keep state for every customer, which should not have to fit in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,11 +44,10 @@ def in_parallel[Item, Result](
     Model fits are long chains of short Spark jobs. Submitting several chains at once keeps
     executors busy while any one of them is between jobs.
     """
-
-    def inheriting() -> Callable[[Item], Result]:
-        # Each call gets its own copy of the job group and other thread-local properties.
-        return inheritable_thread_target(spark)(work)
-
     with ThreadPoolExecutor(max_threads) as pool:
-        futures = [pool.submit(inheriting(), item) for item in items]
-        return [future.result() for future in futures]
+        # Each call gets its own copy of the job group and other thread-local properties.
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)

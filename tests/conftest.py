@@ -12,7 +12,7 @@ from tests.support import run_sql
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "8g",
         # A zone with daylight saving shows up any step that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }

@@ -12,15 +12,19 @@ from ebbwatch.models import CLASSIFIERS, AdaBoost, KernelSvm, SparkClassifier, T
 from ebbwatch.models.churn_model import ChurnModel
 from ebbwatch.models.kernel_svm import KernelMap
 from ebbwatch.models.persistence import load_model, save_model
+from ebbwatch.models.selection import held_out_scores
 from ebbwatch.models.spark_ml import MAX_LEAVES, leaf_rows
+from ebbwatch.operators.collinearity import inflation_report
 from ebbwatch.operators.encoding import FeatureSpace
+from ebbwatch.operators.metrics import leaderboard
+from ebbwatch.operators.training_sets import prepare_training_sets
 from ebbwatch.plans import classifiers, explanation
 from tests import brute_force
 from tests.support import assert_same_rows
 
 PLANE = FeatureSpace(["x", "y"], [], {"tier": ["a", "b", "c"]})
 
-# Storing a model doesn't depend on its size, so the round trip uses small ensembles.
+# Small ensembles for the tests of plumbing, where a model's size plays no part.
 SMALL = {
     "rbf_svm": {"n_landmarks": 20, "n_folds": 2, "max_iterations": 5},
     "random_forest": {"n_trees": 5, "max_depth": 3},
@@ -162,6 +166,22 @@ def test_any_spark_ml_classifier_can_take_part(spark):
     assert brute_force.auc(scored.churn, scored.score) > 0.8
 
 
+def test_all_classifiers_take_a_table_with_other_names_and_types(spark):
+    rows = plane(spark, noisy, n=300)[0].selectExpr(
+        "bigint(substr(id, 2)) as id",
+        "double(churn) as churn",
+        "if(y = 2, double('inf'), x) as `x.1`",
+        "float(if(x = 2, double('nan'), y)) as `y ``2```",
+        "tier = 'b' as is_b",
+        "decimal(y) as amount",
+    )
+    sets = prepare_training_sets(rows)
+    small = {name: replace(model, **SMALL.get(name, {})) for name, model in CLASSIFIERS.items()}
+    auc = dict(leaderboard(held_out_scores(sets, small)).select("model", "auc").collect())
+    assert {name for name in CLASSIFIERS if auc[name] < 0.65} == {"prior_baseline"}
+    assert inflation_report(sets.customers, sets.space).count() == 4
+
+
 @pytest.fixture(scope="module")
 def plane_data(spark):
     return TrainingData(PLANE.encode(plane(spark, noisy, n=200)[0]), PLANE)
