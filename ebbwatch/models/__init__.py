@@ -4,12 +4,12 @@ from ebbwatch.models.adaboost import AdaBoost
 from ebbwatch.models.base import Classifier, Scorer, TrainingData
 from ebbwatch.models.baseline import PriorBaseline
 from ebbwatch.models.kernel_svm import KernelSvm
+from ebbwatch.models.logistic import LogisticRegression
 from ebbwatch.models.neighbour_vote import NearestNeighbours
 from ebbwatch.models.spark_ml import (
     BoostedTrees,
     DecisionTree,
     GaussianNaiveBayes,
-    LogisticRegression,
     RandomForest,
     SparkClassifier,
 )

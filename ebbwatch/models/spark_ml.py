@@ -1,4 +1,4 @@
-"""The classifiers that Spark ML trains: linear, Bayesian and tree models."""
+"""The classifiers that Spark ML trains: naive Bayes and the tree models."""
 
 import math
 from collections.abc import Sequence
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.domain import SEED
-from ebbwatch.errors import InputError
 from ebbwatch.functions.numbers import logistic
 from ebbwatch.functions.scores import predict
 from ebbwatch.models.base import TrainingData
@@ -78,25 +77,6 @@ class SparkClassifier:
         return ProbabilityScorer(data.space, data.scaling if self.scaled else None, [model])
 
 
-@dataclass(frozen=True)
-class LogisticRegression:
-    """Minimises `c` times the summed log loss plus half the squared standardised weights."""
-
-    c: float = 1.0
-    max_iterations: int = 1000
-    # Spark's default stops while the weights of rare levels are still off in the second digit.
-    tolerance: float = 1e-12
-
-    def fit(self, data: TrainingData) -> ProbabilityScorer:
-        estimator = classification.LogisticRegression(
-            regParam=1 / (self.c * data.n_rows),
-            standardization=False,
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
-        )
-        return SparkClassifier(estimator, scaled=True).fit(data)
-
-
 @dataclass(frozen=True)
 class BayesScorer:
     """Also adds `log_odds`, which stays informative where the probability is 0 or 1."""
@@ -126,8 +106,6 @@ class GaussianNaiveBayes:
     use_indicators: bool = True
 
     def fit(self, data: TrainingData) -> BayesScorer:
-        if 0 in data.class_sizes:
-            raise InputError("naive Bayes needs training rows of both classes")
         if self.use_indicators:
             space, vectors = data.space, data.vectors(scaled=True)
         else:
@@ -189,6 +167,13 @@ class RandomForest:
         return ProbabilityScorer(data.space, None, parts, sizes)
 
 
+def impurity_importances(forest: ProbabilityScorer) -> np.ndarray:
+    """Each feature's share of a tree's decrease in impurity, averaged over trees that split."""
+    n_splitting = [sum(tree.depth > 0 for tree in part.trees) for part in forest.members]
+    shares = np.array([part.featureImportances.toArray() for part in forest.members])
+    return n_splitting @ shares / max(sum(n_splitting), 1)
+
+
 @dataclass(frozen=True)
 class BoostedTrees:
     """Trees fitted in turn to the gradient of the log loss (Friedman, 2001)."""

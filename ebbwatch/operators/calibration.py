@@ -12,17 +12,13 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import logistic
+from ebbwatch.operators.newton import NewtonSearch
 from ebbwatch.operators.small_tables import collect_bounded, from_rows
 from ebbwatch.sources.workspace import materialize
 
 # The curves are broadcast, two numbers for each model.
 MAX_MODELS = 100_000
 
-_MAX_STEPS = 100
-
-# Newton's method squares its error, so the point after a step this small is as good as exact.
-_LAST_STEP = 1e-6
-
 
 @dataclass(frozen=True)
 class Curve:
@@ -35,28 +31,14 @@ class Curve:
         return logistic(self.slope * score + self.intercept)
 
 
-class _Search:
-    """Damped Newton iteration for one model, on scores that are centred and scaled."""
+class _Search(NewtonSearch):
+    """The search for one model's curve, on scores that are centred and scaled."""
 
     def __init__(self, summary: Row):
+        super().__init__(np.array([0.0, math.log((summary.p + 1) / (summary.n + 1))]))
         self.centre, self.scale = summary.centre, summary.scale
         # Targets just inside 0 and 1 keep the curve finite when the classes separate.
         self.targets = ((summary.p + 1) / (summary.p + 2), 1 / (summary.n + 2))
-        self.best = np.array([0.0, math.log((summary.p + 1) / (summary.n + 1))])
-        self.best_loss, self.step, self.done = math.inf, np.zeros(2), False
-
-    @property
-    def trial(self) -> np.ndarray:
-        return self.best + self.step
-
-    def advance(self, at_trial: Row) -> None:
-        if at_trial.loss > self.best_loss * (1 + 1e-12):
-            self.step = self.step / 2
-            return
-        self.best, self.best_loss = self.trial, at_trial.loss
-        curvature = [at_trial.curvature[:2], at_trial.curvature[1:]]
-        self.step = -np.linalg.lstsq(curvature, at_trial.gradient)[0]
-        self.done = np.abs(self.step).max() < _LAST_STEP * max(1, np.abs(self.best).max())
 
     def curve(self) -> Curve:
         slope, level = self.trial.tolist()
@@ -81,13 +63,10 @@ def _fit_curves(counts: DataFrame) -> dict[str, Curve]:
     )
     usable = collect_bounded(summaries.where("p > 0 and n > 0 and scale > 0"), MAX_MODELS, "models")
     searches = {summary.model: _Search(summary) for summary in usable}
-    for _ in range(_MAX_STEPS):
-        running = {model: search for model, search in searches.items() if not search.done}
-        if not running:
-            return {model: search.curve() for model, search in searches.items()}
-        for at_trial in _evaluate(counts, running):
-            running[at_trial.model].advance(at_trial)
-    raise ArithmeticError(f"calibration did not converge for: {', '.join(running)}")
+    while running := {model: search for model, search in searches.items() if not search.done}:
+        for model, *loss_and_derivatives in _evaluate(counts, running):
+            running[model].advance(*loss_and_derivatives)
+    return {model: search.curve() for model, search in searches.items()}
 
 
 def _evaluate(counts: DataFrame, searches: Mapping[str, _Search]) -> list[Row]:
@@ -107,10 +86,12 @@ def _evaluate(counts: DataFrame, searches: Mapping[str, _Search]) -> list[Row]:
     n, target, x, z = map(F.col, ("rows", "target", "x", "z"))
     softplus = F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
     residual, weight = n * logistic(z) - target, n * logistic(z) * logistic(-z)
+    terms = (x, F.lit(1.0))
+    curvature = [F.array(*[F.sum(weight * a * b) for b in terms]) for a in terms]
     sums = rows.groupBy("model").agg(
         F.sum(n * softplus - target * z).alias("loss"),
-        F.array(F.sum(residual * x), F.sum(residual)).alias("gradient"),
-        F.array(F.sum(weight * x * x), F.sum(weight * x), F.sum(weight)).alias("curvature"),
+        F.array(*[F.sum(residual * term) for term in terms]).alias("gradient"),
+        F.array(*curvature).alias("curvature"),
     )
     return sums.collect()
 

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from ebbwatch.domain import CATEGORIES
 from ebbwatch.errors import InputError
-from ebbwatch.models import CLASSIFIERS, AdaBoost, KernelSvm, SparkClassifier, TrainingData
+from ebbwatch.models import (
+    CLASSIFIERS,
+    AdaBoost,
+    KernelSvm,
+    LogisticRegression,
+    SparkClassifier,
+    TrainingData,
+)
 from ebbwatch.models.churn_model import ChurnModel
 from ebbwatch.models.kernel_svm import KernelMap
 from ebbwatch.models.persistence import load_model, save_model
@@ -71,6 +78,13 @@ def test_logistic_coefficients_match_the_exact_minimiser(spark, sample_dir, dens
     assert_same_rows(explanation.logistic_drivers(spark, sample_dir), expected, tolerance=1e-4)
 
 
+def test_the_fit_for_very_wide_tables_finds_the_same_weights(plane_data):
+    narrow, wide = (LogisticRegression(0.5, limit).fit(plane_data) for limit in (4, 3))
+    assert [wide.intercept, *wide.weights] == pytest.approx(
+        [narrow.intercept, *narrow.weights], abs=1e-5
+    )
+
+
 def test_reasons_are_the_largest_terms_of_the_log_odds(spark, sample_dir, dense, exact_weights):
     terms = dense.scaled[~dense.known] * exact_weights[:-1]
     sources = [next((c for c in CATEGORIES if name.startswith(c)), name) for name in terms]
