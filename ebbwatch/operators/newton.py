@@ -11,11 +11,15 @@ _LAST_STEP = 1e-5
 
 
 class NewtonSearch:
-    """Until `done`: aggregate the loss and its derivatives at `trial`, then call `advance`."""
+    """Until `done`: aggregate the loss and its derivatives at `trial`, then call `advance`.
+
+    Where the loss is nearly flat, as for a level that decides the outcome, a full step would
+    overshoot by far. So a step may be at most twice the last one, or a quarter of a failed one.
+    """
 
     def __init__(self, start: np.ndarray):
         self.done = False
-        self._best, self._best_loss = start, math.inf
+        self._best, self._best_loss, self._derivatives = start, math.inf, None
         self._step, self._n_steps = np.zeros_like(start), 0
 
     @property
@@ -24,13 +28,20 @@ class NewtonSearch:
         return self._best + self._step
 
     def advance(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
-        """Step on from the trial point, or go back halfway if it made the loss worse."""
+        """Step on from the trial point or, if it made the loss worse, from the one before."""
         self._n_steps += 1
         if self._n_steps > _MAX_STEPS:
             raise ArithmeticError(f"the fit did not converge in {_MAX_STEPS} steps")
-        if not loss <= self._best_loss * (1 + 1e-12):
-            self._step = self._step / 2
-            return
-        self._best, self._best_loss = self.trial, loss
+        improved = loss <= self._best_loss * (1 + 1e-12)
+        if improved:
+            self._best, self._best_loss, self._derivatives = self.trial, loss, (gradient, curvature)
+        gradient, curvature = self._derivatives
+        longest = np.abs(self._step).max() * (2 if improved else 0.25) or math.inf
+
         self._step = -np.linalg.solve(curvature, gradient)
         self.done = bool((np.abs(self._step) < _LAST_STEP * (1 + np.abs(self._best))).all())
+        # Added curvature shortens the step in the flat directions and spares the others.
+        damping = np.linalg.norm(gradient) / longest / 1024
+        while not self.done and np.abs(self._step).max() > longest:
+            self._step = -np.linalg.solve(curvature + damping * np.eye(len(gradient)), gradient)
+            damping *= 2

@@ -24,25 +24,21 @@ from ebbwatch.sources.workspace import materialize
 
 @dataclass(frozen=True)
 class TrainingSets:
-    """Encoded `rows` without gaps, told apart by their `split` and `synthetic` columns."""
+    """Encoded rows without gaps: the `customers` of both sets, and the `synthetic` train rows."""
 
     space: FeatureSpace
     medians: Mapping[str, float]
-    rows: DataFrame
+    customers: DataFrame
+    synthetic: DataFrame
 
     @property
     def train(self) -> DataFrame:
         """Train customers and synthetic rows; the classes are equal."""
-        return self.rows.where(F.col("split") == "train")
+        return self.customers.where(F.col("split") == "train").unionByName(self.synthetic)
 
     @property
     def test(self) -> DataFrame:
-        return self.rows.where(F.col("split") == "test")
-
-    @property
-    def customers(self) -> DataFrame:
-        """The real rows of both sets."""
-        return self.rows.where(~F.col("synthetic"))
+        return self.customers.where(F.col("split") == "test")
 
 
 def prepare_training_sets(
@@ -67,26 +63,26 @@ def impute_and_balance(
     """Complete stored, encoded rows that already have their `split`."""
     is_train = F.col("split") == "train"
     medians = fit_medians(split.where(is_train), space.numeric)
-    real = fill_missing(split, medians).withColumns(
-        {"id": F.col("id").cast("string"), "synthetic": F.lit(False)}
-    )
-    made = synthetic_rows(real.where(is_train), NeighbourSearch(space, stretch=stretch), seed)
-    made = made.withColumns(
-        {
-            "id": F.col("synthetic_no").cast("string"),
-            "synthetic": F.lit(True),
-            "split": F.lit("train"),
-        }
-    )
-    rows = real.unionByName(made, allowMissingColumns=True).select(
-        "synthetic",
-        "id",
+    features = [*map(column, space.numeric), "indicators"]
+    customers = fill_missing(split, medians).select(
+        F.lit(False).alias("synthetic"),
+        F.col("id").cast("string"),
         "split",
         "churn",
+        F.lit(None).cast("string").alias("parent_id"),
+        F.lit(None).cast("string").alias("neighbour_id"),
+        F.lit(None).cast("double").alias("gap"),
+        *features,
+    )
+    search = NeighbourSearch(space, stretch=stretch)
+    synthetic = synthetic_rows(customers.where(is_train), search, seed).select(
+        F.lit(True).alias("synthetic"),
+        F.col("synthetic_no").cast("string").alias("id"),
+        F.lit("train").alias("split"),
+        "churn",
         "parent_id",
         "neighbour_id",
         "gap",
-        *map(column, space.numeric),
-        "indicators",
+        *features,
     )
-    return TrainingSets(space, medians, materialize(rows))
+    return TrainingSets(space, medians, customers, materialize(synthetic))

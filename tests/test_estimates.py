@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from ebbwatch.operators.calibration import fit_curve
+from ebbwatch.operators.newton import NewtonSearch
 from ebbwatch.operators.profiling import distinct_text_values
 from ebbwatch.plans import evaluation, exploration, preparation
 from tests import brute_force
@@ -79,6 +80,15 @@ def test_calibration_matches_newtons_method(spark, sample_dir):
     assert_same_rows(evaluation.score_calibration(spark, sample_dir), expected, tolerance=1e-6)
 
 
+def test_newton_search_recovers_where_full_steps_would_diverge():
+    search, n_steps = NewtonSearch(np.array([3.0, 0.5])), 0
+    while not search.done:
+        x, n_steps = search.trial, n_steps + 1
+        search.advance(np.logaddexp(x, -x).sum(), np.tanh(x), np.diag(np.cosh(x) ** -2))
+    assert search.trial == pytest.approx([0, 0], abs=1e-9)
+    assert n_steps < 15
+
+
 def test_scores_that_say_nothing_calibrate_to_the_churn_rate(spark):
     curve = fit_curve(spark.createDataFrame([(0.9, 1)] + [(0.9, 0)] * 7, "score double, churn int"))
     assert (curve.slope, brute_force.sigmoid(curve.intercept)) == (0, pytest.approx(0.2))
