@@ -24,6 +24,11 @@ def is_bad_date(text: Column) -> Column:
     return text.isNotNull() & parse_timestamp(text).isNull()
 
 
+def midnight(day: date) -> Column:
+    """The zone-free timestamp at which a day begins."""
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
+
+
 def month_start(moment: Column) -> Column:
     """The first day of the timestamp's month."""
     return F.trunc(moment.cast("date"), "month")
@@ -33,5 +38,5 @@ def tenure_years(start: Column, as_of: date = AS_OF) -> Column:
     """Whole days from `start` to the beginning of `as_of`, in years; negative for later starts."""
     start_day = start.cast("date")
     started_after_midnight = start > start_day.cast("timestamp_ntz")
-    days = F.datediff(F.lit(as_of.isoformat()).cast("date"), start_day)
+    days = F.datediff(midnight(as_of).cast("date"), start_day)
     return (days - started_after_midnight.cast("int")) / DAYS_PER_YEAR

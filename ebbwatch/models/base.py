@@ -34,8 +34,8 @@ class TrainingData:
         self.spark, self.space = encoded.sparkSession, space
         self.class_sizes = class_sizes(encoded)
         self.n_rows = n = sum(self.class_sizes)
-        if 0 in self.class_sizes:
-            raise InputError("training needs both customers who left and customers who stayed")
+        if n == 0:
+            raise InputError("there are no labelled rows to train on")
         n_partitions = math.ceil(max(math.sqrt(n / _MIN_PARTITION_ROWS), n / _MAX_PARTITION_ROWS))
         self.rows = materialize(encoded.repartition(n_partitions, "id").sortWithinPartitions("id"))
         self._lock, self._scaling, self._vectors = RLock(), None, {}
@@ -46,6 +46,10 @@ class TrainingData:
         unique_id = F.concat(F.when(F.col("synthetic"), "s").otherwise("c"), "id")
         return cls(sets.train.withColumn("id", unique_id), sets.space)
 
+    def require_both_classes(self) -> None:
+        if 0 in self.class_sizes:
+            raise InputError("this model needs both customers who left and customers who stayed")
+
     @property
     def scaling(self) -> Scaling:
         """Means and deviations of these rows, computed when a model first asks."""

@@ -71,6 +71,7 @@ class LogisticRegression:
     max_newton_features: int = 2048
 
     def fit(self, data: TrainingData) -> LinearScorer:
+        data.require_both_classes()
         space, scaling = data.space, data.scaling
         is_narrow = len(space.names) <= self.max_newton_features
         intercept, weights = self._by_newton(data) if is_narrow else self._by_spark_ml(data)

@@ -106,6 +106,7 @@ class GaussianNaiveBayes:
     use_indicators: bool = True
 
     def fit(self, data: TrainingData) -> BayesScorer:
+        data.require_both_classes()
         if self.use_indicators:
             space, vectors = data.space, data.vectors(scaled=True)
         else:

@@ -22,7 +22,7 @@ def labels(outcomes: DataFrame) -> DataFrame:
 
 def customers_with_labels(accounts: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Every customer with its `churn`, which is null while the outcome is unknown."""
-    return customers(accounts).join(labels(outcomes), "id", "left")
+    return customers(accounts).drop("churn").join(labels(outcomes), "id", "left")
 
 
 def labelled(df: DataFrame) -> DataFrame:

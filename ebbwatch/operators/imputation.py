@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.errors import InputError
 from ebbwatch.functions.names import column
+from ebbwatch.functions.numbers import finite
 from ebbwatch.operators.quantiles import exact_quantiles
 
 
@@ -26,7 +27,6 @@ def fit_medians(train: DataFrame, features: Sequence[str]) -> dict[str, float]:
 
 
 def fill_missing(df: DataFrame, medians: Mapping[str, float]) -> DataFrame:
-    """Replace nulls with the medians. The columns become doubles, so 2.5 stays 2.5."""
-    return df.withColumns(
-        {name: F.coalesce(column(name).cast("double"), F.lit(medians[name])) for name in medians}
-    )
+    """Replace nulls, NaN and infinities. The columns become doubles, so 2.5 stays 2.5."""
+    present = {name: finite(column(name).cast("double")) for name in medians}
+    return df.withColumns({n: F.coalesce(present[n], F.lit(medians[n])) for n in medians})

@@ -79,14 +79,16 @@ class Metric:
     def to_boxes(self, queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """For each query and box, a distance that no point inside the box can undercut."""
         numbers, codes = self.parts(queries)
-        bound = np.zeros((len(queries), len(low)))
-        for axis, values in enumerate(numbers.T[:, :, None]):
-            bound += np.square(values - np.clip(values, low[:, axis], high[:, axis]))
         low_codes, high_codes = self.parts(low)[1], self.parts(high)[1]
+        # Nearby queries mostly have the same indicators, so each combination is tested once.
+        codes, combination = np.unique(codes, axis=0, return_inverse=True)
         wanted = codes[:, None, :, None]
         may_share = (low_codes[:, None, :] <= wanted) & (wanted <= high_codes[:, None, :])
-        bound += (self.weights[codes][:, None, :] * ~may_share.any(axis=3)).sum(axis=2)
-        bound += (self.weights[low_codes] * ~may_share.any(axis=2)).sum(axis=2)
+        only_query = (self.weights[codes][:, None, :] * ~may_share.any(axis=3)).sum(axis=2)
+        only_box = (self.weights[low_codes] * ~may_share.any(axis=2)).sum(axis=2)
+        bound = (only_query + only_box)[combination]
+        for values, lowest, highest in zip(numbers.T[:, :, None], low.T.copy(), high.T.copy()):
+            bound += np.square(values - np.minimum(np.maximum(values, lowest), highest))
         return bound * (1 - ROUNDING_MARGIN)
 
     def cuts(

@@ -73,9 +73,10 @@ class NeighbourSearch:
 
     def _candidates(self, queries: DataFrame, stored: DataFrame, k: int) -> DataFrame:
         # Of any number of identical points, only the k with the smallest ids can be chosen.
-        cells = Cells(
-            first_rows(stored, ["point"], ["id"], k), self._embedding.metric, k, self.layout
-        )
+        # Leading with their hash saves the sort from comparing whole points.
+        hashed = stored.withColumn("_hash", F.xxhash64("point"))
+        eligible = first_rows(hashed, ["_hash", "point"], ["id"], k).drop("_hash")
+        cells = Cells(eligible, self._embedding.metric, k, self.layout)
         at_home = cells.home_of(queries)
         if cells.is_single:
             visits = at_home.withColumn("radius", F.lit(np.inf))

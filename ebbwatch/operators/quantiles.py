@@ -65,33 +65,34 @@ class RankedSeries[Name: Hashable]:
             else:
                 found[name, rank] = math.copysign(math.inf, rank)
         while searches:
-            steps = {key: self._narrow(interval, key[1]) for key, interval in searches.items()}
-            searches = {key: step for key, step in steps.items() if isinstance(step, _Interval)}
-            found |= {key: step for key, step in steps.items() if key not in searches}
-            self._runs |= self._scan(list(dict.fromkeys(searches.values())))
+            for key, interval in list(searches.items()):
+                if interval in self._runs:
+                    searches[key] = self._narrow(interval, key[1])
+                    if not isinstance(searches[key], _Interval):
+                        found[key] = searches.pop(key)
+            # Listing waits until nothing needs a sketch: together they would make Spark sort.
+            waiting = list(dict.fromkeys(searches.values()))
+            self._runs |= self._scan([i for i in waiting if not i.listed] or waiting)
         return found
 
     def _scan(self, intervals: Sequence[_Interval]) -> dict[_Interval, list[_Run]]:
         """For each interval, all values of its series as runs in rising order."""
         if not intervals:
             return {}
-        names, *bounds = zip(*intervals)
+        names, lows, highs, listed = zip(*intervals)
         values = F.array(*[self._series[name] for name in names])
-        low, high, listed = (doubles(part)[F.col("interval")] for part in bounds)
-        value = F.col("value")
-        sketched = (listed == 0) & (value > low) & (value < high)
-        stand_in = F.when(value < low, -math.inf).when(value > high, math.inf).when(sketched, low)
-
-        aggregates = [F.count("*").alias("count")]
-        if not all(interval.listed for interval in intervals):
+        low, high = (doubles(bounds)[F.col("interval")] for bounds in (lows, highs))
+        value, sketched, aggregates = F.col("value"), F.lit(False), [F.count("*")]
+        if not all(listed):
+            sketched = (value > low) & (value < high)
             steps = doubles(step / _GRID_STEPS for step in range(_GRID_STEPS + 1))
-            grid = F.percentile_approx(F.when(sketched, value), steps, _SKETCH_ACCURACY)
-            aggregates.append(grid.alias("grid"))
+            aggregates.append(F.percentile_approx(F.when(sketched, value), steps, _SKETCH_ACCURACY))
+        stand_in = F.when(value < low, -math.inf).when(value > high, math.inf).when(sketched, low)
         found = (
             self._df.select(F.posexplode(values).alias("interval", "value"))
             .where(F.abs(value) < math.inf)
             .groupBy("interval", sketched.alias("sketched"), stand_in.otherwise(value).alias("at"))
-            .agg(*aggregates)
+            .agg(*[part.alias(name) for part, name in zip(aggregates, ("count", "grid"))])
             .toArrow()
             .sort_by([("at", "ascending"), ("sketched", "ascending")])
         )

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ebbwatch.domain import SEED
 from ebbwatch.errors import require_columns
 from ebbwatch.functions.names import column
-from ebbwatch.operators.cleaning import blank_non_finite
 from ebbwatch.operators.encoding import FeatureSpace
 from ebbwatch.operators.imputation import fill_missing, fit_medians
 from ebbwatch.operators.neighbours import EXACT, NeighbourSearch
@@ -50,8 +49,7 @@ def prepare_training_sets(
     """
     require_columns(features.columns, ["id", "churn"], "the feature table")
     churn = F.col("churn")
-    known = features.where(churn.isin(0, 1)).withColumn("churn", churn.cast("int"))
-    features = materialize(blank_non_finite(known))
+    features = materialize(features.where(churn.isin(0, 1)).withColumn("churn", churn.cast("int")))
     space = FeatureSpace.fit(features)
     split = with_split(space.encode(features), test_share, seed)
     return impute_and_balance(split, space, seed, stretch)

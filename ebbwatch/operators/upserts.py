@@ -1,11 +1,14 @@
 """Stored tables that are kept current batch by batch, touching only the keys in each batch."""
 
+from collections.abc import Iterator
 from datetime import date
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import InputError
+from ebbwatch.functions.dates import midnight
 from ebbwatch.functions.scores import predict
 from ebbwatch.operators.customers import customers_with_labels, labelled
 from ebbwatch.operators.features import engineer_features
@@ -16,7 +19,46 @@ from ebbwatch.operators.prices import (
     statistics_from_moments,
 )
 from ebbwatch.operators.score_log import valid_scores
-from ebbwatch.sources.batch_tables import KeyedTable
+from ebbwatch.operators.small_tables import collect_bounded
+from ebbwatch.sources.batch_tables import BatchTable, KeyedTable
+
+MAX_BATCHES = 100_000
+
+
+class Batch(NamedTuple):
+    name: str
+    period: date | None
+    rows: DataFrame
+
+
+def pending_batches(
+    table: BatchTable,
+    log: DataFrame,
+    unit: Literal["week", "month"],
+    moment: str,
+    arrival_order: str,
+) -> Iterator[Batch]:
+    """The rows of a growing log that the table lacks, by period of `moment`, undated ones last.
+
+    A batch is named after its period and last arrival, so the table knows where to go on from.
+    """
+    when, arrival = F.col(moment), F.col(arrival_order)
+    arrival_type = log.schema[arrival_order].dataType
+    latest = log.groupBy(F.trunc(when.cast("date"), unit)).agg(F.max(arrival).cast("string"))
+    periods = collect_bounded(latest, MAX_BATCHES, f"{unit}s to apply")
+    applied = dict(name.split(" up to ") for name in table.batches() if " up to " in name)
+
+    for period, last in sorted(periods, key=lambda row: row[0] or date.max):
+        if applied.get(str(period)) == last:
+            continue
+        # Plain ranges let the scan skip files and row groups.
+        wanted = when.isNull()
+        if period:
+            start = midnight(period)
+            wanted = (when >= start) & (when < start + F.expr(f"interval 1 {unit}"))
+        if str(period) in applied:
+            wanted &= arrival > F.lit(applied[str(period)]).cast(arrival_type)
+        yield Batch(f"{period} up to {last}", period, log.where(wanted))
 
 
 class FeatureStore(KeyedTable):
@@ -37,8 +79,8 @@ class FeatureStore(KeyedTable):
         features = engineer_features(priced, ["id", "churn", "n_price_rows", *MOMENT_COLUMNS])
         self.upsert("initial", features.withColumn("refreshed_in", F.lit(None).cast("date")))
 
-    def add_prices(self, period: date, prices: DataFrame) -> None:
-        """Take in the price rows that arrived in a period, unless that was done before."""
+    def add_prices(self, batch: str, period: date, prices: DataFrame) -> None:
+        """Take in a batch of price rows that arrived in a period, unless that was done before."""
         if not self.batches():
             raise InputError(f"the feature table at {self.folder} has not been created yet")
 
@@ -52,7 +94,7 @@ class FeatureStore(KeyedTable):
             }
             return both.withColumns(changes).withColumns(statistics_from_moments()).drop("_new")
 
-        self.merge(period.isoformat(), price_moments(prices), extend)
+        self.merge(batch, price_moments(prices), extend)
 
 
 class PredictionStore(KeyedTable):

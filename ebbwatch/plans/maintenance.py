@@ -1,23 +1,19 @@
 """Jobs that bring stored tables up to date in batches.
 
-Run again with the same `output_dir`, a job skips the batches it has finished and carries on.
-A finished batch is final, so a period should be complete before it is taken in.
+Run again with the same `output_dir`, a job takes in only what it has not seen: the rest of a
+run that was stopped, and rows that have arrived since.
 """
 
-from datetime import date, timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.domain import AS_OF
+from ebbwatch.functions.dates import midnight
 from ebbwatch.operators.prices import PRICE_STATISTICS
-from ebbwatch.operators.small_tables import collect_bounded
-from ebbwatch.operators.upserts import FeatureStore, PredictionStore
+from ebbwatch.operators.upserts import FeatureStore, PredictionStore, pending_batches
 from ebbwatch.sources.tables import Tables
 from ebbwatch.sources.workspace import output_folder
 
-MAX_BATCHES = 100_000
-
 
 def feature_table_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -25,13 +21,12 @@ def feature_table_refresh(
     """Store `features` as of the observation day, then merge in later prices month by month."""
     tables = Tables(spark, data_dir)
     store = FeatureStore(spark, f"{output_folder(spark, 'feature-store', output_dir)}/features")
-    is_late = F.col("loaded_at") >= _midnight(AS_OF)
+    is_late = F.col("loaded_at") >= midnight(AS_OF)
     store.create(tables.accounts, tables.outcomes, tables.prices.where(~is_late))
 
     late = tables.prices.where(is_late)
-    for month in _periods(late, "loaded_at", "month"):
-        next_month = (month + timedelta(days=31)).replace(day=1)
-        store.add_prices(month, _between(late, "loaded_at", month, next_month))
+    for batch in pending_batches(store, late, "month", "loaded_at", arrival_order="loaded_at"):
+        store.add_prices(batch.name, batch.period, batch.rows)
     return store.read().select("id", "churn", "n_price_rows", *PRICE_STATISTICS, "refreshed_in")
 
 
@@ -41,24 +36,8 @@ def latest_score_upsert(
     """Apply the score log to `predictions` week by week, keeping each pair's latest valid score."""
     log = Tables(spark, data_dir).score_log
     store = PredictionStore(spark, f"{output_folder(spark, 'score-store', output_dir)}/predictions")
-    for week in _periods(log, "scored_at", "week"):
-        store.add_scores(
-            week.isoformat(), _between(log, "scored_at", week, week + timedelta(weeks=1))
-        )
-    store.add_scores("undated", log.where(F.col("scored_at").isNull()))
+    for batch in pending_batches(store, log, "week", "scored_at", arrival_order="row_no"):
+        store.add_scores(batch.name, batch.rows)
+    if not store.batches():
+        store.add_scores("empty log", log)
     return store.read()
-
-
-def _periods(df: DataFrame, moment: str, unit: str) -> list[date]:
-    """The first days of the weeks or months that hold a row, oldest first."""
-    starts = df.select(F.trunc(F.col(moment).cast("date"), unit)).dropna().distinct()
-    return sorted(start for (start,) in collect_bounded(starts, MAX_BATCHES, f"{unit}s to apply"))
-
-
-def _between(df: DataFrame, moment: str, start: date, end: date) -> DataFrame:
-    """A plain range, which the scan can use to skip files and row groups."""
-    return df.where((F.col(moment) >= _midnight(start)) & (F.col(moment) < _midnight(end)))
-
-
-def _midnight(day: date) -> Column:
-    return F.lit(day.isoformat()).cast("timestamp_ntz")

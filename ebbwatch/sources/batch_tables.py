@@ -37,9 +37,9 @@ class BatchTable(ABC):
     def read(self) -> DataFrame:
         """The table as of the last committed batch."""
 
-    def batches(self) -> set[str]:
-        """The names of the batches that are in the table."""
-        return {unquote(commit.batch) for commit in self._commits()}
+    def batches(self) -> list[str]:
+        """The names of the batches that are in the table, oldest first."""
+        return [unquote(commit.batch) for commit in self._commits() if commit.kind == "changes"]
 
     def _commits(self) -> list[_Commit]:
         names = files.list_names(self.spark, f"{self.folder}/commits")

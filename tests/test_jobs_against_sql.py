@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives exactly that result."""
 
+from datetime import datetime
+
 import pytest
 
 from ebbwatch.plans import (
@@ -16,6 +18,7 @@ from ebbwatch.plans import (
     retention,
 )
 from ebbwatch.plans.sql import statement
+from tests import sample_data
 from tests.support import assert_matches_sql
 
 JOBS = [
@@ -76,12 +79,20 @@ def test_naive_bayes_follows_its_formula(spark, sample_dir):
     assert_matches_sql(scored, statement("gaussian_naive_bayes"), sample_dir, tolerance=1e-6)
 
 
-def test_refreshed_features_equal_a_rebuild(spark, sample_dir):
-    refreshed = maintenance.feature_table_refresh(spark, sample_dir)
-    assert_matches_sql(refreshed, statement("refreshed_features"), sample_dir)
-
-
-def test_upserted_scores_equal_the_latest_and_survive_a_rerun(spark, sample_dir, tmp_path):
-    for _ in range(2):
-        table = maintenance.latest_score_upsert(spark, sample_dir, str(tmp_path))
-        assert_matches_sql(table, statement("latest_scores"), sample_dir)
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (maintenance.feature_table_refresh, "refreshed_features"),
+        (maintenance.latest_score_upsert, "latest_scores"),
+    ],
+)
+def test_stored_table_follows_a_growing_input(spark, sample_dir, tmp_path, job, expected):
+    tables = sample_data.build()
+    tables["scorecard_log"] = tables["scorecard_log"][:3000]
+    tables["account_prices"] = [
+        row for row in tables["account_prices"] if row["loaded_at"] < datetime(2016, 1, 15)
+    ]
+    earlier_dir = sample_data.write(tmp_path / "earlier", tables)
+    for data_dir in (earlier_dir, sample_dir, sample_dir):
+        stored = job(spark, data_dir, str(tmp_path / "out"))
+        assert_matches_sql(stored, statement(expected), data_dir)

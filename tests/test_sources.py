@@ -136,7 +136,7 @@ def test_a_batch_that_stopped_before_its_commit_is_written_again(spark, tmp_path
 
     for _ in range(2):
         table.append("second", spark.range(1, 3))
-    assert table.batches() == {"2016/01 a-b", "second"}
+    assert table.batches() == ["2016/01 a-b", "second"]
     assert_same_rows(table.read(), [[0], [1], [2]])
 
 
@@ -165,10 +165,10 @@ def test_a_price_batch_changes_only_its_customers_and_only_once(spark, sample_di
     tables, store = Tables(spark, sample_dir), FeatureStore(spark, str(tmp_path))
     late = tables.prices.where("id in ('c300', 'no account')")
     with pytest.raises(InputError, match="not been created"):
-        store.add_prices(date(2016, 1, 1), late)
+        store.add_prices("January", date(2016, 1, 1), late)
     store.create(tables.accounts, tables.outcomes, tables.prices)
     before = store.read()
     for _ in range(2):
-        store.add_prices(date(2016, 1, 1), late)
+        store.add_prices("January", date(2016, 1, 1), late)
     changed = store.read().exceptAll(before).select("id", "n_price_rows", "refreshed_in")
     assert_same_rows(changed, [("c300", 2 * late.where("id = 'c300'").count(), date(2016, 1, 1))])
