@@ -62,9 +62,8 @@ def exact_weights(dense) -> np.ndarray:
 
 
 def test_logistic_scores_match_the_exact_minimiser(spark, sample_dir, dense, exact_weights):
-    scored = classifiers.logistic_regression(
-        spark, sample_dir
-    ).toPandas().set_index("id").sort_index()
+    result = classifiers.logistic_regression(spark, sample_dir)
+    scored = result.toPandas().set_index("id").sort_index()
     expected = brute_force.sigmoid(
         dense.scaled[~dense.known] @ exact_weights[:-1] + exact_weights[-1]
     )
@@ -114,18 +113,17 @@ def test_adaboost_matches_boosting_over_all_thresholds(spark):
     splits += [table.tier == tier for tier in "bc"]
     weight, votes, total = pd.Series(1.0, table.index), 0, 0
     for _ in range(8):
+        churned = weight * table.churn
         shares = [
-            (
-                weight * table.churn
-            ).groupby(side).transform("sum") / weight.groupby(side).transform("sum")
+            churned.groupby(side).transform("sum") / weight.groupby(side).transform("sum")
             for side in splits
         ]
         predicted = min(shares, key=lambda share: (weight * share * (1 - share)).sum()) > 0.5
         missed = predicted != table.churn
         say = np.log(weight[~missed].sum() / weight[missed].sum())
-        weight, votes, total = weight * np.exp(say * missed), votes + say * (
-            2 * predicted - 1
-        ), total + say
+        weight *= np.exp(say * missed)
+        votes += say * (2 * predicted - 1)
+        total += say
     assert_same_rows(
         scored.select("id", "score"), zip(table.id, brute_force.sigmoid(2 * votes / total))
     )
@@ -160,9 +158,8 @@ def test_kernel_svm_separates_a_ring(spark):
         return np.hypot(table.x, table.y) > 1.5
 
     train, test = (PLANE.encode(plane(spark, ring, seed=seed)[0]) for seed in (1, 2))
-    scored = KernelSvm().fit(
-        TrainingData(train, PLANE)
-    ).score(test).toPandas().sort_values("margin")
+    model = KernelSvm().fit(TrainingData(train, PLANE))
+    scored = model.score(test).toPandas().sort_values("margin")
     assert brute_force.auc(scored.churn, scored.score) > 0.98
     assert scored.score.is_monotonic_increasing
     assert (scored.prediction == (scored.margin > 0)).all()

@@ -30,9 +30,8 @@ def grid_rows(spark, n: int, seed: int):
         (key, float(row.x), float(row.y), [name for name in SPACE.indicators if row[name]])
         for key, row in table.iterrows()
     ]
-    return spark.createDataFrame(
-        rows, "id string, x double, y double, indicators array<string>"
-    ), table
+    schema = "id string, x double, y double, indicators array<string>"
+    return spark.createDataFrame(rows, schema), table
 
 
 @pytest.mark.parametrize("layout", [Layout(cell_rows=40), HUGE_TABLE_LAYOUT])
@@ -76,9 +75,8 @@ def test_a_query_visits_only_a_few_of_many_bounded_cells(spark):
     rows = spark.range(20_000).select("id", F.rand(1).alias("x"), F.rand(2).alias("y"))
     embedding = Embedding(FeatureSpace(["x", "y"]))
     cells = Cells(embedding.with_points(rows), embedding.metric, 5, Layout(cell_rows=200))
-    n_cells, largest = cells.points.groupBy("node").count().agg(
-        F.count("*"), F.max("count")
-    ).first()
+    sizes = cells.points.groupBy("node").count()
+    n_cells, largest = sizes.agg(F.count("*"), F.max("count")).first()
     queries = cells.points.withColumns({"home": F.col("node"), "reach": F.lit(0.01**2)})
     assert n_cells > 100
     assert largest < 400

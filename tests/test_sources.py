@@ -24,9 +24,11 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
         (tmp_path / name).write_text("".join(f"{number}\r\n" for number in range(1, 3001)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", 1500)
     try:
-        lines = number_lines(scan_lines(spark.read, str(tmp_path))).collect()
+        numbered = number_lines(scan_lines(spark.read, str(tmp_path)))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    # By now Spark would cut the files differently, as it also does when executors come or go.
+    lines = numbered.collect()
     assert len(lines) == 6000
     assert all(row.line == str(row.line_no) for row in lines)
 
