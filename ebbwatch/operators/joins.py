@@ -1,6 +1,8 @@
 """Merging raw tables on a key that may be null, repeated or very unevenly used."""
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +26,16 @@ def merge(
     key: str = "id",
     how: str = "inner",
     tile_rows: int = TILE_ROWS,
+    left_sources: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """An inner or left equi-join in which null keys match each other.
 
     The key appears once, and other names found on both sides get the suffixes `_x` and `_y`.
     The rows of a hot key are cut into a grid of tiles of about `tile_rows` output rows, one
     task's work each, which also covers a key that is hot on both sides.
+
+    If `left` is itself an inner merge on the key, name its tables as `left_sources`. Hot keys are
+    then found from their counts, without running that merge an extra time.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
@@ -40,7 +46,8 @@ def merge(
     )
     output = left.columns + [name for name in right.columns if name != key]
 
-    grids = broadcast_if_small(_hot_key_grids(left, right, key, tile_rows), MAX_HOT_KEYS)
+    hot_keys = _hot_key_grids(left_sources or [left], right, key, tile_rows)
+    grids = broadcast_if_small(hot_keys, MAX_HOT_KEYS)
     if grids.isEmpty():
         joined = join_null_safe(left, right, [key], how)
     else:
@@ -69,18 +76,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right, [column(key).eqNullSafe(column(f"_other_{key}")) for key in keys], how)
 
 
-def _hot_key_grids(left: DataFrame, right: DataFrame, key: str, tile_rows: int) -> DataFrame:
+def _hot_key_grids(
+    left_sources: Sequence[DataFrame], right: DataFrame, key: str, tile_rows: int
+) -> DataFrame:
     """Per hot key, into how many bands each side's rows are cut."""
-    left_keys, right_keys = (
-        side.select(column(key).alias("_hot_key"), F.lit(is_left).alias("is_left"))
-        for side, is_left in ((left, True), (right, False))
-    )
-    counts = (
-        left_keys.unionByName(right_keys)
-        .groupBy("_hot_key")
-        .agg(F.count_if("is_left").alias("m"), F.count_if(~F.col("is_left")).alias("n"))
-    )
-    m, n = (F.greatest(F.col(name), F.lit(1.0)) for name in ("m", "n"))
+    keys = [
+        table.select(column(key).alias("_hot_key"), F.lit(number).alias("table"))
+        for number, table in enumerate([right, *left_sources])
+    ]
+    sizes = [F.count_if(F.col("table") == i).alias(f"n{i}") for i in range(len(keys))]
+    counts = reduce(DataFrame.unionByName, keys).groupBy("_hot_key").agg(*sizes)
+    of_right, *of_left = map(F.col, counts.columns[1:])
+    m, n = (F.greatest(size, F.lit(1.0)) for size in (math.prod(of_left, start=1.0), of_right))
     n_tiles = m * n / tile_rows
     # Tiles that are as square as possible copy the fewest rows.
     left_bands = F.ceil(F.least(F.sqrt(n_tiles * m / n), n_tiles))

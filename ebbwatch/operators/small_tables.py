@@ -12,6 +12,9 @@ from ebbwatch.errors import InputError
 
 MAX_BROADCAST_ROWS = 200_000
 
+# Text has no fixed size, so a count of rows bounds their bytes only together with this.
+MAX_TEXT_ROW_BYTES = 1024
+
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All rows of `df`, or an error if there are more than `max_rows`; never only some."""
@@ -22,9 +25,15 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
 
 
 def fetch_if_small(df: DataFrame, max_rows: int) -> pa.Table | None:
-    """All rows of `df`, or None if there are more than `max_rows`."""
-    head = df.limit(max_rows + 1).toArrow()
-    return head if len(head) <= max_rows else None
+    """All rows of `df`, or None if there are more than `max_rows` or one holds a long text."""
+    head, fits = df.limit(max_rows + 1), F.lit(True)
+    if any("string" in kind for _, kind in df.dtypes):
+        fits = F.octet_length(F.struct("*").cast("string")) <= MAX_TEXT_ROW_BYTES
+    row = F.struct("*").cast(df.schema.toNullable())
+    rows = head.select(F.when(fits, row)).toArrow().column(0)
+    if len(rows) > max_rows or rows.null_count:
+        return None
+    return pa.Table.from_struct_array(rows.combine_chunks())
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

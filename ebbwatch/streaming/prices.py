@@ -8,7 +8,7 @@ from ebbwatch.operators.prices import price_statistics
 from ebbwatch.sources.batch_tables import AppendTable, KeyedTable
 from ebbwatch.sources.feeds import parse_lines
 from ebbwatch.sources.formats import PRICES
-from ebbwatch.sources.lines import number_lines, scan_lines
+from ebbwatch.sources.lines import scan_lines
 from ebbwatch.streaming.job import StreamJob
 
 
@@ -24,7 +24,7 @@ def ingest_price_files(
     quarantine = AppendTable(spark, f"{output_dir}/quarantine")
 
     def write_batch(batch: str, scanned: DataFrame) -> None:
-        feed = parse_lines(number_lines(scanned), PRICES.columns).without_foreign_files()
+        feed = parse_lines(scanned, PRICES.columns).without_foreign_files(scanned)
         quarantine.append(batch, feed.rejects())
         price_date = parse_timestamp(F.col("price_date"))
         history.append(batch, feed.rows("file_name").withColumn("price_date", price_date))

@@ -31,6 +31,17 @@ def test_tiling_hot_keys_changes_no_row(spark, spread_out, how, tile_rows):
     assert_same_rows(merged, expected)
 
 
+def test_hot_keys_of_a_merged_side_follow_from_its_sources(spark, spread_out):
+    a, b, c = (
+        spark.createDataFrame(rows, f"id string, {name} int")
+        for name, rows in zip("abc", (LEFT, RIGHT, RIGHT[25:45]))
+    )
+    both = merge(a, b)
+    tiled = merge(both, c, how="left", tile_rows=2000, left_sources=[a, b])
+    assert "_left_band" in physical_plan(tiled)
+    assert_same_rows(tiled, merge(both, c, how="left"))
+
+
 def test_identical_rows_of_a_hot_key_are_shared_between_tasks(spark, spread_out):
     chain = spark.createDataFrame([("chain",)], "id string")
     copies = spark.range(0, 64_000, 1, 64).select(
