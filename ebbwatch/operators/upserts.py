@@ -1,14 +1,18 @@
-"""Stored tables that are kept current batch by batch, touching only the keys in each batch."""
+"""Stored tables that are kept current batch by batch, touching only the keys in each batch.
+
+A batch is all rows of one period, and a stored row remembers what each period contributed. When
+rows are added to a period, whatever their timestamps, the period is simply applied again.
+"""
 
 from collections.abc import Iterator
 from datetime import date
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import InputError
-from ebbwatch.functions.dates import midnight
+from ebbwatch.functions.names import column
 from ebbwatch.functions.scores import predict
 from ebbwatch.operators.customers import customers_with_labels, labelled
 from ebbwatch.operators.features import engineer_features
@@ -19,10 +23,11 @@ from ebbwatch.operators.prices import (
     statistics_from_moments,
 )
 from ebbwatch.operators.score_log import valid_scores
-from ebbwatch.operators.small_tables import collect_bounded
+from ebbwatch.operators.small_tables import broadcast_if_small, from_rows
 from ebbwatch.sources.batch_tables import BatchTable, KeyedTable
+from ebbwatch.sources.workspace import materialize, output_folder
 
-MAX_BATCHES = 100_000
+_UNDATED = "undated"
 
 
 class Batch(NamedTuple):
@@ -31,90 +36,130 @@ class Batch(NamedTuple):
     rows: DataFrame
 
 
+def content_name(rows: DataFrame) -> Column:
+    """Aggregate: the count and a checksum of rows. Any change alters it, but not their order."""
+    checksum = F.sum(F.xxhash64(*map(column, rows.columns)).cast("decimal(20)"))
+    return F.concat_ws(" rows ", F.count("*"), checksum)
+
+
 def pending_batches(
-    table: BatchTable,
-    log: DataFrame,
-    unit: Literal["week", "month"],
-    moment: str,
-    arrival_order: str,
+    table: BatchTable, log: DataFrame, unit: Literal["week", "month"], moment: str
 ) -> Iterator[Batch]:
-    """The rows of a growing log that the table lacks, by period of `moment`, undated ones last.
+    """The periods of a growing log that the table lacks or that have changed; undated rows last.
 
-    A batch is named after its period and last arrival, so the table knows where to go on from.
+    Their rows are written out once, a folder per period, so that a batch reads only its own.
     """
-    when, arrival = F.col(moment), F.col(arrival_order)
-    arrival_type = log.schema[arrival_order].dataType
-    latest = log.groupBy(F.trunc(when.cast("date"), unit)).agg(F.max(arrival).cast("string"))
-    periods = collect_bounded(latest, MAX_BATCHES, f"{unit}s to apply")
-    applied = dict(name.split(" up to ") for name in table.batches() if " up to " in name)
-
-    for period, last in sorted(periods, key=lambda row: row[0] or date.max):
-        if applied.get(str(period)) == last:
-            continue
-        # Plain ranges let the scan skip files and row groups.
-        wanted = when.isNull()
-        if period:
-            start = midnight(period)
-            wanted = (when >= start) & (when < start + F.expr(f"interval 1 {unit}"))
-        if str(period) in applied:
-            wanted &= arrival > F.lit(applied[str(period)]).cast(arrival_type)
-        yield Batch(f"{period} up to {last}", period, log.where(wanted))
+    spark, start = log.sparkSession, F.trunc(F.col(moment).cast("date"), unit)
+    dated = log.withColumn("_period", F.coalesce(start.cast("string"), F.lit(_UNDATED)))
+    name = F.concat_ws(" with ", "_period", content_name(log)).alias("name")
+    applied = from_rows(spark, zip(table.batches()), "name string")
+    pending = materialize(dated.groupBy("_period").agg(name).join(applied, "name", "left_anti"))
+    if pending.isEmpty():
+        return
+
+    folder = output_folder(spark, "pending-batches")
+    wanted = dated.join(broadcast_if_small(pending.select("_period")), "_period", "left_semi")
+    wanted.write.partitionBy("_period").parquet(folder)
+    for name, period in pending.select("name", "_period").orderBy("_period").toLocalIterator():
+        rows = spark.read.schema(log.schema).parquet(f"{folder}/_period={period}")
+        yield Batch(name, None if period == _UNDATED else date.fromisoformat(period), rows)
+
+
+def _contribution(period: date | None, value: Column) -> Column:
+    return F.create_map(F.lit(str(period or _UNDATED)), value).alias("by_period")
+
+
+def _with_replaced(stored: Column, arrived: Column) -> Column:
+    """The stored contributions, with the arrived ones in place of those of their periods."""
+    others = F.map_filter(stored, lambda period, _: ~F.map_contains_key(arrived, period))
+    return F.coalesce(F.map_concat(others, arrived), arrived)
 
 
 class FeatureStore(KeyedTable):
-    """The feature rows of labelled customers, with the price moments needed to extend them."""
+    """The feature rows of labelled customers, with each period's price moments `by_period`."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, ["id"])
 
-    def create(self, accounts: DataFrame, outcomes: DataFrame, prices: DataFrame) -> None:
-        """Write the first version of the table, unless it is there already."""
-        priced = (
-            labelled(customers_with_labels(accounts, outcomes))
-            .join(price_moments(prices), "id", "left")
-            .withColumns(statistics_from_moments())
-            .withColumn("n_price_rows", F.zeroifnull("n_rows"))
-            .drop("n_rows")
-        )
-        features = engineer_features(priced, ["id", "churn", "n_price_rows", *MOMENT_COLUMNS])
-        self.upsert("initial", features.withColumn("refreshed_in", F.lit(None).cast("date")))
-
-    def add_prices(self, batch: str, period: date, prices: DataFrame) -> None:
-        """Take in a batch of price rows that arrived in a period, unless that was done before."""
+    def create(
+        self, accounts: DataFrame, outcomes: DataFrame, prices: DataFrame, batch: str = "initial"
+    ) -> None:
+        """Write the first version, unless there is one. Its prices are the period None."""
+        if self.batches():
+            return
+        known = labelled(customers_with_labels(accounts, outcomes))
+        priced = _with_price_totals(known.join(_price_contributions(None, prices), "id", "left"))
+        features = engineer_features(priced, ["id", "churn", "n_price_rows", "by_period"])
+        self.upsert(batch, features.withColumn("refreshed_in", F.lit(None).cast("date")))
+
+    def add_prices(self, batch: str, period: date | None, prices: DataFrame) -> None:
+        """Take in all price rows of a period, in place of those that it had before."""
         if not self.batches():
             raise InputError(f"the feature table at {self.folder} has not been created yet")
 
         def extend(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            new = F.col("_new")
-            both = stored.join(arrived.select("id", F.struct("*").alias("_new")), "id")
+            both = stored.join(arrived.withColumnRenamed("by_period", "_new"), "id")
+            day = F.lit(period and period.isoformat()).cast("date")
             changes = {
-                **{name: combine_moments(F.col(name), new[name]) for name in MOMENT_COLUMNS},
-                "n_price_rows": F.col("n_price_rows") + new["n_rows"],
-                "refreshed_in": F.lit(period.isoformat()).cast("date"),
+                "by_period": _with_replaced(F.col("by_period"), F.col("_new")),
+                "refreshed_in": F.greatest("refreshed_in", day),
             }
-            return both.withColumns(changes).withColumns(statistics_from_moments()).drop("_new")
+            return _with_price_totals(both.withColumns(changes).drop("_new"))
+
+        self.merge(batch, _price_contributions(period, prices), extend)
+
 
-        self.merge(batch, price_moments(prices), extend)
+def _price_contributions(period: date | None, prices: DataFrame) -> DataFrame:
+    moments = F.struct("n_rows", *MOMENT_COLUMNS)
+    return price_moments(prices).select("id", _contribution(period, moments))
+
+
+def _with_price_totals(rows: DataFrame) -> DataFrame:
+    parts = F.map_values("by_period")
+    kinds = rows.schema["by_period"].dataType.valueType
+    totals = {
+        name: F.reduce(parts[name], F.lit(None).cast(kinds[name].dataType), combine_moments)
+        for name in MOMENT_COLUMNS
+    }
+    n_rows = F.zeroifnull(_total(parts["n_rows"]))
+    summed = rows.withColumns({**totals, "n_price_rows": n_rows})
+    return summed.withColumns(statistics_from_moments()).drop(*MOMENT_COLUMNS)
+
+
+def _total(counts: Column) -> Column:
+    return F.reduce(counts, F.lit(0).cast("long"), lambda total, count: total + count)
 
 
 class PredictionStore(KeyedTable):
-    """Each model's latest valid score for each customer, and how many it has issued."""
+    """Each model's latest valid score for each customer, and how many it has issued `by_period`."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, ["model", "id"])
 
-    def add_scores(self, batch: str, log: DataFrame) -> None:
-        """Take in a batch of log rows, unless that was done before. The highest `row_no` wins."""
-        arrived = _latest_with_count(valid_scores(log).withColumn("n_scores", F.lit(1)))
-        self.merge(batch, arrived, lambda stored, new: _latest_with_count(stored.unionByName(new)))
+    def add_scores(self, batch: str, period: date | None, log: DataFrame) -> None:
+        """Take in all log rows of a period, counting none twice. The highest `row_no` wins."""
+        latest = F.max_by(F.struct("row_no", "scored_at", "score"), "row_no").alias("latest")
+        pairs = valid_scores(log).groupBy("model", "id")
+        arrived = _prediction_rows(pairs.agg(latest, _contribution(period, F.count("*"))))
+
+        def extend(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+            entry = F.struct("row_no", "scored_at", "score")
+            old = stored.select("model", "id", entry.alias("old"), F.col("by_period").alias("had"))
+            changes = {
+                "latest": F.greatest("old", entry),
+                "by_period": _with_replaced(F.col("had"), F.col("by_period")),
+            }
+            return _prediction_rows(arrived.join(old, ["model", "id"], "left").withColumns(changes))
+
+        self.merge(batch, arrived, extend)
 
 
-def _latest_with_count(scores: DataFrame) -> DataFrame:
-    score = F.max_by("score", "row_no")
-    return scores.groupBy("model", "id").agg(
-        F.max("row_no").alias("row_no"),
-        F.max_by("scored_at", "row_no").alias("scored_at"),
-        score.alias("score"),
-        predict(score).alias("prediction"),
-        F.sum("n_scores").alias("n_scores"),
+def _prediction_rows(pairs: DataFrame) -> DataFrame:
+    return pairs.select(
+        "model",
+        "id",
+        "latest.*",
+        predict(F.col("latest.score")).alias("prediction"),
+        _total(F.map_values("by_period")).alias("n_scores"),
+        "by_period",
     )

@@ -1,16 +1,16 @@
 """Jobs that bring stored tables up to date in batches.
 
 Run again with the same `output_dir`, a job takes in only what it has not seen: the rest of a
-run that was stopped, and rows that have arrived since.
+run that was stopped, and every period that has gained rows since, whatever their timestamps.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.domain import AS_OF
+from ebbwatch.domain import AS_OF, PRICE_COLUMNS
 from ebbwatch.functions.dates import midnight
 from ebbwatch.operators.prices import PRICE_STATISTICS
-from ebbwatch.operators.upserts import FeatureStore, PredictionStore, pending_batches
+from ebbwatch.operators.upserts import FeatureStore, PredictionStore, content_name, pending_batches
 from ebbwatch.sources.tables import Tables
 from ebbwatch.sources.workspace import output_folder
 
@@ -22,11 +22,14 @@ def feature_table_refresh(
     tables = Tables(spark, data_dir)
     store = FeatureStore(spark, f"{output_folder(spark, 'feature-store', output_dir)}/features")
     is_late = F.col("loaded_at") >= midnight(AS_OF)
-    store.create(tables.accounts, tables.outcomes, tables.prices.where(~is_late))
-
-    late = tables.prices.where(is_late)
-    for batch in pending_batches(store, late, "month", "loaded_at", arrival_order="loaded_at"):
-        store.add_prices(batch.name, batch.period, batch.rows)
+    prices = tables.prices.select("id", *PRICE_COLUMNS, "loaded_at")
+
+    early = prices.where(~is_late)
+    initial = f"initial with {early.agg(content_name(early)).first()[0]}"
+    store.create(tables.accounts, tables.outcomes, early, initial)
+    store.add_prices(initial, None, early)
+    for batch in pending_batches(store, prices.where(is_late), "month", "loaded_at"):
+        store.add_prices(*batch)
     return store.read().select("id", "churn", "n_price_rows", *PRICE_STATISTICS, "refreshed_in")
 
 
@@ -36,8 +39,8 @@ def latest_score_upsert(
     """Apply the score log to `predictions` week by week, keeping each pair's latest valid score."""
     log = Tables(spark, data_dir).score_log
     store = PredictionStore(spark, f"{output_folder(spark, 'score-store', output_dir)}/predictions")
-    for batch in pending_batches(store, log, "week", "scored_at", arrival_order="row_no"):
-        store.add_scores(batch.name, batch.rows)
+    for batch in pending_batches(store, log, "week", "scored_at"):
+        store.add_scores(*batch)
     if not store.batches():
-        store.add_scores("empty log", log)
-    return store.read()
+        store.add_scores("empty log", None, log)
+    return store.read().drop("by_period")

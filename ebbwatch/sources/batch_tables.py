@@ -18,6 +18,12 @@ from ebbwatch.errors import InputError
 from ebbwatch.operators.joins import join_null_safe
 from ebbwatch.operators.ordering import first_rows
 from ebbwatch.sources import files
+from ebbwatch.sources.workspace import materialize
+
+# The hash buckets of a new keyed table. A large one should get more: about one per gigabyte.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.ebbwatch.tableBuckets", 8
+
+_MARKS = ("_version", "_deleted", "_bucket")
 
 
 class _Commit(NamedTuple):
@@ -54,12 +60,19 @@ class BatchTable(ABC):
         commits = self._since_snapshot()
         if not commits:
             raise InputError(f"no batch has been committed to {self.folder} yet")
-        return self.spark.read.parquet(*[f"{self.folder}/data/{c.data_folder}" for c in commits])
+        reader = self.spark.read.option("basePath", f"{self.folder}/data")
+        return reader.parquet(*map(self._data_path, commits)).drop("_commit")
+
+    def _data_path(self, commit: _Commit) -> str:
+        return f"{self.folder}/data/_commit=c{commit.data_folder}"
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
 
     def _commit(self, batch: str, kind: str, rows: DataFrame) -> None:
         version = f"{len(self._commits()):010}"
         commit = _Commit(version, kind, uuid.uuid4().hex, quote(batch, safe=""))
-        rows.write.parquet(f"{self.folder}/data/{commit.data_folder}")
+        self._write(rows, self._data_path(commit))
         files.create_marker(self.spark, f"{self.folder}/commits/{'-'.join(commit)}")
 
 
@@ -79,16 +92,35 @@ class KeyedTable(BatchTable):
 
     A batch writes only the rows it changes. After `snapshot_every` batches the whole table is
     written once, which bounds what a reader has to combine.
+
+    Rows lie in hash buckets of their key, so looking up a few keys reads only their buckets. A
+    table keeps the `n_buckets` that it was created with.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], snapshot_every: int = 20
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        snapshot_every: int = 20,
+        n_buckets: int | None = None,
     ):
         super().__init__(spark, folder)
         self._keys, self._snapshot_every = list(keys), snapshot_every
+        n_buckets = n_buckets or int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        if not (recorded := files.list_names(spark, f"{folder}/n_buckets")):
+            files.create_marker(spark, f"{folder}/n_buckets/{n_buckets}")
+        self._n_buckets = int(recorded[-1]) if recorded else n_buckets
 
     def read(self) -> DataFrame:
-        return self._latest(self._committed_rows()).drop("_version", "_deleted")
+        return self._latest(self._committed_rows()).drop(*_MARKS)
+
+    def rows_of(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in `wanted`, which is computed twice."""
+        touched = [bucket for (bucket,) in wanted.select(self._bucket()).distinct().collect()]
+        nearby = self._committed_rows().where(F.col("_bucket").isin(touched))
+        keys = wanted.select(self._keys).distinct()
+        return self._latest(join_null_safe(nearby, keys, self._keys, "semi")).drop(*_MARKS)
 
     def upsert(self, batch: str, rows: DataFrame, delete_if: Column | None = None) -> None:
         """Insert or replace rows with unique keys; those that meet `delete_if` remove their key."""
@@ -110,9 +142,23 @@ class KeyedTable(BatchTable):
         if batch in applied:
             return
         if applied:
-            touched = self._latest(join_null_safe(self._committed_rows(), rows, self._keys, "semi"))
-            rows = combine(touched.drop("_version", "_deleted"), rows)
+            rows = materialize(rows)
+            rows = combine(self.rows_of(rows), rows)
         self.upsert(batch, rows)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        return first_rows(versions, self._keys, [F.desc("_version")]).where(~F.col("_deleted"))
+        if len(self._since_snapshot()) > 1:
+            versions = first_rows(versions, self._keys, [F.desc("_version")])
+        return versions.where(~F.col("_deleted"))
+
+    def _bucket(self) -> Column:
+        keys = [F.col(key).cast("string") for key in self._keys]
+        return F.pmod(F.xxhash64(*keys), self._n_buckets).cast("int")
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        bucketed = rows.withColumn("_bucket", self._bucket())
+        bucketed.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(path)
+        # An empty batch writes no bucket, but readers still need to find the columns.
+        if not any(name.startswith("_bucket=") for name in files.list_names(self.spark, path)):
+            nothing = self.spark.createDataFrame([], bucketed.drop("_bucket").schema)
+            nothing.limit(0).write.parquet(f"{path}/_bucket=0")

@@ -53,19 +53,18 @@ def track_labels(accounts: DataFrame, outcomes: DataFrame, output_dir: str) -> S
 
 
 def score_arrivals(
-    accounts: DataFrame, model_dir: str, statistics: DataFrame, output_dir: str
+    accounts: DataFrame, model_dir: str, statistics: KeyedTable, output_dir: str
 ) -> StreamJob:
     """Append a score for every arriving account row that has an id, using a saved model.
 
-    `statistics` is a stored table of each id's price statistics.
+    `statistics` holds each id's price statistics; a batch reads only the buckets of its ids.
     """
     spark = accounts.sparkSession
     model = load_model(spark, model_dir)
     table = AppendTable(spark, f"{output_dir}/predictions")
 
     def write_batch(batch: str, rows: DataFrame) -> None:
-        needed = statistics.join(rows.select("id").distinct(), "id", "semi")
-        priced = look_up(rows, needed.select("id", *PRICE_STATISTICS), "id")
+        priced = look_up(rows, statistics.rows_of(rows).select("id", *PRICE_STATISTICS), "id")
         # An id can arrive many times, so the row number stands in as the scorer's unique id.
         features = engineer_features(priced, ["row_no", "id"]).withColumns(
             {"_customer": F.col("id"), "id": F.col("row_no").cast("string")}
@@ -84,11 +83,11 @@ def deploy_scoring(
     What an earlier run has saved in `output_dir` is used as it is, so a restart refits nothing.
     """
     spark, model_dir = accounts.sparkSession, f"{output_dir}/model"
-    statistics = AppendTable(spark, f"{output_dir}/price_statistics")
+    statistics = KeyedTable(spark, f"{output_dir}/price_statistics", ["id"])
     if not has_saved_model(spark, model_dir):
-        statistics.append("all", price_statistics(stored.prices))
+        statistics.upsert("all", price_statistics(stored.prices))
         known = labelled(customers_with_labels(stored.accounts, stored.outcomes))
         priced = known.join(statistics.read().select("id", *PRICE_STATISTICS), "id", "left")
         features = materialize(engineer_features(priced, ["id", "churn"]))
         save_model(spark, ChurnModel.fit(features, CLASSIFIERS[model]), model_dir)
-    return score_arrivals(accounts, model_dir, statistics.read(), output_dir)
+    return score_arrivals(accounts, model_dir, statistics, output_dir)

@@ -7,7 +7,7 @@ from ebbwatch.functions.scores import CONFUSION_CELLS, confusion_counts, confusi
 from ebbwatch.operators.customers import labels
 from ebbwatch.operators.score_log import valid_scores
 from ebbwatch.sources.batch_tables import KeyedTable
-from ebbwatch.sources.workspace import materialize
+from ebbwatch.sources.workspace import materialize, output_folder
 from ebbwatch.streaming.job import StreamJob
 
 _KEYS = ["model", "score_day"]
@@ -19,8 +19,10 @@ def track_daily_metrics(scores: DataFrame, outcomes: DataFrame, output_dir: str)
     Every valid score counts, also a repeated or late one. The outcomes are read once, when the
     job is set up.
     """
-    known = materialize(labels(outcomes))
-    table = KeyedTable(scores.sparkSession, f"{output_dir}/daily_metrics", _KEYS)
+    spark = scores.sparkSession
+    known = KeyedTable(spark, output_folder(spark, "known-outcomes"), ["id"])
+    known.upsert("all", labels(outcomes))
+    table = KeyedTable(spark, f"{output_dir}/daily_metrics", _KEYS, n_buckets=1)
 
     def add_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         sums = [F.sum(cell).alias(cell) for cell in CONFUSION_CELLS]
@@ -28,7 +30,8 @@ def track_daily_metrics(scores: DataFrame, outcomes: DataFrame, output_dir: str)
 
     def write_batch(batch: str, predictions: DataFrame) -> None:
         # Counting before the join leaves a few rows of even the most often rescored customer.
-        judged = predictions.groupBy(*_KEYS, "id", "prediction").count().join(known, "id")
+        counted = materialize(predictions.groupBy(*_KEYS, "id", "prediction").count())
+        judged = counted.join(known.rows_of(counted), "id")
         counts = judged.groupBy(_KEYS).agg(*confusion_counts(weight=F.col("count")))
         table.merge(batch, counts.withColumns(confusion_rates()), add_up)
 

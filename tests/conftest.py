@@ -49,4 +49,6 @@ def dense(sample_dir) -> DenseTable:
 
 @pytest.fixture(scope="session")
 def supplied_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of tables")
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"

@@ -48,6 +48,23 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned_rows(df: DataFrame) -> int:
+    """Run the query, and return how many rows its Parquet scans read."""
+
+    def count(node) -> int:
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        return sum(count(node.children().apply(i)) for i in range(node.children().size()))
+
+    fresh = df.select("*")
+    fresh.collect()
+    return count(fresh._jdf.queryExecution().executedPlan())
+
+
 def _rows(table) -> list[tuple]:
     if isinstance(table, DataFrame):
         return list(zip(*[values.to_pylist() for values in table.toArrow().columns]))

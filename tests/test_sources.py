@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.errors import InputError
 from ebbwatch.operators.small_tables import broadcast_if_small
-from ebbwatch.operators.upserts import FeatureStore
+from ebbwatch.operators.upserts import FeatureStore, pending_batches
 from ebbwatch.plans import ingest, merging
 from ebbwatch.sources.batch_tables import AppendTable, KeyedTable
 from ebbwatch.sources.feeds import read_feed
@@ -16,7 +16,7 @@ from ebbwatch.sources.lines import number_lines, scan_lines
 from ebbwatch.sources.tables import Tables
 from ebbwatch.sources.workspace import output_folder, shared_folder, write_table
 from tests.sample_data import INF
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, scanned_rows
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
@@ -122,6 +122,9 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark):
         for n in (5, 6)
     ]
     assert ["Broadcast" in plan for plan in plans] == [True, False]
+    long_text = spark.range(2).withColumn("level", F.repeat(F.lit("x"), 2000))
+    joined = spark.range(99).join(broadcast_if_small(long_text), "id")
+    assert "Broadcast" not in physical_plan(joined)
 
 
 def test_a_batch_that_stopped_before_its_commit_is_written_again(spark, tmp_path, monkeypatch):
@@ -150,7 +153,7 @@ def test_upserts_and_deletes_survive_snapshots(spark, tmp_path):
         table.upsert(str(number), rows, delete_if=F.col("value") < 0)
         expected = {key: value for key, value in (expected | batch).items() if value >= 0}
         assert_same_rows(table.read(), expected.items())
-    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) <= 2
+    assert len({path.rsplit("/", 2)[0] for path in table.read().inputFiles()}) <= 2
 
 
 def test_merging_finds_stored_rows_with_null_keys(spark, tmp_path):
@@ -169,8 +172,32 @@ def test_a_price_batch_changes_only_its_customers_and_only_once(spark, sample_di
     with pytest.raises(InputError, match="not been created"):
         store.add_prices("January", date(2016, 1, 1), late)
     store.create(tables.accounts, tables.outcomes, tables.prices)
-    before = store.read()
+    before = store.read().drop("by_period")
     for _ in range(2):
         store.add_prices("January", date(2016, 1, 1), late)
-    changed = store.read().exceptAll(before).select("id", "n_price_rows", "refreshed_in")
+    after = store.read().drop("by_period")
+    changed = after.exceptAll(before).select("id", "n_price_rows", "refreshed_in")
     assert_same_rows(changed, [("c300", 2 * late.where("id = 'c300'").count(), date(2016, 1, 1))])
+
+    store.add_prices("March", date(2016, 3, 1), late)
+    store.add_prices("more of January", date(2016, 1, 1), late.union(late))
+    row = store.read().where("id = 'c300'").first()
+    assert row.n_price_rows == 4 * late.where("id = 'c300'").count()
+    assert row.refreshed_in == date(2016, 3, 1)
+
+
+def test_a_batch_reads_only_its_own_rows(spark, sample_dir, tmp_path):
+    log = Tables(spark, sample_dir).score_log
+    batches = list(pending_batches(AppendTable(spark, str(tmp_path)), log, "week", "scored_at"))
+    sizes = [batch.rows.count() for batch in batches]
+    assert len(batches) == 3 and sum(sizes) == log.count()
+    assert [scanned_rows(batch.rows) for batch in batches] == sizes
+    *dated, undated = [batch.period for batch in batches]
+    assert dated == sorted(dated) and undated is None
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["id"], n_buckets=20).upsert("all", spark.range(2000))
+    found = KeyedTable(spark, str(tmp_path), ["id"]).rows_of(spark.range(7, 9))
+    assert_same_rows(found, [[7], [8]])
+    assert scanned_rows(found) < 300
