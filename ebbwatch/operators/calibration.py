@@ -1,11 +1,12 @@
 """Logistic curves that turn scores into probabilities (Platt, 1999).
 
-All models are fitted together: each Newton step is one aggregate over their distinct scores.
+Many models are fitted together: each Newton step is one aggregate over their distinct scores.
 """
 
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -13,11 +14,11 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import logistic
 from ebbwatch.operators.newton import NewtonSearch
-from ebbwatch.operators.small_tables import collect_bounded, from_rows
+from ebbwatch.operators.small_tables import from_rows
 from ebbwatch.sources.workspace import materialize
 
-# The curves are broadcast, two numbers for each model.
-MAX_MODELS = 100_000
+# The searches of about this many models are held and broadcast at a time.
+MODELS_AT_ONCE = 50_000
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,7 @@ def _fit_curves(counts: DataFrame) -> dict[str, Curve]:
         F.avg(score).alias("centre"),
         (F.max(score) - F.min(score)).alias("scale"),
     )
-    usable = collect_bounded(summaries.where("p > 0 and n > 0 and scale > 0"), MAX_MODELS, "models")
+    usable = summaries.where("p > 0 and n > 0 and scale > 0").collect()
     searches = {summary.model: _Search(summary) for summary in usable}
     while running := {model: search for model, search in searches.items() if not search.done}:
         for model, *loss_and_derivatives in _evaluate(counts, running):
@@ -105,14 +106,22 @@ def fit_curve(scored: DataFrame) -> Curve:
     return Curve(0.0, scored.agg(F.log(odds)).first()[0])
 
 
-def calibration_report(scored: DataFrame) -> DataFrame:
+def calibration_report(scored: DataFrame, models_at_once: int = MODELS_AT_ONCE) -> DataFrame:
     """The curve of every `model` that has both labels and two different scores.
 
     `brier_before` and `brier_after` are the mean squared errors without and with the curve.
+    Any number of models is worked through, in chunks by a hash of their names.
     """
     counts = _count_classes(scored)
+    n_chunks = max(math.ceil(counts.select("model").distinct().count() / models_at_once), 1)
+    chunk = F.pmod(F.xxhash64("model"), n_chunks)
+    reports = (materialize(_report(counts.where(chunk == number))) for number in range(n_chunks))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def _report(counts: DataFrame) -> DataFrame:
     curves = from_rows(
-        scored.sparkSession,
+        counts.sparkSession,
         [(model, curve.slope, curve.intercept) for model, curve in _fit_curves(counts).items()],
         "model string, slope double, intercept double",
     )

@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 
-from ebbwatch.operators.calibration import fit_curve
+from ebbwatch.operators.calibration import calibration_report, fit_curve
 from ebbwatch.operators.newton import NewtonSearch
 from ebbwatch.operators.profiling import distinct_text_values
 from ebbwatch.plans import evaluation, exploration, preparation
+from ebbwatch.plans.inputs import logged_scores
 from tests import brute_force
 from tests.support import assert_same_rows, query, run_sql
 
@@ -78,6 +79,8 @@ def test_calibration_matches_newtons_method(spark, sample_dir):
         expected.append((model, len(rows), slope, level - slope * rows.score.mean(), before, after))
     assert {row[0] for row in expected} == {"sharp", "Sharp", "percent", "bunched", "separating"}
     assert_same_rows(evaluation.score_calibration(spark, sample_dir), expected, tolerance=1e-6)
+    in_chunks = calibration_report(logged_scores(spark, sample_dir), models_at_once=4)
+    assert_same_rows(in_chunks, expected, tolerance=1e-6)
 
 
 def test_newton_search_recovers_where_full_steps_would_diverge():
