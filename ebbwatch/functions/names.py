@@ -3,7 +3,29 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The columns that preparing and scoring put beside the features.
+_WORKING_COLUMNS = {
+    *("id", "row_no", "churn", "indicators", "split", "fold"),
+    *("synthetic", "synthetic_no", "parent_id", "neighbour_id", "gap"),
+    *("numbers", "point", "bins", "features", "effects"),
+    *("margin", "log_odds", "farthest_distance", "score", "prediction"),
+}
+_SHELTER = "_feature_"
+
 
 def column(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def working_name(feature: str) -> str:
+    """The column of a feature in encoded rows: its own name, unless a step might use that."""
+    is_taken = feature.lower() in _WORKING_COLUMNS or feature.startswith("_")
+    return _SHELTER + feature if is_taken else feature
+
+
+def public_name[Name: (str, Column)](working: Name) -> Name:
+    """The feature that a working name stands for."""
+    if isinstance(working, str):
+        return working.removeprefix(_SHELTER)
+    return F.regexp_replace(working, f"^{_SHELTER}", "")

@@ -6,9 +6,11 @@ no rows are rewritten and the plan doesn't grow on the way.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -16,19 +18,15 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.domain import SEED
-from ebbwatch.functions.draws import uniform
 from ebbwatch.functions.names import column
 from ebbwatch.functions.numbers import doubles, logistic
 from ebbwatch.functions.scores import predict
-from ebbwatch.models.base import TrainingData
+from ebbwatch.models.base import TrainingData, fit_slot
 from ebbwatch.operators.encoding import FeatureSpace
-from ebbwatch.operators.summaries import summarise_each
+from ebbwatch.operators.ordering import running_totals
+from ebbwatch.operators.summaries import stack_values
 from ebbwatch.sources.workspace import materialize
 
-# Bin edges are quantiles of about this many rows.
-_EDGE_SAMPLE_ROWS = 10_000
-
 # Weighted errors are sums of doubles, so 0 and one half are recognised with this margin.
 _ERROR_MARGIN = 1e-12
 
@@ -41,11 +39,34 @@ class Binning:
     edges: Sequence[Sequence[float]]
 
     @classmethod
-    def fit(cls, data: TrainingData, n_bins: int, seed: int) -> Self:
-        sample = data.rows.where(uniform("id", "bins", seed) < _EDGE_SAMPLE_ROWS / data.n_rows)
-        quantiles = F.percentile("value", doubles(step / n_bins for step in range(1, n_bins)))
-        found = dict(summarise_each(sample, data.space.numeric, edges=quantiles).collect())
-        return cls(data.space, [sorted(set(found[name])) for name in data.space.numeric])
+    def fit(cls, data: TrainingData, n_bins: int) -> Self:
+        """Cut each feature, from all rows, into at least `n_bins` bins or one per value.
+
+        Cuts follow the quantiles of both the rows and the distinct values, so ties cannot use them
+        up. A value on many rows gets a bin of its own, and edges lie midway between two values.
+        """
+        counts = stack_values(data.rows, data.space.numeric).groupBy("feature", "value").count()
+        amounts = {"n_values": F.lit(1), "n_rows": F.col("count")}
+        bins = (
+            running_totals(counts, ["feature"], ["value"], amounts)
+            .groupBy(
+                "feature",
+                F.expr(f"{n_bins} * (n_values - 1) div n_values_total"),
+                F.expr(f"{n_bins} * (n_rows - count) div n_rows_total"),
+                F.expr(f"{n_bins} * count >= n_rows_total"),
+            )
+            .agg(F.min("value").alias("low"), F.max("value").alias("high"))
+        )
+        ranges = defaultdict(list)
+        for feature, low, high in sorted(bins.select("feature", "low", "high").collect()):
+            ranges[feature].append((low, high))
+
+        def edges(name: str) -> list[float]:
+            gaps = ((below, above) for (_, below), (above, _) in pairwise(ranges[name]))
+            # Spark's Bucketizer needs an edge even where there is nothing to separate.
+            return [max(a / 2 + b / 2, math.nextafter(a, b)) for a, b in gaps] or [0.0]
+
+        return cls(data.space, [edges(name) for name in data.space.numeric])
 
     @cached_property
     def starts(self) -> list[int]:
@@ -117,10 +138,13 @@ class AdaBoost:
 
     n_stumps: int = 50
     n_bins: int = 64
-    seed: int = SEED
 
     def fit(self, data: TrainingData) -> StumpScorer:
-        binning, stumps = Binning.fit(data, self.n_bins, self.seed), []
+        with fit_slot(data.spark):
+            return self._boost(data)
+
+    def _boost(self, data: TrainingData) -> StumpScorer:
+        binning, stumps = Binning.fit(data, self.n_bins), []
         binned = materialize(binning.with_bins(data.rows).select("churn", "bins")).persist()
         try:
             while len(stumps) < self.n_stumps:

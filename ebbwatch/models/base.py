@@ -1,16 +1,19 @@
 """What every classifier is given, and what it gives back."""
 
 import math
-from threading import RLock
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Condition, RLock
 from typing import Protocol, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import InputError
 from ebbwatch.operators.customers import class_sizes
 from ebbwatch.operators.encoding import FeatureSpace
 from ebbwatch.operators.scaling import Scaling
+from ebbwatch.operators.splitting import stratified_sample
 from ebbwatch.operators.training_sets import TrainingSets
 from ebbwatch.operators.vectors import with_vector
 from ebbwatch.sources.workspace import materialize
@@ -22,6 +25,28 @@ _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 2_000, 200_000
 # Tells Spark ML the number of classes, which it would otherwise scan the labels for.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+# A running fit caches its own copy of its train rows, so this setting bounds memory.
+CONCURRENT_FITS_SETTING, DEFAULT_CONCURRENT_FITS = "spark.ebbwatch.maxConcurrentFits", 8
+
+_running_fits: set[object] = set()
+_fit_ended = Condition()
+
+
+@contextmanager
+def fit_slot(spark: SparkSession) -> Iterator[None]:
+    """Wait for a turn to fit. All threads share one limit, however their pools are nested."""
+    limit = max(int(spark.conf.get(CONCURRENT_FITS_SETTING, str(DEFAULT_CONCURRENT_FITS))), 1)
+    turn = object()
+    with _fit_ended:
+        _fit_ended.wait_for(lambda: len(_running_fits) < limit)
+        _running_fits.add(turn)
+    try:
+        yield
+    finally:
+        with _fit_ended:
+            _running_fits.remove(turn)
+            _fit_ended.notify_all()
+
 
 class TrainingData:
     """Encoded rows without gaps, stored once and shared by all models fitted on them.
@@ -46,6 +71,12 @@ class TrainingData:
         unique_id = F.concat(F.when(F.col("synthetic"), "s").otherwise("c"), "id")
         return cls(sets.train.withColumn("id", unique_id), sets.space)
 
+    def at_most(self, max_rows: int | None, seed: int) -> Self:
+        """These rows or, if there are more than `max_rows`, a stratified sample of so many."""
+        if max_rows is None or self.n_rows <= max_rows:
+            return self
+        return type(self)(stratified_sample(self.rows, max_rows, seed), self.space)
+
     def require_both_classes(self) -> None:
         if 0 in self.class_sizes:
             raise InputError("this model needs both customers who left and customers who stayed")

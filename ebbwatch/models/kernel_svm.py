@@ -3,11 +3,15 @@
 An exact solver needs the kernel of every pair of rows. Here each row is compared with a fixed
 number of landmark rows instead (the Nystrom method: Williams and Seeger, 2001). Inner products
 of the resulting features approximate the kernel, so Spark's linear SVM can train on them.
+
+Landmarks say nothing about a row that is far from all of them, such as one with a rare level. So
+random waves (Rahimi and Recht, 2007) are added, less the part of them that the landmarks explain.
+The sum is exact at the landmarks, and off by about 1 / sqrt(2 * waves) at the farthest rows.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Self
 
 import numpy as np
@@ -20,49 +24,58 @@ from pyspark.sql import functions as F
 
 from ebbwatch.domain import SEED
 from ebbwatch.functions.draws import one_of, random_bits
-from ebbwatch.models.base import TrainingData
+from ebbwatch.models.base import TrainingData, fit_slot
 from ebbwatch.models.spark_ml import with_output
 from ebbwatch.operators.calibration import Curve, fit_curve
 from ebbwatch.operators.neighbours import Embedding, as_matrix
+from ebbwatch.operators.neighbours.geometry import Metric
 from ebbwatch.session import in_parallel
 from ebbwatch.sources.workspace import materialize
 
 # Directions of the landmarks' kernel that are this much weaker than the strongest are noise.
 _RANK_TOLERANCE = 1e-10
 
+N_WAVES = 128
+
 
 @dataclass(frozen=True)
 class KernelMap:
-    """Maps a point to its kernel values with the `landmarks`, times `projection`."""
+    """Maps a point to its kernel values with the `landmarks` times `projection`, then to waves."""
 
     embedding: Embedding
     gamma: float
     landmarks: np.ndarray
     projection: np.ndarray
+    n_waves: int
+    seed: int
 
     @classmethod
-    def fit(cls, data: TrainingData, n_landmarks: int, seed: int) -> Self:
+    def fit(cls, data: TrainingData, n_landmarks: int, seed: int, n_waves: int = N_WAVES) -> Self:
         embedding = Embedding(data.space, data.scaling)
         # One over (features x variance of all entries): a standardised feature has 1, or 0.
-        gamma = 1 / max(len(data.scaling.varying(data.space.names)), 1)
+        gamma = 1 / max(len(data.scaling.varying), 1)
         chosen = data.rows.orderBy(random_bits("id", "landmarks", seed), "id").limit(n_landmarks)
         landmarks = as_matrix(embedding.with_points(chosen).select("point").toArrow()["point"])
         kernel = np.exp(-gamma * embedding.metric.all_distances(landmarks, landmarks)[0])
         strengths, directions = np.linalg.eigh(kernel)
         solid = strengths > _RANK_TOLERANCE * strengths[-1]
-        return cls(embedding, gamma, landmarks, directions[:, solid] / np.sqrt(strengths[solid]))
+        projection = directions[:, solid] / np.sqrt(strengths[solid])
+        return cls(embedding, gamma, landmarks, projection, n_waves, seed)
 
     def with_features(self, encoded: DataFrame) -> DataFrame:
         """Add the `features` vector."""
         metric, gamma = self.embedding.metric, self.gamma
         landmarks, projection = self.landmarks, self.projection
+        waves = partial(_waves, metric=metric, gamma=gamma, n_waves=self.n_waves, seed=self.seed)
+        explained = projection.T @ waves(landmarks)
 
         @F.arrow_udf("array<double>")
         def lift(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
                 points = as_matrix(pa.chunked_array([batch]))
                 distances, _ = metric.all_distances(points, landmarks)
-                lifted = np.exp(-gamma * distances) @ projection
+                near = np.exp(-gamma * distances) @ projection
+                lifted = np.hstack([near, waves(points) - near @ explained])
                 offsets = np.arange(len(lifted) + 1, dtype=np.int32) * lifted.shape[1]
                 yield pa.ListArray.from_arrays(offsets, lifted.ravel())
 
@@ -70,6 +83,19 @@ class KernelMap:
         return rows.withColumn("features", array_to_vector(lift("point"))).drop("point")
 
 
+def _waves(points: np.ndarray, metric: Metric, gamma: float, n_waves: int, seed: int) -> np.ndarray:
+    """The cosines and sines of random projections, whose mean product is the kernel."""
+    numbers, codes = metric.parts(points)
+    phases = numbers @ np.random.default_rng(seed).normal(size=(metric.n_numeric, n_waves))
+    for column in codes.T:
+        # Each indicator's direction follows from its code, so none has to be stored.
+        present, place = np.unique(column, return_inverse=True)
+        draws = [np.random.default_rng([seed, code]).normal(size=n_waves) for code in present]
+        phases += (np.sqrt(metric.weight(present))[:, None] * draws)[place]
+    phases *= np.sqrt(2 * gamma)
+    return np.hstack([np.cos(phases), np.sin(phases)]) / np.sqrt(n_waves)
+
+
 def _with_margin(rows: DataFrame, model: Model) -> DataFrame:
     decided = with_output(rows, model, "rawPredictionCol", "margin")
     return decided.withColumn("margin", vector_to_array(F.col("margin"))[1]).drop("features")
@@ -96,31 +122,34 @@ class KernelSvm:
 
     c: float = 1.0
     n_landmarks: int = 256
+    n_waves: int = N_WAVES
     n_folds: int = 5
     max_iterations: int = 100
     tolerance: float = 1e-3
     seed: int = SEED
 
     def fit(self, data: TrainingData) -> MarginScorer:
-        kernel = KernelMap.fit(data, self.n_landmarks, self.seed)
+        kernel = KernelMap.fit(data, self.n_landmarks, self.seed, self.n_waves)
         fold = one_of(self.n_folds, "id", "margin folds", self.seed).alias("fold")
         rows = materialize(kernel.with_features(data.rows).select("churn", fold, "features"))
 
         def fit_without(held_out: int) -> Model:
             train = rows.where(F.col("fold") != held_out)
-            return LinearSVC(
+            estimator = LinearSVC(
                 labelCol="churn",
                 regParam=1 / (self.c * train.count()),
                 standardization=False,
                 maxIter=self.max_iterations,
                 tol=self.tolerance,
-            ).fit(train)
+            )
+            with fit_slot(data.spark):
+                return estimator.fit(train)
 
         # No row is in fold 0, so the first model sees them all.
-        final, *partial = in_parallel(data.spark, fit_without, range(self.n_folds + 1))
+        final, *of_folds = in_parallel(data.spark, fit_without, range(self.n_folds + 1))
         unseen = [
             _with_margin(rows.where(F.col("fold") == held_out), model)
-            for held_out, model in enumerate(partial, start=1)
+            for held_out, model in enumerate(of_folds, start=1)
         ]
         margins = reduce(DataFrame.unionByName, unseen).withColumnRenamed("margin", "score")
         return MarginScorer(kernel, final, fit_curve(margins))

@@ -15,9 +15,10 @@ from pyspark.ml import classification
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.names import public_name
 from ebbwatch.functions.numbers import doubles, logistic
 from ebbwatch.functions.scores import predict
-from ebbwatch.models.base import TrainingData
+from ebbwatch.models.base import TrainingData, fit_slot
 from ebbwatch.operators.encoding import FeatureSpace
 from ebbwatch.operators.newton import NewtonSearch
 from ebbwatch.operators.scaling import Scaling
@@ -59,7 +60,8 @@ class LinearScorer:
             steps = doubles(own)
             return F.aggregate("_slots", F.lit(-own @ shares), lambda total, i: total + steps[i])
 
-        numeric = {n: scaling.standardised(n) * w for n, w in zip(space.numeric, self.weights)}
+        weights = zip(space.numeric, self.weights)
+        numeric = {public_name(name): scaling.standardised(name) * w for name, w in weights}
         return numeric | {name: of_category(name) for name in space.levels}
 
 
@@ -74,7 +76,8 @@ class LogisticRegression:
         data.require_both_classes()
         space, scaling = data.space, data.scaling
         is_narrow = len(space.names) <= self.max_newton_features
-        intercept, weights = self._by_newton(data) if is_narrow else self._by_spark_ml(data)
+        with fit_slot(data.spark):
+            intercept, weights = self._by_newton(data) if is_narrow else self._by_spark_ml(data)
         # Both see indicators that are scaled but not centred, which keeps rows sparse.
         offsets = [scaling.means[name] / scaling.divisor(name) for name in space.indicators]
         intercept += weights[len(space.numeric) :] @ offsets

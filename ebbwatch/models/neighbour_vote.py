@@ -39,8 +39,8 @@ class NearestNeighbours:
     """An equal vote of the `k` nearest training rows, on standardised features."""
 
     k: int = N_NEIGHBOURS
-    stretch: float = EXACT
+    recall: float = EXACT
 
     def fit(self, data: TrainingData) -> NeighbourScorer:
-        search = NeighbourSearch(data.space, data.scaling, self.k, self.stretch)
+        search = NeighbourSearch(data.space, data.scaling, self.k, self.recall)
         return NeighbourScorer(search, data.rows)

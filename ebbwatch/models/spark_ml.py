@@ -1,8 +1,7 @@
 """The classifiers that Spark ML trains: naive Bayes and the tree models."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Estimator, Model, classification
@@ -13,11 +12,10 @@ from pyspark.sql import functions as F
 from ebbwatch.domain import SEED
 from ebbwatch.functions.numbers import logistic
 from ebbwatch.functions.scores import predict
-from ebbwatch.models.base import TrainingData
+from ebbwatch.models.base import TrainingData, fit_slot
 from ebbwatch.operators.encoding import FeatureSpace
 from ebbwatch.operators.scaling import Scaling
 from ebbwatch.operators.vectors import with_vector
-from ebbwatch.session import in_parallel
 
 # The deepest tree that Spark ML grows.
 UNPRUNED_DEPTH = 30
@@ -25,19 +23,9 @@ UNPRUNED_DEPTH = 30
 # Candidate thresholds per feature.
 N_BINS = 32
 
-# A forest is grown as up to this many smaller forests at the same time.
-_FOREST_PARTS = 4
-
-# Unpruned trees grow with their data, by about a leaf per 20 rows, and every task that scores
-# holds them all. Beyond this many rows times trees, leaves get larger instead of more numerous.
-MAX_UNPRUNED_SIZE = 50_000_000
-MAX_LEAVES = MAX_UNPRUNED_SIZE // 20
-
-
-def leaf_rows(requested: int, n_rows: int, n_trees: int = 1) -> int:
-    """The fewest rows that a leaf may hold, so that the model's size stays bounded."""
-    size = n_rows * n_trees
-    return requested if size <= MAX_UNPRUNED_SIZE else max(requested, math.ceil(size / MAX_LEAVES))
+# The split statistics that one pass may gather. Deep levels have many nodes, and with Spark's
+# default of 256 MB each would take several passes.
+_PASS_MEMORY_MB = 512
 
 
 def with_output(rows: DataFrame, model: Model, output: str, name: str) -> DataFrame:
@@ -48,21 +36,20 @@ def with_output(rows: DataFrame, model: Model, output: str, name: str) -> DataFr
 
 @dataclass(frozen=True)
 class ProbabilityScorer:
-    """The weighted mean of the churn probabilities of one or more Spark ML models."""
+    """The churn probability of a Spark ML model."""
 
     space: FeatureSpace
     scaling: Scaling | None
-    members: Sequence[Model]
-    weights: Sequence[int] = (1,)
+    model: Model
 
     def score(self, encoded: DataFrame) -> DataFrame:
         rows = with_vector(encoded, self.space, self.scaling)
-        names = [f"_probability_{index}" for index in range(len(self.members))]
-        for model, name in zip(self.members, names):
-            rows = with_output(rows, model, "probabilityCol", name)
-        total = sum(vector_to_array(F.col(n))[1] * weight for n, weight in zip(names, self.weights))
-        scored = rows.withColumn("score", total / sum(self.weights)).drop("features", *names)
-        return scored.withColumn("prediction", predict(F.col("score")))
+        return (
+            with_output(rows, self.model, "probabilityCol", "_probabilities")
+            .withColumn("score", vector_to_array(F.col("_probabilities"))[1])
+            .withColumn("prediction", predict(F.col("score")))
+            .drop("features", "_probabilities")
+        )
 
 
 @dataclass(frozen=True)
@@ -73,8 +60,9 @@ class SparkClassifier:
     scaled: bool = False
 
     def fit(self, data: TrainingData) -> ProbabilityScorer:
-        model = self.estimator.fit(data.vectors(self.scaled))
-        return ProbabilityScorer(data.space, data.scaling if self.scaled else None, [model])
+        with fit_slot(data.spark):
+            model = self.estimator.fit(data.vectors(self.scaled))
+        return ProbabilityScorer(data.space, data.scaling if self.scaled else None, model)
 
 
 @dataclass(frozen=True)
@@ -100,79 +88,82 @@ class BayesScorer:
 class GaussianNaiveBayes:
     """An independent normal density for each class and standardised feature.
 
-    Rare indicators are far from normal and can drown out the rest; `use_indicators` drops them.
+    Rare indicators are far from normal and can drown out the rest. `min_indicator_share` drops
+    those that are 1 in a smaller share of the rows, and `use_indicators` can drop them all.
     """
 
     use_indicators: bool = True
+    min_indicator_share: float = 0.0
 
     def fit(self, data: TrainingData) -> BayesScorer:
         data.require_both_classes()
-        if self.use_indicators:
-            space, vectors = data.space, data.vectors(scaled=True)
-        else:
-            space = replace(data.space, levels={})
+        space, least = data.space, self.min_indicator_share if self.use_indicators else math.inf
+        if rare := {name for name in space.indicators if data.scaling.means[name] < least}:
+            space = space.narrowed(set(space.names) - rare)
             vectors = with_vector(data.rows, space, data.scaling)
             vectors = vectors.select(F.col("churn").alias("label"), "features")
+        else:
+            vectors = data.vectors(scaled=True)
         model = classification.NaiveBayes(modelType="gaussian").fit(vectors)
         return BayesScorer(space, data.scaling, model)
 
 
 @dataclass(frozen=True)
 class DecisionTree:
-    """One Gini tree; a customer's score is the share of churners in its leaf."""
+    """One Gini tree; a customer's score is the share of churners in its leaf.
+
+    `max_train_rows` bounds the fit as for `RandomForest`.
+    """
 
     max_depth: int = UNPRUNED_DEPTH
     min_leaf_rows: int = 1
+    max_train_rows: int | None = 50_000_000
     seed: int = SEED
 
     def fit(self, data: TrainingData) -> ProbabilityScorer:
         estimator = classification.DecisionTreeClassifier(
             maxDepth=self.max_depth,
-            minInstancesPerNode=leaf_rows(self.min_leaf_rows, data.n_rows),
+            minInstancesPerNode=self.min_leaf_rows,
             maxBins=N_BINS,
             seed=self.seed,
             cacheNodeIds=True,
         )
-        return SparkClassifier(estimator).fit(data)
+        return SparkClassifier(estimator).fit(data.at_most(self.max_train_rows, self.seed))
 
 
 @dataclass(frozen=True)
 class RandomForest:
-    """Gini trees on bootstrap samples, each split seeing the square root of the features."""
+    """Gini trees on bootstrap samples, each split seeing the square root of the features.
+
+    An unpruned tree grows by about a leaf per 20 rows, and every task that scores holds all trees.
+    So the fit sees at most `max_train_rows`, a seeded sample with the classes in proportion; None
+    fits on all rows. The trees' settings are the same at every size, and all rows can be scored.
+    """
 
     n_trees: int = 100
     max_depth: int = UNPRUNED_DEPTH
     min_leaf_rows: int = 1
+    max_train_rows: int | None = 500_000
     seed: int = SEED
 
     def fit(self, data: TrainingData) -> ProbabilityScorer:
-        vectors = data.vectors(scaled=False)
-        n_parts = min(_FOREST_PARTS, self.n_trees)
-        sizes = [len(range(part, self.n_trees, n_parts)) for part in range(n_parts)]
-        # Spark adds the partition number to a seed, so seeds that are close would share samples.
-        seeds = np.random.SeedSequence(self.seed).generate_state(n_parts).tolist()
-
-        def grow(part: int) -> Model:
-            # Without cached node ids, every task would be sent all trees grown so far.
-            return classification.RandomForestClassifier(
-                numTrees=sizes[part],
-                maxDepth=self.max_depth,
-                minInstancesPerNode=leaf_rows(self.min_leaf_rows, data.n_rows, self.n_trees),
-                featureSubsetStrategy="sqrt",
-                maxBins=N_BINS,
-                seed=seeds[part],
-                cacheNodeIds=True,
-            ).fit(vectors)
-
-        parts = in_parallel(data.spark, grow, range(n_parts))
-        return ProbabilityScorer(data.space, None, parts, sizes)
+        # Without cached node ids, every task would be sent all trees grown so far.
+        estimator = classification.RandomForestClassifier(
+            numTrees=self.n_trees,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            featureSubsetStrategy="sqrt",
+            maxBins=N_BINS,
+            maxMemoryInMB=_PASS_MEMORY_MB,
+            seed=self.seed,
+            cacheNodeIds=True,
+        )
+        return SparkClassifier(estimator).fit(data.at_most(self.max_train_rows, self.seed))
 
 
 def impurity_importances(forest: ProbabilityScorer) -> np.ndarray:
     """Each feature's share of a tree's decrease in impurity, averaged over trees that split."""
-    n_splitting = [sum(tree.depth > 0 for tree in part.trees) for part in forest.members]
-    shares = np.array([part.featureImportances.toArray() for part in forest.members])
-    return n_splitting @ shares / max(sum(n_splitting), 1)
+    return forest.model.featureImportances.toArray()
 
 
 @dataclass(frozen=True)

@@ -1,12 +1,13 @@
 """Drop-first indicators for category columns.
 
-An encoded row holds its numeric features and `indicators`, the names of the few indicators
-that are 1. Row size and plan size therefore don't grow with the number of levels.
+An encoded row holds `id`, `churn`, its numeric features and `indicators`, the names of the few
+indicators that are 1. Row size and plan size therefore don't grow with the number of levels, and
+encoding needs to know only each category's first level. Only a model has to list them all.
 """
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+import json
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from threading import Lock
 from typing import Self
@@ -16,37 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import InputError
-from ebbwatch.functions.names import column
+from ebbwatch.functions.names import column, public_name, working_name
 from ebbwatch.operators.features import category_features, numeric_features, whole_number_features
 from ebbwatch.operators.joins import look_up
 from ebbwatch.operators.ordering import with_positions
-from ebbwatch.operators.small_tables import collect_bounded
+from ebbwatch.operators.small_tables import collect_bounded, from_rows
+from ebbwatch.operators.summaries import stack_indicators
 
 # A model holds weights for every indicator, so the levels it is given must fit in memory.
 MAX_MODEL_LEVELS = 250_000
 
-# Columns that later steps add beside the features.
-RESERVED_NAMES = (
-    "indicators",
-    "split",
-    "fold",
-    "synthetic",
-    "synthetic_no",
-    "parent_id",
-    "neighbour_id",
-    "gap",
-    "numbers",
-    "point",
-    "bins",
-    "features",
-    "margin",
-    "log_odds",
-    "farthest_distance",
-    "score",
-    "prediction",
-    "bill",
-)
-
 # Models are fitted from several threads, and a Spark ML transformer must not be shared so.
 _LOOKUP_LOCK = Lock()
 
@@ -93,42 +73,33 @@ def explain_encoding(df: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class FeatureSpace:
-    """The ordered features that a model sees: the numeric ones, then the indicators."""
+class Encoding:
+    """How the rows of a feature table become encoded rows, whatever its columns are called.
+
+    `numeric` and `whole_numbers` name columns of the encoded rows (see `working_name`). `levels`
+    has each category's first level, the base, which gets no indicator.
+    """
 
     numeric: Sequence[str]
     whole_numbers: Sequence[str] = ()
     levels: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    key: str = "id"
+    label: str = "churn"
 
     @classmethod
-    def fit(cls, features: DataFrame, max_levels: int = MAX_MODEL_LEVELS) -> Self:
-        """Learn the sorted levels of every category of a feature table."""
-        levels = {name: [] for name in category_features(features)}
-        if levels:
-            what = "category levels; drop or group the widest columns before modelling"
-            found = collect_bounded(level_counts(features, list(levels)), max_levels, what)
-            for row in sorted(found):
-                levels[row.column_name].append(row.level)
-        space = cls(numeric_features(features), whole_number_features(features), levels)
-        if not space.numeric:
+    def fit(cls, features: DataFrame, key: str = "id", label: str = "churn") -> Self:
+        """Every other numeric or text column is a feature, with any number of levels."""
+        names = [name for name in features.columns if name not in (key, label)]
+        typed = features.select(*[column(name).alias(working_name(name)) for name in names])
+        if not numeric_features(typed):
             raise InputError("the feature table has no numeric feature")
-        uses = Counter([*space.names, *RESERVED_NAMES])
-        if clashes := [name for name in uses if uses[name] > 1]:
-            raise InputError(f"these feature names are reserved or repeated: {', '.join(clashes)}")
-        return space
-
-    @cached_property
-    def indicators(self) -> list[str]:
-        return [f"{name}_{level}" for name, levels in self.levels.items() for level in levels[1:]]
-
-    @property
-    def names(self) -> list[str]:
-        return [*self.numeric, *self.indicators]
-
-    @property
-    def source_columns(self) -> list[str]:
-        """For each of `names`, the column that it comes from."""
-        return [*self.numeric, *(name for name, levels in self.levels.items() for _ in levels[1:])]
+        categories = [public_name(name) for name in category_features(typed)]
+        bases = features.agg(*[F.min(column(n)) for n in categories]).first() if categories else ()
+        levels = {name: [] if base is None else [base] for name, base in zip(categories, bases)}
+        encoding = cls(numeric_features(typed), whole_number_features(typed), levels, key, label)
+        if any(name.startswith(f"{category}_") for category in categories for name in names):
+            encoding._require_unique_names(features)
+        return encoding
 
     def encode(self, features: DataFrame) -> DataFrame:
         """Replace the categories with `indicators`, sorted by code point.
@@ -141,8 +112,96 @@ class FeatureSpace:
             if levels
         ]
         indicators = F.sort_array(F.array_compact(F.array(*active).cast("array<string>")))
-        others = [column(name) for name in features.columns if name not in self.levels]
-        return features.select(*others, indicators.alias("indicators"))
+        renamed = {self.key: "id", self.label: "churn"} | {public_name(n): n for n in self.numeric}
+        others = [name for name in features.columns if name not in self.levels]
+        return features.select(
+            *[column(name).alias(renamed.get(name, name)) for name in others],
+            indicators.alias("indicators"),
+        )
+
+    def indicator_counts(self, encoded: DataFrame) -> DataFrame:
+        """Each indicator that occurs: `feature`, its `source_column` and its `count` of ones."""
+        source = F.lit(None).cast("string")
+        for name in sorted(self.levels, key=len):
+            source = F.when(F.col("feature").startswith(f"{name}_"), name).otherwise(source)
+        counts = stack_indicators(encoded).groupBy("feature").count()
+        return counts.select("feature", source.alias("source_column"), "count")
+
+    def feature_list(self, encoded: DataFrame) -> DataFrame:
+        """The features in a model's order: `index` from 0, `feature` and its `source_column`."""
+        numeric = [(index, name, name) for index, name in enumerate(map(public_name, self.numeric))]
+        ddl = "index long, feature string, source_column string"
+        categories = F.lit(list(self.levels)).cast("array<string>")
+        order = [F.array_position(categories, F.col("source_column")), "feature"]
+        indicators = with_positions(self.indicator_counts(encoded), [], order, "position")
+        index = (F.col("position") + (len(numeric) - 1)).alias("index")
+        return from_rows(encoded.sparkSession, numeric, ddl).unionByName(
+            indicators.select(index, "feature", "source_column")
+        )
+
+    def space_of(self, indicators: Iterable[tuple[str, str]]) -> "FeatureSpace":
+        """The numeric features and these indicators, each given with its category."""
+        levels = {name: list(known[:1]) for name, known in self.levels.items()}
+        for indicator, category in sorted(indicators):
+            levels[category].append(indicator.removeprefix(f"{category}_"))
+        return FeatureSpace(self.numeric, self.whole_numbers, levels, self.key, self.label)
+
+    def space(self, encoded: DataFrame, max_levels: int = MAX_MODEL_LEVELS) -> "FeatureSpace":
+        """All features of the encoded rows, listed for a model."""
+        found = self.indicator_counts(encoded).drop("count")
+        what = "category levels; drop or group the widest columns before modelling"
+        return self.space_of(collect_bounded(found, max_levels, what) if self.levels else [])
+
+    def _require_unique_names(self, features: DataFrame) -> None:
+        categories = [column(name) for name in self.levels]
+        made = fit_vocabulary(features.select(*categories)).groupBy("feature").count().dropna()
+        is_numeric = F.col("feature").isin([public_name(name) for name in self.numeric])
+        if clash := made.where(is_numeric | (F.col("count") > 1)).first():
+            raise InputError(f"two features would both be named {clash.feature}")
+
+
+@dataclass(frozen=True)
+class FeatureSpace(Encoding):
+    """The ordered features that a model sees. Here `levels` lists all levels, sorted."""
+
+    @classmethod
+    def fit(
+        cls,
+        features: DataFrame,
+        key: str = "id",
+        label: str = "churn",
+        max_levels: int = MAX_MODEL_LEVELS,
+    ) -> Self:
+        encoding = Encoding.fit(features, key, label)
+        return encoding.space(encoding.encode(features), max_levels)
+
+    @cached_property
+    def indicators(self) -> list[str]:
+        return [f"{name}_{level}" for name, levels in self.levels.items() for level in levels[1:]]
+
+    @property
+    def names(self) -> list[str]:
+        """The numeric features and then the indicators, as the caller knows them."""
+        return [*map(public_name, self.numeric), *self.indicators]
+
+    @property
+    def source_columns(self) -> list[str]:
+        """For each of `names`, the column that it comes from."""
+        categories = (name for name, levels in self.levels.items() for _ in levels[1:])
+        return [*map(public_name, self.numeric), *categories]
+
+    def narrowed(self, names: Collection[str]) -> Self:
+        """The space of just these features."""
+        numeric = [name for name in self.numeric if public_name(name) in names]
+        indicators = list(zip(self.names, self.source_columns))[len(self.numeric) :]
+        kept = self.space_of(pair for pair in indicators if pair[0] in names)
+        return replace(kept, numeric=numeric)
+
+    def without_other_indicators(self, encoded: DataFrame) -> DataFrame:
+        """The rows with only those indicators that belong to this space."""
+        known = F.from_json(F.lit(json.dumps(self.indicators)), "array<string>")
+        kept = F.sort_array(F.transform("_slots", lambda slot: known[slot]))
+        return self.with_slots(encoded).withColumn("indicators", kept).drop("_slots")
 
     def with_ones(self, encoded: DataFrame) -> DataFrame:
         """Add `_ones`, a sparse 0/1 vector with an entry for each indicator. There must be some."""

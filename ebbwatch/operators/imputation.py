@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import InputError
-from ebbwatch.functions.names import column
+from ebbwatch.functions.names import column, public_name
 from ebbwatch.functions.numbers import finite
 from ebbwatch.operators.quantiles import exact_quantiles
 
@@ -20,7 +20,7 @@ def available_medians(df: DataFrame, features: Sequence[str]) -> dict[str, float
 def fit_medians(train: DataFrame, features: Sequence[str]) -> dict[str, float]:
     """The exact median of every feature; stops if one has nothing to learn it from."""
     medians = available_medians(train, features)
-    empty = [name for name in features if name not in medians]
+    empty = [public_name(name) for name in features if name not in medians]
     if empty:
         raise InputError(f"no training customer has a value for: {', '.join(empty)}")
     return medians

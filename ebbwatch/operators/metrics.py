@@ -5,26 +5,34 @@ Every function takes rows of `model`, `score` and the true `churn`; some also ne
 class, so the measures are stated as aggregates here.
 """
 
+import math
 from statistics import NormalDist
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.numbers import doubles
-from ebbwatch.functions.scores import confusion_counts, confusion_rates
+from ebbwatch.functions.numbers import doubles, spread
+from ebbwatch.functions.scores import CONFUSION_CELLS, confusion_counts, confusion_rates
+from ebbwatch.operators.joins import look_up
 from ebbwatch.operators.ordering import running_totals, with_positions
+from ebbwatch.sources.workspace import materialize
 
 N_DECILES = 10
 
+# A p-value below this is reported as 0.
+SMALLEST_P_VALUE = 1e-15
+
 
 def _class_counts(positives: str, negatives: str) -> list[Column]:
     churn = F.col("churn")
     return [F.count_if(churn == 1).alias(positives), F.count_if(churn == 0).alias(negatives)]
 
 
-def _counts_from_the_top(scored: DataFrame) -> DataFrame:
+def _counts_from_the_top(scored: DataFrame, *more: Column) -> DataFrame:
     """Per distinct score: its `positives` and `negatives`, and `tp` and `fp` at or above it."""
-    per_score = scored.groupBy("model", "score").agg(*_class_counts("positives", "negatives"))
+    counts = _class_counts("positives", "negatives")
+    per_score = scored.groupBy("model", "score").agg(*counts, *more)
     amounts = {"tp": F.col("positives"), "fp": F.col("negatives")}
     return running_totals(per_score, ["model"], [F.desc("score")], amounts)
 
@@ -43,16 +51,17 @@ def roc_points(scored: DataFrame) -> DataFrame:
 
 def roc_area(scored: DataFrame) -> DataFrame:
     """Class counts and the exact `auc`, with ties counting half; null if a class is absent."""
+    return _area(_counts_from_the_top(scored))
+
+
+def _area(counts: DataFrame, *more: Column) -> DataFrame:
     # Pair counts outgrow 64 bits, and as decimals they don't depend on the order of summing.
     twice_won = F.col("negatives").cast("decimal(18)") * (2 * F.col("tp") - F.col("positives"))
-    totals = (
-        _counts_from_the_top(scored)
-        .groupBy("model")
-        .agg(
-            F.sum("positives").alias("n_positive"),
-            F.sum("negatives").alias("n_negative"),
-            F.sum(twice_won).cast("double").alias("auc"),
-        )
+    totals = counts.groupBy("model").agg(
+        F.sum("positives").alias("n_positive"),
+        F.sum("negatives").alias("n_negative"),
+        F.sum(twice_won).cast("double").alias("auc"),
+        *more,
     )
     twice_pairs = 2.0 * F.col("n_positive") * F.col("n_negative")
     return totals.withColumn("auc", F.try_divide("auc", twice_pairs))
@@ -91,6 +100,63 @@ def roc_area_interval(scored: DataFrame, confidence: float = 0.95) -> DataFrame:
     )
 
 
+def paired_area_test(scored: DataFrame) -> DataFrame:
+    """For every two models, DeLong's test of equal AUC on the customers that both have scored.
+
+    A customer's placement is the share of the other class that it is ranked correctly against.
+    `std_error` follows from how the difference of its two placements varies within each class. It
+    is null unless both classes have two customers; `z` and the two-sided `p_value` need it above 0.
+    """
+    a, b = (
+        scored.selectExpr("id", "churn", f"model as model_{side}", f"score as score_{side}")
+        for side in "ab"
+    )
+    pair = ["model_a", "model_b"]
+    # A customer has one row per model, so this multiplies it by the pairs of models at most.
+    shared = materialize(a.join(b, ["id", "churn"]).where("model_a < model_b").drop("id"))
+
+    def place(side: str) -> Column:
+        ranking = F.struct(*pair, F.lit(side).alias("side")).alias("model")
+        return F.struct(ranking, F.col(f"score_{side}").alias("score"))
+
+    # Doubled counts are whole numbers, so equal differences are equal exactly.
+    counts = _counts_from_the_top(shared.select("churn", F.inline(F.array(*map(place, "ab")))))
+    of_stayer = 2 * F.col("tp") - F.col("positives")
+    of_churner = 2 * (F.col("fp_total") - F.col("fp")) + F.col("negatives")
+    twice_won = F.array(of_stayer, of_churner).alias("twice_won")
+    wins = materialize(counts.select(F.struct("model", "score").alias("place"), twice_won))
+    for side in "ab":
+        found = look_up(shared.withColumn("place", place(side)), wins, "place")
+        shared = found.withColumn(side, F.get("twice_won", "churn")).drop("place", "twice_won")
+
+    churn, gap = F.col("churn"), F.col("a") - F.col("b")
+    totals = shared.groupBy(*pair).agg(
+        *_class_counts("n_positive", "n_negative"),
+        *[F.sum((churn * F.col(side)).cast("decimal(20)")).alias(side) for side in "ab"],
+        *[spread(F.var_samp, F.when(churn == c, gap)).alias(f"variance_{c}") for c in (0, 1)],
+    )
+    p, n = F.col("n_positive").cast("double"), F.col("n_negative").cast("double")
+    variance = F.try_divide(p * F.col("variance_1") + n * F.col("variance_0"), (2 * p * n) ** 2)
+
+    @F.pandas_udf("double")
+    def two_sided_tail(z: pd.Series) -> pd.Series:
+        tail = (z.abs() / math.sqrt(2)).map(math.erfc)
+        return tail.mask(tail < SMALLEST_P_VALUE, 0.0)
+
+    return (
+        totals.select(
+            *pair,
+            "n_positive",
+            "n_negative",
+            *[F.try_divide(side, 2 * p * n).alias(f"auc_{side}") for side in "ab"],
+            F.try_divide(gap, 2 * p * n).alias("difference"),
+            F.sqrt(variance).alias("std_error"),
+        )
+        .withColumn("z", F.try_divide("difference", "std_error"))
+        .withColumn("p_value", two_sided_tail("z"))
+    )
+
+
 def precision_recall_area(scored: DataFrame) -> DataFrame:
     """`average_precision`, the mean precision at each churner's score; chance is `churn_rate`."""
     positives, precision = F.col("positives"), F.col("tp") / (F.col("tp") + F.col("fp"))
@@ -143,7 +209,9 @@ def confusion_metrics(scored: DataFrame) -> DataFrame:
 
 def leaderboard(scored: DataFrame) -> DataFrame:
     """One row per model with all five measures, ranked by AUC and then by name."""
-    measures = roc_area(scored).join(confusion_metrics(scored), "model")
+    counts = _counts_from_the_top(scored, F.struct(*confusion_counts()).alias("cells"))
+    totals = _area(counts, *[F.sum(f"cells.{cell}").alias(cell) for cell in CONFUSION_CELLS])
+    measures = totals.withColumns(confusion_rates())
     # This window sees one row per model.
     rank = F.row_number().over(Window.orderBy(F.desc_nulls_last("auc"), "model"))
     n_scored = F.col("n_positive") + F.col("n_negative")

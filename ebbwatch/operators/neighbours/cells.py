@@ -7,6 +7,7 @@ a task's work nor anything broadcast grows with the data.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import islice
 
 import numpy as np
@@ -18,6 +19,7 @@ from ebbwatch.domain import SEED
 from ebbwatch.functions.draws import uniform
 from ebbwatch.operators.neighbours.blocks import Directory, as_matrix
 from ebbwatch.operators.neighbours.geometry import Metric, follow_cuts
+from ebbwatch.operators.ordering import top_rows
 from ebbwatch.sources.workspace import materialize
 
 # Sample points that stand for one child; enough to keep sizes within about half of the target.
@@ -64,12 +66,23 @@ class Cells:
             routed = self._descend(routed, cuts)
         return routed
 
-    def within_reach(self, queries: DataFrame) -> DataFrame:
-        """One row per query and cell that is its `home` or may hold a point within its `reach`."""
+    def within_reach(self, queries: DataFrame, max_probes: int | None = None) -> DataFrame:
+        """One row per query and cell that is its `home` or may hold a point within its `reach`.
+
+        With `max_probes`, a query keeps only so many nodes at each level, home first and then the
+        nearest. `probe` is then a budget that is enough for the query to get to this cell.
+        """
         visits = queries.withColumn("node", F.lit(0).cast("long"))
-        for height, boxes in reversed(list(enumerate(self._boxes_from_cells_up()))):
-            visits = self._enter_children(visits, boxes, self._stride**height)
-        return visits
+        if max_probes:
+            visits = visits.withColumns({"probe": F.lit(1), "gap": F.lit(0.0)})
+        levels = list(enumerate(self._boxes_from_cells_up))
+        for height, boxes in reversed(levels):
+            visits = self._enter_children(visits, boxes, self._stride**height, max_probes)
+            # Below the top, a query's children have been ranked within each parent only.
+            if max_probes and height < len(levels) - 1:
+                ranked = top_rows(visits, ["id"], ["gap", "node"], max_probes, "_place")
+                visits = ranked.withColumn("probe", F.greatest("probe", "_place")).drop("_place")
+        return visits.drop("gap")
 
     def _level_sizes(self, n_points: int) -> list[int]:
         sizes, rows = [], self._layout.cell_rows
@@ -110,6 +123,7 @@ class Cells:
 
         return cuts.consult(rows, to_child, rows.schema)
 
+    @cached_property
     def _boxes_from_cells_up(self) -> list[Directory]:
         """Per level, the bounding box of each `child`, filed under its parent `node`."""
         width, levels = self._metric.width, []
@@ -127,20 +141,25 @@ class Cells:
         return levels
 
     def _enter_children(
-        self, visits: DataFrame, boxes: Directory, cells_per_child: int
+        self, visits: DataFrame, boxes: Directory, cells_per_child: int, max_probes: int | None
     ) -> DataFrame:
         metric, names = self._metric, visits.columns
 
         def enter(block: pa.Table, entries: pa.Table) -> list:
+            entries = entries.sort_by("child")
             children = entries["child"].to_numpy()
             gaps = metric.to_boxes(
                 *map(as_matrix, (block["point"], entries["low"], entries["high"]))
             )
-            out_of_reach = gaps > block["reach"].to_numpy()[:, None]
-            holds_home = block["home"].to_numpy()[:, None] // cells_per_child == children
-            rows, entered = np.nonzero(~out_of_reach | holds_home)
-            return [
-                children[entered] if name == "node" else block[name].take(rows) for name in names
-            ]
+            gaps[block["home"].to_numpy()[:, None] // cells_per_child == children] = -1
+            enters, changed = ~(gaps > block["reach"].to_numpy()[:, None]), {}
+            if max_probes:
+                place = gaps.argsort(axis=1, stable=True).argsort(axis=1).astype(np.int32) + 1
+                enters &= place <= max_probes
+                probe = np.maximum(place, block["probe"].to_numpy()[:, None])
+                changed = {"probe": probe[enters], "gap": gaps[enters]}
+            rows, entered = np.nonzero(enters)
+            changed["node"] = children[entered]
+            return [changed[name] if name in changed else block[name].take(rows) for name in names]
 
         return boxes.consult(visits, enter, visits.schema)

@@ -8,38 +8,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import doubles
-from ebbwatch.operators.encoding import FeatureSpace
+from ebbwatch.operators.encoding import Encoding
 from ebbwatch.operators.neighbours.geometry import Metric
 from ebbwatch.operators.scaling import Scaling
 from ebbwatch.operators.vectors import numbers_array
 
+# A double holds a code of this many bits exactly.
+_HASH_BITS = 52
+
 
 @dataclass(frozen=True)
 class Embedding:
-    """Points whose `metric` is the Euclidean distance of the raw or standardised features."""
+    """Points whose `metric` is the Euclidean distance of the raw or standardised features.
+
+    Unscaled indicators all weigh the same, so a hash of the name serves as code, and the levels
+    need not be listed. A scaling needs a `FeatureSpace`.
+    """
 
-    space: FeatureSpace
+    space: Encoding
     scaling: Scaling | None = None
 
     @cached_property
     def _weights(self) -> np.ndarray:
-        """The squared length of each indicator."""
-        names, scaling = self.space.indicators, self.scaling
-        return np.array([scaling.divisor(name) ** -2 if scaling else 1.0 for name in names])
+        """The squared length of each standardised indicator."""
+        return np.array([self.scaling.divisor(name) ** -2 for name in self.space.indicators])
 
     @cached_property
     def metric(self) -> Metric:
         # A synthetic row has the indicators of both of its parents.
         n_codes = 2 * len(self.space.levels)
-        return Metric(len(self.space.numeric), n_codes, np.append(0.0, np.sort(self._weights)))
+        weights = np.append(0.0, np.sort(self._weights)) if self.scaling else None
+        return Metric(len(self.space.numeric), n_codes, weights)
 
     def with_points(self, encoded: DataFrame) -> DataFrame:
         """Add `point` to rows without gaps."""
-        return self.space.with_slots(encoded).withColumn("point", self._point).drop("_slots")
+        if self.scaling:
+            encoded = self.space.with_slots(encoded)
+        return encoded.withColumn("point", self._point).drop("_slots")
 
     @cached_property
     def _point(self) -> Column:
-        code_of = doubles(np.argsort(np.argsort(self._weights, stable=True)) + 1)
-        codes = F.sort_array(F.transform("_slots", lambda slot: code_of[slot]), asc=False)
-        padding = F.array_repeat(F.lit(0.0), self.metric.n_codes - F.size("_slots"))
-        return F.concat(numbers_array(self.space.numeric, self.scaling), codes, padding)
+        numbers = numbers_array(self.space.numeric, self.scaling)
+        if not self.space.levels:
+            return numbers
+        if self.scaling:
+            code_of = doubles(np.argsort(np.argsort(self._weights, stable=True)) + 1)
+            ones, code = "_slots", lambda slot: code_of[slot]
+        else:
+            ones, code = "indicators", lambda name: F.pmod(F.xxhash64(name), 2**_HASH_BITS) + 1.0
+        padding = F.array_repeat(F.lit(0.0), self.metric.n_codes - F.size(ones))
+        return F.concat(numbers, F.sort_array(F.transform(ones, code), asc=False), padding)

@@ -16,16 +16,19 @@ ROUNDING_MARGIN = 1e-10
 
 @dataclass(frozen=True)
 class Metric:
-    """`weights[code]` is an indicator's squared length; weights ascend, starting with 0."""
+    """`weights[code]` is an indicator's squared length, ascending from 0. None makes all 1."""
 
     n_numeric: int
     n_codes: int
-    weights: np.ndarray
+    weights: np.ndarray | None
 
     @property
     def width(self) -> int:
         return self.n_numeric + self.n_codes
 
+    def weight(self, codes: np.ndarray) -> np.ndarray:
+        return (codes > 0).astype(float) if self.weights is None else self.weights.take(codes)
+
     def parts(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return points[:, : self.n_numeric], points[:, self.n_numeric :].astype(np.intp)
 
@@ -34,7 +37,7 @@ class Metric:
         (a_numbers, a_codes), (b_numbers, b_codes) = self.parts(a), self.parts(b)
         same = a_codes[:, :, None] == b_codes[:, None, :]
         unshared = np.hstack([a_codes * ~same.any(axis=2), b_codes * ~same.any(axis=1)])
-        terms = np.hstack([np.square(a_numbers - b_numbers), self.weights[unshared]])
+        terms = np.hstack([np.square(a_numbers - b_numbers), self.weight(unshared)])
         return np.sort(terms, axis=1).cumsum(axis=1)[:, -1]
 
     def all_distances(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,8 +50,8 @@ class Metric:
 
         def expand(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             numbers, codes = self.parts(points)
-            ones = (codes[:, :, None] == shared).any(axis=1) * np.sqrt(self.weights[shared])
-            length = np.square(numbers - centre).sum(axis=1) + self.weights[codes].sum(axis=1)
+            ones = (codes[:, :, None] == shared).any(axis=1) * np.sqrt(self.weight(shared))
+            length = np.square(numbers - centre).sum(axis=1) + self.weight(codes).sum(axis=1)
             return np.hstack([numbers - centre, ones]), length
 
         (a_dense, a_lengths), (b_dense, b_lengths) = expand(a), expand(b)
@@ -84,8 +87,8 @@ class Metric:
         codes, combination = np.unique(codes, axis=0, return_inverse=True)
         wanted = codes[:, None, :, None]
         may_share = (low_codes[:, None, :] <= wanted) & (wanted <= high_codes[:, None, :])
-        only_query = (self.weights[codes][:, None, :] * ~may_share.any(axis=3)).sum(axis=2)
-        only_box = (self.weights[low_codes] * ~may_share.any(axis=2)).sum(axis=2)
+        only_query = (self.weight(codes)[:, None, :] * ~may_share.any(axis=3)).sum(axis=2)
+        only_box = (self.weight(low_codes) * ~may_share.any(axis=2)).sum(axis=2)
         bound = (only_query + only_box)[combination]
         for values, lowest, highest in zip(numbers.T[:, :, None], low.T.copy(), high.T.copy()):
             bound += np.square(values - np.minimum(np.maximum(values, lowest), highest))
@@ -119,7 +122,8 @@ class Metric:
         offset = np.cumsum(numbers - numbers.mean(axis=0), axis=0)[:-1]
         mass = np.zeros(codes.shape)
         for axis, column in enumerate(codes.T):
-            mass[:, axis] = np.cumsum(self.weights[column] * np.bincount(column)[column])
+            n_alike = np.searchsorted(column, column, "right") - np.searchsorted(column, column)
+            mass[:, axis] = np.cumsum(self.weight(column) * n_alike)
         gain = np.hstack(
             [
                 np.square(offset) * n / (n_below * n_above),

@@ -8,6 +8,10 @@
 No candidate that could win is skipped, so the result is exact, while a query typically meets a
 handful of cells. The method follows Lu, Shen, Chen and Ooi, "Efficient Processing of k Nearest
 Neighbor Joins using MapReduce" (2012), with boxes in place of their Voronoi cells.
+
+With many independent features, nearly every cell could hold a winner, though few do. The
+approximate search therefore gives each query a budget of cells, nearest first: the smallest
+budget with which a sample of the queries finds the wanted share of its exact neighbours.
 """
 
 from collections.abc import Sequence
@@ -20,23 +24,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ebbwatch.operators.encoding import FeatureSpace
+from ebbwatch.domain import SEED
+from ebbwatch.functions.draws import uniform
+from ebbwatch.operators.encoding import Encoding
 from ebbwatch.operators.neighbours.blocks import as_matrix, visit
 from ebbwatch.operators.neighbours.cells import Cells, Layout
 from ebbwatch.operators.neighbours.embedding import Embedding
 from ebbwatch.operators.ordering import first_rows, top_rows
 from ebbwatch.operators.scaling import Scaling
+from ebbwatch.sources.workspace import materialize
 
 N_NEIGHBOURS = 5
 
-# Values of `stretch`. The approximate one skips about a third of the visits to cells.
-EXACT, APPROXIMATE = 1.0, 1.25
+# Values of `recall`. The approximate one leaves room for sampling error above nine in ten.
+EXACT, APPROXIMATE = 1.0, 0.95
+
+_NO_BUDGET = 2**31 - 1
 
 
 @dataclass(frozen=True)
 class NeighbourSearch:
     """Finds each row's `k` nearest rows, on standardised features if a scaling is given.
 
+    A `recall` below 1 finds about that share of the true neighbours, under a budget of cells that
+    is measured on about `recall_sample` queries.
+
     A `stretch` above 1 skips cells that could improve a distance by less than that factor, so a
     listed neighbour is at most `stretch` times as far as the true one (Arya et al., 1998).
 
@@ -45,10 +57,12 @@ class NeighbourSearch:
     `neighbour_<name>`, which saves a join on ids that very many rows may share.
     """
 
-    space: FeatureSpace
+    space: Encoding
     scaling: Scaling | None = None
     k: int = N_NEIGHBOURS
-    stretch: float = EXACT
+    recall: float = EXACT
+    recall_sample: int = 2000
+    stretch: float = 1.0
     layout: Layout = Layout()
 
     def between(
@@ -82,10 +96,23 @@ class NeighbourSearch:
             visits = at_home.withColumn("radius", F.lit(np.inf))
         else:
             bounded = self._with_radius(at_home, cells, k)
-            visits = cells.within_reach(
-                bounded.withColumn("reach", F.col("radius") / self.stretch**2)
-            )
-        return self._nearest_per_cell(visits.select("id", "point", "node", "radius"), cells, k)
+            bounded, budget = bounded.withColumn("reach", F.col("radius") / self.stretch**2), None
+            if self.recall < EXACT:
+                bounded = materialize(bounded)
+                budget = self._probe_budget(bounded, cells, k)
+            visits = cells.within_reach(bounded, budget)
+        return self._nearest_per_cell(visits, cells, k)
+
+    def _probe_budget(self, bounded: DataFrame, cells: Cells, k: int) -> int:
+        """How many cells a query must visit for the recall, from an exact search of a sample."""
+        share = self.recall_sample / max(bounded.count(), 1)
+        sample = bounded.where(uniform("id", "recall", SEED) < share)
+        found = self._nearest_per_cell(cells.within_reach(sample, _NO_BUDGET), cells, k, "probe")
+        true = top_rows(found, ["id"], ["squared", "probe"], k, "position")
+        # Within one table each row finds itself first, which says nothing about recall.
+        probes = true.where(F.col("position") > k - self.k)
+        needed = probes.selectExpr(f"percentile_disc({self.recall}) within group (order by probe)")
+        return int(needed.first()[0] or 1)
 
     def _with_radius(self, at_home: DataFrame, cells: Cells, k: int) -> DataFrame:
         metric = self._embedding.metric
@@ -106,8 +133,9 @@ class NeighbourSearch:
         residents = cells.points.select("node", "point")
         return visit(at_home, residents, kth_distance, schema, self.layout.max_visitors)
 
-    def _nearest_per_cell(self, visits: DataFrame, cells: Cells, k: int) -> DataFrame:
-        metric = self._embedding.metric
+    def _nearest_per_cell(self, visits: DataFrame, cells: Cells, k: int, *keep: str) -> DataFrame:
+        metric, kept = self._embedding.metric, ["id", *keep]
+        visits = visits.select(*kept, "point", "node", "radius")
         carried = [field for field in cells.points.schema if field.name not in ("point", "node")]
 
         def nearest(block: pa.Table, cell: pa.Table) -> list:
@@ -116,12 +144,12 @@ class NeighbourSearch:
                 as_matrix(block["point"]), as_matrix(cell["point"]), k, block["radius"].to_numpy()
             )
             return [
-                block["id"].take(rows),
+                *(block[name].take(rows) for name in kept),
                 distances,
                 *(cell[f.name].take(chosen) for f in carried),
             ]
 
-        schema = StructType().add("id", visits.schema["id"].dataType).add("squared", "double")
+        schema = StructType([visits.schema[name] for name in kept]).add("squared", "double")
         for field in carried:
             schema.add(f"neighbour_{field.name}", field.dataType)
         return visit(visits, cells.points, nearest, schema, self.layout.max_visitors)

@@ -8,7 +8,7 @@ from ebbwatch.errors import InputError
 from ebbwatch.functions.draws import one_of, uniform
 from ebbwatch.functions.numbers import truncate
 from ebbwatch.operators.customers import class_sizes
-from ebbwatch.operators.encoding import FeatureSpace
+from ebbwatch.operators.encoding import Encoding
 from ebbwatch.operators.neighbours import NeighbourSearch
 from ebbwatch.operators.ordering import with_positions
 from ebbwatch.operators.vectors import numbers_array
@@ -64,7 +64,7 @@ def synthetic_rows(encoded: DataFrame, search: NeighbourSearch, seed: int = SEED
     )
 
 
-def _interpolated_features(space: FeatureSpace) -> list[Column]:
+def _interpolated_features(space: Encoding) -> list[Column]:
     """Features keep their kind: counts are truncated, and an indicator that isn't 0 is 1."""
     gap, features = F.col("gap"), []
     for index, name in enumerate(space.numeric):

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.names import column
 from ebbwatch.functions.numbers import mean, spread
-from ebbwatch.operators.encoding import MAX_MODEL_LEVELS
-from ebbwatch.operators.small_tables import collect_bounded
+from ebbwatch.operators.small_tables import from_rows
 from ebbwatch.operators.summaries import stack_indicators, summarise_each
 
 
@@ -38,15 +37,17 @@ class Scaling:
         if indicators:
             n = train.count()
             counted = stack_indicators(train).groupBy("feature").count()
-            ones = dict(collect_bounded(counted, MAX_MODEL_LEVELS, "indicators"))
+            wanted = from_rows(train.sparkSession, zip(indicators), "feature string")
+            ones = dict(counted.join(wanted, "feature").collect())
             for name in indicators:
                 count = ones.get(name, 0)
                 means[name], deviations[name] = count / n, math.sqrt(count * (n - count)) / n
         return cls(means, deviations)
 
-    def varying(self, names: Sequence[str]) -> list[str]:
-        """Those of the features that are not constant."""
-        return [name for name in names if self.deviations[name]]
+    @property
+    def varying(self) -> set[str]:
+        """The features that are not constant."""
+        return {name for name, deviation in self.deviations.items() if deviation}
 
     def divisor(self, name: str) -> float:
         return self.deviations[name] or 1.0

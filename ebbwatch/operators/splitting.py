@@ -62,6 +62,19 @@ def with_folds(df: DataFrame, n_folds: int, seed: int = SEED) -> DataFrame:
     return df.withColumn("fold", _cuts_passed(df, cuts, "folds", seed) + 1)
 
 
+def stratified_sample(df: DataFrame, n_rows: int, seed: int = SEED) -> DataFrame:
+    """Exactly `n_rows` of more rows, with the classes in proportion but none left out."""
+    if n_rows < 2:
+        raise ValueError(f"a sample of both classes needs at least two rows, not {n_rows}")
+
+    def cuts(sizes: tuple[int, int]) -> list[list[int]]:
+        churners = round(n_rows * sizes[1] / sum(sizes))
+        churners = min(max(churners, min(sizes[1], 1)), n_rows - min(sizes[0], 1))
+        return [[n_rows - churners], [churners]]
+
+    return df.where(_cuts_passed(df, cuts, "sample", seed) == 0)
+
+
 def _cuts_passed(
     df: DataFrame, cuts: Callable[[tuple[int, int]], list[list[int]]], purpose: str, seed: int
 ) -> Column:

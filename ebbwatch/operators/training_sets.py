@@ -6,14 +6,16 @@ medians from train, fill both sets with them, and oversample train alone.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from ebbwatch.domain import SEED
 from ebbwatch.errors import require_columns
 from ebbwatch.functions.names import column
-from ebbwatch.operators.encoding import FeatureSpace
+from ebbwatch.operators.encoding import Encoding, FeatureSpace
 from ebbwatch.operators.imputation import fill_missing, fit_medians
 from ebbwatch.operators.neighbours import EXACT, NeighbourSearch
 from ebbwatch.operators.oversampling import synthetic_rows
@@ -25,11 +27,17 @@ from ebbwatch.sources.workspace import materialize
 class TrainingSets:
     """Encoded rows without gaps: the `customers` of both sets, and the `synthetic` train rows."""
 
-    space: FeatureSpace
+    encoding: Encoding
     medians: Mapping[str, float]
     customers: DataFrame
     synthetic: DataFrame
 
+    @cached_property
+    def space(self) -> FeatureSpace:
+        """The list of all features, which only a model needs."""
+        is_listed = isinstance(self.encoding, FeatureSpace)
+        return self.encoding if is_listed else self.encoding.space(self.customers)
+
     @property
     def train(self) -> DataFrame:
         """Train customers and synthetic rows; the classes are equal."""
@@ -41,41 +49,59 @@ class TrainingSets:
 
 
 def prepare_training_sets(
-    features: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, stretch: float = EXACT
+    features: DataFrame,
+    key: str = "id",
+    label: str = "churn",
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+    recall: float = EXACT,
 ) -> TrainingSets:
-    """Encode, split, impute and balance any table with a unique `id` and a `churn` of 0 or 1.
+    """Encode, split, impute and balance any table with a unique `key` and a `label` of 0 or 1.
 
-    Rows with another `churn` are left out, and NaN and infinities count as gaps.
+    Every other numeric or text column is a feature, whatever its name. Rows with another label
+    are left out, and NaN and infinities count as gaps.
     """
-    require_columns(features.columns, ["id", "churn"], "the feature table")
-    churn = F.col("churn")
-    features = materialize(features.where(churn.isin(0, 1)).withColumn("churn", churn.cast("int")))
-    space = FeatureSpace.fit(features)
-    split = with_split(space.encode(features), test_share, seed)
-    return impute_and_balance(split, space, seed, stretch)
+    require_columns(features.columns, [key, label], "the feature table")
+    outcome = column(label).try_cast("double")
+    known = features.where(outcome.isin(0, 1)).withColumn(label, outcome.cast("int"))
+    features = materialize(known)
+    encoding = Encoding.fit(features, key, label)
+    split = with_split(encoding.encode(features), test_share, seed)
+    return impute_and_balance(split, encoding, seed, recall)
 
 
 def impute_and_balance(
-    split: DataFrame, space: FeatureSpace, seed: int = SEED, stretch: float = EXACT
+    split: DataFrame, encoding: Encoding, seed: int = SEED, recall: float = EXACT
 ) -> TrainingSets:
     """Complete stored, encoded rows that already have their `split`."""
-    is_train = F.col("split") == "train"
-    medians = fit_medians(split.where(is_train), space.numeric)
-    features = [*map(column, space.numeric), "indicators"]
-    customers = fill_missing(split, medians).select(
+    medians = fit_medians(split.where(F.col("split") == "train"), encoding.numeric)
+    return balance(fill_missing(split, medians), encoding, medians, seed, recall)
+
+
+def balance(
+    filled: DataFrame,
+    encoding: Encoding,
+    medians: Mapping[str, float],
+    seed: int = SEED,
+    recall: float = EXACT,
+) -> TrainingSets:
+    """Oversample the train part of rows that have been split, and filled with `medians`."""
+    id_type = "long" if isinstance(filled.schema["id"].dataType, IntegralType) else "string"
+    features = [*map(column, encoding.numeric), "indicators"]
+    customers = filled.select(
         F.lit(False).alias("synthetic"),
-        F.col("id").cast("string"),
+        F.col("id").cast(id_type),
         "split",
         "churn",
-        F.lit(None).cast("string").alias("parent_id"),
-        F.lit(None).cast("string").alias("neighbour_id"),
+        F.lit(None).cast(id_type).alias("parent_id"),
+        F.lit(None).cast(id_type).alias("neighbour_id"),
         F.lit(None).cast("double").alias("gap"),
         *features,
     )
-    search = NeighbourSearch(space, stretch=stretch)
-    synthetic = synthetic_rows(customers.where(is_train), search, seed).select(
+    search = NeighbourSearch(encoding, recall=recall)
+    synthetic = synthetic_rows(customers.where(F.col("split") == "train"), search, seed).select(
         F.lit(True).alias("synthetic"),
-        F.col("synthetic_no").cast("string").alias("id"),
+        F.col("synthetic_no").cast(id_type).alias("id"),
         F.lit("train").alias("split"),
         "churn",
         "parent_id",
@@ -83,4 +109,4 @@ def impute_and_balance(
         "gap",
         *features,
     )
-    return TrainingSets(space, medians, customers, materialize(synthetic))
+    return TrainingSets(encoding, medians, customers, materialize(synthetic))

@@ -37,10 +37,3 @@ def with_vector(
         rows = scaler.transform(rows)
     assembler = VectorAssembler(inputCols=parts, outputCol="features", handleInvalid="keep")
     return assembler.transform(rows).drop("_ones", *parts)
-
-
-def vector_entries(vector: Column) -> Column:
-    """The stored entries of a sparse or dense vector, as structs of `index` and `value`."""
-    parts = F.unwrap_udt(vector)
-    indices = F.coalesce(parts["indices"], F.sequence(F.lit(0), F.size(parts["values"]) - 1))
-    return F.arrays_zip(indices.alias("index"), parts["values"].alias("value"))

@@ -25,6 +25,11 @@ def auc_confidence(spark: SparkSession, data_dir: str, confidence: float = 0.95)
     return metrics.roc_area_interval(logged_scores(spark, data_dir), confidence)
 
 
+def paired_auc_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether two models differ in AUC on the customers that both have scored."""
+    return metrics.paired_area_test(logged_scores(spark, data_dir))
+
+
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each model's precision over all recalls, which says most when churn is rare."""
     return metrics.precision_recall_area(logged_scores(spark, data_dir))

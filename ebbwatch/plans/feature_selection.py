@@ -1,4 +1,4 @@
-"""Jobs that find constant, redundant and uninformative features."""
+"""Jobs that find constant, redundant, uninformative and drifting features."""
 
 from dataclasses import replace
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbwatch.operators.collinearity import inflation_report, prune_by_inflation
 from ebbwatch.operators.customers import labelled
 from ebbwatch.operators.diagnostics import class_separation, pairwise_correlations, variance_report
+from ebbwatch.operators.drift import population_stability
 from ebbwatch.operators.features import numeric_features
 from ebbwatch.operators.imputation import available_medians, fill_missing, fit_medians
 from ebbwatch.plans.inputs import all_features, encoded_training_rows
@@ -26,15 +27,17 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def univariate_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the features whose mean differs significantly between churners and stayers."""
-    encoded, space = encoded_training_rows(spark, data_dir)
-    return class_separation(fill_missing(encoded, available_medians(encoded, space.numeric)), space)
+    encoded, encoding = encoded_training_rows(spark, data_dir)
+    filled = fill_missing(encoded, available_medians(encoded, encoding.numeric))
+    return class_separation(filled, encoding)
 
 
 def vif_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the other features explain each feature of the encoded table."""
-    encoded, space = encoded_training_rows(spark, data_dir)
-    medians = available_medians(encoded, space.numeric)
-    return inflation_report(fill_missing(encoded, medians), replace(space, numeric=list(medians)))
+    encoded, encoding = encoded_training_rows(spark, data_dir)
+    medians = available_medians(encoded, encoding.numeric)
+    with_values = replace(encoding, numeric=list(medians))
+    return inflation_report(fill_missing(encoded, medians), with_values)
 
 
 def vif_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +45,8 @@ def vif_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     features = materialize(labelled(all_features(spark, data_dir)))
     names = numeric_features(features)
     return prune_by_inflation(fill_missing(features, fit_medians(features, names)), names)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check, feature by feature, whether the unlabelled customers resemble the labelled ones."""
+    return population_stability(materialize(all_features(spark, data_dir)))

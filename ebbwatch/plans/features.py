@@ -1,16 +1,16 @@
-"""Jobs that clean the accounts and turn them into features."""
+"""Jobs that clean the accounts and prices, and turn them into features."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.flags import is_unknown_flag, recode_flag
-from ebbwatch.functions.names import column
-from ebbwatch.functions.numbers import not_nan
+from ebbwatch.functions.names import column, public_name
 from ebbwatch.operators.cleaning import clean_attributes
 from ebbwatch.operators.customers import customers, labelled, unlabelled
 from ebbwatch.operators.encoding import explain_encoding, fit_vocabulary
-from ebbwatch.operators.small_tables import from_rows
-from ebbwatch.operators.vectors import vector_entries, with_vector
+from ebbwatch.operators.joins import look_up
+from ebbwatch.operators.price_history import monthly_history, unusable_prices
+from ebbwatch.operators.vectors import numbers_array
 from ebbwatch.plans.inputs import all_features, encoded_training_rows, raw_customers
 from ebbwatch.sources.tables import Tables
 from ebbwatch.sources.workspace import output_folder, write_table
@@ -45,23 +45,44 @@ def customer_features(
 def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the all-numeric model input, and return its entries that are null or not zero.
 
-    `matrix` has one Spark ML vector per labelled customer, with NaN for a missing value, and
-    `feature_names` says what each `index` of the vector is.
+    `matrix` has one row per labelled customer: its `numbers`, null for a missing value, and the
+    indices of the indicators that are 1 as `ones`. `feature_names` says what each `index` is.
+    Levels are never collected, so there may be any number.
     """
     folder = output_folder(spark, "matrix", output_dir)
-    encoded, space = encoded_training_rows(spark, data_dir)
-    vectors = with_vector(encoded, space).select("id", "churn", "features")
-    matrix = write_table(vectors, f"{folder}/matrix")
-    # Fitting the feature space has checked that the names are few enough to broadcast.
-    names = from_rows(spark, enumerate(space.names), "index int, feature string")
-    write_table(names.coalesce(1), f"{folder}/feature_names")
-    return (
-        matrix.select("id", "churn", F.inline(vector_entries(F.col("features"))))
-        .where(F.col("value") != 0)
-        .join(F.broadcast(names), "index")
-        .select("id", "feature", not_nan(F.col("value")).alias("value"), "churn")
+    encoded, encoding = encoded_training_rows(spark, data_dir)
+    names = write_table(encoding.feature_list(encoded), f"{folder}/feature_names")
+
+    numbers = numbers_array(encoding.numeric).alias("numbers")
+    ones = F.array().cast("array<long>").alias("ones")
+    rows = encoded.select("id", "churn", numbers, ones, "indicators")
+    for place in range(len(encoding.levels)):
+        named = rows.withColumn("feature", F.get("indicators", place))
+        found = look_up(named, names.select("feature", "index"), "feature")
+        rows = found.withColumn("ones", F.array_append("ones", F.col("index"))).select(rows.columns)
+    matrix = write_table(
+        rows.withColumn("ones", F.sort_array(F.array_compact("ones"))), f"{folder}/matrix"
     )
 
+    features = F.concat(F.lit([public_name(name) for name in encoding.numeric]), "indicators")
+    values = F.concat("numbers", F.array_repeat(F.lit(1.0), F.size("ones")))
+    entries = F.inline(F.arrays_zip(features.alias("feature"), values.alias("value")))
+    return matrix.select("id", entries, "churn").where(~F.col("value").eqNullSafe(0.0))
+
+
+def clean_price_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write `history`: one row per meter and month, with corrections applied and gaps filled.
+
+    Rows without an id, a meter or a real date go to `quarantine` with their reason.
+    """
+    folder = output_folder(spark, "price-history", output_dir)
+    prices = Tables(spark, data_dir).prices
+    history = monthly_history(prices)
+    write_table(unusable_prices(prices), f"{folder}/quarantine")
+    return write_table(history, f"{folder}/history")
+
 
 def category_vocabulary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.operators.customers import customers_with_labels, labelled
-from ebbwatch.operators.encoding import FeatureSpace
+from ebbwatch.operators.encoding import Encoding
 from ebbwatch.operators.features import feature_table
 from ebbwatch.operators.imputation import fill_missing, fit_medians
 from ebbwatch.operators.score_log import judged_scores
@@ -24,17 +24,17 @@ def all_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(tables.accounts, tables.outcomes, tables.prices)
 
 
-def encoded_training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeatureSpace]:
+def encoded_training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Encoding]:
     """The labelled customers, encoded but with their gaps, and the features they have."""
     features = materialize(labelled(all_features(spark, data_dir)))
-    space = FeatureSpace.fit(features)
-    return space.encode(features), space
+    encoding = Encoding.fit(features)
+    return encoding.encode(features), encoding
 
 
-def filled_training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeatureSpace]:
+def filled_training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Encoding]:
     """The labelled customers, encoded and filled with their medians, and their features."""
-    encoded, space = encoded_training_rows(spark, data_dir)
-    return fill_missing(encoded, fit_medians(encoded, space.numeric)), space
+    encoded, encoding = encoded_training_rows(spark, data_dir)
+    return fill_missing(encoded, fit_medians(encoded, encoding.numeric)), encoding
 
 
 def standard_sets(spark: SparkSession, data_dir: str) -> TrainingSets:

@@ -3,37 +3,53 @@
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.models import CLASSIFIERS, Classifier, RandomForest
-from ebbwatch.models.selection import best_settings, cross_validate, held_out_scores
+from ebbwatch.models.selection import (
+    best_candidates,
+    cross_validate,
+    held_out_scores,
+    validate_grids,
+)
 from ebbwatch.operators.customers import labelled
 from ebbwatch.operators.diagnostics import variance_report
-from ebbwatch.operators.encoding import FeatureSpace
+from ebbwatch.operators.encoding import Encoding
 from ebbwatch.operators.features import feature_table
 from ebbwatch.operators.metrics import leaderboard
+from ebbwatch.operators.reduction import reduced_spaces
 from ebbwatch.operators.small_tables import from_rows
 from ebbwatch.operators.splitting import with_split
-from ebbwatch.operators.training_sets import TrainingSets, impute_and_balance
+from ebbwatch.operators.stored_sets import load_sets
+from ebbwatch.operators.training_sets import TrainingSets, balance, impute_and_balance
 from ebbwatch.plans.ingest import read_feeds
 from ebbwatch.plans.inputs import encoded_training_rows, standard_sets
+from ebbwatch.session import in_parallel
 from ebbwatch.sources.workspace import materialize, output_folder, write_table
 
 # The candidates of each family, as changes to its standard settings, which come first.
 SEARCH_GRIDS = {
-    "boosted_trees_depthwise": [{}, {"max_depth": 2, "n_trees": 50}],
-    "boosted_trees_leaf_limited": [{}, {"max_depth": 3, "n_trees": 50, "learning_rate": 0.2}],
-    "random_forest": [{}, {"max_depth": 12, "min_leaf_rows": 5}],
-    "rbf_svm": [{}, {"c": 0.1}],
-    "adaboost": [{}, {"n_stumps": 25}],
+    "boosted_trees_depthwise": [{}, {"max_depth": 3, "learning_rate": 0.15}, {"max_depth": 2}],
+    "boosted_trees_leaf_limited": [
+        {},
+        {"max_depth": 4, "min_leaf_rows": 100},
+        {"max_depth": 3, "learning_rate": 0.2},
+    ],
+    "random_forest": [{}, {"min_leaf_rows": 3}, {"max_depth": 12, "min_leaf_rows": 5}],
+    "rbf_svm": [{}, {"c": 0.1}, {"c": 10.0}],
+    "adaboost": [{}, {"n_stumps": 100}, {"n_bins": 256}],
     "logistic_regression": [{}, {"c": 0.03}, {"c": 0.001}],
-    "knn_classifier": [{}, {"k": 25}],
+    "knn_classifier": [{}, {"k": 15}, {"k": 45}],
     "decision_tree": [{}, {"max_depth": 6}, {"max_depth": 12, "min_leaf_rows": 50}],
-    "gaussian_naive_bayes": [{}, {"use_indicators": False}],
+    "gaussian_naive_bayes": [{}, {"min_indicator_share": 0.05}, {"use_indicators": False}],
 }
 
+# The models that a narrower set of features is judged by.
+REDUCTION_MODELS = {name: CLASSIFIERS[name] for name in ("logistic_regression", "random_forest")}
+
 
 def compare_models(
     spark: SparkSession,
@@ -50,6 +66,63 @@ def compare_models(
     return write_table(ranking, f"{folder}/leaderboard")
 
 
+def compare_stored_sets(
+    spark: SparkSession,
+    train: str,
+    test: str,
+    key: str = "id",
+    label: str = "churn",
+    output_dir: str | None = None,
+    classifiers: Mapping[str, Classifier] = CLASSIFIERS,
+) -> DataFrame:
+    """Rank ten classifiers on the train and test sets stored at two locations, used as they are.
+
+    On the sets that `training_sets` wrote, this gives the result of `compare_models` without
+    preparing them again. Writes every model's test `predictions` and the `leaderboard`.
+    """
+    folder = output_folder(spark, "comparison", output_dir)
+    sets = load_sets(spark, train, test, key, label)
+    ranking = _rank_on_test_set(sets, classifiers, folder)
+    n_features = F.lit(len(sets.space.names)).cast("long")
+    return write_table(ranking.withColumn("n_features", n_features), f"{folder}/leaderboard")
+
+
+def reduced_feature_study(
+    spark: SparkSession, data_dir: str, classifiers: Mapping[str, Classifier] = REDUCTION_MODELS
+) -> DataFrame:
+    """Show what dropping collinear and then uninformative features does to test quality.
+
+    The sets 'all', 'pruned' and 'selected' share one split and its medians, and each is balanced
+    and fitted anew. `auc_change` is against 'all'. The measures of an empty set are null.
+    """
+    whole = standard_sets(spark, data_dir)
+    real_train = whole.customers.where(F.col("split") == "train")
+    spaces = {"all": whole.space, **reduced_spaces(real_train, whole.space)}
+
+    def judge(name: str) -> DataFrame:
+        space, sets = spaces[name], whole
+        if name != "all":
+            rows = materialize(space.without_other_indicators(whole.customers))
+            sets = balance(rows, space, whole.medians)
+        ranking = leaderboard(held_out_scores(sets, classifiers))
+        return ranking.withColumn("feature_set", F.lit(name))
+
+    rankings = in_parallel(spark, judge, [name for name in spaces if spaces[name].names])
+    studied = from_rows(
+        spark,
+        [(name, model, sorted(spaces[name].names)) for name in spaces for model in classifiers],
+        "feature_set string, model string, features array<string>",
+    ).withColumn("n_features", F.size("features").cast("long"))
+    on_all = F.max(F.when(F.col("feature_set") == "all", F.col("auc")))
+    measured = reduce(DataFrame.unionByName, rankings)
+    return studied.join(measured, ["feature_set", "model"], "left").select(
+        *studied.columns,
+        F.lit(whole.test.count()).cast("long").alias("n_test"),
+        *("auc", "f1", "precision", "recall"),
+        (F.col("auc") - on_all.over(Window.partitionBy("model"))).alias("auc_change"),
+    )
+
+
 def churn_study(
     spark: SparkSession,
     customers: str,
@@ -69,12 +142,12 @@ def churn_study(
     )
     features = feature_table(accounts.ordered_rows(), labels.ordered_rows(), history.rows())
     features = materialize(labelled(features))
-    space = FeatureSpace.fit(features)
-    encoded = space.encode(features)
-    write_table(variance_report(encoded, space), f"{folder}/diagnostics")
+    encoding = Encoding.fit(features)
+    encoded = encoding.encode(features)
+    write_table(variance_report(encoded, encoding), f"{folder}/diagnostics")
 
-    sets = impute_and_balance(with_split(encoded), space)
-    shape = {"n_customers": features.count(), "n_features": len(space.names)}
+    sets = impute_and_balance(with_split(encoded), encoding)
+    shape = {"n_customers": features.count(), "n_features": len(sets.space.names)}
     return write_table(
         _rank_on_test_set(sets, classifiers, folder, **shape), f"{folder}/leaderboard"
     )
@@ -104,25 +177,25 @@ def tune_all_models(
     data_dir: str,
     output_dir: str | None = None,
     grids: Mapping[str, Sequence[Mapping]] = SEARCH_GRIDS,
-    n_folds: int = 4,
-    folds: Sequence[int] | None = (1,),
+    n_folds: int = 3,
 ) -> DataFrame:
     """Search each family's settings, refit the winners and rank them on the test set.
 
-    Settings are judged on held-out `folds` of the train customers (None uses all of them), so
-    the test set stays unseen until the end. Writes `predictions` and the `leaderboard`.
+    Every candidate is judged on every fold of the train customers, so the test set stays unseen
+    until the end. Writes each fold's AUC to `validation`, then `predictions` and the `leaderboard`.
     """
     folder = output_folder(spark, "tuning", output_dir)
-    encoded, space = encoded_training_rows(spark, data_dir)
-    split = with_split(encoded)
+    encoded, encoding = encoded_training_rows(spark, data_dir)
+    space, split = encoding.space(encoded), with_split(encoded)
     train = split.where(F.col("split") == "train")
-    chosen = best_settings(train, space, CLASSIFIERS, grids, n_folds, folds)
+    validation = validate_grids(train, space, CLASSIFIERS, grids, n_folds)
+    chosen = best_candidates(write_table(validation, f"{folder}/validation")).collect()
 
-    winners = {name: replace(CLASSIFIERS[name], **best) for name, (best, _) in chosen.items()}
+    winners = {name: replace(CLASSIFIERS[name], **grids[name][best]) for name, best, _ in chosen}
     ranking = _rank_on_test_set(impute_and_balance(split, space), winners, folder)
     choices = from_rows(
         spark,
-        [(n, json.dumps(asdict(winners[n])), len(grids[n]), auc) for n, (_, auc) in chosen.items()],
+        [(n, json.dumps(asdict(winners[n])), len(grids[n]), auc) for n, _, auc in chosen],
         "model string, settings string, n_candidates int, validation_auc double",
     )
     return write_table(ranking.join(choices, "model"), f"{folder}/leaderboard")

@@ -41,6 +41,7 @@ JOBS = [
     features.gas_flag_keep_unknown,
     features.customer_features,
     features.feature_matrix,
+    features.clean_price_history,
     features.category_vocabulary,
     features.encode_new_customers,
     preparation.column_medians,
@@ -49,6 +50,7 @@ JOBS = [
     feature_selection.feature_diagnostics,
     feature_selection.feature_correlations,
     feature_selection.univariate_feature_selection,
+    feature_selection.feature_drift,
     explanation.measure_auc_drivers,
     evaluation.roc_auc,
     evaluation.auc_confidence,
@@ -93,6 +95,10 @@ def test_stored_table_follows_a_growing_input(spark, sample_dir, tmp_path, job,
         row for row in tables["account_prices"] if row["loaded_at"] < datetime(2016, 1, 15)
     ]
     earlier_dir = sample_data.write(tmp_path / "earlier", tables)
-    for data_dir in (earlier_dir, sample_dir, sample_dir):
+    # Later deliveries fill in between these rows: at equal, earlier and long-past times.
+    for name in ("scorecard_log", "account_prices"):
+        tables[name] = tables[name][::2]
+    thinned_dir = sample_data.write(tmp_path / "thinned", tables)
+    for data_dir in (thinned_dir, earlier_dir, sample_dir, sample_dir):
         stored = job(spark, data_dir, str(tmp_path / "out"))
         assert_matches_sql(stored, statement(expected), data_dir)

@@ -1,9 +1,10 @@
+import time
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import FMClassifier
+from pyspark.ml.classification import FMClassifier, GBTClassifier
 from pyspark.sql import functions as F
 
 from ebbwatch.domain import CATEGORIES
@@ -16,16 +17,19 @@ from ebbwatch.models import (
     SparkClassifier,
     TrainingData,
 )
+from ebbwatch.models.adaboost import Binning
+from ebbwatch.models.base import CONCURRENT_FITS_SETTING, fit_slot
 from ebbwatch.models.churn_model import ChurnModel
 from ebbwatch.models.kernel_svm import KernelMap
 from ebbwatch.models.persistence import load_model, save_model
 from ebbwatch.models.selection import held_out_scores
-from ebbwatch.models.spark_ml import MAX_LEAVES, leaf_rows
 from ebbwatch.operators.collinearity import inflation_report
 from ebbwatch.operators.encoding import FeatureSpace
 from ebbwatch.operators.metrics import leaderboard
+from ebbwatch.operators.prices import PRICE_STATISTICS
 from ebbwatch.operators.training_sets import prepare_training_sets
-from ebbwatch.plans import classifiers, explanation
+from ebbwatch.plans import classifiers, explanation, retention
+from ebbwatch.session import in_parallel
 from tests import brute_force
 from tests.support import assert_same_rows
 
@@ -95,6 +99,22 @@ def test_reasons_are_the_largest_terms_of_the_log_odds(spark, sample_dir, dense,
     assert_same_rows(explanation.churn_reasons(spark, sample_dir), expected, tolerance=1e-4)
 
 
+def test_a_price_cut_moves_only_the_price_features(spark, sample_dir, dense, exact_weights):
+    prices, deviations = list(PRICE_STATISTICS), dense.filled[dense.known].std(ddof=0)
+    cheaper = dense.scaled.copy()
+    cheaper[prices] -= 0.2 * dense.filled[prices] / deviations[prices]
+    before, after = (
+        brute_force.sigmoid(x[~dense.known] @ exact_weights[:-1] + exact_weights[-1])
+        for x in (dense.scaled, cheaper)
+    )
+    found = retention.price_cut_response(spark, sample_dir).toPandas().set_index("id").sort_index()
+    bill = dense.raw.forecast_bill[~dense.known].where(lambda amount: amount >= 0)
+    np.testing.assert_allclose(found[["score", "discounted_score"]].T, [before, after], rtol=1e-3)
+    np.testing.assert_allclose(found.revenue, bill * (1 - found.score))
+    np.testing.assert_allclose(found.discounted_revenue, 0.8 * bill * (1 - found.discounted_score))
+    assert (found.pays == (found.discounted_revenue > found.revenue)).all()
+
+
 def test_baseline_draws_from_the_churn_rate(spark, sample_dir, dense):
     drawn = classifiers.prior_baseline(spark, sample_dir).toPandas()
     prior = dense.churn.mean()
@@ -139,6 +159,52 @@ def test_adaboost_stops_at_a_perfect_or_useless_stump(spark):
     assert_same_rows(scored.select("score", "prediction").distinct(), [(0.5, 0)])
 
 
+TIED_FEATURES = {
+    "rare_flag": "double(id % 100 = 0)",
+    "mostly_zero": "if(id % 20 < 17, 0, sqrt(id))",
+    "constant": "7d",
+    "few_values": "double(floor(log2(id + 1)))",
+    "two_heavy_values": "double(if(id < 40, id, 100 + id % 2))",
+}
+
+
+def tied_data(spark, churn: str) -> TrainingData:
+    features = [f"{formula} as {name}" for name, formula in TIED_FEATURES.items()]
+    rows = spark.range(2000).selectExpr("id", *features, f"int({churn}) as churn")
+    return TrainingData(rows, FeatureSpace(list(TIED_FEATURES)))
+
+
+def test_ties_do_not_use_up_the_bins(spark):
+    data = tied_data(spark, "id % 2")
+    binned = Binning.fit(data, 32).with_bins(data.rows).toPandas()
+    for place, name in enumerate(TIED_FEATURES):
+        assert binned.bins.str[place].nunique() >= min(32, binned[name].nunique())
+
+
+@pytest.mark.parametrize("feature", ["rare_flag", "mostly_zero"])
+def test_one_stump_separates_zero_from_the_rest(spark, feature):
+    data = tied_data(spark, f"{feature} > 0")
+    (stump,) = AdaBoost().fit(data).stumps
+    assert (data.space.names[stump.feature], stump.error) == (feature, 0)
+
+
+def test_kernel_error_is_bounded_also_for_rows_with_rare_levels(spark):
+    table = plane(spark, noisy)[1]
+    table.loc[:199, "tier"] = [f"rare {number // 2}" for number in range(200)]
+    rows = spark.createDataFrame(table)
+    space = FeatureSpace.fit(rows)
+    data = TrainingData(space.encode(rows), space)
+    lifted = KernelMap.fit(data, 32, seed=1).with_features(data.rows).select("id", "features")
+    features = np.array([v.toArray() for v in table.id.map(dict(lifted.collect()).get)])
+
+    x = pd.get_dummies(table[["x", "y", "tier"]], drop_first=True).to_numpy(float)
+    x = (x - x.mean(axis=0)) / x.std(axis=0)
+    squares = np.square(x).sum(axis=1)
+    kernel = np.exp(-(squares[:, None] + squares - 2 * x @ x.T) / x.shape[1])
+    error = np.abs(features @ features.T - kernel)[:200]
+    assert error.max() < 0.3 and error.diagonal().max() < 0.15 and error.mean() < 0.03
+
+
 def test_kernel_features_reproduce_the_kernel_on_the_landmarks(spark):
     rows, table = plane(spark, noisy, n=40)
     data = TrainingData(PLANE.encode(rows), PLANE)
@@ -165,9 +231,59 @@ def test_kernel_svm_separates_a_ring(spark):
     assert (scored.prediction == (scored.margin > 0)).all()
 
 
-def test_trees_are_unpruned_until_the_model_would_outgrow_memory():
-    assert [leaf_rows(1, n_rows, n_trees=100) for n_rows in (10, 500_000)] == [1, 1]
-    assert 100 * 10**11 / leaf_rows(1, 10**11, n_trees=100) <= MAX_LEAVES
+@pytest.mark.parametrize("max_train_rows", [None, 200, 60])
+def test_trees_keep_their_settings_on_both_sides_of_the_row_bound(plane_data, max_train_rows):
+    forest, tree = (
+        replace(CLASSIFIERS[name], max_train_rows=max_train_rows).fit(plane_data)
+        for name in ("random_forest", "decision_tree")
+    )
+    assert len(forest.model.treeWeights) == 100
+    assert (forest.model.getFeatureSubsetStrategy(), forest.model.getBootstrap()) == ("sqrt", True)
+    for scorer in (forest, tree):
+        model = scorer.model
+        assert (model.getMinInstancesPerNode(), model.getMaxDepth()) == (1, 30)
+        assert (model.getImpurity(), model.getSeed(), model.getMaxBins()) == ("gini", 42, 32)
+        assert scorer.score(plane_data.rows).where("score between 0 and 1").count() == 200
+    assert tree.model._java_obj.rootNode().impurityStats().count() == (max_train_rows or 200)
+
+
+def test_a_bounded_sample_is_stratified_and_repeatable(plane_data):
+    first, again, other = (plane_data.at_most(100, seed) for seed in (1, 1, 2))
+    assert first.n_rows == 100
+    assert first.class_sizes == pytest.approx(np.divide(plane_data.class_sizes, 2), abs=0.5)
+    assert first.rows.collect() == again.rows.collect() != other.rows.collect()
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("boosted_trees_depthwise", (100, 6, 0.3, 1)),
+        ("boosted_trees_leaf_limited", (100, 5, 0.1, 20)),
+    ],
+)
+def test_boosting_settings_reach_spark(plane_data, monkeypatch, name, expected):
+    monkeypatch.setattr(GBTClassifier, "fit", lambda estimator, _: estimator)
+    asked = CLASSIFIERS[name].fit(plane_data).model
+    names = ("maxIter", "maxDepth", "stepSize", "minInstancesPerNode")
+    assert tuple(map(asked.getOrDefault, names)) == expected
+
+
+def test_nested_pools_share_one_limit_on_fits(spark):
+    running, most = set(), []
+
+    def fit(number):
+        with fit_slot(spark):
+            running.add(number)
+            time.sleep(0.05)
+            most.append(len(running))
+            running.remove(number)
+
+    spark.conf.set(CONCURRENT_FITS_SETTING, 2)
+    try:
+        in_parallel(spark, lambda first: in_parallel(spark, fit, range(first, 9, 3)), range(3))
+    finally:
+        spark.conf.unset(CONCURRENT_FITS_SETTING)
+    assert (len(most), max(most)) == (9, 2)
 
 
 def test_any_spark_ml_classifier_can_take_part(spark):
@@ -177,7 +293,14 @@ def test_any_spark_ml_classifier_can_take_part(spark):
     assert brute_force.auc(scored.churn, scored.score) > 0.8
 
 
-def test_all_classifiers_take_a_table_with_other_names_and_types(spark):
+@pytest.mark.parametrize(
+    "names",
+    [
+        ["id", "churn", "x.1", "y `2`", "is_b", "amount"],
+        ["customer", "left", "margin", "Score", "churn", "bill"],
+    ],
+)
+def test_all_classifiers_take_a_table_with_other_names_and_types(spark, names):
     rows = plane(spark, noisy, n=300)[0].selectExpr(
         "bigint(substr(id, 2)) as id",
         "double(churn) as churn",
@@ -186,11 +309,12 @@ def test_all_classifiers_take_a_table_with_other_names_and_types(spark):
         "tier = 'b' as is_b",
         "decimal(y) as amount",
     )
-    sets = prepare_training_sets(rows)
+    sets = prepare_training_sets(rows.toDF(*names), key=names[0], label=names[1])
     small = {name: replace(model, **SMALL.get(name, {})) for name, model in CLASSIFIERS.items()}
     auc = dict(leaderboard(held_out_scores(sets, small)).select("model", "auc").collect())
     assert {name for name in CLASSIFIERS if auc[name] < 0.65} == {"prior_baseline"}
-    assert inflation_report(sets.customers, sets.space).count() == 4
+    reported = inflation_report(sets.customers, sets.space).toPandas().feature
+    assert list(reported) == sets.space.names == names[2:]
 
 
 @pytest.fixture(scope="module")

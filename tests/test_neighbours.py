@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -6,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ebbwatch.operators.encoding import FeatureSpace
-from ebbwatch.operators.neighbours import Embedding, Layout, NeighbourSearch
+from ebbwatch.operators.neighbours import APPROXIMATE, Embedding, Layout, NeighbourSearch
 from ebbwatch.operators.neighbours.cells import Cells
 from ebbwatch.operators.neighbours.geometry import Metric
 from ebbwatch.plans import classifiers, preparation
@@ -63,6 +65,30 @@ def test_stretch_bounds_how_much_farther_a_neighbour_can_be(spark):
     assert all(row.distance <= 1.5 * true[row.id, row.position] + 1e-9 for row in found)
 
 
+@pytest.mark.parametrize("fan_out", [1024, 32])
+def test_approximate_search_visits_a_small_share_of_the_cells(spark, monkeypatch, fan_out):
+    values = np.random.default_rng(0).normal(size=(30_600, 16))
+    table = pd.DataFrame(values, columns=[f"x{axis}" for axis in range(16)])
+    rows = spark.createDataFrame(table.reset_index(names="id"))
+    queries, stored = rows.where("id < 600"), rows.where("id >= 600")
+    visits, within_reach = [], Cells.within_reach
+
+    def recorded(*arguments):
+        visits.append(within_reach(*arguments))
+        return visits[-1]
+
+    monkeypatch.setattr(Cells, "within_reach", recorded)
+    exact = NeighbourSearch(FeatureSpace(list(table)), layout=Layout(100, fan_out))
+    exact.between(queries, stored)
+    approximate = replace(exact, recall=APPROXIMATE, recall_sample=200)
+    found = {(row.id, row.neighbour_id) for row in approximate.between(queries, stored).collect()}
+
+    true = {(key, other) for key, _, other, _ in brute_force.nearest(table[:600], table[600:], 5)}
+    assert len(found) == len(true) and len(found & true) >= 0.9 * len(true)
+    assert visits[0].count() > 200 * 600
+    assert visits[-1].count() < visits[0].count() / 5
+
+
 @pytest.mark.parametrize("n_rows", [0, 1, 3])
 def test_with_too_few_rows_all_others_are_listed(spark, n_rows):
     rows, table = grid_rows(spark, 6, seed=5)
