@@ -11,7 +11,7 @@ from ebbwatch.llm.language import identify_languages, learn_dictionaries
 from ebbwatch.llm.licenses import scan_licenses
 from ebbwatch.llm.mixing import Marginal, mix_sources, with_tokens_and_topic
 from ebbwatch.llm.phrase_dedup import remove_repeated_phrases
-from ebbwatch.llm.quality import judge_quality
+from ebbwatch.llm.quality import fit_bands, judge_quality
 from ebbwatch.llm.simhash import near_duplicate_groups
 from ebbwatch.llm.suffix_dedup import remove_repeated_bytes
 from ebbwatch.llm.token_files import read_token_files, write_token_files
@@ -85,8 +85,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every document, and say whether it reads as prose."""
-    return judge_quality(_documents(spark, data_dir)).select(
+    """Measure every document, and say whether it compresses like the corpus's prose."""
+    docs = _documents(spark, data_dir)
+    return judge_quality(docs, fit_bands(docs)).select(
         "doc_id",
         *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "reason", "ratio", "repetitive_share", "incompressible_share"),

@@ -5,7 +5,7 @@ itself, and text above it is noise or encoded data. The band is tested on the wh
 shows repetition over long distances, and on fixed chunks, where junk cannot hide behind prose.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -20,6 +20,7 @@ from ebbwatch.llm.blocks import Texts, Words, owners, window_starts
 from ebbwatch.llm.documents import Arrays, measured, text_bytes, with_fields
 
 _SYMBOLS = b"#*$%&|<>"
+_MIN_TEXTS_PER_LENGTH = 30
 
 # Bytes of text, then the lowest and highest compressed share of them that still passes as prose.
 PROSE_BANDS = (
@@ -39,7 +40,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
+    bands: tuple[tuple[float, float, float], ...] = PROSE_BANDS
     chunk_bytes: int = 1024
     max_bad_chunk_share: float = 0.3
     level: int = 3
@@ -50,6 +51,42 @@ class QualityRules:
         return np.interp(at, np.log(lengths), lowest), np.interp(at, np.log(lengths), highest)
 
 
+def fit_bands(docs: DataFrame, rules: QualityRules = QualityRules()) -> QualityRules:
+    """The rules with their lower limits raised to suit a corpus, from all its distinct texts.
+
+    In each half-octave of length the limit becomes Tukey's lower fence of the ratios, but stays a
+    tenth below their median. Lengths with few texts keep their limit. So do the upper limits, as
+    text full of names compresses badly and is still prose. Fit different scripts separately.
+    """
+    require_columns(docs.columns, ["text"], "the document table")
+
+    def sizes(array: pa.Array) -> Arrays:
+        compress, texts = zstandard.ZstdCompressor(level=rules.level).compress, Texts(array)
+        return np.diff(texts.offsets), [len(compress(text)) for text in texts]
+
+    hashed = docs.select(text_bytes().alias("text"), F.xxhash64(text_bytes()))
+    texts = with_fields(hashed, measured(sizes, "n long, compressed long", F.col("text")))
+    # Rounded ratios take few values, so their exact quartiles need little memory.
+    quartiles = F.percentile(F.round(F.col("compressed") / F.col("n"), 3), [0.25, 0.5, 0.75])
+    classes = (
+        texts.drop("text")
+        .distinct()
+        .where("n > 0")
+        .groupBy(F.round(2 * F.log2("n")).cast("int").alias("step"))
+        .agg(quartiles.alias("quartiles"), F.count("*").alias("n_texts"))
+    )
+    fences = {
+        step: min(low - 1.5 * (high - low), 0.9 * median)
+        for step, (low, median, high), n_texts in classes.collect()
+        if n_texts >= _MIN_TEXTS_PER_LENGTH
+    }
+    bands = []
+    for step in range(64):
+        lowest, highest = map(float, rules.band(length := 2 ** (step / 2)))
+        bands.append((length, max(lowest, fences.get(step, 0)), highest))
+    return replace(rules, bands=tuple(bands))
+
+
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add each text's measures and the verdict on it, in one pass that moves no rows.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from ebbwatch import cli
 from ebbwatch.llm import jobs
 from tests.llm import brute_force, corpus
 from tests.llm.corpus import SYLLABLES, prose, table
@@ -79,10 +80,10 @@ def test_languages_of_held_out_documents(spark, supplied_dir, supplied):
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.98
 
 
-def test_bands_keep_documents_labelled_good(spark, supplied_dir, supplied):
-    good = {i for (i,) in supplied.sql("SELECT doc_id FROM labels WHERE quality = 1").fetchall()}
-    rows = jobs.quality_verdicts(spark, supplied_dir).where("NOT base_failed").collect()
-    assert np.mean([row.kept for row in rows if row.doc_id in good]) > 0.99
+def test_bands_agree_with_the_labels(spark, supplied_dir, supplied):
+    rows = jobs.quality_verdicts(spark, supplied_dir).where("NOT base_failed").toPandas()
+    kept = rows.merge(supplied.sql("FROM labels").df()).groupby("quality").kept.mean()
+    assert kept[1] > 0.99 and kept[0] < 0.65
 
 
 def test_digests(spark, corpus_dir, tokenizer_path):
@@ -109,6 +110,12 @@ def test_digests(spark, corpus_dir, tokenizer_path):
     assert report(jobs.source_mix)[1] == ("s2", "north", None, 0, 0, False)
 
 
+def test_jobs_run_from_the_command_line(spark, corpus_dir, capsys):
+    assert len(cli.jobs([jobs])) == 10
+    assert cli.main(["languages", corpus_dir], modules=[jobs]) == 0
+    assert "lang_pred" in capsys.readouterr().out
+
+
 def test_every_stage_takes_effect(spark, corpus_dir, tokenizer_path, tmp_path):
     encoded = corpus_pipeline.run(spark, corpus_dir, str(tmp_path)).collect()
     tables = [spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]

@@ -1,9 +1,10 @@
 import base64
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.quality import QualityRules, judge_quality
+from ebbwatch.llm.quality import QualityRules, fit_bands, judge_quality
 from tests.llm import brute_force, corpus
 from tests.llm.corpus import prose, table
 
@@ -43,6 +44,18 @@ def test_bands_reject_junk_that_word_counts_miss(spark):
     assert {row.text: row.reason for row in result} == expected
 
 
+def test_fitted_bands_catch_padding_and_ignore_a_flood_of_copies(spark):
+    clean = [prose(seed, 250 + seed) for seed in range(300)] + [prose(1, 60), prose(2, 90_000)]
+    padded = [prose(seed, 220).replace(" ", ">>>>> ") for seed in range(10)]
+    flood = [f"{clean[0]} {number % 500}" for number in range(2000)]
+    docs = table(spark, list(enumerate([*clean, *padded, *flood, None, ""])))
+    assert judge_quality(docs).where("NOT kept").count() == 2
+    rules = fit_bands(corpus.with_clashing_columns(docs))
+    rejected = judge_quality(docs, rules).where("NOT kept").collect()
+    assert {row.text for row in rejected} == {*padded, None, ""}
+    assert fit_bands(table(spark, [])).band(700) == pytest.approx(QualityRules().band(700))
+
+
 def test_limits_depend_on_length():
     (low_short, low_long), (high_short, high_long) = QualityRules().band([300, 30_000])
     assert low_long < low_short < high_long < high_short
