@@ -94,7 +94,7 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     """The first document of each group, with all its columns; once, even if its row repeats."""
     firsts = _grouped(docs, settings).where("is_first").select(*KEY)
     kept = keyed_rows(docs).join(firsts, list(KEY), "left_semi")
-    return first_rows(kept, KEY, [F.xxhash64(F.to_json("row"))]).select("row.*")
+    return first_rows(kept, KEY, [F.xxhash64(F.col("row").cast("string"))]).select("row.*")
 
 
 def _grouped(docs: DataFrame, settings: SimHash) -> DataFrame:

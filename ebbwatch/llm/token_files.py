@@ -13,6 +13,7 @@ in Stream VByte coding. A folder holds:
 All numbers are little-endian. Tasks reach the folder through `pyarrow.fs`.
 """
 
+import re
 import struct
 import uuid
 from collections.abc import Callable, Iterator
@@ -101,7 +102,8 @@ def _uri(spark: SparkSession, folder: str) -> str:
     """The folder with its scheme, so that tasks find it on the same file system as Spark does."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return file_system.makeQualified(path).toUri().toASCIIString()
+    uri = file_system.makeQualified(path).toUri().toASCIIString()
+    return re.sub("^s3a:", "s3:", uri)
 
 
 def _encode(
