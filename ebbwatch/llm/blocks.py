@@ -100,9 +100,17 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
 
 
+def rough_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each non-empty range's length and first and last eight bytes, for screening."""
+    chunks, lengths = eight_bytes(data), (ends - starts).astype(np.uint64)
+    surplus = 64 - 8 * np.minimum(lengths, 8)
+    head, tail = chunks[starts] << surplus, chunks[np.maximum(starts, ends - 8)] << surplus
+    return scramble(scramble(head + lengths) + tail)
+
+
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The pieces of `data` between byte offsets."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32, copy=False)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
@@ -191,13 +199,7 @@ class Words:
         return self.array().dictionary_encode().indices.to_numpy().astype(np.int64)
 
     def hashes(self) -> np.ndarray:
-        """A hash of each word's length and its first and last eight bytes; for screening only."""
-        chunks = eight_bytes(self.texts.data)
-        lengths = (self.ends - self.starts).astype(np.uint64)
-        surplus = 64 - 8 * np.minimum(lengths, 8)
-        head = chunks[self.starts] << surplus
-        tail = chunks[np.maximum(self.starts, self.ends - 8)] << surplus
-        return scramble(scramble(head + lengths) + tail)
+        return rough_hashes(self.texts.data, self.starts, self.ends)
 
     def spaced(self) -> tuple[np.ndarray, np.ndarray]:
         """All words, each followed by one space, and the offsets of the words in those bytes."""

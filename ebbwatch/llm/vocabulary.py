@@ -3,21 +3,25 @@
 import json
 import os
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from ebbwatch.errors import InputError
-from ebbwatch.llm.blocks import BLOCK_BYTES, Texts, binary_array, offsets_of, weight_cuts
+from ebbwatch.llm.blocks import Texts, binary_array, offsets_of, rough_hashes, text_cuts
 from ebbwatch.llm.documents import per_worker
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_MEMO_BYTES = 96 * 2**20
-_ENTRY_OVERHEAD_BYTES = 120
+# About two million words. With their ids and the slots, a full memo takes some 120 MB.
+_MEMO_WORD_BYTES = 24 * 2**20
+_SLOT_BITS = 23
+_LIBRARY_CALL_BYTES = 2**12
 
 
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> Callable[[], "Vocabulary"]:
@@ -71,8 +75,57 @@ def word_cuts(texts: Texts) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+class _Shelf:
+    """Numbered byte strings, end to end. Number 0 is empty, and unused room takes no memory."""
+
+    def __init__(self, n_bytes: int, n_items: int):
+        self._data, self._offsets = np.zeros(n_bytes, np.uint8), np.zeros(n_items + 2, np.int32)
+        self.n_items = 1
+
+    @property
+    def room(self) -> int:
+        return len(self._data) - int(self._offsets[self.n_items])
+
+    def extend(self, items: pa.Array) -> None:
+        added, end = Texts(items), self._offsets[self.n_items]
+        self._data[end : end + len(added.data)] = added.data
+        self._offsets[self.n_items : self.n_items + len(added) + 1] = end + added.offsets
+        self.n_items += len(added)
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        return binary_array(self._data, self._offsets[: self.n_items + 1]).take(numbers)
+
+
+class _Memo:
+    """The encodings of words seen before, in flat arrays. It starts afresh when it is full.
+
+    A word's hash picks one slot, and the word found there is compared in full.
+    """
+
+    def __init__(self, word_bytes: int):
+        self._word_bytes = word_bytes
+        self._reset(word_bytes)
+
+    def _reset(self, n_bytes: int) -> None:
+        self._words, self._encodings = _Shelf(n_bytes, n_bytes), _Shelf(4 * n_bytes, n_bytes)
+        self._slots = np.zeros(2**_SLOT_BITS, np.int32)
+
+    def look_up(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        flat = Texts(words)
+        if len(flat.data) > self._words.room:
+            self._reset(max(self._word_bytes, len(flat.data)))
+        slot = rough_hashes(flat.data, flat.offsets[:-1], flat.offsets[1:]) >> (64 - _SLOT_BITS)
+        number = self._slots[slot]
+        new = np.flatnonzero(pc.not_equal(self._words.take(number), words))
+        if len(new):
+            self._encodings.extend(encode(words.take(new)))
+            self._slots[slot[new]] = number[new] = self._words.n_items + np.arange(len(new))
+            self._words.extend(words.take(new))
+        return self._encodings.take(number)
+
+
 class Vocabulary:
-    """Encodes and decodes exactly as the library does, which sees each distinct word only once."""
+    """Encodes and decodes exactly as the library does, which is asked only about new words."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -91,8 +144,7 @@ class Vocabulary:
         self._spellings = pa.array(spellings, pa.binary())
         self._widths = np.array([len(spelling) for spelling in spellings])
         self.starts_mid_character = np.array([b"\x80" <= s[:1] < b"\xc0" for s in spellings])
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._memo = _Memo(_MEMO_WORD_BYTES)
 
     def __len__(self) -> int:
         return len(self._spellings)
@@ -102,24 +154,18 @@ class Vocabulary:
         texts = Texts(array)
         cuts = word_cuts(texts) if self._can_cut else np.unique(texts.offsets)
         words = binary_array(texts.data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        self._learn([word for word in distinct if word not in self._memo])
-        encoded = pa.array(list(map(self._memo.get, distinct)), pa.binary())
+        encoded = self._memo.look_up(words.dictionary, self._encode_words)
         packed = Texts(encoded.take(words.indices))
         return packed.data.view(np.int32), packed.offsets[np.searchsorted(cuts, texts.offsets)] // 4
 
-    def _learn(self, words: list[bytes]) -> None:
-        lengths = np.array([len(word) for word in words], np.int64)
-        for first, stop in weight_cuts(lengths, BLOCK_BYTES // 16):
-            spelt = [word.decode() for word in words[first:stop]]
-            encoding = self._tokenizer.encode(spelt, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.int32)
-            at = 4 * np.searchsorted(offsets_of(self._widths[ids]), offsets_of(lengths[first:stop]))
-            self._memo.update(zip(words[first:stop], binary_array(ids, at).to_numpy(False)))
-            self._memo_bytes += ids.nbytes
-        self._memo_bytes += lengths.sum() + _ENTRY_OVERHEAD_BYTES * len(words)
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The library's ids of each word, packed into four bytes each."""
+        encode = partial(self._tokenizer.encode, is_pretokenized=True, add_special_tokens=False)
+        spelt = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        cuts = text_cuts(words, _LIBRARY_CALL_BYTES)
+        ids = np.concatenate([encode(spelt[a:b]).ids for a, b in cuts], dtype=np.int32)
+        at = np.searchsorted(offsets_of(self._widths[ids]), Texts(words).offsets)
+        return binary_array(ids, 4 * at)
 
     def spell(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The bytes that each sequence of ids stands for. Unknown ids stand for nothing."""

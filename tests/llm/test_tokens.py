@@ -63,6 +63,14 @@ def test_encoding_word_by_word_equals_the_library(library, vocabulary, texts):
     assert vocabulary.decode(ids, offsets).to_pylist() == texts
 
 
+def test_a_memo_that_overflows_and_collides_changes_no_id(library, tokenizer_path, monkeypatch):
+    monkeypatch.setattr("ebbwatch.llm.vocabulary._MEMO_WORD_BYTES", 2000)
+    monkeypatch.setattr("ebbwatch.llm.vocabulary._SLOT_BITS", 4)
+    cramped = Vocabulary(Path(tokenizer_path).read_text(encoding="utf-8"))
+    for text in [*(prose(seed, 80) for seed in range(20)), *TEXTS]:
+        assert cramped.encode(pa.array([text], pa.string()))[0].tolist() == ids_of(library, text)
+
+
 def test_joins_are_exact_wherever_a_text_is_cut(library, vocabulary):
     draw = random.Random(3)
     for _ in range(300):
