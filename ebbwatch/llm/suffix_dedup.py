@@ -138,8 +138,9 @@ def _first_pairs(pieces: DataFrame, seed: int, offsets: list[int]) -> DataFrame:
         ranked.select("shard", F.inline(F.arrays_zip("pieces", "seeds")))
         .select("shard", *[f"pieces.{name}" for name in PLACE], "seeds.*")
         .where(F.size("pairs") > 0)
-        # Spark forgets a partitioning across Python. It is restored while the rows are packed.
-        .repartition("shard")
+        # Spark forgets a partitioning across Python. It is restored while the rows are packed, and
+        # by number, as Spark would otherwise merge partitions that only look small.
+        .repartition(int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shard")
     )
     rows = packed.select("shard", *PLACE, "origin", F.inline(F.arrays_zip("offsets", "pairs")))
     return rows.select(
