@@ -1,12 +1,14 @@
 """Connected components of a graph whose nodes are 64-bit integers."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.llm.hot_keys import salted_join
 from ebbwatch.llm.scratch import stored, temporary
 
 TASK_LINKS = 200_000
@@ -43,15 +45,22 @@ def _contract(links: DataFrame, task_links: int, step: int) -> DataFrame:
             return stored(links.coalesce(1).mapInArrow(_solve, "node long, root long"), "roots")
 
         ends = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        options = ends.select("node", F.explode(F.array("a", "b")).alias("to"))
-        choice = F.min_by("to", F.xxhash64(F.lit(step), "to")).alias("to")
-        with temporary(options.groupBy("node").agg(choice), "moves") as moves:
+        priority = partial(F.xxhash64, F.lit(step))
+        better_end = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
+        choice = F.min_by(better_end, priority(better_end)).alias("to"), F.count("*").alias("count")
+        with temporary(ends.groupBy("node").agg(*choice), "moves") as moves:
+            links = links.withColumn("salt", F.xxhash64("a", "b"))
             for end in ("a", "b"):
-                moved = links.join(moves.withColumnRenamed("node", end), end)
+                of_end = moves.withColumnRenamed("node", end)
+                moved = salted_join(links, of_end, [end], F.col("salt"))
                 links = moved.drop(end).withColumnRenamed("to", end)
             above = _contract(links, task_links, step + 1).withColumnRenamed("node", "to")
-            roots = moves.join(above, "to", "left")
-            return stored(roots.select("node", F.coalesce("root", "to").alias("root")), "roots")
+
+            # A group that has no links left is a whole component.
+            groups = moves.groupBy("to").count().join(above, "to", "left")
+            with temporary(groups.withColumn("root", F.coalesce("root", "to")), "groups") as groups:
+                roots = salted_join(moves.drop("count"), groups, ["to"], F.xxhash64("node"))
+                return stored(roots.select("node", "root"), "roots")
 
 
 def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

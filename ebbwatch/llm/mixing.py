@@ -20,6 +20,7 @@ from ebbwatch.functions.draws import uniform
 from ebbwatch.functions.names import column
 from ebbwatch.llm.blocks import Texts, Words, changes, owners
 from ebbwatch.llm.documents import (
+    KEY,
     Arrays,
     key_columns,
     measured,
@@ -28,6 +29,7 @@ from ebbwatch.llm.documents import (
     text_bytes,
     with_fields,
 )
+from ebbwatch.llm.hot_keys import salted_join
 from ebbwatch.llm.scratch import stored, temporary
 from ebbwatch.operators.small_tables import MAX_BROADCAST_ROWS, fetch_if_small
 
@@ -64,7 +66,8 @@ def mix_sources(
 
     No document is drawn twice. A value that cannot supply its share is taken whole, and the
     others make up for it. A null or negative token count is 0, and a cell without tokens
-    is never drawn. The draw is a hash of id and text, so repeated rows share their fate.
+    is never drawn. The draw is a hash of id and text, so repeated rows share their fate, also
+    with null ids. Other columns pass through unless an output has their name; no rows give no rows.
 
     Fitting stops when no probability moves by `tolerance` in a sweep, or after `max_sweeps`. Up to
     `max_local_cells` cells, of a few numbers each, are fitted in memory and broadcast, and no
@@ -77,20 +80,24 @@ def mix_sources(
     names = [f"level_{i}" for i in range(len(marginals))]
     levels = [_level(column(m.column)).alias(name) for m, name in zip(marginals, names)]
     supply = F.sum(F.greatest(column(tokens).cast("long"), F.lit(0))).alias("tokens")
+    tally = docs.groupBy(*levels).agg(supply, F.count("*").alias("count"))
+    rows = docs.select(*levels, *key_columns(), F.struct("*").alias("row"))
 
-    with temporary(docs.groupBy(*levels).agg(supply).where("tokens > 0"), "cells") as counted:
-        cells = counted.withColumn("weight", F.lit(float(token_share)))
-        for marginal, name in zip(marginals, names):
-            cells = cells.join(_targets(counted, name, marginal, token_share), name)
+    with temporary(tally, "cells") as counted:
+        supplied = counted.where("tokens > 0").drop("count")
+        cells = supplied.withColumn("weight", F.lit(float(token_share)))
+        targets = {n: _targets(supplied, n, m, token_share) for n, m in zip(names, marginals)}
         local = fetch_if_small(cells, max_local_cells)
         if local is None:
-            weights = _rake_in_spark(cells, names, tolerance, max_sweeps)
+            weights = _rake_in_spark(cells, targets, tolerance, max_sweeps)
+            weights = stored(counted.join(weights, names, "left"), "weights")
+            joined = salted_join(rows, weights, names, F.xxhash64(*KEY), "left")
         else:
-            weights = _rake_in_memory(local, names, tolerance, max_sweeps)
+            weights = _rake_in_memory(local, targets, tolerance, max_sweeps)
             weights = F.broadcast(docs.sparkSession.createDataFrame(weights))
+            joined = rows.join(weights, names, "left")
 
     weight = private_name()
-    joined = docs.select(*levels, F.struct("*").alias("row")).join(weights, names, "left")
     probability = F.least(F.coalesce(weight, F.lit(0.0)), F.lit(1.0))
     draw = uniform(F.struct(*key_columns()), "mixing", seed)
     return (
@@ -106,7 +113,7 @@ def _level(value: Column) -> Column:
 
 
 def _targets(cells: DataFrame, name: str, marginal: Marginal, token_share: float) -> DataFrame:
-    """The tokens wanted from each level of one column, as `<name>_target`."""
+    """The tokens wanted from each level of one column, as `target`."""
     named = F.lit(None).cast("double")
     if marginal.shares:
         keys = F.array(*[_level(F.lit(value)) for value in marginal.shares])
@@ -127,47 +134,50 @@ def _targets(cells: DataFrame, name: str, marginal: Marginal, token_share: float
         sums = levels.agg(F.sum(F.when(~has_more, F.col("tokens"))), F.sum(F.when(has_more, share)))
         exhausted, open_share = (value or 0 for value in sums.first())
         if not open_share or exhausted + open_share * demand >= budget * (1 - 1e-9):
-            return levels.select(name, F.least(share * demand, "tokens").alias(f"{name}_target"))
+            return levels.select(name, F.least(share * demand, "tokens").alias("target"))
         demand = (budget - exhausted) / open_share
 
 
 def _rake_in_memory(
-    cells: pa.Table, names: list[str], tolerance: float, max_sweeps: int
+    cells: pa.Table, targets: dict[str, DataFrame], tolerance: float, max_sweeps: int
 ) -> pa.Table:
-    cells = cells.sort_by([(name, "ascending") for name in names])
+    cells = cells.sort_by([(name, "ascending") for name in targets])
     tokens, weight = cells["tokens"].to_numpy(), cells["weight"].to_numpy()
-    levels = [np.unique(cells[name].to_numpy(), return_inverse=True)[1] for name in names]
-    targets = [cells[f"{name}_target"].to_numpy() for name in names]
+    levels = [np.unique(cells[name].to_numpy(), return_inverse=True)[1] for name in targets]
+    # A column has no more levels than there are cells.
+    wanted = [table.toArrow().sort_by(name)["target"].to_numpy() for name, table in targets.items()]
     for _ in range(max_sweeps):
         before = np.minimum(weight, 1)
-        for level, target in zip(levels, targets):
-            expected = np.bincount(level, tokens * np.minimum(weight, 1))[level]
-            factor = np.divide(target, expected, out=np.zeros(len(cells)), where=expected > 0)
-            weight = np.minimum(weight * factor, _MAX_WEIGHT)
+        for level, target in zip(levels, wanted):
+            expected = np.bincount(level, tokens * np.minimum(weight, 1))
+            factor = np.divide(target, expected, out=np.zeros(len(target)), where=expected > 0)
+            weight = np.minimum(weight * factor[level], _MAX_WEIGHT)
         if np.abs(np.minimum(weight, 1) - before).max(initial=0) < tolerance:
             break
-    return cells.select(names).append_column("weight", pa.array(weight))
+    return cells.select(list(targets)).append_column("weight", pa.array(weight))
 
 
 def _rake_in_spark(
-    cells: DataFrame, names: list[str], tolerance: float, max_sweeps: int
+    cells: DataFrame, targets: dict[str, DataFrame], tolerance: float, max_sweeps: int
 ) -> DataFrame:
     probability = F.least("weight", F.lit(1.0))
+    sums = F.sum(F.col("tokens") * probability).alias("expected"), F.count("*").alias("count")
+    factor = F.coalesce(F.try_divide("target", "expected"), F.lit(0.0))
+    weight = F.least(F.col("weight") * factor, F.lit(_MAX_WEIGHT))
     with ExitStack() as tables:
         for _ in range(max_sweeps):
+            # The tables of one sweep are removed when the next one has ended.
             with tables.pop_all():
                 cells = cells.withColumn("before", probability)
-                for name in names:
-                    expected = F.sum(F.col("tokens") * probability).alias("expected")
-                    factor = F.coalesce(F.try_divide(f"{name}_target", "expected"), F.lit(0.0))
-                    weight = F.least(F.col("weight") * factor, F.lit(_MAX_WEIGHT))
-                    # Stored totals leave Spark free to split a level that has most of the cells.
-                    with temporary(cells.groupBy(name).agg(expected), "totals") as totals:
-                        raked = cells.join(totals, name).withColumn("weight", weight)
-                        cells = tables.enter_context(temporary(raked.drop("expected"), "cells"))
+                for name, target in targets.items():
+                    levels = cells.groupBy(name).agg(*sums).join(target, name)
+                    levels = tables.enter_context(temporary(levels, "levels"))
+                    raked = salted_join(cells, levels, [name], F.xxhash64(*targets))
+                    raked = raked.withColumn("weight", weight).select(cells.columns)
+                    cells = tables.enter_context(temporary(raked, "cells"))
             if cells.where(F.abs(probability - F.col("before")) >= tolerance).isEmpty():
                 break
-        return stored(cells.select(*names, "weight"), "weights")
+        return stored(cells.select(*targets, "weight"), "weights")
 
 
 def with_tokens_and_topic(docs: DataFrame, n_topics: int = 8) -> DataFrame:

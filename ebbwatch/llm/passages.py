@@ -49,6 +49,7 @@ from ebbwatch.llm.documents import (
     to_batch,
     with_fields,
 )
+from ebbwatch.llm.hot_keys import salted_join
 from ebbwatch.llm.scratch import stored, temporary
 from ebbwatch.operators.ordering import first_rows
 
@@ -150,16 +151,16 @@ def _list_runs(
 
 def _shared_anchors(runs: DataFrame, shard_bytes: int) -> DataFrame:
     n_shards = F.ceil(F.sum("length") / shard_bytes).alias("n_shards")
-    counted = runs.groupBy("anchor").agg(F.sum("weight").alias("n"), n_shards)
-    return counted.where("n > 1").drop("n")
+    counted = runs.groupBy("anchor").agg(F.sum("weight").alias("count"), n_shards)
+    return counted.where(F.col("count") > 1)
 
 
 def _routes(runs: DataFrame, anchors: DataFrame) -> DataFrame:
     """For each document, the runs that may hold a repeat and the shards that they go to."""
     shard = F.xxhash64("anchor", F.pmod(F.xxhash64(*PLACE), "n_shards")).alias("shard")
     route = F.struct("start", "length", shard, (F.col("n_shards") > 1).alias("is_split"))
-    # Both sides are stored tables, which leaves Spark free to split a hot anchor in the join.
-    routed = runs.join(anchors, "anchor").select(*KEY, route.alias("route")).repartition(*KEY)
+    shared = salted_join(runs, anchors, ["anchor"], F.xxhash64(*PLACE))
+    routed = shared.select(*KEY, route.alias("route")).repartition(*KEY)
     return routed.groupBy(*KEY).agg(F.sort_array(F.collect_set("route")).alias("routes"))
 
 

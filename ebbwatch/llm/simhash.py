@@ -32,6 +32,7 @@ from ebbwatch.llm.documents import (
     require_documents,
     text_bytes,
 )
+from ebbwatch.llm.hot_keys import salted_join
 from ebbwatch.llm.scratch import stored, temporary
 from ebbwatch.operators.ordering import first_rows
 from ebbwatch.operators.small_tables import broadcast_if_small
@@ -52,7 +53,7 @@ class SimHash:
     shingle_words: int = 4
     max_distance: int = 4
     segments: int = 3
-    tile_rows: int = 512
+    tile_rows: int = 4096
     task_links: int = TASK_LINKS
 
     def __post_init__(self):
@@ -85,13 +86,18 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     and texts without words have fingerprint 0, and so form one group.
 
     `component_id` is the smallest id that a chain of near fingerprints leads to. It is null only
-    if all ids of the group are.
+    if all ids of the group are. Texts of any length count whole, repeated rows each get their row,
+    other columns are ignored, and no rows give no rows.
     """
     return _grouped(docs, settings).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """The first document of each group, with all its columns; once, even if its row repeats."""
+    """The first document of each group, with all its columns.
+
+    Groups are those of `near_duplicate_groups`. Null ids come last, equal ids go by a hash of the
+    text, and of rows that are equal in both just one stays.
+    """
     firsts = _grouped(docs, settings).where("is_first").select(*KEY)
     kept = keyed_rows(docs).join(firsts, list(KEY), "left_semi")
     return first_rows(kept, KEY, [F.xxhash64(F.col("row").cast("string"))]).select("row.*")
@@ -105,20 +111,23 @@ def _grouped(docs: DataFrame, settings: SimHash) -> DataFrame:
         docs.select(F.col("doc_id").cast("long"), *key_columns(), fingerprint), "fingerprints"
     )
 
-    earliest = F.min(F.struct(*KEY, "doc_id")).alias("first")
-    with temporary(prints.groupBy("fingerprint").agg(earliest), "distinct") as distinct:
+    identity, size = F.struct(*KEY, "doc_id"), F.count("*").alias("count")
+    copies = prints.groupBy("fingerprint").agg(F.min(identity).alias("first"), size)
+    with temporary(copies, "distinct") as distinct:
         links = near_links(distinct.select("fingerprint"), settings)
         roots = connected_components(links, settings.task_links)
         joined = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
-        root = F.coalesce("root", "fingerprint").alias("root")
-        members = stored(joined.select("fingerprint", "first", root), "members")
-    leaders = stored(members.groupBy("root").agg(F.min("first").alias("first")), "leaders")
-
-    # Every side is a stored table, which leaves Spark free to split a huge group in both joins.
-    return (
-        prints.join(members.drop("first").join(leaders, "root"), "fingerprint")
-        .withColumn("component_id", F.col("first.doc_id"))
-        .withColumn("is_first", F.struct(*KEY, "doc_id") == F.col("first"))
+        rooted = joined.select(*distinct.columns, F.coalesce("root", "fingerprint").alias("root"))
+        earliest = F.min("first").alias("first")
+        with (
+            temporary(rooted, "members") as members,
+            temporary(members.groupBy("root").agg(earliest, size), "leaders") as leaders,
+        ):
+            led = salted_join(members.drop("first"), leaders, ["root"], F.xxhash64("fingerprint"))
+            groups = stored(led.drop("root"), "groups")
+
+    return salted_join(prints, groups, ["fingerprint"], F.xxhash64(*KEY)).withColumns(
+        {"component_id": F.col("first.doc_id"), "is_first": identity == F.col("first")}
     )
 
 
