@@ -59,6 +59,7 @@ def encode_documents(
     padding. A null or empty text has none, and bytes that are not UTF-8 count as U+FFFD.
     `with_decoded` adds `decoded`, the text that the ids decode to, to check a round trip in the
     same pass. Only texts above `leaf_bytes` are shuffled; the value never changes the result.
+    Null ids and repeated rows are kept, other columns are ignored, and no rows give no rows.
     """
     require_documents(docs)
     if leaf_bytes < 8:

@@ -80,6 +80,9 @@ def identify_languages(
     best, which may be no dictionary at all. A document is `rejected` if that is under
     `min_margin`. Ties go to the earlier dictionary. A text that is null or has no letter, and any
     text if there are no dictionaries, is `und` with score 0, and rejected.
+
+    Each row is judged alone, however long its text, so repeated rows get equal results and null ids
+    do not matter. Other columns pass through unless an output has their name; no rows give no rows.
     """
     require_columns(docs.columns, ["text"], "the document table")
     classifier = per_worker(docs.sparkSession, _Classifier, dict(dictionaries), min_margin)

@@ -55,6 +55,8 @@ def scan_licenses(
     match is missed with at most `miss_probability`, and no false one is reported.
 
     Null and empty texts get empty lists. The scan is one pass over whole texts and moves no rows.
+    Each row is judged alone, however long its text, so repeated rows get equal results and null ids
+    do not matter. Other columns pass through unless an output has their name; no rows give no rows.
     """
     require_columns(docs.columns, ["text"], "the document table")
     if not (0 < min_containment <= 1 and 0 < miss_probability < 1):

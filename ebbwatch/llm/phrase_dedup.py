@@ -59,6 +59,10 @@ def remove_repeated_phrases(
 
     Adds `n_words` (before the cut), `n_removed` and `removed_spans`, byte ranges of the input text.
     `shard_bytes` bounds the text behind one automaton and never changes the result.
+
+    Texts of any length are searched whole. Null ids come last, texts that share an id are ordered
+    by hash, and rows equal in both are one document and get the same result. Other columns pass
+    through unless an output has their name; no rows give no rows.
     """
     require_documents(docs)
     if window_words < 2:

@@ -100,6 +100,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
       ends where the text does, and a text shorter than one chunk has none.
     * `base_failed`: too few words or too many repeated ones. Null and empty texts fail here.
     * `reason`: the first rule broken, or null. `kept`: no rule is broken; a limit itself passes.
+
+    Each row is judged alone, however long its text, so repeated rows get equal results and null ids
+    do not matter. Other columns pass through unless an output has their name; no rows give no rows.
     """
     require_columns(docs.columns, ["text"], "the document table")
     ddl = (

@@ -35,6 +35,7 @@ from ebbwatch.llm.blocks import (
     window_starts,
 )
 from ebbwatch.llm.documents import KEY, Arrays, require_documents
+from ebbwatch.llm.hot_keys import shuffle_partitions
 from ebbwatch.llm.passages import PLACE, SHARD_BYTES, SPANS_DDL, Runs
 
 # Texts are hashed in tiles, so that a very long one needs no more memory than many short ones.
@@ -53,6 +54,10 @@ def remove_repeated_bytes(
     Adds `kept` (the remaining bytes; binary, since a cut can fall inside a character), `n_bytes`,
     `n_removed` and `removed_spans`, the maximal removed byte ranges. Doubling starts from ranks
     of `seed_bytes`; neither that nor `shard_bytes` changes the result.
+
+    Texts of any length are searched whole. Null ids come last, texts that share an id are ordered
+    by hash, and rows equal in both are one document and get the same result. Other columns pass
+    through unless an output has their name; no rows give no rows.
     """
     require_documents(docs)
     if min_bytes < 8 or seed_bytes < 1:
@@ -140,7 +145,7 @@ def _first_pairs(pieces: DataFrame, seed: int, offsets: list[int]) -> DataFrame:
         .where(F.size("pairs") > 0)
         # Spark forgets a partitioning across Python. It is restored while the rows are packed, and
         # by number, as Spark would otherwise merge partitions that only look small.
-        .repartition(int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shard")
+        .repartition(shuffle_partitions(pieces), "shard")
     )
     rows = packed.select("shard", *PLACE, "origin", F.inline(F.arrays_zip("offsets", "pairs")))
     return rows.select(

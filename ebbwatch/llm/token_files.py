@@ -53,9 +53,12 @@ def write_token_files(
 ) -> DataFrame:
     """Encode every whole text, append `end_id`, write the new `folder` and return its manifest.
 
-    A null or empty text is just the end id. Every row is written, also a repeated one, and null
-    ids come last. One pass counts the ids; a second sorts the texts into ranges of ids and writes
-    a file per range. A file gets its name only when complete, so a retried task does no harm.
+    A null or empty text is just the end id. Every row is written whole, also a repeated one. Null
+    ids come last, equal ids go by a hash of the text, and equally frequent tokens by their id.
+    Other columns are ignored, and no rows give an empty manifest.
+
+    One pass counts the ids; a second sorts the texts into ranges of ids and writes a file per
+    range. A file gets its name only when complete, so a retried task does no harm.
     """
     require_documents(docs)
     spark = docs.sparkSession

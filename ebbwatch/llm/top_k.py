@@ -60,8 +60,10 @@ def top_inner_products(
     Both tables have `vec_id` and `vector`, an array of integers (see `quantised`). Scores are
     exact, except that they stop at the ends of a long's range, and ties go to the smaller id.
     Rows with a null id, vector or component take no part. An id that repeats counts once, with the
-    vector that sorts first. Short vectors are filled up with zeros. A task holds about `tile_rows`
-    queries and as many vectors; the value never changes the result.
+    vector that sorts first. Short vectors are filled up with zeros. Other columns are ignored, and
+    an empty table on either side gives no rows.
+
+    A task holds about `tile_rows` queries and as many vectors; the value never changes the result.
     """
     if k < 1:
         raise InputError("k must be at least 1")
