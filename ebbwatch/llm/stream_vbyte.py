@@ -18,7 +18,7 @@ def encode(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     groups.ravel()[: len(numbers)] = numbers
     extra_bytes = sum((groups >= 256**n).view(np.uint8) for n in (1, 2, 3))
     control = sum(extra_bytes[:, i] << shift for i, shift in enumerate(_SHIFTS))
-    return control, groups.view(np.uint8)[_FILLED[control]]
+    return control, np.compress(_FILLED.take(control, axis=0).ravel(), groups.view(np.uint8))
 
 
 def decode(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:

@@ -160,10 +160,13 @@ class Vocabulary:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The library's ids of each word, packed into four bytes each."""
-        encode = partial(self._tokenizer.encode, is_pretokenized=True, add_special_tokens=False)
+        encode = partial(
+            self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False
+        )
         spelt = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         cuts = text_cuts(words, _LIBRARY_CALL_BYTES)
-        ids = np.concatenate([encode(spelt[a:b]).ids for a, b in cuts], dtype=np.int32)
+        # Batches of one keep the library to the one core that the task has.
+        ids = np.concatenate([encode([spelt[a:b]])[0].ids for a, b in cuts], dtype=np.int32)
         at = np.searchsorted(offsets_of(self._widths[ids]), Texts(words).offsets)
         return binary_array(ids, 4 * at)
 
