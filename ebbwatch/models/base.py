@@ -108,6 +108,9 @@ class Scorer(Protocol):
 
 
 class Classifier(Protocol):
-    """The settings of one way to learn who leaves."""
+    """The settings of one way to learn who leaves.
+
+    One may also offer `for_ranking()`: cheaper settings that put customers in the same order.
+    """
 
     def fit(self, data: TrainingData) -> Scorer: ...

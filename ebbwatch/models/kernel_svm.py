@@ -10,7 +10,7 @@ The sum is exact at the landmarks, and off by about 1 / sqrt(2 * waves) at the f
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import Self
 
@@ -123,11 +123,16 @@ class KernelSvm:
     c: float = 1.0
     n_landmarks: int = 256
     n_waves: int = N_WAVES
+    calibrated: bool = True
     n_folds: int = 5
     max_iterations: int = 100
     tolerance: float = 1e-3
     seed: int = SEED
 
+    def for_ranking(self) -> Self:
+        """The same model without the fits that calibrate it, as they leave its AUC as it is."""
+        return replace(self, calibrated=False)
+
     def fit(self, data: TrainingData) -> MarginScorer:
         kernel = KernelMap.fit(data, self.n_landmarks, self.seed, self.n_waves)
         fold = one_of(self.n_folds, "id", "margin folds", self.seed).alias("fold")
@@ -146,6 +151,8 @@ class KernelSvm:
                 return estimator.fit(train)
 
         # No row is in fold 0, so the first model sees them all.
+        if not self.calibrated:
+            return MarginScorer(kernel, fit_without(0), Curve(slope=1.0, intercept=0.0))
         final, *of_folds = in_parallel(data.spark, fit_without, range(self.n_folds + 1))
         unseen = [
             _with_margin(rows.where(F.col("fold") == held_out), model)

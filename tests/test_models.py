@@ -229,6 +229,8 @@ def test_kernel_svm_separates_a_ring(spark):
     assert brute_force.auc(scored.churn, scored.score) > 0.98
     assert scored.score.is_monotonic_increasing
     assert (scored.prediction == (scored.margin > 0)).all()
+    ranked = KernelSvm().for_ranking().fit(TrainingData(train, PLANE)).score(test)
+    assert_same_rows(ranked.select("id", "margin"), zip(scored.id, scored.margin))
 
 
 @pytest.mark.parametrize("max_train_rows", [None, 200, 60])
