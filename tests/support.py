@@ -8,17 +8,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from ebbwatch.plans.sql import statement
-from tests.sample_data import SCHEMAS
 
 
 def query(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a statement over the source tables in a folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            pattern = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{pattern}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        pattern = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{pattern}')")
     result = connection.sql(sql)
     return list(result.columns), result.fetchall()
 
