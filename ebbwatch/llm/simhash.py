@@ -203,19 +203,22 @@ def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa
     """Compare each probe with the entries of its cell, which come first in it."""
     for batch in whole_groups(batches, "cell"):
         prints = batch["fingerprint"].to_numpy()
-        is_probe = batch["is_probe"].to_numpy(zero_copy_only=False)
-        opens = changes(batch["cell"].to_numpy())
-        cell = np.cumsum(opens) - 1
         nodes, node = np.unique(prints, return_inverse=True)
         forest = Forest(len(nodes))
 
-        probe = np.flatnonzero(is_probe)
-        entry = np.flatnonzero(opens)[cell[probe]]
-        while (remains := ~is_probe[entry]).any():
-            probe, entry = probe[remains], entry[remains]
-            near = np.bitwise_count((prints[probe] ^ prints[entry]).view(np.uint64)) <= max_distance
-            forest.link(node[probe[near]], node[entry[near]])
-            entry = entry + 1
+        first = np.flatnonzero(changes(batch["cell"].to_numpy()))
+        n_probes = np.add.reduceat(batch["is_probe"].cast(pa.int64()).to_numpy(), first)
+        n_entries = np.diff(first, append=len(batch)) - n_probes
+        # With the fullest cells first, those that still have an entry to compare are a prefix.
+        order = np.argsort(-n_entries)
+        first, n_probes, n_entries = first[order], n_probes[order], n_entries[order]
+        probe, first_entry = ranges(first + n_entries, n_probes), np.repeat(first, n_probes)
+        probed = prints[probe]
+        for slot, n_cells in enumerate(np.searchsorted(-n_entries, -np.arange(n_entries[0]))):
+            entry = np.repeat(prints[first[:n_cells] + slot], n_probes[:n_cells])
+            distance = np.bitwise_count((entry ^ probed[: len(entry)]).view(np.uint64))
+            near = np.flatnonzero(distance <= max_distance)
+            forest.link(node[probe[near]], node[first_entry[near] + slot])
 
         linked = forest.root != np.arange(len(nodes))
         yield pa.record_batch({"a": nodes[linked], "b": nodes[forest.root[linked]]})
