@@ -36,6 +36,7 @@ _MATCH_DDL = "query_id long, vec_id long, score long"
 _LENGTH_RATIO, _MIN_BUCKET, _MAX_BUCKET = 0.9, 32, 1024
 _FOCUS_COORDINATES = 8
 _QUERIES_AT_ONCE = 512
+_TILE_VALUES = 2**21
 
 # Bounds are loosened by far more than rounding can move them, so a tie is never pruned.
 _SLACK = 1e-6
@@ -63,16 +64,20 @@ def top_inner_products(
     vector that sorts first. Short vectors are filled up with zeros. Other columns are ignored, and
     an empty table on either side gives no rows.
 
-    A task holds about `tile_rows` queries and as many vectors; the value never changes the result.
+    A task holds about `tile_rows` queries and as many vectors, or fewer if they are wide. The value
+    never changes the result.
     """
     if k < 1:
         raise InputError("k must be at least 1")
     by_length = [F.col("length").desc(), "vec_id"]
     ranked = with_positions(_usable(vectors, "the vectors"), [], by_length, "position")
-    shard = F.floor((F.col("position") - 1) / tile_rows).alias("shard")
-    vectors = stored(ranked.select(shard, "vec_id", "vector", "length"), "vectors")
+    vectors = stored(ranked.drop("position_total"), "vectors")
     queries = stored(_usable(queries, "the queries"), "queries")
-    n_shards, n_blocks = (max(-(-df.count() // tile_rows), 1) for df in (vectors, queries))
+    shape = F.count("*").alias("n"), F.max(F.size("vector")).alias("width")
+    shapes = [table.agg(*shape).first() for table in (vectors, queries)]
+    tile_rows = max(min(tile_rows, *(_TILE_VALUES // (s.width or 1) for s in shapes)), 1)
+    n_shards, n_blocks = (max(-(-s.n // tile_rows), 1) for s in shapes)
+    vectors = vectors.withColumn("shard", F.floor((F.col("position") - 1) / tile_rows))
     queries = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), n_blocks))
 
     def search(visits: DataFrame) -> DataFrame:

@@ -141,6 +141,15 @@ def test_token_files_hold_the_corpus_in_order(spark, spread_out, library, tmp_pa
         write_token_files(docs, folder, end_id=2)
 
 
+def test_what_a_lost_attempt_left_behind_is_not_part_of_the_corpus(spark, tokenizer_path, tmp_path):
+    folder = tmp_path / "tokens"
+    write_token_files(table(spark, [(1, "a b")]), str(folder), end_id=2)
+    # These broken files are made up for the test.
+    for name in (".part-000000.svb.attempt", "part-000007.svb"):
+        (folder / name).write_bytes(b"half a frame")
+    assert read_token_files(spark, str(folder)).collect() == [(1, 0, 3, [64, 275, 2])]
+
+
 def test_empty_tables(spark, tokenizer_path, tmp_path):
     assert encode_documents(table(spark, [])).collect() == []
     assert write_token_files(table(spark, []), str(tmp_path / "none"), 2).collect() == []
