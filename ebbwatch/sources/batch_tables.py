@@ -107,10 +107,7 @@ class KeyedTable(BatchTable):
     ):
         super().__init__(spark, folder)
         self._keys, self._snapshot_every = list(keys), snapshot_every
-        n_buckets = n_buckets or int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-        if not (recorded := files.list_names(spark, f"{folder}/n_buckets")):
-            files.create_marker(spark, f"{folder}/n_buckets/{n_buckets}")
-        self._n_buckets = int(recorded[-1]) if recorded else n_buckets
+        self._n_buckets = n_buckets or int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
 
     def read(self) -> DataFrame:
         return self._latest(self._committed_rows()).drop(*_MARKS)
@@ -152,8 +149,11 @@ class KeyedTable(BatchTable):
         return versions.where(~F.col("_deleted"))
 
     def _bucket(self) -> Column:
+        record = f"{self.folder}/n_buckets"
+        if not files.list_names(self.spark, record):
+            files.create_marker(self.spark, f"{record}/{self._n_buckets}")
         keys = [F.col(key).cast("string") for key in self._keys]
-        return F.pmod(F.xxhash64(*keys), self._n_buckets).cast("int")
+        return F.pmod(F.xxhash64(*keys), int(files.list_names(self.spark, record)[-1])).cast("int")
 
     def _write(self, rows: DataFrame, path: str) -> None:
         bucketed = rows.withColumn("_bucket", self._bucket())

@@ -56,6 +56,14 @@ def test_broken_lines_are_quarantined_with_their_place_and_reason(spark, tmp_pat
     )
 
 
+def test_a_feed_is_stored_once_before_the_final_write(spark, tmp_path, monkeypatch):
+    frame, stored = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: stored.append(df) or checkpoint(df))
+    (tmp_path / "in.csv").write_text("net_margin,id,date_activ,extra\n1.5,a,2015-01-01,2")
+    assert ingest.load_customer_files(spark, str(tmp_path / "in.csv")).count() == len(stored) == 1
+
+
 def test_unknown_columns_get_the_type_of_all_their_values(spark, tmp_path):
     text = "﻿id,churn,whole,gappy,text,empty\n007,1,1,1,1,\n008,0,2,NA,x,null\n"
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(text.encode()))
