@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from ebbwatch.sources import files
 from ebbwatch.sources.workspace import output_folder
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -27,9 +28,8 @@ def temporary(df: DataFrame, name: str) -> Iterator[DataFrame]:
     try:
         yield _write(df, path)
     finally:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        folder.getFileSystem(settings).delete(folder, True)
+        file_system, folder = files.locate(spark, path)
+        file_system.delete(folder, True)
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:

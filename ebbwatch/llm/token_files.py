@@ -77,7 +77,9 @@ def write_token_files(
         out.write(ids_by_rank)
 
     written = (
-        texts.repartitionByRange(*KEY)
+        # The partition that a row comes from lets a range end in the middle of repeated rows.
+        texts.withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(*KEY, "origin")
         .sortWithinPartitions(*KEY)
         .mapInArrow(
             partial(_write_file, encode=encode, ids_by_rank=ids_by_rank, uri=uri),
@@ -94,6 +96,7 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     """One row per document: `doc_id`, `start` (the tokens before it), `n_tokens` and `ids`.
 
     With `packed`, `ids` is binary, four little-endian bytes per id, as a data loader maps it.
+    A file that does not hold the tokens that the manifest lists for it stops the job.
     """
     manifest = spark.read.parquet(f"{folder}/manifest")
     ddl = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
@@ -103,8 +106,7 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
 
 def _uri(spark: SparkSession, folder: str) -> str:
     """The folder with its scheme, so that tasks find it on the same file system as Spark does."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, path = files.locate(spark, folder)
     uri = file_system.makeQualified(path).toUri().toASCIIString()
     return re.sub("^s3a:", "s3:", uri)
 
@@ -193,3 +195,5 @@ def _read_files(
                 tokens = binary_array(ids, 4 * offsets) if packed else list_array(ids, offsets)
                 yield to_batch([doc_ids, start + offsets[:-1], np.diff(offsets), tokens], schema)
                 start += len(ids)
+        if (found := start - entry["start"]) != entry["n_tokens"]:
+            raise InputError(f"{entry['file']} holds {found:,} of {entry['n_tokens']:,} tokens")

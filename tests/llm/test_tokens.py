@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from ebbwatch.errors import InputError
@@ -150,6 +151,15 @@ def test_what_a_lost_attempt_left_behind_is_not_part_of_the_corpus(spark, tokeni
     assert read_token_files(spark, str(folder)).collect() == [(1, 0, 3, [64, 275, 2])]
 
 
+def test_a_file_that_has_lost_frames_is_not_read_as_a_short_one(spark, tokenizer_path, tmp_path):
+    folder = tmp_path / "tokens"
+    (entry,) = write_token_files(table(spark, [(1, "a b")]), str(folder), end_id=2).collect()
+    # This damage is made up for the test.
+    (folder / entry.file).write_bytes(b"")
+    with pytest.raises(PythonException, match="holds 0 of 3 tokens"):
+        read_token_files(spark, str(folder)).collect()
+
+
 def test_empty_tables(spark, tokenizer_path, tmp_path):
     assert encode_documents(table(spark, [])).collect() == []
     assert write_token_files(table(spark, []), str(tmp_path / "none"), 2).collect() == []
