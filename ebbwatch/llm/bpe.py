@@ -44,7 +44,7 @@ LEAF_BYTES = 2**14
 
 # Whether a word ends at some point depends on no more than this many bytes to either side.
 _CONTEXT_BYTES = 20
-_LEAF_DDL = "doc_id long, digest binary, number long, leaf binary"
+_LEAF_DDL = "doc_id long, origin int, digest binary, number long, leaf binary"
 
 
 def encode_documents(
@@ -90,14 +90,16 @@ def encode_documents(
     is_long = F.octet_length("text") > leaf_bytes
     leaves = (
         texts.where(is_long)
+        .withColumn("origin", F.spark_partition_id())
         .mapInArrow(partial(_leaves, leaf_bytes=leaf_bytes), _LEAF_DDL)
-        # This spreads a text's leaves over the tasks, and folds repeated rows into a count.
-        .groupBy("doc_id", "digest", "number", "leaf")
+        # This spreads a text's leaves over the tasks, and folds repeated rows into a count. They
+        # are folded only within their partition, so that no one task has to write them all again.
+        .groupBy("doc_id", "origin", "digest", "number", "leaf")
         .count()
     )
     encoded = with_fields(leaves, measured(encode_leaves, "ids array<int>", F.col("leaf")))
     in_order = F.sort_array(F.collect_list(F.struct("number", "ids")))["ids"]
-    trees = encoded.groupBy("doc_id", "digest", "count").agg(in_order.alias("leaves"))
+    trees = encoded.groupBy("doc_id", "origin", "digest", "count").agg(in_order.alias("leaves"))
     short = texts.where(~is_long).mapInArrow(encode_short, ddl)
     return short.unionByName(trees.mapInArrow(join_trees, ddl))
 
@@ -121,12 +123,13 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> D
 
 def _leaves(batches: Iterator[pa.RecordBatch], leaf_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"], Texts(batch["text"])):
+        for doc_id, origin, text in zip(batch["doc_id"], batch["origin"], Texts(batch["text"])):
             cuts = np.array([*_halves(text, 0, len(text), leaf_bytes), len(text)])
             n_leaves = len(cuts) - 1
             yield pa.record_batch(
                 {
                     "doc_id": pa.repeat(doc_id, n_leaves),
+                    "origin": pa.repeat(origin, n_leaves),
                     "digest": pa.repeat(sha256(text).digest(), n_leaves),
                     "number": np.arange(n_leaves),
                     "leaf": binary_array(text, cuts),

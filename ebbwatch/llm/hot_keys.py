@@ -24,7 +24,8 @@ def salted_join(
     entries = table.withColumn("_n_parts", F.ceil(F.col("count") / part_rows)).drop("count")
     split = F.broadcast(entries.where("_n_parts > 1").select(*keys, "_n_parts"))
 
-    part = F.coalesce(F.pmod(salt, "_n_parts"), F.lit(0))
+    # The partition number spreads rows with equal salts too and, unlike rand(), survives a retry.
+    part = F.coalesce(F.pmod(F.xxhash64(salt, F.spark_partition_id()), "_n_parts"), F.lit(0))
     salted = rows.join(split, keys, "left").withColumn("_part", part)
     copies = entries.withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_n_parts") - 1)))
     return salted.join(copies, [*keys, "_part"], how).drop("_part", "_n_parts")

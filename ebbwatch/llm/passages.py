@@ -126,7 +126,7 @@ def find_spans(
             temporary(_shared_anchors(runs, shard_bytes), "anchors") as anchors,
         ):
             routes = tables.enter_context(temporary(_routes(runs, anchors), "routes"))
-        routed_texts = first_rows(texts.join(routes, list(KEY)), KEY, KEY)
+        routed_texts = first_rows(texts, KEY, KEY).join(routes, list(KEY))
         pieces = routed_texts.mapInArrow(cut_pieces, _PIECE_DDL)
         pieces = tables.enter_context(temporary(pieces, "pieces"))
 
@@ -140,7 +140,7 @@ def find_spans(
 def _list_runs(
     batches: Iterator[pa.RecordBatch], windowing: Windowing, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
+    for block in text_blocks(map(_without_repeated_rows, batches)):
         texts = Texts(block["text"])
         for start, end, anchor, recurs in windowing.runs(texts):
             row = np.searchsorted(texts.offsets, start, "right") - 1
@@ -149,6 +149,12 @@ def _list_runs(
             yield to_batch([*keys, *run], schema)
 
 
+def _without_repeated_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Each document once, as all runs of one document meet in a task however often it is listed."""
+    is_repeat = batch.select(KEY).to_pandas().duplicated().to_numpy()
+    return batch.filter(~is_repeat) if is_repeat.any() else batch
+
+
 def _shared_anchors(runs: DataFrame, shard_bytes: int) -> DataFrame:
     n_shards = F.ceil(F.sum("length") / shard_bytes).alias("n_shards")
     counted = runs.groupBy("anchor").agg(F.sum("weight").alias("count"), n_shards)

@@ -10,6 +10,7 @@ tiles, and tasks pass on a spanning forest of the links they find, never the pai
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, pairwise, repeat
@@ -89,7 +90,13 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     if all ids of the group are. Texts of any length count whole, repeated rows each get their row,
     other columns are ignored, and no rows give no rows.
     """
-    return _grouped(docs, settings).select("doc_id", "fingerprint", "component_id")
+    prints = stored(_fingerprinted(docs, settings), "fingerprints")
+    with _groups(prints, settings) as (members, leaders):
+        led = salted_join(members.drop("first"), leaders, ["root"], F.xxhash64("fingerprint"))
+        component = F.col("first.doc_id").alias("component_id")
+        groups = stored(led.select("fingerprint", "count", component), "groups")
+    grouped = salted_join(prints, groups, ["fingerprint"], F.xxhash64(*KEY))
+    return grouped.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
@@ -98,19 +105,29 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     Groups are those of `near_duplicate_groups`. Null ids come last, equal ids go by a hash of the
     text, and of rows that are equal in both just one stays.
     """
-    firsts = _grouped(docs, settings).where("is_first").select(*KEY)
-    kept = keyed_rows(docs).join(firsts, list(KEY), "left_semi")
-    return first_rows(kept, KEY, [F.xxhash64(F.col("row").cast("string"))]).select("row.*")
+    with (
+        temporary(_fingerprinted(docs, settings), "fingerprints") as prints,
+        _groups(prints, settings) as (_, leaders),
+    ):
+        firsts = stored(leaders.select("first.*").select(*KEY), "firsts")
+    # Repeated rows are folded ahead of the shuffle, which the join then uses as well.
+    distinct = first_rows(keyed_rows(docs), KEY, [F.xxhash64(F.col("row").cast("string"))])
+    return distinct.join(firsts, list(KEY)).select("row.*")
 
 
-def _grouped(docs: DataFrame, settings: SimHash) -> DataFrame:
+def _fingerprinted(docs: DataFrame, settings: SimHash) -> DataFrame:
     require_documents(docs)
     measure = partial(_fingerprints, shingle_words=settings.shingle_words)
     fingerprint = measured(measure, "bits long", text_bytes())["bits"].alias("fingerprint")
-    prints = stored(
-        docs.select(F.col("doc_id").cast("long"), *key_columns(), fingerprint), "fingerprints"
-    )
+    return docs.select(F.col("doc_id").cast("long"), *key_columns(), fingerprint)
+
+
+@contextmanager
+def _groups(prints: DataFrame, settings: SimHash) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Two temporary tables: one row per distinct fingerprint, and one per group of near ones.
 
+    Both have the group's `root`, their `first` document and the `count` of what they stand for.
+    """
     identity, size = F.struct(*KEY, "doc_id"), F.count("*").alias("count")
     copies = prints.groupBy("fingerprint").agg(F.min(identity).alias("first"), size)
     with temporary(copies, "distinct") as distinct:
@@ -123,12 +140,7 @@ def _grouped(docs: DataFrame, settings: SimHash) -> DataFrame:
             temporary(rooted, "members") as members,
             temporary(members.groupBy("root").agg(earliest, size), "leaders") as leaders,
         ):
-            led = salted_join(members.drop("first"), leaders, ["root"], F.xxhash64("fingerprint"))
-            groups = stored(led.drop("root"), "groups")
-
-    return salted_join(prints, groups, ["fingerprint"], F.xxhash64(*KEY)).withColumns(
-        {"component_id": F.col("first.doc_id"), "is_first": identity == F.col("first")}
-    )
+            yield members, leaders
 
 
 def _fingerprints(array: pa.Array, shingle_words: int) -> Arrays:
