@@ -5,6 +5,7 @@ itself, and text above it is noise or encoded data. The band is tested on the wh
 shows repetition over long distances, and on fixed chunks, where junk cannot hide behind prose.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -20,7 +21,11 @@ from ebbwatch.llm.blocks import Texts, Words, owners, window_starts
 from ebbwatch.llm.documents import Arrays, measured, text_bytes, with_fields
 
 _SYMBOLS = b"#*$%&|<>"
-_MIN_TEXTS_PER_LENGTH = 30
+
+# What zstandard adds to any text, even one that it stores as it is.
+_FRAME_BYTES = 9
+# Prose of about this length has twice the ratio of very long prose.
+_USUAL_KNEE_BYTES = 256
 
 # Bytes of text, then the lowest and highest compressed share of them that still passes as prose.
 PROSE_BANDS = (
@@ -54,37 +59,28 @@ class QualityRules:
 def fit_bands(docs: DataFrame, rules: QualityRules = QualityRules()) -> QualityRules:
     """The rules with their lower limits raised to suit a corpus, from all its distinct texts.
 
-    In each half-octave of length the limit becomes Tukey's lower fence of the ratios, but stays a
-    tenth below their median. Lengths with few texts keep their limit. So do the upper limits, as
-    text full of names compresses badly and is still prose. Fit different scripts separately.
+    The median ratio and the median deviation from it are each one smooth curve over length, so
+    small tables and rare lengths are judged like any others. Texts outside the given bands are not
+    prose and do not shape the curves; of the rest, most must be. Fit different scripts separately.
+
+    The limit lies four deviations below the median, as Tukey's fence does, and at least a tenth.
     """
     require_columns(docs.columns, ["text"], "the document table")
+    n_bytes, ratios, counts = _ratio_counts(docs, rules)
+    if not len(counts):
+        return rules
 
-    def sizes(array: pa.Array) -> Arrays:
-        compress, texts = zstandard.ZstdCompressor(level=rules.level).compress, Texts(array)
-        return np.diff(texts.offsets), [len(compress(text)) for text in texts]
+    packed = _median_curve(n_bytes, ratios - _FRAME_BYTES / n_bytes, counts, ceiling=1)
 
-    hashed = docs.select(text_bytes().alias("text"), F.xxhash64(text_bytes()))
-    texts = with_fields(hashed, measured(sizes, "n long, compressed long", F.col("text")))
-    # Rounded ratios take few values, so their exact quartiles need little memory.
-    quartiles = F.percentile(F.round(F.col("compressed") / F.col("n"), 3), [0.25, 0.5, 0.75])
-    classes = (
-        texts.drop("text")
-        .distinct()
-        .where("n > 0")
-        .groupBy(F.round(2 * F.log2("n")).cast("int").alias("step"))
-        .agg(quartiles.alias("quartiles"), F.count("*").alias("n_texts"))
-    )
-    fences = {
-        step: min(low - 1.5 * (high - low), 0.9 * median)
-        for step, (low, median, high), n_texts in classes.collect()
-        if n_texts >= _MIN_TEXTS_PER_LENGTH
-    }
-    bands = []
-    for step in range(64):
-        lowest, highest = map(float, rules.band(length := 2 ** (step / 2)))
-        bands.append((length, max(lowest, fences.get(step, 0)), highest))
-    return replace(rules, bands=tuple(bands))
+    def median(n: np.ndarray) -> np.ndarray:
+        return packed(n) + _FRAME_BYTES / n
+
+    deviation = _median_curve(n_bytes, np.abs(ratios - median(n_bytes)), counts)
+    lengths = 2 ** (np.arange(64) / 2)
+    middle, reach = median(lengths), 4 * deviation(lengths)
+    lowest, highest = rules.band(lengths)
+    lower = np.clip(np.minimum(middle - reach, 0.9 * middle), lowest, highest)
+    return replace(rules, bands=tuple(zip(lengths.tolist(), lower.tolist(), highest.tolist())))
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -127,6 +123,47 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     )
 
 
+def _ratio_counts(docs: DataFrame, rules: QualityRules) -> np.ndarray:
+    """Lengths, ratios inside their band, and how many texts have each such pair."""
+
+    def sizes(array: pa.Array) -> Arrays:
+        compress, texts = zstandard.ZstdCompressor(level=rules.level).compress, Texts(array)
+        return np.diff(texts.offsets), [len(compress(text)) for text in texts]
+
+    hashed = docs.select(text_bytes().alias("text"), F.xxhash64(text_bytes()))
+    texts = with_fields(hashed, measured(sizes, "n long, compressed long", F.col("text")))
+    texts = texts.drop("text").distinct().where("n > 0")
+    # Rounded lengths and ratios take a bounded number of values, however large the corpus is.
+    cells = texts.groupBy(
+        F.round(2 ** (F.round(16 * F.log2("n")) / 16)).alias("n_bytes"),
+        F.round(F.col("compressed") / F.col("n"), 3).alias("ratio"),
+    )
+    cells = np.array([column.to_numpy() for column in cells.count().toArrow().columns], float)
+    cells = cells[:, np.lexsort(cells)]
+    lowest, highest = rules.band(cells[0])
+    return cells[:, (lowest <= cells[1]) & (cells[1] <= highest)]
+
+
+def _median_curve(
+    n_bytes: np.ndarray, values: np.ndarray, counts: np.ndarray, ceiling: float = np.inf
+) -> Callable[[np.ndarray], np.ndarray]:
+    """The curve `level * (1 + sqrt(knee / n))`, up to `ceiling`, that best halves the values."""
+
+    def curve(knee: float) -> Callable[[np.ndarray], np.ndarray]:
+        levels = values / (1 + np.sqrt(knee / n_bytes))
+        level = np.quantile(levels, 0.5, weights=counts, method="inverted_cdf")
+        return lambda n: np.minimum(level * (1 + np.sqrt(knee / n)), ceiling)
+
+    # A pull weaker than one text settles the knee where the lengths are too alike to show it.
+    pull = 0.05 * np.average(values, weights=counts)
+
+    def error(knee: float) -> float:
+        misfit = counts @ np.abs(values - curve(knee)(n_bytes))
+        return misfit + pull * abs(np.log(knee / _USUAL_KNEE_BYTES))
+
+    return curve(min(_USUAL_KNEE_BYTES * 2 ** np.linspace(-8, 8, 129), key=error))
+
+
 def _measure(array: pa.Array, rules: QualityRules) -> Arrays:
     texts = Texts(array)
     words = Words(texts)

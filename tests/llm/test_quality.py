@@ -9,6 +9,16 @@ from tests.llm import brute_force, corpus
 from tests.llm.corpus import prose, table
 
 
+def ordinary(n_texts):
+    return [prose(seed, 80 + 37 * seed % 400) for seed in range(n_texts)]
+
+
+def fitted_rejects(spark, texts):
+    docs = table(spark, list(enumerate(texts)))
+    rows = judge_quality(docs, fit_bands(docs)).where("NOT kept").collect()
+    return {row.text: row.reason for row in rows}
+
+
 def test_counts_match_brute_force(spark):
     lines = ["a b\na b\n \n \na b \na b\r\n\na b", "#*$%&|<> x ## y", "a b c a b c d", "a a a a"]
     rows = [*corpus.with_repeats(4), *enumerate([*lines, prose(1, 60_000)]), *[(None, "x")] * 2]
@@ -56,6 +66,19 @@ def test_fitted_bands_catch_padding_and_ignore_a_flood_of_copies(spark):
     assert fit_bands(table(spark, [])).band(700) == pytest.approx(QualityRules().band(700))
 
 
+@pytest.mark.parametrize("n_texts", [12, 400])
+def test_padding_is_rejected_in_tables_of_any_size_and_at_rare_lengths(spark, n_texts):
+    # The padded texts are made up for the test.
+    padded = [prose(n, n).replace(" ", ">>>>> ") for n in (220, 3000)]
+    rejected = fitted_rejects(spark, [*ordinary(n_texts), prose(1, 9000), *padded])
+    assert rejected == dict.fromkeys(padded, "repetitive")
+
+
+def test_a_lone_text_and_texts_of_one_length_pass_their_own_bands(spark):
+    assert fitted_rejects(spark, [prose(1, 200)]) == {}
+    assert fitted_rejects(spark, [prose(seed, 200) for seed in range(20)]) == {}
+
+
 def test_limits_depend_on_length():
     (low_short, low_long), (high_short, high_long) = QualityRules().band([300, 30_000])
     assert low_long < low_short < high_long < high_short
