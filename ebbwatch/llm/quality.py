@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import require_columns
-from ebbwatch.llm.blocks import Texts, Words, owners, window_starts
+from ebbwatch.llm.blocks import Texts, Words, offsets_of, owners, ranges, scramble, window_starts
 from ebbwatch.llm.documents import Arrays, measured, text_bytes, with_fields
 
 _SYMBOLS = b"#*$%&|<>"
+_SHINGLE_WORDS = 5
+_MIN_HASHES = 4
 
 # What zstandard adds to any text, even one that it stores as it is.
 _FRAME_BYTES = 9
@@ -57,7 +59,7 @@ class QualityRules:
 
 
 def fit_bands(docs: DataFrame, rules: QualityRules = QualityRules()) -> QualityRules:
-    """The rules with their lower limits raised to suit a corpus, from all its distinct texts.
+    """The rules with their lower limits raised to suit a corpus, in which near copies count once.
 
     The median ratio and the median deviation from it are each one smooth curve over length, so
     small tables and rare lengths are judged like any others. Texts outside the given bands are not
@@ -124,15 +126,22 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 
 def _ratio_counts(docs: DataFrame, rules: QualityRules) -> np.ndarray:
-    """Lengths, ratios inside their band, and how many texts have each such pair."""
+    """Lengths, ratios inside their band, and how many groups of near copies have each such pair."""
+    keys = [f"min_hash_{i}" for i in range(_MIN_HASHES)]
 
     def sizes(array: pa.Array) -> Arrays:
         compress, texts = zstandard.ZstdCompressor(level=rules.level).compress, Texts(array)
-        return np.diff(texts.offsets), [len(compress(text)) for text in texts]
-
-    hashed = docs.select(text_bytes().alias("text"), F.xxhash64(text_bytes()))
-    texts = with_fields(hashed, measured(sizes, "n long, compressed long", F.col("text")))
-    texts = texts.drop("text").distinct().where("n > 0")
+        compressed = [len(compress(text)) for text in texts]
+        return np.diff(texts.offsets), compressed, *_min_hashes(Words(texts))
+
+    ddl = ", ".join(f"{name} long" for name in ["n", "compressed", *keys])
+    hashed = docs.select(text_bytes().alias("text"), F.xxhash64(text_bytes()).alias("draw"))
+    texts = with_fields(hashed, measured(sizes, ddl, F.col("text"))).drop("text").where("n > 0")
+    # An edit gives a few of many copies a minimum of their own. The next hash folds those.
+    for i, key in enumerate(keys):
+        drawn = [F.min_by(name, "draw").alias(name) for name in ["n", "compressed", *keys[i + 1 :]]]
+        groups = texts.groupBy(key, F.round(2 * F.log2("n")).alias("step"))
+        texts = groups.agg(F.min("draw").alias("draw"), *drawn)
     # Rounded lengths and ratios take a bounded number of values, however large the corpus is.
     cells = texts.groupBy(
         F.round(2 ** (F.round(16 * F.log2("n")) / 16)).alias("n_bytes"),
@@ -144,6 +153,24 @@ def _ratio_counts(docs: DataFrame, rules: QualityRules) -> np.ndarray:
     return cells[:, (lowest <= cells[1]) & (cells[1] <= highest)]
 
 
+def _min_hashes(words: Words) -> np.ndarray:
+    """Each text's smallest shingle hash, under several hashes. A shorter text is one shingle."""
+    n_words = np.diff(words.offsets)
+    n_shingles = np.maximum(n_words - _SHINGLE_WORDS + 1, n_words > 0)
+    starts = ranges(words.offsets[:-1], n_shingles)
+    last = np.repeat(words.offsets[1:] - 1, n_shingles)
+    word_hashes, hashes = words.hashes(), np.zeros(len(starts), np.uint64)
+    for skip in range(_SHINGLE_WORDS):
+        hashes = scramble(hashes + word_hashes[np.minimum(starts + skip, last)])
+
+    first = offsets_of(n_shingles)[:-1][n_words > 0]
+    smallest = np.zeros((_MIN_HASHES, len(n_words)), np.uint64)
+    for row in smallest:
+        hashes = scramble(hashes)
+        row[n_words > 0] = np.minimum.reduceat(hashes, first)
+    return smallest.view(np.int64)
+
+
 def _median_curve(
     n_bytes: np.ndarray, values: np.ndarray, counts: np.ndarray, ceiling: float = np.inf
 ) -> Callable[[np.ndarray], np.ndarray]:

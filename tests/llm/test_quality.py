@@ -79,6 +79,26 @@ def test_a_lone_text_and_texts_of_one_length_pass_their_own_bands(spark):
     assert fitted_rejects(spark, [prose(seed, 200) for seed in range(20)]) == {}
 
 
+@pytest.mark.parametrize("is_junk", [True, False])
+def test_a_flood_of_near_copies_does_not_move_the_bands(spark, is_junk):
+    # The padding and the one-word edits are made up for the test.
+    padded = prose(500, 100).replace(" ", ">>>>> ")
+    bilingual = f"{prose(501, 60)} {prose(502, 60, 'south')}"
+    words = (padded if is_junk else bilingual).split(" ")
+    flood = []
+    for number in range(3000):
+        at = number % len(words)
+        flood.append(" ".join([*words[:at], f"edit{number}", *words[at + 1 :]]))
+
+    texts = [*ordinary(200), padded, bilingual]
+    docs, flooded = (table(spark, list(enumerate(rows))) for rows in (texts, texts + flood))
+    calm, rules = fit_bands(docs), fit_bands(flooded)
+    for n_bytes in (512, 1024, 4096, 65536):
+        assert rules.band(n_bytes) == pytest.approx(calm.band(n_bytes), rel=0.02)
+    rejected = {row.text for row in judge_quality(docs, rules).where("NOT kept").collect()}
+    assert padded in rejected and rejected.isdisjoint(texts[:200])
+
+
 def test_limits_depend_on_length():
     (low_short, low_long), (high_short, high_long) = QualityRules().band([300, 30_000])
     assert low_long < low_short < high_long < high_short
