@@ -59,13 +59,15 @@ class QualityRules:
 
 
 def fit_bands(docs: DataFrame, rules: QualityRules = QualityRules()) -> QualityRules:
-    """The rules with their lower limits raised to suit a corpus, in which near copies count once.
+    """The rules with their bands narrowed to suit a corpus, in which near copies count once.
 
     The median ratio and the median deviation from it are each one smooth curve over length, so
     small tables and rare lengths are judged like any others. Texts outside the given bands are not
     prose and do not shape the curves; of the rest, most must be. Fit different scripts separately.
 
-    The limit lies four deviations below the median, as Tukey's fence does, and at least a tenth.
+    The limits lie four deviations from the median, as Tukey's fences do, but at least 10% below it
+    and 15% above, as text full of names compresses badly and is still prose. Short noise from a
+    small alphabet compresses like prose of its length, and so stays inside the band.
     """
     require_columns(docs.columns, ["text"], "the document table")
     n_bytes, ratios, counts = _ratio_counts(docs, rules)
@@ -82,7 +84,8 @@ def fit_bands(docs: DataFrame, rules: QualityRules = QualityRules()) -> QualityR
     middle, reach = median(lengths), 4 * deviation(lengths)
     lowest, highest = rules.band(lengths)
     lower = np.clip(np.minimum(middle - reach, 0.9 * middle), lowest, highest)
-    return replace(rules, bands=tuple(zip(lengths.tolist(), lower.tolist(), highest.tolist())))
+    upper = np.clip(np.maximum(middle + reach, 1.15 * middle), lowest, highest)
+    return replace(rules, bands=tuple(zip(lengths.tolist(), lower.tolist(), upper.tolist())))
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

@@ -1,5 +1,6 @@
 import base64
 import random
+from string import ascii_lowercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,6 +100,21 @@ def test_a_flood_of_near_copies_does_not_move_the_bands(spark, is_junk):
     assert padded in rejected and rejected.isdisjoint(texts[:200])
 
 
+def test_fitted_bands_reject_random_letters_and_hex_but_keep_names(spark):
+    draw = random.Random(0)
+
+    # The noise and the names are made up for the test.
+    def word(alphabet):
+        return "".join(draw.choices(alphabet, k=draw.randint(4, 9)))
+
+    alphabets = ascii_lowercase, ascii_lowercase + digits, "0123456789abcdef"
+    lengths = 60, 200, 1000, 20_000
+    noise = [" ".join(word(letters) for _ in range(n)) for letters in alphabets for n in lengths]
+    named = " ".join(f"{prose(seed, 24)} {word(ascii_lowercase).title()}" for seed in range(12))
+    rejected = fitted_rejects(spark, [*ordinary(200), prose(1, 20_000), named, *noise])
+    assert rejected == dict.fromkeys(noise, "incompressible")
+
+
 def test_limits_depend_on_length():
     (low_short, low_long), (high_short, high_long) = QualityRules().band([300, 30_000])
     assert low_long < low_short < high_long < high_short
