@@ -36,17 +36,19 @@ def learn_dictionaries(
     max_languages: int = 512,
     seed: int = 42,
 ) -> dict[str, bytes]:
-    """Example text for each non-null `lang`, the language with the most distinct texts first.
+    """Example text for each non-null `lang`, the language with the most distinct excerpts first.
 
     The fit uses a bounded sample: `excerpt_chars` from the middle of at most `sample_docs` texts
-    per language, drawn by a hash of the text, so that copies count once. Texts without a letter
-    are not used. More than `max_languages` labels is an error.
+    per language, drawn by a hash of the excerpt, so that texts which share it count once. Texts
+    without a letter are not used. More than `max_languages` labels is an error.
     """
     require_columns(labelled.columns, ["text", "lang"], "the labelled documents")
+    middle = F.greatest(F.floor((F.length("text") - excerpt_chars) / 2), F.lit(0)).cast("int") + 1
     texts = (
         labelled.select(F.col("lang").cast("string"), valid_text().alias("text"))
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .withColumn("draw", uniform("text", "dictionary", seed))
+        .select("lang", F.substring("text", middle, excerpt_chars).alias("excerpt"))
+        .withColumn("draw", uniform("excerpt", "dictionary", seed))
     )
     counts = texts.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n"))
     sizes = collect_bounded(counts, max_languages, "languages")
@@ -54,11 +56,10 @@ def learn_dictionaries(
     # Thinning before the shuffle keeps its size independent of the corpus.
     rates = [(lang, 2 * sample_docs / max(n, 1)) for lang, n in sizes]
     rates = from_rows(labelled.sparkSession, rates, "lang string, rate double")
-    middle = F.greatest(F.floor((F.length("text") - excerpt_chars) / 2), F.lit(0)).cast("int") + 1
     excerpts = (
         texts.join(F.broadcast(rates), "lang")
         .where(F.col("draw") < F.col("rate"))
-        .select("lang", "draw", F.substring("text", middle, excerpt_chars).alias("excerpt"))
+        .select("lang", "draw", "excerpt")
         .distinct()
     )
     sample = first_rows(excerpts, ["lang"], ["draw", "excerpt"], sample_docs).collect()

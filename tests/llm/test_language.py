@@ -62,6 +62,13 @@ def test_the_sample_is_bounded_and_ignores_ids_order_and_copies(spark):
         learn_dictionaries(table(spark, rows, DDL), max_languages=2)
 
 
+def test_near_copies_with_the_same_excerpt_take_one_place(spark):
+    rows, text = labelled(range(60), 120), prose(500, 120, "south")
+    flood = [(number, f"{text} {number:04}", "south") for number in range(2000)]
+    once = learn_dictionaries(table(spark, rows + flood[:1], DDL), 10, 100)
+    assert learn_dictionaries(table(spark, rows + flood, DDL), 10, 100) == once
+
+
 def test_empty_tables(spark, dictionaries):
     assert learn_dictionaries(table(spark, [], DDL)) == {}
     assert predictions(spark, {}, ["some text"])[0].lang_pred == "und"
