@@ -149,3 +149,19 @@ def test_approximate_neighbours_are_nearly_all_true(spark, sample_dir, dense, tr
         found.score, found.neighbour_id.map(dense.churn).groupby(found.id).transform("mean")
     )
     assert (found.distance <= fifth * (1 + 1e-9)).mean() >= 0.9
+
+
+@pytest.mark.parametrize("layout", [Layout(cell_rows=20), HUGE_TABLE_LAYOUT])
+def test_bundled_cells_give_the_exact_result_from_fewer_shuffled_rows(spark, monkeypatch, layout):
+    rows, table = grid_rows(spark, 700, seed=6)
+    visits, within_reach = [], Cells.within_reach
+
+    def recorded(*arguments):
+        visits.append(within_reach(*arguments))
+        return visits[-1]
+
+    monkeypatch.setattr(Cells, "within_reach", recorded)
+    found = NeighbourSearch(SPACE, layout=replace(layout, bundle_step=50)).within(rows)
+    assert_same_rows(found, brute_force.nearest(table, table, 5, skip_self=True))
+    n_shuffled, n_cells_met = visits[0].agg(F.count("*"), F.sum(F.size("cells"))).first()
+    assert n_shuffled < 0.8 * n_cells_met
