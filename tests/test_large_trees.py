@@ -53,3 +53,11 @@ def test_a_forest_grown_and_scored_in_parts_is_the_same(data, monkeypatch):
     in_parts = fit_as_large("random_forest", data, n_trees=4)
     assert in_parts.trees == whole.trees
     assert_same_rows(scores(in_parts, data), expected)
+
+
+@pytest.mark.parametrize("max_cells", [large_forest.MAX_CELLS, 200])
+def test_an_unpruned_tree_scores_the_share_of_churn_among_equal_rows(data, monkeypatch, max_cells):
+    monkeypatch.setattr(large_forest, "MAX_CELLS", max_cells)
+    scored = fit_as_large("decision_tree", data).score(data.rows).toPandas()
+    equal = scored.groupby(["x", "y", scored.indicators.map(tuple)])
+    np.testing.assert_allclose(scored.score, equal.churn.transform("mean"))
