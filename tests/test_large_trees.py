@@ -61,3 +61,12 @@ def test_an_unpruned_tree_scores_the_share_of_churn_among_equal_rows(data, monke
     scored = fit_as_large("decision_tree", data).score(data.rows).toPandas()
     equal = scored.groupby(["x", "y", scored.indicators.map(tuple)])
     np.testing.assert_allclose(scored.score, equal.churn.transform("mean"))
+
+
+@pytest.mark.parametrize("name", ["random_forest", "decision_tree"])
+def test_trees_are_fitted_on_all_rows_at_any_size(spark, monkeypatch, name):
+    huge = TrainingData(PLANE.encode(plane(spark, noisy)[0]), PLANE)
+    huge.n_rows = 10**9
+    monkeypatch.setattr(spark_ml, "fit_gini_trees", lambda *arguments: arguments)
+    n_trees, n_drawn = (100, 2) if name == "random_forest" else (1, 4)
+    assert CLASSIFIERS[name].fit(huge) == (huge, n_trees, 30, 1, 32, n_drawn, 42)
