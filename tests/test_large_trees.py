@@ -70,3 +70,9 @@ def test_trees_are_fitted_on_all_rows_at_any_size(spark, monkeypatch, name):
     monkeypatch.setattr(spark_ml, "fit_gini_trees", lambda *arguments: arguments)
     n_trees, n_drawn = (100, 2) if name == "random_forest" else (1, 4)
     assert CLASSIFIERS[name].fit(huge) == (huge, n_trees, 30, 1, 32, n_drawn, 42)
+
+
+def test_large_boosting_gives_the_scores_of_spark_ml(data):
+    expected = replace(CLASSIFIERS["boosted_trees_depthwise"], n_trees=4).fit(data)
+    found = fit_as_large("boosted_trees_depthwise", data, n_trees=4)
+    assert_same_rows(scores(found, data), scores(expected, data).collect(), tolerance=1e-6)
