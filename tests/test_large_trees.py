@@ -76,3 +76,11 @@ def test_large_boosting_gives_the_scores_of_spark_ml(data):
     expected = replace(CLASSIFIERS["boosted_trees_depthwise"], n_trees=4).fit(data)
     found = fit_as_large("boosted_trees_depthwise", data, n_trees=4)
     assert_same_rows(scores(found, data), scores(expected, data).collect(), tolerance=1e-6)
+
+
+def test_importances_are_shares_of_the_decrease_in_impurity(spark):
+    rows, table = plane(spark, lambda table, _: (table.x > 0) & (table.tier == "b"))
+    tree = fit_as_large("decision_tree", TrainingData(PLANE.encode(rows), PLANE))
+    inside = table.churn[table.tier == "b"]
+    of_x = inside.var(ddof=0) * len(inside) / (table.churn.var(ddof=0) * len(table))
+    assert list(spark_ml.impurity_importances(tree)) == pytest.approx([of_x, 0, 1 - of_x, 0])
