@@ -84,3 +84,10 @@ def test_importances_are_shares_of_the_decrease_in_impurity(spark):
     inside = table.churn[table.tier == "b"]
     of_x = inside.var(ddof=0) * len(inside) / (table.churn.var(ddof=0) * len(table))
     assert list(spark_ml.impurity_importances(tree)) == pytest.approx([of_x, 0, 1 - of_x, 0])
+
+
+def test_large_boosting_keeps_the_least_leaf_size_over_many_trees(data):
+    settings = {"n_trees": 23, "max_depth": 3, "min_leaf_rows": 300}
+    expected = replace(CLASSIFIERS["boosted_trees_leaf_limited"], **settings).fit(data)
+    found = fit_as_large("boosted_trees_leaf_limited", data, **settings)
+    assert_same_rows(scores(found, data), scores(expected, data).collect(), tolerance=1e-6)
