@@ -91,3 +91,14 @@ def test_large_boosting_keeps_the_least_leaf_size_over_many_trees(data):
     expected = replace(CLASSIFIERS["boosted_trees_leaf_limited"], **settings).fit(data)
     found = fit_as_large("boosted_trees_leaf_limited", data, **settings)
     assert_same_rows(scores(found, data), scores(expected, data).collect(), tolerance=1e-6)
+
+
+@pytest.mark.parametrize("max_depth", [0, 4])
+def test_a_large_forest_keeps_its_depth_limit(data, max_depth):
+    def depth(tree, node=0):
+        child = tree["child"][node]
+        return 0 if child == node else 1 + max(depth(tree, child), depth(tree, child + 1))
+
+    forest = fit_as_large("random_forest", data, n_trees=10, max_depth=max_depth)
+    trees = [np.frombuffer(tree, tree_scorer.STORED_NODE) for tree in forest.trees]
+    assert max(map(depth, trees)) == max_depth
