@@ -1,11 +1,16 @@
 """Fits and searches keep few copies of their rows on disk."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrame
 
+from ebbwatch.models import CLASSIFIERS, TrainingData, large_forest
 from ebbwatch.operators.neighbours import Layout, NeighbourSearch
 from tests import brute_force
 from tests.support import assert_same_rows
+from tests.test_large_trees import fit_as_large
+from tests.test_models import PLANE, noisy, plane
 from tests.test_neighbours import SPACE, grid_rows
 
 
@@ -30,3 +35,23 @@ def test_a_large_search_stores_no_row_per_visit_or_level(spark, stored):
     assert_same_rows(found, brute_force.nearest(table, table, 5, skip_self=True))
     assert max(df.count() for df in stored) == len(table)
     assert sum("x" in df.columns for df in stored) == 2
+
+
+@pytest.mark.parametrize("name", ["gaussian_naive_bayes", "logistic_regression"])
+def test_simple_models_store_no_copy_of_the_train_rows(spark, stored, name):
+    data = TrainingData(PLANE.encode(plane(spark, noisy)[0]), PLANE)
+    CLASSIFIERS[name].fit(data)
+    assert stored == [data.rows]
+
+
+def test_a_deep_forest_leaves_no_shuffled_rows_behind(spark, monkeypatch):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    data = TrainingData(PLANE.encode(plane(spark, noisy)[0]), PLANE)
+    fit_as_large("decision_tree", data)
+    before = shuffle_files()
+    monkeypatch.setattr(large_forest, "MAX_SHUFFLED_ROWS", 2 * data.n_rows)
+    assert len(fit_as_large("random_forest", data, n_trees=4).trees) == 4
+    assert shuffle_files() <= before
