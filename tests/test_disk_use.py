@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from ebbwatch.models import CLASSIFIERS, TrainingData, large_forest
 from ebbwatch.operators.neighbours import Layout, NeighbourSearch
+from ebbwatch.operators.training_sets import prepare_training_sets
 from tests import brute_force
 from tests.support import assert_same_rows
 from tests.test_large_trees import fit_as_large
@@ -55,3 +56,10 @@ def test_a_deep_forest_leaves_no_shuffled_rows_behind(spark, monkeypatch):
     monkeypatch.setattr(large_forest, "MAX_SHUFFLED_ROWS", 2 * data.n_rows)
     assert len(fit_as_large("random_forest", data, n_trees=4).trees) == 4
     assert shuffle_files() <= before
+
+
+def test_train_rows_are_shuffled_without_the_columns_that_no_model_reads(spark):
+    sets = prepare_training_sets(plane(spark, noisy)[0])
+    data = TrainingData.from_sets(sets)
+    assert data.rows.columns == ["id", "churn", "x", "y", "indicators"]
+    assert data.rows.count() == sets.train.count()
