@@ -102,3 +102,14 @@ def test_a_large_forest_keeps_its_depth_limit(data, max_depth):
     forest = fit_as_large("random_forest", data, n_trees=10, max_depth=max_depth)
     trees = [np.frombuffer(tree, tree_scorer.STORED_NODE) for tree in forest.trees]
     assert max(map(depth, trees)) == max_depth
+
+
+@pytest.mark.parametrize("n_rows", [0, 500])
+def test_one_addition_gives_the_rows_and_targets_of_every_bin(n_rows):
+    rng = np.random.default_rng(0)
+    bins, target = rng.integers(4, size=(2, n_rows), dtype=np.uint8), rng.integers(-9, 9, n_rows)
+    ones = np.array([rng.choice([2, 3, 5], n_rows), rng.choice([4, 5], n_rows)], np.uint8)
+    sums = SplitRule(np.array([4, 4, 1, 1, 1]), 5, 5, 1).node_sums(bins, ones, 1 + 1j * target)
+    members = [np.ones(n_rows, bool), *(own == number for own in bins for number in range(4))]
+    members += [(ones == indicator).any(axis=0) for indicator in (2, 3, 4)]
+    assert list(sums) == [complex(rows.sum(), target[rows].sum()) for rows in members]
