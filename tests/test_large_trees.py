@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from ebbwatch.models import CLASSIFIERS, TrainingData, large_forest, spark_ml, tree_scorer
 from ebbwatch.models.splits import SplitRule
@@ -113,3 +114,14 @@ def test_one_addition_gives_the_rows_and_targets_of_every_bin(n_rows):
     members = [np.ones(n_rows, bool), *(own == number for own in bins for number in range(4))]
     members += [(ones == indicator).any(axis=0) for indicator in (2, 3, 4)]
     assert list(sums) == [complex(rows.sum(), target[rows].sum()) for rows in members]
+
+
+def test_a_shallow_forest_is_the_same_without_shuffling_its_rows(data, monkeypatch):
+    settings = {"n_trees": 4, "max_depth": 7}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(large_forest, "SHALLOW_DEPTH", 0)
+        shuffled = fit_as_large("random_forest", data, **settings)
+    monkeypatch.delattr(RDD, "groupByKey")
+    monkeypatch.setattr(large_forest, "MAX_PASS_CELLS", 1000)
+    summed = fit_as_large("random_forest", data, **settings)
+    assert sorted(scores(summed, data).collect()) == sorted(scores(shuffled, data).collect())
